@@ -1,0 +1,23 @@
+"""Column expressions over packed profiles: arrays of ``struct<pred, obj>``, one item per triple."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from samewise.functions.terms import object_tokens
+
+
+def shared_count(left: Column, right: Column, common: Column | str) -> Column:
+    """The size of the multiset intersection of two arrays whose distinct shared items are ``common``."""
+
+    def occurrences(items: Column, item: Column) -> Column:
+        return F.size(items) - F.size(F.array_remove(items, item))
+
+    return F.aggregate(
+        common, F.expr("0L"), lambda total, item: total + F.least(occurrences(left, item), occurrences(right, item))
+    )
+
+
+def common_object_tokens(attributes: Column | str, predicates: Column | str) -> Column:
+    """The distinct words of all objects under the given predicates."""
+    chosen = F.filter(attributes, lambda attribute: F.array_contains(predicates, attribute.pred))
+    return F.array_distinct(F.flatten(F.transform(chosen, lambda attribute: object_tokens(attribute.obj))))
