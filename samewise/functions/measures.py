@@ -1,4 +1,4 @@
-"""Similarity measures between arrays of distinct tokens."""
+"""Similarity measures between arrays of tokens, which must be distinct unless noted."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,20 @@ def jaccard_distance(left: Column | str, right: Column | str) -> Column:
     return 1 - jaccard(left, right)
 
 
+def multiset_jaccard(left: Column, right: Column, common: Column) -> Column:
+    """``jaccard`` for arrays in which repeats count. ``common`` holds their distinct shared items."""
+
+    def occurrences(items: Column, item: Column) -> Column:
+        return F.size(items) - F.size(F.array_remove(items, item))
+
+    return F.aggregate(
+        common,
+        F.lit(0),
+        lambda shared, item: shared + F.least(occurrences(left, item), occurrences(right, item)),
+        lambda shared: shared / F.greatest(F.size(left) + F.size(right) - shared, F.lit(1)),
+    )
+
+
 def containment(left: Column | str, right: Column | str) -> Column:
     """The share of the smaller set that the other one holds; null if either is empty or null."""
     shared = F.array_size(F.array_intersect(left, right))

@@ -11,6 +11,14 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def computed_once(value: Column) -> Column:
+    """``value``, as a column that Spark will not recompute inside each later filter or expression.
+
+    The optimizer inlines an ordinary alias wherever it is used, but never a generator's output.
+    """
+    return F.explode(F.array(value))
+
+
 def row_digest(columns: Sequence[str]) -> Column:
     """A 16-byte fingerprint of these columns. Nulls equal each other and differ from any text."""
     return F.unhex(F.md5(F.to_json(F.array(*(column_named(name).cast("string") for name in columns)))))

@@ -45,3 +45,9 @@ def object_value(obj: Column | str) -> Column:
 def object_tokens(obj: Column | str) -> Column:
     """The space-separated words of an object's value. Case is kept."""
     return F.array_remove(F.split(object_value(obj), " "), "")
+
+
+def common_object_tokens(attributes: Column | str, predicates: Column | str) -> Column:
+    """The distinct object words under the given predicates, in an array of ``struct<pred, obj>``."""
+    chosen = F.filter(attributes, lambda attribute: F.array_contains(predicates, attribute.pred))
+    return F.array_distinct(F.flatten(F.transform(chosen, lambda attribute: object_tokens(attribute.obj))))

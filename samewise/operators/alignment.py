@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from samewise.functions.measures import jaccard
 from samewise.functions.terms import name_set
-from samewise.operators.cascade import PAIR, GraphProfiles, attach_profiles, name_candidates
+from samewise.operators.cascade import GraphProfiles, name_candidates
+from samewise.operators.entity_pairs import PAIR, attach_profiles
 from samewise.operators.similarity import pooled_similarity_join
 from samewise.operators.skew import lookup_join, tiled_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
@@ -103,7 +104,7 @@ class JointAlignment:
 
 
 def _pair_facts(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
-    return checkpoint(attach_profiles(attributes, pairs).distinct())
+    return checkpoint(attach_profiles(attributes.drop("triple"), pairs).distinct())
 
 
 def _of_side(facts: DataFrame, side: str) -> DataFrame:

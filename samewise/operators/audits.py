@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from samewise.functions.measures import jaccard_distance
 from samewise.functions.terms import name_set
-from samewise.operators.cascade import DEFAULT_THRESHOLDS, PAIR, GraphProfiles, Thresholds, score_pairs
+from samewise.operators.cascade import DEFAULT_THRESHOLDS, GraphProfiles, Thresholds, score_pairs
+from samewise.operators.entity_pairs import PAIR
 from samewise.operators.evaluation import distinct_pairs, mark_gold
 from samewise.operators.similarity import SetMatches
 from samewise.operators.skew import lookup_join, tiled_join
@@ -102,7 +103,7 @@ def gold_outcomes(profiles: GraphProfiles, gold: DataFrame, thresholds: Threshol
 def unmatched_records(records: DataFrame, matches: SetMatches, side: str) -> DataFrame:
     """Each ``id`` of one side that has no link, with the ``reason`` and its number of distinct rows."""
     versions = records.distinct().groupBy(records[0].alias("id")).agg(F.expr("count(*) AS n_versions"))
-    with_tokens = matches.members[side].selectExpr("id", "'no_partner' AS reason").distinct()
+    with_tokens = matches.members[side].frame.selectExpr("id", "'no_partner' AS reason").distinct()
     return (
         versions.where("id IS NOT NULL")
         .join(matches.matched_ids(side), "id", "left_anti")

@@ -10,18 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samewise.functions.attributes import common_object_tokens, shared_count
-from samewise.functions.measures import jaccard
-from samewise.functions.terms import name_pieces, object_tokens
-from samewise.operators.sides import split_sides, suffixed
+from samewise.functions.measures import jaccard, multiset_jaccard
+from samewise.functions.rows import computed_once
+from samewise.functions.terms import common_object_tokens, name_pieces
+from samewise.operators.entity_pairs import PAIR, score_in_rows
+from samewise.operators.sides import both_sides, split_sides, suffixed
 from samewise.operators.similarity import EXACT, SearchMethod, similarity_join, similarity_self_join
 from samewise.operators.skew import HotKeys, lookup_join
-from samewise.operators.triples import DEFAULT_FILTER, TripleFilter, entity_attributes
+from samewise.operators.triples import DEFAULT_FILTER, TripleFilter, stated_attributes
 from samewise.settings import HOT_KEY_ROWS, PACKED_GROUP_ROWS
-from samewise.storage import SizedTable, checkpoint, checkpoint_sized
-
-PAIR = ["entity_a", "entity_b"]
-PAIR_ENDS = "stack(2, 'a', entity_a, 'b', entity_b) AS (side, entity)"
+from samewise.storage import SizedTable, checkpoint_sized, checkpoint_with_part
 
 
 @dataclass(frozen=True)
@@ -56,8 +54,8 @@ DEFAULT_THRESHOLDS = Thresholds()
 class GraphProfiles:
     """The entities of two graphs.
 
-    ``attributes`` has ``side``, ``entity``, ``pred`` and ``obj`` once per distinct triple.
-    ``entities`` has ``side``, ``entity`` and ``n_triples``; ``hubs`` are those too large to pack.
+    ``attributes`` is a scan with a ``side`` and the columns of ``stated_attributes``. ``entities``
+    lists each ``side`` and ``entity``, and ``hubs`` are those with too many rows to pack.
     """
 
     attributes: DataFrame
@@ -66,33 +64,25 @@ class GraphProfiles:
 
     @classmethod
     def of(cls, triples: DataFrame, rules: TripleFilter = DEFAULT_FILTER) -> "GraphProfiles":
-        """Profile a triple table that has a ``side`` column."""
-        return cls.of_attributes(checkpoint(entity_attributes(triples, rules)))
+        """Profile a stored triple table that has a ``side`` column."""
+        return cls.of_attributes(stated_attributes(triples, rules))
 
     @classmethod
     def of_attributes(cls, attributes: DataFrame) -> "GraphProfiles":
-        """Wrap a stored attribute table."""
-        is_hub = f"n_triples > {PACKED_GROUP_ROWS.get(attributes.sparkSession)}"
-        entities = checkpoint_sized(
-            attributes.groupBy("side", "entity").agg(F.expr("count(*) AS n_triples")),
-            hubs=f"count_if({is_hub})",
-            longest="coalesce(max(octet_length(entity)), 0)",
-        )
-        n_hubs, longest = entities.measures["hubs"], entities.measures["longest"]
-        hubs = SizedTable(entities.frame.where(is_hub), n_hubs, n_hubs * (longest + 32))
-        return cls(attributes, entities.frame, hubs)
+        is_hub = F.expr(f"count(*) > {PACKED_GROUP_ROWS.get(attributes.sparkSession)} AS is_hub")
+        entities = attributes.groupBy("side", "entity").agg(is_hub)
+        stored, hubs = checkpoint_with_part(entities, "is_hub")
+        return cls(attributes, stored.drop("is_hub"), hubs)
 
     def packed(self, side: str) -> DataFrame:
-        """One side's ``entity``, ``n_triples`` and ``attributes`` array, which is empty for a hub."""
+        """One side's ``entity`` and its ``attributes``, one per distinct triple; a hub has none."""
         rows = self.attributes.where(f"side = '{side}'")
-        attribute = "struct(pred, obj)"
+        attribute = "struct(pred, obj, triple)"
         if self.hubs.rows:
-            hubs = self.hubs.where(f"side = '{side}'").select("entity", "true AS is_hub")
+            hubs = self.hubs.where(f"side = '{side}'").select("entity", "is_hub")
             rows = lookup_join(rows, hubs, ["entity"], "left")
             attribute = f"if(is_hub, NULL, {attribute})"
-        return rows.groupBy("entity").agg(
-            F.expr("count(*) AS n_triples"), F.expr(f"collect_list({attribute}) AS attributes")
-        )
+        return rows.groupBy("entity").agg(F.expr(f"collect_set({attribute}) AS attributes"))
 
 
 def name_tokens(entities: DataFrame) -> DataFrame:
@@ -115,99 +105,57 @@ def match_entities(
     profiles: GraphProfiles, thresholds: Thresholds = DEFAULT_THRESHOLDS, method: SearchMethod = EXACT
 ) -> DataFrame:
     """The scored pairs that pass all three stages."""
-    return score_similar_names(profiles, thresholds.max_name_distance, method).where(thresholds.is_match())
+    return refine(profiles, name_candidates(profiles.entities, thresholds.max_name_distance, method), thresholds)
 
 
 def duplicate_entities(
     triples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, method: SearchMethod = EXACT
 ) -> DataFrame:
     """``match_entities`` within one graph: each pair of different entities once, the smaller name first."""
-    attributes = checkpoint(entity_attributes(triples))
-    profiles = GraphProfiles.of_attributes(attributes.selectExpr("explode(array('a', 'b')) AS side", "*"))
+    profiles = GraphProfiles.of(both_sides(triples, triples))
     names = name_tokens(profiles.entities.where("side = 'a'"))
     pairs = similarity_self_join(names, thresholds.max_name_distance, method).toDF(*PAIR, "name_distance")
-    return score_pairs(profiles, pairs).where(thresholds.is_match())
+    return refine(profiles, pairs, thresholds)
+
+
+def refine(profiles: GraphProfiles, candidates: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The scored candidates that pass the predicate stage and then the object stage."""
+    scored = score_pairs(profiles, candidates, thresholds.min_predicate_similarity)
+    return scored.where(F.col("obj_sim") >= thresholds.min_object_similarity)
 
 
-def score_pairs(profiles: GraphProfiles, pairs: DataFrame) -> DataFrame:
+def score_pairs(profiles: GraphProfiles, pairs: DataFrame, min_pred_sim: float = 0.0) -> DataFrame:
     """Add ``pred_sim``, ``common_preds`` and ``obj_sim`` to the distinct pairs whose entities exist.
 
-    ``pred_sim`` is the Jaccard similarity of the two bags of predicates, repeats included.
-    ``obj_sim`` is that of the two sets of object words under the predicates both entities have.
+    ``pred_sim`` is the Jaccard similarity of the two bags of predicates, repeats included. Pairs
+    below ``min_pred_sim`` are dropped before their objects are compared. ``obj_sim`` is the Jaccard
+    similarity of the two sets of object words under the predicates that both entities have.
     """
-    scores = [
-        "shared_triples / (n_triples_a + n_triples_b - shared_triples) AS pred_sim",
-        "bigint(common_preds) AS common_preds",
-        "obj_sim",
-    ]
-    overlaps = checkpoint_sized(_packed_overlaps(profiles, pairs), with_hub="count_if(has_hub)")
-    scored = overlaps.frame.where("NOT has_hub").selectExpr(*pairs.columns, *scores)
-    if not overlaps.measures["with_hub"]:
+    result = [*pairs.columns, "pred_sim", "common_preds", "obj_sim"]
+    scored, with_hub = checkpoint_with_part(_score_packed(profiles, pairs, min_pred_sim), "has_hub")
+    scored = scored.where("NOT has_hub").select(*result)
+    if not with_hub.rows:
         return scored
-    hub_pairs = checkpoint_sized(overlaps.frame.where("has_hub").select(*pairs.columns, "n_triples_a", "n_triples_b"))
-    hub_overlaps = hub_pairs.frame.join(_grouped_overlaps(profiles.attributes, hub_pairs), PAIR, "left")
-    filled = hub_overlaps.fillna(0, ["shared_triples", "common_preds", "obj_sim"])
-    return scored.unionByName(filled.selectExpr(*pairs.columns, *scores))
+    hub_scores = score_in_rows(profiles.attributes, with_hub, min_pred_sim)
+    return scored.union(with_hub.frame.select(*pairs.columns).join(hub_scores, PAIR).select(*result))
 
 
-def attach_profiles(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
-    """For each pair, the rows of both its entities in a table keyed by ``side`` and ``entity``."""
-    # A pair becomes two rows, each less than twice as wide.
-    ends = SizedTable(pairs.frame.selectExpr(*PAIR, PAIR_ENDS), 2 * pairs.rows, 4 * pairs.bytes)
-    attached = lookup_join(attributes, ends, ["side", "entity"])
-    return attached.select(*PAIR, *(name for name in attributes.columns if name != "entity"))
-
-
-def common_predicates(attached: DataFrame) -> SizedTable:
-    """Each pair's ``pred`` values that both entities have, with the smaller count as ``shared``."""
-    shared = F.expr("least(count_if(side = 'a'), count_if(side = 'b')) AS shared")
-    return checkpoint_sized(attached.groupBy(*PAIR, "pred").agg(shared).where("shared > 0"))
-
-
-def compared_tokens(attached: DataFrame, common: SizedTable) -> DataFrame:
-    """Each pair's object words under its common predicates: ``token``, ``in_a`` and ``in_b``."""
-    return (
-        lookup_join(attached, common, [*PAIR, "pred"], "left_semi")
-        .withColumn("token", F.explode(object_tokens("obj")))
-        .groupBy(*PAIR, "token")
-        .agg(F.expr("bool_or(side = 'a') AS in_a"), F.expr("bool_or(side = 'b') AS in_b"))
-    )
-
-
-def _packed_overlaps(profiles: GraphProfiles, pairs: DataFrame) -> DataFrame:
+def _score_packed(profiles: GraphProfiles, pairs: DataFrame, min_pred_sim: float) -> DataFrame:
+    """Score each pair within its row. A pair with a hub is only marked ``has_hub``."""
     stored = checkpoint_sized(pairs)
     popular = HotKeys()
     if stored.rows > HOT_KEY_ROWS.get(pairs.sparkSession):
         popular = HotKeys.at_either_end(stored.frame, *PAIR)
     rows = stored.frame
     for side in "ab":
-        rows = popular.join(rows, suffixed(profiles.packed(side), side), [f"entity_{side}"])
-    preds_a, preds_b = F.col("preds_a"), F.col("preds_b")
+        rows = popular.join(rows, suffixed(profiles.packed(side), side), [f"entity_{side}"], hint="merge")
+    pred_sim = multiset_jaccard(F.col("preds_a"), F.col("preds_b"), F.col("common"))
     return (
         rows.selectExpr("*", "attributes_a.pred AS preds_a", "attributes_b.pred AS preds_b")
-        .selectExpr("*", "array_intersect(preds_a, preds_b) AS common")
+        .selectExpr("*", "array_intersect(preds_a, preds_b) AS common", "0 IN (size(preds_a), size(preds_b)) AS has_hub")
+        .withColumn("pred_sim", computed_once(pred_sim))
+        .where(F.col("has_hub") | (F.col("pred_sim") >= min_pred_sim))
         .withColumns({f"words_{side}": common_object_tokens(f"attributes_{side}", "common") for side in "ab"})
-        .select(
-            *pairs.columns,
-            "n_triples_a",
-            "n_triples_b",
-            F.expr("size(attributes_a) = 0 OR size(attributes_b) = 0 AS has_hub"),
-            shared_count(preds_a, preds_b, "common").alias("shared_triples"),
-            F.expr("size(common) AS common_preds"),
-            jaccard("words_a", "words_b").alias("obj_sim"),
-        )
-    )
-
-
-def _grouped_overlaps(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
-    attached = attach_profiles(attributes, pairs)
-    common = common_predicates(attached)
-    return (
-        common.frame.unionByName(compared_tokens(attached, common), allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(
-            F.expr("sum(shared) AS shared_triples"),
-            F.expr("count(pred) AS common_preds"),
-            F.expr("count_if(in_a AND in_b) / greatest(count(token), 1) AS obj_sim"),
-        )
+        .withColumn("obj_sim", jaccard("words_a", "words_b"))
+        .selectExpr(*pairs.columns, "has_hub", "pred_sim", "bigint(size(common)) AS common_preds", "obj_sim")
     )

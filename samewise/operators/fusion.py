@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from samewise.functions.rows import column_named
 from samewise.functions.text import strip_blanks
-from samewise.operators.cascade import PAIR, attach_profiles
+from samewise.operators.entity_pairs import PAIR, attach_profiles
 from samewise.operators.clusters import as_nodes
 from samewise.operators.skew import lookup_join, skew_join
 from samewise.storage import SizedTable, checkpoint_sized

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.operators.cascade import PAIR, PAIR_ENDS, GraphProfiles, attach_profiles
+from samewise.operators.cascade import GraphProfiles
+from samewise.operators.entity_pairs import PAIR, PAIR_ENDS, attach_profiles
 from samewise.operators.skew import lookup_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 

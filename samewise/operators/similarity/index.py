@@ -45,22 +45,24 @@ class SimilarityIndex:
     def save(self, folder: str, settings: dict) -> None:
         """Write the index to a new folder. ``settings`` describes how its tokens were made."""
         tables = {
-            "members": self.catalogue.members.drop("id_b"),
-            "sets": self.catalogue.sets.drop("copies_b"),
-            "order": self.order.table.frame,
-            "keys": self.keys.rows.drop("in_b"),
+            "members": self.catalogue.members.select("id_a", "digest"),
+            "sets": self.catalogue.sets.select("* EXCEPT (copies_b)"),
+            "order": self.order.table,
+            "keys": self.keys.table.select("* EXCEPT (in_b)"),
         }
-        files = Files(self.keys.rows.sparkSession)
+        files = Files(self.keys.table.frame.sparkSession)
         files.require_absent(folder)
         for name, table in tables.items():
-            table.write.parquet(f"{folder}/{name}")
+            table.frame.write.parquet(f"{folder}/{name}")
         manifest = {
             "settings": _all_settings(self.max_distance, settings),
-            "catalogue": {"n_sets": self.catalogue.n_sets, "most_copies": self.catalogue.most_copies},
-            "order": {"rows": self.order.table.rows, "bytes": self.order.table.bytes},
-            "crowd_limit": self.order.crowd_limit,
-            "keys": {"n_rows": self.keys.n_rows, "crowded_rows": self.keys.crowded_rows},
-            "schemas": {name: table.schema.jsonValue() for name, table in tables.items()},
+            "most_copies": self.catalogue.most_copies,
+            "crowded_rank": self.order.crowded_rank,
+            "crowded_rows": self.keys.crowded_rows,
+            "tables": {
+                name: {"rows": table.rows, "bytes": table.bytes, "schema": table.frame.schema.jsonValue()}
+                for name, table in tables.items()
+            },
         }
         # Written last: a folder without a manifest is not an index.
         files.write_json(f"{folder}/{MANIFEST}", manifest)
@@ -73,14 +75,16 @@ class SimilarityIndex:
         differing = sorted(name for name in saved | wanted if saved.get(name) != wanted.get(name))
         if differing:
             raise ValueError(f"the index in {folder} was saved with other settings: {', '.join(differing)}")
-        table = {
-            name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
-            for name, schema in manifest["schemas"].items()
-        }
+
+        def table(name: str) -> SizedTable:
+            about = manifest["tables"][name]
+            frame = spark.read.schema(StructType.fromJson(about["schema"])).parquet(f"{folder}/{name}")
+            return SizedTable(frame, about["rows"], about["bytes"])
+
         return cls(
-            TokenSets(table["members"], table["sets"], **manifest["catalogue"]),
-            TokenOrder(SizedTable(table["order"], **manifest["order"]), manifest["crowd_limit"]),
-            BucketKeys(table["keys"], **manifest["keys"]),
+            TokenSets(table("members"), table("sets"), manifest["most_copies"]),
+            TokenOrder(table("order"), manifest["crowded_rank"]),
+            BucketKeys(table("keys"), manifest["crowded_rows"]),
             max_distance,
         )
 

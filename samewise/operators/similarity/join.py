@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samewise.functions.rows import computed_once
 from samewise.operators.similarity.bounds import may_match
 from samewise.operators.similarity.keys import BucketKeys, SearchMethod
 from samewise.operators.similarity.matches import SetMatches
@@ -59,10 +60,10 @@ def match_sets(
     if crowded:
         candidates = checkpoint(candidates)
         popular = HotKeys.at_either_end(candidates, "set_no_a", "set_no_b")
-    pairs = popular.join(candidates, left.sets_on("a"), ["set_no_a"])
+    pairs = popular.attach(candidates, left.sets_on("a"), ["set_no_a"])
     pairs = (
-        popular.join(pairs, right.sets_on("b"), ["set_no_b"])
-        .selectExpr("*", f"{SHARED_WEIGHT if left.weighted else SHARED_TOKENS} AS shared")
+        popular.attach(pairs, right.sets_on("b"), ["set_no_b"])
+        .withColumn("shared", computed_once(F.expr(SHARED_WEIGHT if left.weighted else SHARED_TOKENS)))
         .selectExpr("*", "1 - shared / (mass_a + mass_b - shared) AS distance")
         .where(F.col("distance") < max_distance)
     )
@@ -73,11 +74,10 @@ def match_sets(
 
 def _candidates(left: BucketKeys, right: BucketKeys, max_distance: float) -> tuple[DataFrame, bool]:
     """The pairs of ``set_no`` values that pass the cheap filters, and whether any bucket was hot."""
-    keys_a = left.side("a").selectExpr("*", "xxhash64(bucket_a, role_a) AS meeting")
-    keys_b = right.side("b").selectExpr("*", "xxhash64(bucket_b, -role_b) AS meeting")
     hot = HotKeys()
-    if max(left.crowded_rows, right.crowded_rows) > HOT_KEY_ROWS.get(keys_a.sparkSession):
-        hot = HotKeys.between(keys_a, keys_b, ["meeting"])
+    if max(left.crowded_rows, right.crowded_rows) > HOT_KEY_ROWS.get(left.table.frame.sparkSession):
+        hot = HotKeys.between(left.side("a", "crowded"), right.side("b", "crowded"), ["meeting"])
     # Spark underestimates exploded tables, so their counted size decides the strategy.
-    met = hot.join(keys_a, keys_b, ["meeting"], hint="broadcast" if right.fits_broadcast and not hot else "merge")
+    strategy = "broadcast" if right.table.fits_broadcast and not hot else "merge"
+    met = hot.join(left.side("a"), right.side("b"), ["meeting"], hint=strategy)
     return met.where(may_match(max_distance)).select("set_no_a", "set_no_b").distinct(), bool(hot)

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 
 from samewise.operators.similarity.bounds import BITMAP
 from samewise.operators.similarity.token_sets import TokenSets
-from samewise.settings import BROADCAST_BYTES
+from samewise.storage import SizedTable
 
 KEY_COLUMNS = ["bucket", "role", "set_no", "mass", "reach", "mapped", "lightest", *BITMAP]
-KEY_ROW_BYTES = 112
 
 
 @dataclass(frozen=True)
@@ -20,21 +19,18 @@ class BucketKeys:
     Beside the flags ``in_a`` and ``in_b``, a row carries what the cheap filters need: the set's
     ``mass``, the most it can share with a partner found through this key (``reach``), its bitmap,
     the mass of the tokens in that bitmap (``mapped``) and the smallest of their weights
-    (``lightest``). There are at most ``n_rows`` rows, and ``crowded_rows`` of them lie in buckets
-    that may be of any size.
+    (``lightest``). A row is ``crowded`` if its bucket may be of any size, up to ``crowded_rows``.
     """
 
-    rows: DataFrame
-    n_rows: int
+    table: SizedTable
     crowded_rows: int
 
-    @property
-    def fits_broadcast(self) -> bool:
-        return self.n_rows * KEY_ROW_BYTES <= BROADCAST_BYTES.get(self.rows.sparkSession)
-
-    def side(self, side: str) -> DataFrame:
-        """The rows of side ``a`` or ``b``, with that suffix on every column."""
-        return self.rows.where(f"in_{side}").selectExpr(*(f"{name} AS {name}_{side}" for name in KEY_COLUMNS))
+    def side(self, side: str, condition: str = "true") -> DataFrame:
+        """Rows of side ``a`` or ``b``, with that suffix on their columns and the join key ``meeting``."""
+        return self.table.frame.where(f"in_{side} AND {condition}").selectExpr(
+            f"xxhash64(bucket, {'role' if side == 'a' else '-role'}) AS meeting",
+            *(f"{name} AS {name}_{side}" for name in KEY_COLUMNS),
+        )
 
 
 class SearchMethod(Protocol):

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samewise.operators.ranking import top_per_group
-from samewise.operators.sides import suffixed
-from samewise.operators.skew import HotKeys, skew_join
-from samewise.storage import checkpoint
+from samewise.operators.skew import HotKeys, lookup_join
+from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 
 PAIR_COLUMNS = ["digest_a", "digest_b", "copies_a", "copies_b", "distance"]
 
@@ -23,7 +22,7 @@ class SetMatches:
     """
 
     pairs: DataFrame
-    members: dict[str, DataFrame]
+    members: dict[str, SizedTable]
     skewed: bool
 
     def row_pairs(self, *carried: str) -> DataFrame:
@@ -36,8 +35,9 @@ class SetMatches:
             hot["b"] = HotKeys.find(pairs, ["digest_b"], "sum(copies_a)", "max(copies_b)")
         for side, members in self.members.items():
             # Equal rows would all be dealt into one lane.
-            members = members.distinct() if hot[side] else members
-            pairs = hot[side].join(pairs, suffixed(members, side), [f"digest_{side}"])
+            members = members.narrowed(lambda rows: rows.distinct()) if hot[side] else members
+            members = members.select(f"id AS id_{side}", f"digest AS digest_{side}")
+            pairs = hot[side].attach(pairs, members, [f"digest_{side}"])
         return pairs.selectExpr("id_a", "id_b", "distance", *carried)
 
     def id_pairs(self) -> DataFrame:
@@ -46,9 +46,8 @@ class SetMatches:
 
     def matched_ids(self, side: str) -> DataFrame:
         """Each ``id`` of one side that has a partner."""
-        matched = self.pairs.selectExpr(f"digest_{side} AS digest").distinct()
-        join = skew_join if self.skewed else DataFrame.join
-        return join(self.members[side], matched, ["digest"], "left_semi").select("id").distinct()
+        matched = checkpoint_sized(self.pairs.selectExpr(f"digest_{side} AS digest").distinct())
+        return lookup_join(self.members[side].frame, matched, ["digest"], "left_semi").select("id").distinct()
 
     def nearest(self, side: str, k: int) -> DataFrame:
         """For each id of one side its ``k`` closest partners, ties by id, numbered in ``place``."""
@@ -68,6 +67,8 @@ class SetMatches:
 
     def _with_first_ids(self, side: str, k: int) -> "SetMatches":
         """Let each set of one side stand for its ``k`` smallest ids only."""
-        first = top_per_group(self.members[side].distinct(), ["digest"], ["id"], k).drop("place")
+        first = self.members[side].narrowed(
+            lambda rows: top_per_group(rows.distinct(), ["digest"], ["id"], k).drop("place")
+        )
         pairs = self.pairs.withColumn(f"copies_{side}", F.expr(f"least(copies_{side}, {k})"))
         return SetMatches(pairs, {**self.members, side: first}, self.skewed)

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samewise.functions.rows import computed_once
 from samewise.operators.similarity.bounds import bitmap_of_array
 from samewise.operators.similarity.keys import KEY_COLUMNS, BucketKeys
 from samewise.operators.similarity.token_sets import TokenSets
 from samewise.operators.vocabulary import hashed_feature
-from samewise.storage import checkpoint
+from samewise.storage import SizedTable, checkpoint
 
 DEFAULT_SEED = 42
 
@@ -54,8 +55,7 @@ class MinHash:
         signed = F.array_except("tokens", F.lit(list(self.unsigned))) if self.unsigned else F.col("tokens")
         buckets = (f"xxhash64({table}, slice(signature, {table * width + 1}, {width}))" for table in range(self.tables))
         return (
-            # Exploding a one-item array makes Spark compute the features once, not once per hash.
-            profiles.withColumn("features", F.explode(F.array(F.transform(signed, self._feature))))
+            profiles.withColumn("features", computed_once(F.transform(signed, self._feature)))
             .withColumn("signature", minhash_signature("features", self.tables * width, self.seed))
             .selectExpr(*profiles.columns, f"array({', '.join(buckets)}) AS buckets")
         )
@@ -64,14 +64,15 @@ class MinHash:
         if sets.weighted:
             raise ValueError("MinHash search does not support weighted tokens")
         signed = checkpoint(
-            self.with_buckets(sets.sets)
+            self.with_buckets(sets.sets.frame)
             .selectExpr("*", "transform(tokens, text -> xxhash64(text)) AS hashes")
             .selectExpr("set_no", "mass", "buckets", "copies_a > 0 AS in_a", "copies_b > 0 AS in_b", *bitmap_of_array("hashes"))
         )
         rows = signed.selectExpr(
             "*", "explode(buckets) AS bucket", "0 AS role", "mass AS reach", "mass AS mapped", "1 AS lightest"
-        )
-        return BucketKeys(rows.selectExpr("in_a", "in_b", *KEY_COLUMNS), sets.n_sets * self.tables, sets.n_sets)
+        ).selectExpr("in_a", "in_b", "true AS crowded", *KEY_COLUMNS)
+        n_rows = sets.sets.rows * self.tables
+        return BucketKeys(SizedTable(rows, n_rows, bytes=n_rows * 8 * len(rows.columns)), sets.sets.rows)
 
     def _feature(self, token: Column) -> Column:
         return F.xxhash64(token) if self.feature_width is None else hashed_feature(token, self.feature_width)

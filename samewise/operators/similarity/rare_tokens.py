@@ -13,6 +13,7 @@ bucket is split in two ways, neither of which loses a pair:
   and sets that hold the token too late for that role never meet each other.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,29 +29,36 @@ from samewise.storage import SizedTable, checkpoint_sized
 # Sets heavier than this have too many token pairs to list and keep one-token keys.
 MAX_PAIRED_MASS = 64
 
+# A token's rank is one number: the logarithm of its crowd, in fine steps, above most of its hash.
+STEPS_PER_DOUBLING = 16
+HASH_BITS = 52
+
 LIGHTER, EITHER, HEAVIER = -1, 0, 1
 
 
 @dataclass(frozen=True)
 class TokenOrder:
-    """The hash of each ``token`` that both sides hold, with the size of its ``crowd``.
+    """The hash of each ``token`` that both sides hold, with its ``rank`` from rare to common.
 
-    A token counts as crowded above ``crowd_limit``. Both sides of a join must use the same order.
+    Tokens count as crowded from ``crowded_rank`` on. Both sides of a join must use the same order.
     """
 
     table: SizedTable
-    crowd_limit: int
+    crowded_rank: int
 
     @classmethod
     def fit(cls, sets: TokenSets) -> "TokenOrder":
         """A token's crowd is the geometric mean of the number of sets that hold it on each side."""
-        crowds = (
-            sets.sets.selectExpr("copies_a", "copies_b", "explode(tokens) AS text")
+        step = f"floor({STEPS_PER_DOUBLING} * log2(crowd))"
+        ranks = (
+            sets.sets.frame.selectExpr("copies_a", "copies_b", "explode(tokens) AS text")
             .groupBy(F.expr("xxhash64(text) AS token"))
             .agg(F.expr("sqrt(double(count_if(copies_a > 0)) * count_if(copies_b > 0)) AS crowd"))
             .where("crowd > 0")
+            .selectExpr("token", f"shiftleft({step}, {HASH_BITS}) + pmod(token, {2**HASH_BITS}) AS rank")
         )
-        return cls(checkpoint_sized(crowds), CROWDED_TOKEN_SETS.get(crowds.sparkSession))
+        crowded_step = int(STEPS_PER_DOUBLING * math.log2(CROWDED_TOKEN_SETS.get(ranks.sparkSession)))
+        return cls(checkpoint_sized(ranks), crowded_step << HASH_BITS)
 
 
 @dataclass(frozen=True)
@@ -61,38 +69,36 @@ class RareTokens:
 
     def keys(self, sets: TokenSets, max_distance: float) -> BucketKeys:
         order = self.order or TokenOrder.fit(sets)
-        rows = _key_rows(_order_tokens(sets, order), sets.weighted, max_distance, order.crowd_limit)
-        keys = checkpoint_sized(rows, crowded=f"count_if(role != {EITHER})")
-        return BucketKeys(keys.frame, keys.rows, keys.measures["crowded"])
+        rows = _key_rows(_order_tokens(sets, order), sets.weighted, max_distance, order.crowded_rank)
+        keys = checkpoint_sized(rows, crowded="count_if(crowded)")
+        return BucketKeys(keys, keys.measures["crowded"])
 
 
 def _order_tokens(sets: TokenSets, order: TokenOrder) -> DataFrame:
-    """One row per set with its bitmap and, rarest first, the tokens that it could share."""
+    """One row per set with its bitmap and the ascending ``ranks`` of the tokens that it could share."""
     about_set = ["set_no", "mass", "copies_a > 0 AS in_a", "copies_b > 0 AS in_b"]
-    tokens = sets.sets.selectExpr("*", "posexplode(tokens) AS (position, text)").selectExpr(
+    tokens = sets.sets.frame.selectExpr("*", "posexplode(tokens) AS (position, text)").selectExpr(
         *about_set, "xxhash64(text) AS token", f"{'weights[position]' if sets.weighted else 1} AS weight"
     )
     tokens = lookup_join(tokens, order.table, ["token"])
-    entry = "crowd, token"
-    if sets.weighted:
-        entry += ", weight, rest"
-        tokens = tokens.selectExpr(
-            "*", "sum(weight) OVER (PARTITION BY set_no ORDER BY crowd DESC, token DESC) AS rest"
-        )
     aggregates = [
-        f"sort_array(collect_list(struct({entry}))) AS ordered",
+        "sort_array(collect_list(rank)) AS ranks",
         "sum(weight) AS mapped",
         "min(weight) AS lightest",
-        *bitmap_aggregates("token"),
+        *bitmap_aggregates("rank"),
     ]
+    if sets.weighted:
+        from_commonest = "PARTITION BY set_no ORDER BY rank DESC"
+        tokens = tokens.selectExpr("*", f"sum(weight) OVER ({from_commonest}) AS rest")
+        aggregates.append("sort_array(collect_list(struct(rank, weight, rest))) AS masses")
     return tokens.groupBy("set_no", "mass", "in_a", "in_b").agg(*map(F.expr, aggregates))
 
 
-def _key_rows(ordered: DataFrame, weighted: bool, max_distance: float, crowd_limit: int) -> DataFrame:
+def _key_rows(ordered: DataFrame, weighted: bool, max_distance: float, crowded_rank: int) -> DataFrame:
     """List the possible first shared tokens ``i`` and second ones ``j``; ``j = i`` stands for any."""
 
     def rest(position: str) -> str:
-        return f"ordered[{position}].rest" if weighted else f"(size(ordered) - {position})"
+        return f"masses[{position}].rest" if weighted else f"(size(ranks) - {position})"
 
     def enough_if_heavier(shared: str) -> str:
         return within(shared, "mass", max_distance)
@@ -100,22 +106,22 @@ def _key_rows(ordered: DataFrame, weighted: bool, max_distance: float, crowd_lim
     def enough_if_lighter(shared: str) -> str:
         return within(shared, f"2 * mass - {shared}", max_distance)
 
-    weight = "ordered[i].weight" if weighted else "1"
+    weight = "masses[i].weight" if weighted else "1"
     needs_second = f"paired AND NOT {enough_if_heavier(weight)}"
     roles = f"if(crowded, array({LIGHTER}, {HEAVIER}), array({EITHER}))"
     return (
-        ordered.selectExpr("*", "explode(sequence(0, size(ordered) - 1)) AS i")
+        ordered.selectExpr("*", "explode(sequence(0, size(ranks) - 1)) AS i")
         .where(enough_if_heavier(rest("i")))
-        .selectExpr("*", f"ordered[i].crowd > {crowd_limit} AS crowded")
+        .selectExpr("*", f"ranks[i] >= {crowded_rank} AS crowded")
         .selectExpr("*", f"crowded AND mass <= {MAX_PAIRED_MASS} AS paired")
-        .selectExpr("*", "explode(sequence(i, if(paired, size(ordered) - 1, i))) AS j")
+        .selectExpr("*", "explode(sequence(i, if(paired, size(ranks) - 1, i))) AS j")
         .selectExpr("*", f"if(j = i, 0, {weight}) + {rest('j')} AS reach")
         .where(enough_if_heavier("reach"))
-        .selectExpr("*", "xxhash64(ordered[i].token, ordered[j].token) AS bucket", f"explode({roles}) AS role")
+        .selectExpr("*", "xxhash64(ranks[i], ranks[j]) AS bucket", f"explode({roles}) AS role")
         .where(
             f"""CASE role WHEN {LIGHTER} THEN {enough_if_lighter("reach")}
                           WHEN {HEAVIER} THEN (j > i) = ({needs_second})
                           ELSE true END"""
         )
-        .selectExpr("in_a", "in_b", *KEY_COLUMNS)
+        .selectExpr("in_a", "in_b", "crowded", *KEY_COLUMNS)
     )

@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.storage import checkpoint, checkpoint_sized
+from samewise.storage import SizedTable, checkpoint_sized, size_sql
 
 AS_SET = "sort_array(array_distinct(tokens))"
-DIGEST = "unhex(md5(to_json(tokens)))"
 
 
 @dataclass(frozen=True)
@@ -18,13 +17,12 @@ class TokenSets:
     ``members`` has ``id_a``, ``id_b`` and the ``digest`` of the row's set; an id is null for a row
     of the other side. ``sets`` has ``set_no``, ``digest``, sorted ``tokens``, their total weight
     ``mass``, and the number of member rows ``copies_a`` and ``copies_b``. Weighted sets also have
-    ``weights``, parallel to ``tokens``; otherwise every token weighs 1. ``n_sets`` and
-    ``most_copies`` are upper bounds that guide the choice of joins.
+    ``weights``, parallel to ``tokens``; otherwise every token weighs 1. No set has more than
+    ``most_copies`` members on a side.
     """
 
-    members: DataFrame
-    sets: DataFrame
-    n_sets: int
+    members: SizedTable
+    sets: SizedTable
     most_copies: int
 
     @classmethod
@@ -45,29 +43,30 @@ class TokenSets:
         weighted = "weights" in rows.columns
         content = ["tokens", "weights"] if weighted else ["tokens"]
         mass = "aggregate(weights, 0D, (total, weight) -> total + weight)" if weighted else "size(tokens)"
+        rows = rows.selectExpr("*", "unhex(md5(to_json(tokens))) AS digest")
+        stored = checkpoint_sized(rows, member_bytes=size_sql(rows.drop(*content)))
         # Filtering after the checkpoint keeps Spark from tokenizing a second time for the filter.
-        rows = checkpoint(rows.selectExpr("*", f"{DIGEST} AS digest")).where(
-            "size(tokens) > 0 AND (id_a IS NOT NULL OR id_b IS NOT NULL)"
-        )
+        usable = stored.frame.where("size(tokens) > 0 AND (id_a IS NOT NULL OR id_b IS NOT NULL)")
         sets = checkpoint_sized(
-            rows.groupBy("digest", *content)
+            usable.groupBy("digest", *content)
             .agg(F.expr("count(id_a) AS copies_a"), F.expr("count(id_b) AS copies_b"))
             .selectExpr("*", f"{mass} AS mass", "monotonically_increasing_id() AS set_no"),
             most_copies="coalesce(max(greatest(copies_a, copies_b)), 0)",
         )
-        return cls(rows.drop(*content), sets.frame, sets.rows, sets.measures["most_copies"])
+        members = SizedTable(usable.drop(*content), stored.rows, stored.measures["member_bytes"])
+        return cls(members, sets, sets.measures["most_copies"])
 
     @property
     def weighted(self) -> bool:
-        return "weights" in self.sets.columns
+        return "weights" in self.sets.frame.columns
 
-    def members_on(self, side: str) -> DataFrame:
+    def members_on(self, side: str) -> SizedTable:
         """``id`` and ``digest`` of the rows of side ``a`` or ``b``."""
-        return self.members.selectExpr(f"id_{side} AS id", "digest").where("id IS NOT NULL")
+        return self.members.select(f"id_{side} AS id", "digest").where("id IS NOT NULL")
 
-    def sets_on(self, side: str) -> DataFrame:
+    def sets_on(self, side: str) -> SizedTable:
         """The sets of side ``a`` or ``b``, with that suffix on every column."""
-        shared = (name for name in self.sets.columns if not name.startswith("copies_"))
-        return self.sets.where(f"copies_{side} > 0").selectExpr(
+        shared = (name for name in self.sets.frame.columns if not name.startswith("copies_"))
+        return self.sets.where(f"copies_{side} > 0").select(
             f"copies_{side}", *(f"{name} AS {name}_{side}" for name in shared)
         )

@@ -73,6 +73,10 @@ class HotKeys:
             right = _deal(right, on, lanes, own="_right", other="_left")
         return left.join(right.hint(hint) if hint else right, on + tile, how).drop(*tile)
 
+    def attach(self, rows: DataFrame, table: SizedTable, on: list[str]) -> DataFrame:
+        """An inner join with a measured table, which is broadcast if it is small and no key is hot."""
+        return self.join(rows, table.frame, on, hint="broadcast" if table.fits_broadcast and not self else "merge")
+
 
 def _deal(rows: DataFrame, on: list[str], lanes: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one of its own side's lanes and a copy in each lane of the other side.

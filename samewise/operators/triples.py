@@ -111,8 +111,16 @@ def entity_attributes(triples: DataFrame, rules: TripleFilter = DEFAULT_FILTER)
 
 
 def stated_attributes(triples: DataFrame, rules: TripleFilter = DEFAULT_FILTER) -> DataFrame:
-    """``entity_attributes`` with repeated triples left in. It saves a shuffle where counts don't matter."""
-    return triple_attributes(triples.where(rules.keeps()))
+    """``entity_attributes`` without the shuffle: repeated triples are left in and give equal rows.
+
+    The hash ``triple`` tells apart the different triples behind one attribute.
+    """
+    return triple_attributes(triples.where(rules.keeps()).withColumn("triple", triple_hash()))
+
+
+def triple_hash() -> Column:
+    """A hash of the whole triple. Nulls add nothing to it, so a flag tells a language from a datatype."""
+    return F.expr(f"xxhash64({', '.join(TRIPLE_COLUMNS)}, lang IS NULL)")
 
 
 def count_attributes(attributes: DataFrame) -> DataFrame:
@@ -122,4 +130,4 @@ def count_attributes(attributes: DataFrame) -> DataFrame:
 
 def entity_names(triples: DataFrame, rules: TripleFilter = DEFAULT_FILTER) -> DataFrame:
     """Each ``entity`` that has a usable triple."""
-    return stated_attributes(triples, rules).drop("pred", "obj").distinct()
+    return stated_attributes(triples, rules).drop("triple", "pred", "obj").distinct()

@@ -74,7 +74,7 @@ class RecordLinkage:
         report = {
             "profiles_a": profiles[0].rows,
             "profiles_b": profiles[1].rows,
-            "vocabulary_size": vocabulary.size if vocabulary else sets.sets.selectExpr("explode(tokens)").distinct().count(),
+            "vocabulary_size": vocabulary.size if vocabulary else sets.sets.frame.selectExpr("explode(tokens)").distinct().count(),
         }
         if gold is not None:
             report |= evaluate(links, gold).first().asDict()

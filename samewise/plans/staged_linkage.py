@@ -6,9 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.operators.cascade import GraphProfiles, name_candidates, score_pairs
+from samewise.operators.cascade import GraphProfiles, name_candidates, refine
 from samewise.operators.sides import both_sides
-from samewise.operators.triples import entity_attributes
+from samewise.operators.triples import stated_attributes, triple_hash
 from samewise.plans.graph_linkage import GraphLinkage
 from samewise.sources.commits import Commits
 
@@ -28,7 +28,7 @@ class StagedGraphLinkage:
     def profiles(self) -> DataFrame:
         """The first stage: the attributes of all entities."""
         return self._stages.read_or_build(
-            self._name("profiles"), lambda: entity_attributes(self._triples, self._linkage.rules)
+            self._name("profiles"), lambda: stated_attributes(self._triples, self._linkage.rules)
         )
 
     def name_candidates(self) -> DataFrame:
@@ -43,7 +43,7 @@ class StagedGraphLinkage:
         thresholds = self._linkage.thresholds
         return self._stages.read_or_build(
             self._name("matches", thresholds, self._linkage.method),
-            lambda: score_pairs(self._graphs, self.name_candidates()).where(thresholds.is_match()),
+            lambda: refine(self._graphs, self.name_candidates(), thresholds),
         )
 
     @cached_property
@@ -53,8 +53,7 @@ class StagedGraphLinkage:
     @cached_property
     def _input_fingerprint(self) -> tuple:
         """A checksum of the rows that ignores their order. It costs one scan and no shuffle of data."""
-        # xxhash64 skips nulls, so the flag tells a language from an equal datatype.
-        row_hash = F.xxhash64(*self._triples.columns, F.isnull("lang"))
+        row_hash = F.xxhash64("side", triple_hash())
         return tuple(self._triples.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first())
 
     def _name(self, stage: str, *settings: object) -> str:

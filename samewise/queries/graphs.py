@@ -7,7 +7,8 @@ from samewise.functions.measures import jaccard
 from samewise.functions.terms import name_set
 from samewise.functions.text import content_tokens
 from samewise.operators import alignment, cascade, fusion, identity
-from samewise.operators.cascade import DEFAULT_THRESHOLDS, PAIR, match_entities, name_candidates, score_similar_names
+from samewise.operators.cascade import DEFAULT_THRESHOLDS, match_entities, name_candidates, score_similar_names
+from samewise.operators.entity_pairs import PAIR, attach_profiles, compared_tokens
 from samewise.operators.evaluation import distinct_pairs
 from samewise.operators.propagation import propagate_matches
 from samewise.operators.similarity import MinHash, pooled_similarity_join
@@ -44,13 +45,14 @@ def name_candidates_by_minhash(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """For each pair of similar names, the attributes of both entities."""
     profiles = Dataset(spark, folder).graph_profiles
-    return cascade.attach_profiles(profiles.attributes, checkpoint_sized(name_candidates(profiles.entities, NAME_DISTANCE)))
+    candidates = checkpoint_sized(name_candidates(profiles.entities, NAME_DISTANCE))
+    return attach_profiles(profiles.attributes, candidates).distinct().drop("triple")
 
 
 def candidate_object_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """For each pair of similar names, the object words under their common predicates and who has them."""
-    attached = candidate_profiles(spark, folder)
-    return cascade.compared_tokens(attached, cascade.common_predicates(attached))
+    profiles = Dataset(spark, folder).graph_profiles
+    return compared_tokens(profiles.attributes, checkpoint_sized(name_candidates(profiles.entities, NAME_DISTANCE)))
 
 
 def graph_pair_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +63,10 @@ def graph_pair_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def pairs_with_similar_predicates(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of similar names that pass the predicate stage."""
-    passing = F.col("pred_sim") >= DEFAULT_THRESHOLDS.min_predicate_similarity
-    return graph_pair_scores(spark, folder).where(passing).select(*PAIR, "pred_sim", "common_preds")
+    profiles = Dataset(spark, folder).graph_profiles
+    candidates = name_candidates(profiles.entities, NAME_DISTANCE)
+    passed = cascade.score_pairs(profiles, candidates, DEFAULT_THRESHOLDS.min_predicate_similarity)
+    return passed.select(*PAIR, "pred_sim", "common_preds")
 
 
 def pairs_with_similar_objects(spark: SparkSession, folder: str) -> DataFrame:

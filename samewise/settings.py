@@ -25,8 +25,8 @@ HOT_KEY_ROWS = Limit("spark.samewise.hotKeyRows", 5_000)
 # A table whose measured size is at most this many bytes is broadcast; a larger one is shuffled.
 BROADCAST_BYTES = Limit("spark.samewise.broadcastBytes", 32 * 1024 * 1024)
 
-# A token held by more sets per side than this is too common to form a bucket on its own.
-CROWDED_TOKEN_SETS = Limit("spark.samewise.crowdedTokenSets", 4_000)
+# A token held by this many sets per side is too common to form a bucket on its own.
+CROWDED_TOKEN_SETS = Limit("spark.samewise.crowdedTokenSets", 2_000)
 
 # A group gathered from many rows is packed into one array up to this size and stays in rows beyond.
 PACKED_GROUP_ROWS = Limit("spark.samewise.packedGroupRows", 20_000)

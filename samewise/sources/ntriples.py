@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samewise.functions.rows import computed_once
 from samewise.operators.triples import TRIPLE_COLUMNS
 
 # The terminals of the grammar. Possessive quantifiers keep long literals off the regex stack.
@@ -52,7 +53,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     malformed.
     """
     # One match yields all terms, separated by line feeds, which no term can hold unescaped.
-    # Exploding a one-item array keeps Spark from repeating the match for each later filter.
     terms = F.regexp_replace("line", rf"(?s)\A(?:{STATEMENT}|.*+)", "$1\n$2\n$3$4\n$5\n$6")
     status = F.when(F.expr("terms[0] != ''"), "triple").when(F.col("line").rlike(rf"(?s)\A{LINE_END}"), "ignored")
     fields = {
@@ -65,7 +65,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "datatype": _unescaped("nullif(terms[4], '')"),
     }
     return (
-        lines.withColumn("terms", F.explode(F.array(F.split(terms, "\n"))))
+        lines.withColumn("terms", computed_once(F.split(terms, "\n")))
         .withColumn("status", status.otherwise("malformed"))
         .selectExpr(
             "* EXCEPT (line, terms)",

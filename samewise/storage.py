@@ -60,13 +60,16 @@ class SizedTable:
     def fits_broadcast(self) -> bool:
         return self.bytes <= BROADCAST_BYTES.get(self.frame.sparkSession)
 
+    def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> "SizedTable":
+        """Apply a ``change`` that adds neither rows nor content, so that the sizes remain upper bounds."""
+        return replace(self, frame=change(self.frame))
+
     def select(self, *columns: str) -> "SizedTable":
-        """Rename or drop columns; the sizes remain upper bounds."""
-        return replace(self, frame=self.frame.selectExpr(*columns))
+        """Rename or drop columns."""
+        return self.narrowed(lambda frame: frame.selectExpr(*columns))
 
     def where(self, condition: str) -> "SizedTable":
-        """Keep some rows; the sizes remain upper bounds."""
-        return replace(self, frame=self.frame.where(condition))
+        return self.narrowed(lambda frame: frame.where(condition))
 
 
 def checkpoint_sized(frame: DataFrame, **measures: str) -> SizedTable:
@@ -74,14 +77,26 @@ def checkpoint_sized(frame: DataFrame, **measures: str) -> SizedTable:
     return _store_sized(frame, checkpoint, measures)
 
 
+def checkpoint_with_part(frame: DataFrame, condition: str) -> tuple[DataFrame, SizedTable]:
+    """Checkpoint ``frame``, and in the same pass measure the part of it that meets ``condition``."""
+    stored = checkpoint_sized(frame, part_rows=f"count_if({condition})", part_bytes=size_sql(frame, condition))
+    part = SizedTable(stored.frame.where(condition), stored.measures["part_rows"], stored.measures["part_bytes"])
+    return stored.frame, part
+
+
 def write_sized(frame: DataFrame, path: str, **measures: str) -> SizedTable:
     """Like ``checkpoint_sized``, for a Parquet table at a path that must not exist."""
     return _store_sized(frame, lambda observed: write_table(observed, path), measures)
 
 
-def _store_sized(frame: DataFrame, store: Callable[[DataFrame], DataFrame], measures: dict) -> SizedTable:
+def size_sql(frame: DataFrame, condition: str = "true") -> str:
+    """The SQL aggregate for the bytes that the columns of ``frame`` take in the rows that meet ``condition``."""
     row_bytes = " + ".join(_bytes_sql(f"`{column.name}`", column.dataType) for column in frame.schema)
-    aggregates = {"_rows": "count(*)", "_bytes": f"coalesce(sum({row_bytes}), 0)", **measures}
+    return f"coalesce(sum(if({condition}, {row_bytes}, 0)), 0)"
+
+
+def _store_sized(frame: DataFrame, store: Callable[[DataFrame], DataFrame], measures: dict) -> SizedTable:
+    aggregates = {"_rows": "count(*)", "_bytes": size_sql(frame), **measures}
     observation = Observation()
     stored = store(frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
     measured = dict(observation.get)

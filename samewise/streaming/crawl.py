@@ -23,7 +23,7 @@ class Catalogue:
         self.spark = spark
         self._linkage = linkage
         self._index = linkage.load_index(spark, index_folder)
-        self.id_type = dict(self._index.catalogue.members.dtypes)["id_a"]
+        self.id_type = dict(self._index.catalogue.members.frame.dtypes)["id_a"]
 
     def match(self, records: DataFrame, key: Column) -> SetMatches:
         """Look up the records that have an id. ``key`` is what stands for a record as ``id_b``."""

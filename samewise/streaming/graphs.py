@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from samewise.operators.cascade import DEFAULT_THRESHOLDS, PAIR, PAIR_ENDS, GraphProfiles, Thresholds, name_tokens, score_pairs
+from samewise.operators.cascade import DEFAULT_THRESHOLDS, GraphProfiles, Thresholds, name_tokens, refine
+from samewise.operators.entity_pairs import PAIR, involved_rows
 from samewise.operators.sides import both_sides
 from samewise.operators.similarity.index import SimilarityIndex
-from samewise.operators.skew import lookup_join
-from samewise.operators.triples import DEFAULT_FILTER, TRIPLE_COLUMNS, TripleFilter, count_attributes, entity_attributes, triple_attributes
+from samewise.operators.triples import DEFAULT_FILTER, TRIPLE_COLUMNS, TripleFilter, count_attributes, stated_attributes, triple_attributes
 from samewise.sources.ntriples import malformed_lines, parse_lines, valid_triples
 from samewise.storage import checkpoint, checkpoint_sized, write_table
 from samewise.streaming.runner import first_arrivals, start_batches
 from samewise.streaming.tables import BatchTable, UpsertTable, aggregated
 
 ATTRIBUTE_SCHEMA = "entity string, pred string, obj string"
+STATED_SCHEMA = f"triple long, {ATTRIBUTE_SCHEMA}"
 
 
 class DumpProfiles:
@@ -45,7 +46,7 @@ def save_base_graph(
     triples: DataFrame, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, rules: TripleFilter = DEFAULT_FILTER
 ) -> None:
     """Store the attributes and the name index of the fixed graph that ``GraphMatches`` compares with."""
-    attributes = write_table(entity_attributes(triples, rules), f"{folder}/attributes")
+    attributes = write_table(stated_attributes(triples, rules), f"{folder}/attributes")
     index = SimilarityIndex.build(name_tokens(attributes.select("entity").distinct()), thresholds.max_name_distance)
     index.save(f"{folder}/names", {"rules": repr(rules)})
 
@@ -67,22 +68,22 @@ class GraphMatches:
     ) -> None:
         self._folder, self._thresholds, self._rules = folder, thresholds, rules
         self._names = SimilarityIndex.load(spark, f"{base_folder}/names", thresholds.max_name_distance, {"rules": repr(rules)})
-        self._base = spark.read.schema(ATTRIBUTE_SCHEMA).parquet(f"{base_folder}/attributes")
-        self._attributes = BatchTable(spark, f"{folder}/attributes", ATTRIBUTE_SCHEMA)
+        self._base = spark.read.schema(STATED_SCHEMA).parquet(f"{base_folder}/attributes")
+        self._attributes = BatchTable(spark, f"{folder}/attributes", STATED_SCHEMA)
         self.table = UpsertTable(
             spark, f"{folder}/matches", keys=dict.fromkeys(PAIR, "string"), values={"pred_sim": "double", "obj_sim": "double"}
         )
 
     def start(self, triples: DataFrame, interval: str | None = None) -> StreamingQuery:
-        new_triples = first_arrivals(triples.select(*TRIPLE_COLUMNS).where(self._rules.keeps()))
-        return start_batches(triple_attributes(new_triples), self.apply, self._folder, interval)
+        attributes = stated_attributes(triples.select(*TRIPLE_COLUMNS), self._rules)
+        return start_batches(attributes, self.apply, self._folder, interval)
 
     def apply(self, new_attributes: DataFrame, batch: int) -> None:
+        """Store a batch of attributes and rescore. Scoring counts a repeated triple once."""
         self._attributes.commit(batch, new_attributes)
         touched = checkpoint_sized(new_attributes.select("entity").distinct())
         pairs = checkpoint(self._names.probe(name_tokens(touched.frame)).id_pairs().toDF(*PAIR, "name_distance"))
-        involved = checkpoint_sized(pairs.selectExpr(PAIR_ENDS).distinct())
         known = both_sides(self._base, self._attributes.read())
-        profiles = GraphProfiles.of_attributes(checkpoint(lookup_join(known, involved, ["side", "entity"], "left_semi")))
-        matches = score_pairs(profiles, pairs).where(self._thresholds.is_match())
+        profiles = GraphProfiles.of_attributes(checkpoint(involved_rows(known, pairs)))
+        matches = refine(profiles, pairs, self._thresholds)
         self.table.replace(batch, self.table.rows_of(touched.select("entity AS entity_b")), matches)
