@@ -26,7 +26,7 @@ PLAIN = "aaaaaaceeeeiiiinoooooosuuuuyz"
 
 
 def with_offer_features(pairs: DataFrame) -> DataFrame:
-    """Add ``features`` to pairs whose rows ``a`` and ``b`` have a name, a description and a price.
+    """Add ``features`` to the ``closest_rows`` of offers that have a name, a description and a price.
 
     Variants of a product differ in a model code, a size or one word. So the features count, by kind,
     the tokens of each name that the other offer confirms or lacks, and compare the prices.

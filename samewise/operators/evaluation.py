@@ -32,10 +32,16 @@ def gold_from_shared_ids(ids_a: DataFrame, ids_b: DataFrame) -> DataFrame:
 
 
 def mark_gold(pairs: DataFrame, gold: DataFrame, how: str = "full") -> DataFrame:
-    """Join distinct ``pairs`` with the gold pairs and add the flags ``is_predicted`` and ``is_gold``."""
+    """Join distinct ``pairs`` with the gold pairs and add the flags ``is_predicted`` and ``is_gold``.
+
+    Ids of different types, such as numbers against a gold file, are compared as text.
+    """
     key = pairs.columns[:2]
-    known = distinct_pairs(gold).toDF(*key).selectExpr("*", "true AS is_gold")
-    return pairs.selectExpr("*", "true AS is_predicted").join(known, key, how).fillna(False, ["is_predicted", "is_gold"])
+    known = distinct_pairs(gold).toDF(*key)
+    as_text = {name: F.col(name).cast("string") for name, _ in set(pairs.dtypes[:2]) - set(known.dtypes)}
+    predicted = pairs.withColumns({**as_text, "is_predicted": F.lit(True)})
+    marked = predicted.join(known.withColumns({**as_text, "is_gold": F.lit(True)}), key, how)
+    return marked.fillna(False, ["is_predicted", "is_gold"])
 
 
 def true_positives(predicted: DataFrame, gold: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from samewise.operators.similarity.matches import SetMatches
 from samewise.operators.similarity.rare_tokens import RareTokens, TokenOrder
 from samewise.operators.similarity.token_sets import TokenSets
 from samewise.sources.filesystem import Files
-from samewise.storage import SizedTable
+from samewise.storage import SizedTable, read_table
 
 MANIFEST = "index.json"
 
@@ -46,9 +46,9 @@ class SimilarityIndex:
         """Write the index to a new folder. ``settings`` describes how its tokens were made."""
         tables = {
             "members": self.catalogue.members.select("id_a", "digest"),
-            "sets": self.catalogue.sets.select("* EXCEPT (copies_b)"),
+            "sets": self.catalogue.sets.narrowed(lambda sets: sets.drop("copies_b")),
             "order": self.order.table,
-            "keys": self.keys.table.select("* EXCEPT (in_b)"),
+            "keys": self.keys.table.narrowed(lambda keys: keys.drop("in_b")),
         }
         files = Files(self.keys.table.frame.sparkSession)
         files.require_absent(folder)
@@ -78,7 +78,7 @@ class SimilarityIndex:
 
         def table(name: str) -> SizedTable:
             about = manifest["tables"][name]
-            frame = spark.read.schema(StructType.fromJson(about["schema"])).parquet(f"{folder}/{name}")
+            frame = read_table(spark, [f"{folder}/{name}"], StructType.fromJson(about["schema"]))
             return SizedTable(frame, about["rows"], about["bytes"])
 
         return cls(

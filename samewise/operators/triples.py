@@ -3,7 +3,7 @@
 A triple table has the ``TRIPLE_COLUMNS``. Any further column, such as ``side``, is carried along.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -48,8 +48,12 @@ class TripleFilter:
         return F.expr("subject_kind != 'iri' OR object_kind NOT IN ('iri', 'literal')")
 
     def is_housekeeping(self) -> Column:
-        predicate = F.col("predicate")
-        return reduce(or_, map(predicate.contains, self.housekeeping), F.lit(False))
+        """Whether the predicate holds one of the parts. Their few distinct beginnings are tried first."""
+
+        def holds_any(parts: Iterable[str]) -> Column:
+            return reduce(or_, map(F.col("predicate").contains, parts), F.lit(False))
+
+        return holds_any(sorted({part[:4] for part in self.housekeeping})) & holds_any(self.housekeeping)
 
     def is_foreign(self) -> Column:
         """Whether the object is a literal with any tag but exactly ``language``."""
@@ -99,7 +103,8 @@ def triple_attributes(triples: DataFrame) -> DataFrame:
     obj = F.when(F.expr("object_kind = 'iri'"), local_name("object")).otherwise(clean_literal("object"))
     return triples.select(
         *carried_columns(triples),
-        local_name("subject").alias("entity"),
+        # Never null, or each join on it would add a filter that derives the name a second time.
+        F.coalesce(local_name("subject"), F.lit("")).alias("entity"),
         predicate_name("predicate").alias("pred"),
         obj.alias("obj"),
     )

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from samewise.functions.text import content_tokens
 from samewise.operators.evaluation import evaluate
-from samewise.operators.profiles import Attributes, ProfileForm, attribute_names, profile_text, record_profiles, record_tokens, with_tokens
+from samewise.operators.profiles import (
+    Attributes,
+    ProfileForm,
+    attribute_names,
+    profile_text,
+    record_profiles,
+    record_tokens,
+    with_tokens,
+)
 from samewise.operators.similarity import EXACT, SearchMethod, SetMatches, TokenSets, similar_sets
 from samewise.operators.similarity.index import SimilarityIndex
 from samewise.operators.similarity.join import check_max_distance

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from samewise.sources.filesystem import Files
+from samewise.storage import read_table
 
 MARKER = "_COMMITTED"
 
@@ -32,9 +33,9 @@ class Commits:
         path = f"{self.folder}/{name}/{uuid.uuid4().hex}"
         table.write.parquet(path)
         self._files.create(f"{path}/{MARKER}")
-        return self.spark.read.schema(table.schema).parquet(path)
+        return read_table(self.spark, [path], table.schema)
 
     def read_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The finished table of this name; ``build`` is called only if there is none."""
         path = self.finished(name).get(name)
-        return self.spark.read.parquet(path) if path else self.write(name, build())
+        return read_table(self.spark, [path]) if path else self.write(name, build())

@@ -6,6 +6,11 @@ import re
 from pyspark.sql import SparkSession
 
 
+def escape_glob(location: str) -> str:
+    """A glob pattern that matches exactly this location. Spark's readers take every path as one."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 class Files:
     """A few operations of the Hadoop file system API, with the session's configuration."""
 
@@ -24,7 +29,7 @@ class Files:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match a glob ``pattern``, relative to it and sorted."""
-        system, path = self._resolve(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/" + pattern)
+        system, path = self._resolve(f"{escape_glob(folder)}/{pattern}")
         depth = pattern.count("/") + 1
         found = (status.getPath().toString() for status in system.globStatus(path) or ())
         return sorted("/".join(location.split("/")[-depth:]) for location in found)

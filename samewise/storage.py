@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from samewise.settings import BROADCAST_BYTES
+from samewise.sources.filesystem import escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,7 +45,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as a Parquet table to a path that must not exist, and read it back."""
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return read_table(frame.sparkSession, [path], frame.schema)
+
+
+def read_table(spark: SparkSession, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
+    """Read the Parquet folders with exactly these names."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*map(escape_glob, paths))
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,16 @@ from samewise.operators.cascade import DEFAULT_THRESHOLDS, GraphProfiles, Thresh
 from samewise.operators.entity_pairs import PAIR, involved_rows
 from samewise.operators.sides import both_sides
 from samewise.operators.similarity.index import SimilarityIndex
-from samewise.operators.triples import DEFAULT_FILTER, TRIPLE_COLUMNS, TripleFilter, count_attributes, stated_attributes, triple_attributes
+from samewise.operators.triples import (
+    DEFAULT_FILTER,
+    TRIPLE_COLUMNS,
+    TripleFilter,
+    count_attributes,
+    stated_attributes,
+    triple_attributes,
+)
 from samewise.sources.ntriples import malformed_lines, parse_lines, valid_triples
-from samewise.storage import checkpoint, checkpoint_sized, write_table
+from samewise.storage import checkpoint, checkpoint_sized, read_table, write_table
 from samewise.streaming.runner import first_arrivals, start_batches
 from samewise.streaming.tables import BatchTable, UpsertTable, aggregated
 
@@ -68,7 +75,7 @@ class GraphMatches:
     ) -> None:
         self._folder, self._thresholds, self._rules = folder, thresholds, rules
         self._names = SimilarityIndex.load(spark, f"{base_folder}/names", thresholds.max_name_distance, {"rules": repr(rules)})
-        self._base = spark.read.schema(STATED_SCHEMA).parquet(f"{base_folder}/attributes")
+        self._base = read_table(spark, [f"{base_folder}/attributes"], STATED_SCHEMA)
         self._attributes = BatchTable(spark, f"{folder}/attributes", STATED_SCHEMA)
         self.table = UpsertTable(
             spark, f"{folder}/matches", keys=dict.fromkeys(PAIR, "string"), values={"pred_sim": "double", "obj_sim": "double"}

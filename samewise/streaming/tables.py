@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from samewise.operators.skew import lookup_join
 from samewise.sources.commits import Commits
-from samewise.storage import SizedTable
+from samewise.storage import SizedTable, read_table
 
 # After this many batches their merged rows are saved, so that a read never opens more than that.
 SNAPSHOT_INTERVAL = 32
@@ -35,7 +35,7 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The current content."""
-        return self._merge(self._spark.read.schema(self._schema).parquet(*self._paths()))
+        return self._merge(read_table(self._spark, self._paths(), self._schema))
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Add the rows of a batch, unless an earlier attempt already has."""
