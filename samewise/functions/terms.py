@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from samewise.functions.text import strip_blanks
+from samewise.functions.text import BLANKS, if_tidy, strip_blanks
 
 
 def last_segment(path: Column | str) -> Column:
@@ -13,18 +13,18 @@ def last_segment(path: Column | str) -> Column:
 
 def local_name(iri: Column | str) -> Column:
     """The name of a resource without its namespace. ``#`` does not separate."""
-    return _if_tidy(F.substring_index(iri, "/", -1), otherwise=strip_blanks(last_segment(iri)))
+    return if_tidy(F.substring_index(iri, "/", -1), otherwise=F.btrim(last_segment(iri), F.lit(BLANKS)))
 
 
 def predicate_name(iri: Column | str) -> Column:
     """The name of a predicate without its namespace, which may end in ``/`` or ``#``."""
     name = F.substring_index(F.substring_index(iri, "/", -1), "#", -1)
-    return _if_tidy(name, otherwise=strip_blanks(last_segment(F.translate(iri, "#", "/"))))
+    return if_tidy(name, otherwise=F.btrim(last_segment(F.translate(iri, "#", "/")), F.lit(BLANKS)))
 
 
 def clean_literal(text: Column | str) -> Column:
     """A literal's text, trimmed and without colons."""
-    return F.replace(_if_tidy(F.trim(text), otherwise=strip_blanks(text)), F.lit(":"))
+    return F.replace(strip_blanks(text), F.lit(":"))
 
 
 def name_pieces(name: Column | str) -> Column:
@@ -52,8 +52,3 @@ def common_object_tokens(attributes: Column | str, predicates: Column | str) ->
     """The distinct object words under the given predicates, in an array of ``struct<pred, obj>``."""
     chosen = F.filter(attributes, lambda attribute: F.array_contains(predicates, attribute.pred))
     return F.array_distinct(F.flatten(F.transform(chosen, lambda attribute: object_tokens(attribute.obj))))
-
-
-def _if_tidy(text: Column, otherwise: Column) -> Column:
-    """``text`` if it starts and ends with a visible character. This spares most rows a costly trim."""
-    return F.when(F.least(text, F.substring(text, -1, 1)) >= "!", text).otherwise(otherwise)

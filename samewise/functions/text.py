@@ -14,7 +14,12 @@ BLANKS = "".join(map(chr, range(0x21)))
 
 def strip_blanks(text: Column | str) -> Column:
     """Remove spaces and control characters from both ends."""
-    return F.btrim(text, F.lit(BLANKS))
+    return if_tidy(F.trim(text), otherwise=F.btrim(text, F.lit(BLANKS)))
+
+
+def if_tidy(text: Column, otherwise: Column) -> Column:
+    """``text`` if it starts and ends with a visible character. This spares most rows a costly trim."""
+    return F.when(F.least(text, F.substring(text, -1, 1)) >= "!", text).otherwise(otherwise)
 
 
 def tokenize(text: Column | str, pattern: str = TOKEN_PATTERN) -> Column:

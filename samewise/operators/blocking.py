@@ -6,10 +6,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samewise.functions.minhash import minhash_signature
 from samewise.operators.evaluation import distinct_pairs
 from samewise.operators.profiling import token_costs, token_postings
 from samewise.operators.sides import both_sides
-from samewise.operators.similarity import SetMatches, minhash_signature
+from samewise.operators.similarity import SetMatches
 from samewise.operators.skew import lookup_join
 from samewise.storage import checkpoint, checkpoint_sized
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from samewise.operators.ranking import top_per_group
 from samewise.operators.sides import split_sides
-from samewise.operators.similarity import TokenSets, similar_sets, similarity_join
+from samewise.operators.similarity import TokenSets, scan_join, similar_sets, similarity_join
 from samewise.operators.skew import lookup_join
 from samewise.storage import checkpoint, checkpoint_sized
 
@@ -20,9 +20,12 @@ OVERLAP_SKETCH_SIZE = 512
 
 # A link sample is sized so that this many links are expected to have both their ids in it,
 # and is enlarged until every estimate rests on at least MIN_SAMPLED_LINKS links.
-DOUBLY_SAMPLED_LINKS = 4_000
+DOUBLY_SAMPLED_LINKS = 1_000
 MIN_SAMPLED_LINKS = 1_000
 
+# Beyond this rate, sampling would cost about as much as counting.
+MAX_SAMPLING_RATE = 0.4
+
 # An id with this many links into the other side's sample has too many to be sampled itself.
 POPULAR_LINKS = 5
 
@@ -68,20 +71,19 @@ def link_counts(left: DataFrame, right: DataFrame, limits: Sequence[float]) -> l
     right ids could hold most links and yet miss the sample, so their links are estimated from a
     sample of the left ids instead. Small inputs are simply counted.
     """
-    left, right = (checkpoint_sized(side.select("id", "tokens")) for side in (left, right))
 
     def count_below(links: DataFrame) -> list[int]:
         return list(links.select(*(F.count_if(F.col("distance") < limit) for limit in limits)).first())
 
-    rate = math.sqrt(DOUBLY_SAMPLED_LINKS / max(min(left.rows, right.rows), 1))
-    while rate < 0.5:
+    rate = math.sqrt(DOUBLY_SAMPLED_LINKS / max(min(left.count(), right.count()), 1))
+    while rate < MAX_SAMPLING_RATE:
         sampled = f"pmod(xxhash64(id), {2**32}) < {round(rate * 2**32)}"
-        from_left = checkpoint(similarity_join(left.frame.where(sampled), right.frame, max(limits)))
-        from_right = checkpoint(similarity_join(left.frame, right.frame.where(sampled), max(limits)))
+        from_left = checkpoint(scan_join(left.where(sampled), right, max(limits)))
+        from_right = checkpoint(scan_join(right.where(sampled), left, max(limits)).toDF("id_b", "id_a", "distance"))
         popular = checkpoint_sized(from_left.groupBy("id_b").count().where(f"count >= {POPULAR_LINKS}"))
         of_popular = lookup_join(from_left, popular, ["id_b"], "left_semi")
         counts = count_below(of_popular.unionByName(lookup_join(from_right, popular, ["id_b"], "left_anti")))
         if min(counts) >= MIN_SAMPLED_LINKS:
             return [round(count / rate) for count in counts]
         rate *= max(2, 2 * MIN_SAMPLED_LINKS / max(min(counts), 1))
-    return count_below(similarity_join(left.frame, right.frame, max(limits)))
+    return count_below(similarity_join(left, right, max(limits)))

@@ -23,20 +23,17 @@ def golden_records(
     Every member gives one vote to each distinct trimmed, non-empty value among its rows. Ties go
     to the smallest value.
     """
-    values = F.array(*(F.nullif(strip_blanks(column_named(name).cast("string")), F.lit("")) for name in attributes))
-    rows_a, rows_b = (
-        as_nodes(records, side).select("node", values.alias("values")) for side, records in zip("ab", (records_a, records_b))
-    )
+    values = F.array(*(strip_blanks(column_named(name).cast("string")) for name in attributes)).alias("values")
+    rows = as_nodes(records_a, "a").select("node", values).union(as_nodes(records_b, "b").select("node", values))
     winners = [
-        F.expr(f"min(if(attribute = {number} AND value IS NOT NULL, struct(-votes, value), NULL)).value").alias(name)
+        F.expr(f"min(if(attribute = {number} AND value != '', struct(-votes, value), NULL)).value").alias(name)
         for number, name in enumerate(attributes)
     ]
     return (
-        skew_join(rows_a.union(rows_b), clusters, ["node"])
-        .selectExpr("node", "cluster_id", "cluster_size AS n_members", "posexplode(values) AS (attribute, value)")
-        .distinct()
+        skew_join(rows, clusters.withColumnRenamed("cluster_size", "n_members"), ["node"])
+        .selectExpr("node", "cluster_id", "n_members", "posexplode_outer(values) AS (attribute, value)")
         .groupBy("cluster_id", "n_members", "attribute", "value")
-        .agg(F.expr("count(*) AS votes"))
+        .agg(F.expr("count(DISTINCT node) AS votes"))
         .groupBy("cluster_id", "n_members")
         .agg(*winners)
     )

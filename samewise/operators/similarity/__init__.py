@@ -3,8 +3,9 @@
 from samewise.operators.similarity.join import EXACT, similar_sets, similarity_join, similarity_self_join
 from samewise.operators.similarity.keys import SearchMethod
 from samewise.operators.similarity.matches import SetMatches
-from samewise.operators.similarity.minhash import MinHash, minhash_signature
+from samewise.operators.similarity.minhash import MinHash
 from samewise.operators.similarity.pooled import pooled_similarity_join
+from samewise.operators.similarity.scan import scan_join
 from samewise.operators.similarity.token_sets import TokenSets
 
 __all__ = [
@@ -13,8 +14,8 @@ __all__ = [
     "SearchMethod",
     "SetMatches",
     "TokenSets",
-    "minhash_signature",
     "pooled_similarity_join",
+    "scan_join",
     "similar_sets",
     "similarity_join",
     "similarity_self_join",

@@ -11,6 +11,12 @@ from samewise.storage import SizedTable
 
 KEY_COLUMNS = ["bucket", "role", "set_no", "mass", "reach", "mapped", "lightest", *BITMAP]
 
+# The fields that a key takes over from its set.
+ABOUT_SET = ["set_no", "mass", "copies_a > 0 AS in_a", "copies_b > 0 AS in_b"]
+
+# The fields of a key that tells nothing about where in an unweighted set the overlap lies.
+WHOLE_SET_KEY = ["0 AS role", "mass AS reach", "mass AS mapped", "1 AS lightest"]
+
 
 @dataclass(frozen=True)
 class BucketKeys:
@@ -26,11 +32,16 @@ class BucketKeys:
     crowded_rows: int
 
     def side(self, side: str, condition: str = "true") -> DataFrame:
-        """Rows of side ``a`` or ``b``, with that suffix on their columns and the join key ``meeting``."""
-        return self.table.frame.where(f"in_{side} AND {condition}").selectExpr(
-            f"xxhash64(bucket, {'role' if side == 'a' else '-role'}) AS meeting",
-            *(f"{name} AS {name}_{side}" for name in KEY_COLUMNS),
-        )
+        """The rows of side ``a`` or ``b`` that meet ``condition``, ready to be joined."""
+        return as_side(self.table.frame.where(f"in_{side} AND {condition}"), side)
+
+
+def as_side(keys: DataFrame, side: str, *carried: str) -> DataFrame:
+    """Key rows with the side as a suffix on their columns, and the join key ``meeting``."""
+    return keys.selectExpr(
+        f"xxhash64(bucket, {'role' if side == 'a' else '-role'}) AS meeting",
+        *(f"{name} AS {name}_{side}" for name in keys.columns if name in (*KEY_COLUMNS, *carried)),
+    )
 
 
 class SearchMethod(Protocol):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samewise.operators.ranking import top_per_group
+from samewise.operators.sides import union_all
 from samewise.operators.skew import HotKeys, lookup_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 
@@ -24,13 +25,14 @@ class SetMatches:
     pairs: DataFrame
     members: dict[str, SizedTable]
     skewed: bool
+    n_row_pairs: float | None = None
 
     def row_pairs(self, *carried: str) -> DataFrame:
         """``id_a``, ``id_b``, ``distance`` and any ``carried`` columns, once per pair of rows."""
         pairs = self.pairs.selectExpr(*PAIR_COLUMNS, *carried)
         hot = {"a": HotKeys(), "b": HotKeys()}
         if self.skewed:
-            pairs = checkpoint(pairs)
+            pairs = checkpoint(pairs) if self.n_row_pairs is None else pairs
             hot["a"] = HotKeys.find(pairs, ["digest_a"], "count(*)", "max(copies_a)")
             hot["b"] = HotKeys.find(pairs, ["digest_b"], "sum(copies_a)", "max(copies_b)")
         for side, members in self.members.items():
@@ -52,18 +54,27 @@ class SetMatches:
     def nearest(self, side: str, k: int) -> DataFrame:
         """For each id of one side its ``k`` closest partners, ties by id, numbered in ``place``."""
         other = "b" if side == "a" else "a"
-        pairs = self._with_first_ids(other, k).id_pairs()
-        return top_per_group(pairs, [f"id_{side}"], ["distance", f"id_{other}"], k)
+        matches = self.stored()
+        if matches._copies_multiply():
+            matches = matches._with_first_ids(other, k)
+        return top_per_group(matches.id_pairs(), [f"id_{side}"], ["distance", f"id_{other}"], k)
 
     def spanning_pairs(self) -> DataFrame:
-        """Enough ``id_a`` and ``id_b`` pairs to connect whatever ``id_pairs`` connects."""
-        stored = self.stored()
-        from_a, from_b = (stored._with_first_ids(side, 1).row_pairs() for side in "ab")
-        return from_a.union(from_b).select("id_a", "id_b").distinct()
+        """Enough ``id_a`` and ``id_b`` pairs, some repeated, to connect whatever ``id_pairs`` connects."""
+        matches = self.stored()
+        parts = [matches._with_first_ids(side, 1) for side in "ab"] if matches._copies_multiply() else [matches]
+        return union_all(part.row_pairs() for part in parts).select("id_a", "id_b")
 
     def stored(self) -> "SetMatches":
         """The same matches, checkpointed for repeated use and without their tokens."""
-        return replace(self, pairs=checkpoint(self.pairs.select(*PAIR_COLUMNS)))
+        if self.n_row_pairs is not None:
+            return self
+        pairs = checkpoint_sized(self.pairs.select(*PAIR_COLUMNS), listed="sum(double(copies_a) * copies_b)")
+        return replace(self, pairs=pairs.frame, n_row_pairs=pairs.measures["listed"] or 0)
+
+    def _copies_multiply(self) -> bool:
+        """Whether stored matches have so many pairs of rows that it pays not to list them."""
+        return self.n_row_pairs > sum(members.rows for members in self.members.values())
 
     def _with_first_ids(self, side: str, k: int) -> "SetMatches":
         """Let each set of one side stand for its ``k`` smallest ids only."""
@@ -71,4 +82,4 @@ class SetMatches:
             lambda rows: top_per_group(rows.distinct(), ["digest"], ["id"], k).drop("place")
         )
         pairs = self.pairs.withColumn(f"copies_{side}", F.expr(f"least(copies_{side}, {k})"))
-        return SetMatches(pairs, {**self.members, side: first}, self.skewed)
+        return replace(self, pairs=pairs, members={**self.members, side: first})

@@ -1,28 +1,17 @@
-"""Approximate search by MinHash locality-sensitive hashing (Broder, 1997; Indyk and Motwani, 1998)."""
+"""Approximate search by MinHash locality-sensitive hashing (Indyk and Motwani, 1998)."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.functions.rows import computed_once
+from samewise.functions.minhash import DEFAULT_SEED, minhash_signature
 from samewise.operators.similarity.bounds import bitmap_of_array
-from samewise.operators.similarity.keys import KEY_COLUMNS, BucketKeys
+from samewise.operators.similarity.keys import ABOUT_SET, KEY_COLUMNS, WHOLE_SET_KEY, BucketKeys
 from samewise.operators.similarity.token_sets import TokenSets
 from samewise.operators.vocabulary import hashed_feature
 from samewise.storage import SizedTable, checkpoint
 
-DEFAULT_SEED = 42
-
-
-def minhash_signature(features: Column | str, length: int = 3, seed: int = DEFAULT_SEED) -> Column:
-    """``length`` independent MinHash values of an array; order and repeats do not count.
-
-    A value depends only on the seed and the items, so signatures compare across sources and runs.
-    """
-    salts = F.expr(f"array({', '.join(f'xxhash64({seed}L, {number})' for number in range(length))})")
-    return F.transform(salts, lambda salt: F.array_min(F.transform(features, lambda item: F.xxhash64(item, salt))))
-
 
 @dataclass(frozen=True)
 class MinHash:
@@ -53,12 +42,11 @@ class MinHash:
         """Add ``buckets``, one per table, to rows that have ``tokens``."""
         width = self.hashes_per_table
         signed = F.array_except("tokens", F.lit(list(self.unsigned))) if self.unsigned else F.col("tokens")
-        buckets = (f"xxhash64({table}, slice(signature, {table * width + 1}, {width}))" for table in range(self.tables))
-        return (
-            profiles.withColumn("features", computed_once(F.transform(signed, self._feature)))
-            .withColumn("signature", minhash_signature("features", self.tables * width, self.seed))
-            .selectExpr(*profiles.columns, f"array({', '.join(buckets)}) AS buckets")
-        )
+        if self.feature_width:
+            signed = F.transform(signed, lambda token: hashed_feature(token, self.feature_width))
+        bands = (f"xxhash64({table}, slice(signature, {table * width + 1}, {width}))" for table in range(self.tables))
+        with_signature = profiles.withColumn("signature", minhash_signature(signed, self.tables * width, self.seed))
+        return with_signature.selectExpr(*profiles.columns, f"array({', '.join(bands)}) AS buckets")
 
     def keys(self, sets: TokenSets, max_distance: float) -> BucketKeys:
         if sets.weighted:
@@ -66,13 +54,9 @@ class MinHash:
         signed = checkpoint(
             self.with_buckets(sets.sets.frame)
             .selectExpr("*", "transform(tokens, text -> xxhash64(text)) AS hashes")
-            .selectExpr("set_no", "mass", "buckets", "copies_a > 0 AS in_a", "copies_b > 0 AS in_b", *bitmap_of_array("hashes"))
+            .selectExpr(*ABOUT_SET, "buckets", *bitmap_of_array("hashes"))
         )
-        rows = signed.selectExpr(
-            "*", "explode(buckets) AS bucket", "0 AS role", "mass AS reach", "mass AS mapped", "1 AS lightest"
-        ).selectExpr("in_a", "in_b", "true AS crowded", *KEY_COLUMNS)
+        exploded = signed.selectExpr("*", "explode(buckets) AS bucket", *WHOLE_SET_KEY)
+        rows = exploded.selectExpr("in_a", "in_b", "true AS crowded", *KEY_COLUMNS)
         n_rows = sets.sets.rows * self.tables
         return BucketKeys(SizedTable(rows, n_rows, bytes=n_rows * 8 * len(rows.columns)), sets.sets.rows)
-
-    def _feature(self, token: Column) -> Column:
-        return F.xxhash64(token) if self.feature_width is None else hashed_feature(token, self.feature_width)

@@ -64,16 +64,12 @@ def _weigh_by_rarity(tokens: DataFrame) -> DataFrame:
 
 
 def _join_packed(tokens: DataFrame, max_distance: float) -> DataFrame:
-    fields = [name for name in ("token", "weight") if name in tokens.columns]
-    rows = (
-        tokens.groupBy("side", "id")
-        .agg(F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS entries"))
-        .selectExpr(
-            "if(side = 'a', id, NULL) AS id_a",
-            "if(side = 'b', id, NULL) AS id_b",
-            *(f"entries.{name} AS {name}s" for name in fields),
-        )
-    )
+    pools = tokens.groupBy(*(F.expr(f"if(side = '{side}', id, NULL) AS id_{side}") for side in "ab"))
+    if "weight" in tokens.columns:
+        entries = pools.agg(F.expr("sort_array(collect_list(struct(token, weight))) AS entries"))
+        rows = entries.selectExpr("id_a", "id_b", "entries.token AS tokens", "entries.weight AS weights")
+    else:
+        rows = pools.agg(F.expr("sort_array(collect_list(token)) AS tokens"))
     return similar_sets(TokenSets.of_rows(rows), max_distance).id_pairs()
 
 

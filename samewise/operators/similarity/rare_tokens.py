@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samewise.operators.similarity.bounds import bitmap_aggregates, within
-from samewise.operators.similarity.keys import KEY_COLUMNS, BucketKeys
+from samewise.operators.similarity.keys import ABOUT_SET, KEY_COLUMNS, BucketKeys
 from samewise.operators.similarity.token_sets import TokenSets
 from samewise.operators.skew import lookup_join
 from samewise.settings import CROWDED_TOKEN_SETS
@@ -32,6 +32,7 @@ MAX_PAIRED_MASS = 64
 # A token's rank is one number: the logarithm of its crowd, in fine steps, above most of its hash.
 STEPS_PER_DOUBLING = 16
 HASH_BITS = 52
+NEVER_CROWDED = 2**63 - 1
 
 LIGHTER, EITHER, HEAVIER = -1, 0, 1
 
@@ -74,11 +75,15 @@ class RareTokens:
         return BucketKeys(keys, keys.measures["crowded"])
 
 
+def bucket_sql(first: str, second: str) -> str:
+    """SQL for the bucket of two tokens, each given by its hash or by its rank."""
+    return f"xxhash64(pmod({first}, {2**HASH_BITS}), pmod({second}, {2**HASH_BITS}))"
+
+
 def _order_tokens(sets: TokenSets, order: TokenOrder) -> DataFrame:
     """One row per set with its bitmap and the ascending ``ranks`` of the tokens that it could share."""
-    about_set = ["set_no", "mass", "copies_a > 0 AS in_a", "copies_b > 0 AS in_b"]
     tokens = sets.sets.frame.selectExpr("*", "posexplode(tokens) AS (position, text)").selectExpr(
-        *about_set, "xxhash64(text) AS token", f"{'weights[position]' if sets.weighted else 1} AS weight"
+        *ABOUT_SET, "xxhash64(text) AS token", f"{'weights[position]' if sets.weighted else 1} AS weight"
     )
     tokens = lookup_join(tokens, order.table, ["token"])
     aggregates = [
@@ -117,7 +122,7 @@ def _key_rows(ordered: DataFrame, weighted: bool, max_distance: float, crowded_r
         .selectExpr("*", "explode(sequence(i, if(paired, size(ranks) - 1, i))) AS j")
         .selectExpr("*", f"if(j = i, 0, {weight}) + {rest('j')} AS reach")
         .where(enough_if_heavier("reach"))
-        .selectExpr("*", "xxhash64(ranks[i], ranks[j]) AS bucket", f"explode({roles}) AS role")
+        .selectExpr("*", f"{bucket_sql('ranks[i]', 'ranks[j]')} AS bucket", f"explode({roles}) AS role")
         .where(
             f"""CASE role WHEN {LIGHTER} THEN {enough_if_lighter("reach")}
                           WHEN {HEAVIER} THEN (j > i) = ({needs_second})

@@ -95,6 +95,12 @@ def _deal(rows: DataFrame, on: list[str], lanes: DataFrame, own: str, other: str
     )
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a file scan that has fewer splits than there are cores, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def skew_join(rows: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a table with few rows per key.
 

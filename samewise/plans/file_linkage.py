@@ -1,7 +1,7 @@
 """One entry point for linking files: it checks its arguments, runs an approach and scores it."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, fields, replace
 from enum import IntEnum
 
@@ -69,16 +69,20 @@ class FileLinkage:
         self,
         spark: SparkSession,
         stop_words: Collection[str] | None = None,
+        columns: Sequence[str] | None = None,
         minhash: MinHash | None = None,
         single_file: bool = False,
     ) -> LinkageResult:
-        """Run the job. The search is exact unless ``minhash`` is given; stop words default to English."""
+        """Run the job. The search is exact unless ``minhash`` is given.
+
+        For records, ``stop_words`` default to English and ``columns`` to the names in the header.
+        """
         if self.option == Option.GRAPHS:
             method = replace(minhash, feature_width=self.feature_width) if minhash else EXACT
             graphs = GraphLinkage(self._thresholds(), method=method, single_file=single_file)
             return graphs.run_on_files(spark, self.input_a, self.input_b, self.output, read_gold_tsv(spark, self.gold))
 
-        sources = read_records(spark, self.input_a), read_records(spark, self.input_b)
+        sources = [read_records(spark, path, columns) for path in (self.input_a, self.input_b)]
         linkage = self._record_linkage(english_stop_words() if stop_words is None else stop_words)
         if minhash:
             labels = " ".join(name for records in sources for name in attribute_names(records, linkage.attributes))

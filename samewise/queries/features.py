@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samewise.functions.minhash import minhash_signature
 from samewise.functions.text import tokenize
 from samewise.operators import profiles, vocabulary
 from samewise.operators.cascade import name_tokens
 from samewise.operators.profiles import ProfileForm
 from samewise.operators.sides import both_sides
-from samewise.operators.similarity import minhash_signature
 from samewise.operators.triples import entity_names
 from samewise.operators.vocabulary import FEATURE_WIDTH, Vocabulary, hashed_vectors
 from samewise.queries.dataset import TITLE_AND_AUTHORS, Dataset

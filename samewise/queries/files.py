@@ -8,6 +8,7 @@ from samewise.operators.cascade import match_entities
 from samewise.operators.evaluation import SCORES
 from samewise.operators.identity import sameas_triples
 from samewise.operators.sides import both_sides, stack
+from samewise.operators.skew import on_all_cores
 from samewise.operators.vocabulary import FEATURE_WIDTH
 from samewise.plans.file_linkage import FileLinkage, Option
 from samewise.plans.graph_linkage import GraphLinkage
@@ -15,6 +16,8 @@ from samewise.queries.dataset import LINK_DISTANCE, PAPER_ATTRIBUTES, Dataset
 from samewise.sources import delimited, ntriples
 from samewise.storage import checkpoint, write_table
 
+CSV_COLUMNS = ("id", *PAPER_ATTRIBUTES)
+
 # The sameAs predicate in the vocabulary of the two graphs.
 SAME_AS = "http://vocab.example/owl#sameAs"
 
@@ -22,7 +25,7 @@ SAME_AS = "http://vocab.example/owl#sameAs"
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of both sources' CSV files, with ragged lines kept and ids unchanged."""
     paths = Dataset(spark, folder).csv_files("a", "b")
-    return both_sides(*(delimited.read_records(spark, path, ["id", *PAPER_ATTRIBUTES]) for path in paths))
+    return both_sides(*(delimited.read_records(spark, path, CSV_COLUMNS) for path in paths))
 
 
 def read_gold_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +61,7 @@ def link_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Link the CSV files on two attributes, save the links and score them against the gold files."""
     data = Dataset(spark, folder)
     job = _record_job(data, data.csv_files("a", "b", "gold"), Option.TWO_ATTRIBUTES)
-    return job.run(spark, data.stop_words).links
+    return job.run(spark, data.stop_words, CSV_COLUMNS).links
 
 
 def link_ntriples_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +76,7 @@ def run_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     paths = data.csv_files("a", "b", "gold")
     jobs = [_record_job(data, paths, Option.ONE_ATTRIBUTE), _record_job(data, paths, Option.TWO_ATTRIBUTES), _graph_job(data)]
-    reports = {int(job.option): job.run(spark, data.stop_words).report for job in jobs}
+    reports = {int(job.option): job.run(spark, data.stop_words, CSV_COLUMNS).report for job in jobs}
     return spark.createDataFrame(
         [(option, *(report[name] for name in SCORES)) for option, report in reports.items()],
         "run_option int, actual long, predicted long, true_positives long, precision_pct double, recall_pct double, f1_pct double",
@@ -97,7 +100,7 @@ def write_sameas_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed_dumps(data: Dataset) -> DataFrame:
-    return ntriples.parse_lines(data.table("dump_lines").where("side IN ('a', 'b')"))
+    return ntriples.parse_lines(on_all_cores(data.table("dump_lines").where("side IN ('a', 'b')")))
 
 
 def _record_job(data: Dataset, paths: list[str], option: Option) -> FileLinkage:

@@ -3,7 +3,9 @@
 Each delivery is handled by a newly started job, which knows the earlier ones only from its folder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samewise.operators.similarity import MinHash
@@ -11,7 +13,7 @@ from samewise.plans.record_linkage import RecordLinkage
 from samewise.queries.dataset import Dataset
 from samewise.streaming.crawl import Catalogue, CrawlLinks, CurrentLinks, DailyMatchRate
 from samewise.streaming.graphs import DumpProfiles, GraphMatches, save_base_graph
-from samewise.streaming.runner import hash_deliveries, replay
+from samewise.streaming.runner import in_stored_order, replay
 from samewise.streaming.two_feeds import TwoFeedLinks
 
 DELIVERIES = 3
@@ -22,7 +24,7 @@ def stream_link_crawl(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     output = data.output("crawl")
     catalogue = _catalogue(data.paper_linkage(), data.table("papers_a"), output)
-    for stream in replay(data.table("papers_b"), _months_with_february_late(), f"{output}/inbox"):
+    for stream in _arriving(data.table("papers_b"), f"{output}/inbox"):
         CrawlLinks(catalogue, output).start(stream).awaitTermination()
     return CrawlLinks(catalogue, output).table.read()
 
@@ -32,7 +34,7 @@ def stream_daily_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     output = data.output("daily")
     catalogue = _catalogue(data.paper_linkage(), data.table("papers_a"), output)
-    for stream in replay(data.table("papers_b"), hash_deliveries(DELIVERIES, "crawled_at"), f"{output}/inbox"):
+    for stream in _arriving(data.table("papers_b"), f"{output}/inbox"):
         DailyMatchRate(catalogue, output).start(stream).awaitTermination()
     return DailyMatchRate(catalogue, output).read()
 
@@ -42,8 +44,8 @@ def stream_link_both_sources(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     output = data.output("feeds")
     linkage = data.offer_linkage(method=MinHash(tables=32, hashes_per_table=3, unsigned=("name",)))
-    feed_a = replay(data.table("offers_a"), hash_deliveries(DELIVERIES, "id", "name"), f"{output}/inbox-a")
-    feed_b = replay(data.table("offers_b"), _months_with_february_late(), f"{output}/inbox-b")
+    feed_a = _arriving(data.table("offers_a"), f"{output}/inbox-a")
+    feed_b = _arriving(data.table("offers_b"), f"{output}/inbox-b")
     for streams in zip(feed_a, feed_b, strict=True):
         TwoFeedLinks(spark, linkage, output, id_type="long").start(*streams).awaitTermination()
     return TwoFeedLinks(spark, linkage, output, id_type="long").table.read()
@@ -54,7 +56,10 @@ def upsert_offer_links(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     output = data.output("current")
     links = CurrentLinks(_catalogue(data.offer_linkage(), data.table("offers_a"), output), output, id_type="long")
-    for month in _months_with_february_late():
+    early = F.expr("crawled_at < TIMESTAMP_NTZ '2024-02-01'")
+    recent = F.expr("crawled_at >= TIMESTAMP_NTZ '2024-03-01'")
+    february = ~(early | recent)
+    for month in (early, recent, february):
         links.apply(data.table("offers_b").where(month))
     return links.read()
 
@@ -63,7 +68,7 @@ def stream_ingest_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Keep entity profiles current while N-Triples files arrive."""
     data = Dataset(spark, folder)
     output, lines = data.output("ingest"), data.table("dump_lines").where("side IN ('a', 'b')")
-    for stream in replay(lines, hash_deliveries(DELIVERIES, "file_name", "line_no"), f"{output}/inbox"):
+    for stream in _arriving(lines, f"{output}/inbox"):
         DumpProfiles(spark, output).start(stream).awaitTermination()
     return DumpProfiles(spark, output).profiles.read()
 
@@ -73,16 +78,13 @@ def stream_graph_matches(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     base, output = data.output("base"), data.output("matches")
     save_base_graph(data.table("triples_a"), base)
-    deliveries = hash_deliveries(DELIVERIES, "subject", "predicate", "object")
-    for stream in replay(data.table("triples_b"), deliveries, f"{output}/inbox"):
+    for stream in _arriving(data.table("triples_b"), f"{output}/inbox"):
         GraphMatches(spark, base, output).start(stream).awaitTermination()
     return GraphMatches(spark, base, output).table.read()
 
 
-def _months_with_february_late() -> list[Column]:
-    early = F.expr("crawled_at < TIMESTAMP_NTZ '2024-02-01'")
-    recent = F.expr("crawled_at >= TIMESTAMP_NTZ '2024-03-01'")
-    return [early, recent, ~(early | recent)]
+def _arriving(table: DataFrame, inbox: str) -> Iterator[DataFrame]:
+    return replay(table, in_stored_order(table, DELIVERIES), inbox)
 
 
 def _catalogue(linkage: RecordLinkage, records: DataFrame, output: str) -> Catalogue:

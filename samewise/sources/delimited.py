@@ -28,7 +28,10 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str] | None =
     """
     require_csv(path)
     schema = columns and StructType([StructField(name, StringType()) for name in columns])
-    return spark.read.csv(path, schema=schema, header=True, escape='"', recursiveFileLookup=True)
+    records = spark.read.csv(path, schema=schema, header=True, escape='"', recursiveFileLookup=True)
+    if not records.columns:
+        raise ValueError(f"{path} has no header line")
+    return records
 
 
 def read_gold_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -47,6 +47,8 @@ def replay(table: DataFrame, deliveries: list[Column], inbox: str) -> Iterator[D
         yield table.sparkSession.readStream.schema(table.schema).parquet(inbox)
 
 
-def hash_deliveries(count: int, *columns: str) -> list[Column]:
-    """Conditions that deal all rows into ``count`` deliveries by a hash of the given columns."""
-    return [F.pmod(F.xxhash64(*columns), F.lit(count)) == number for number in range(count)]
+def in_stored_order(table: DataFrame, count: int) -> list[Column]:
+    """Conditions that cut the files of a Parquet table into ``count`` consecutive deliveries."""
+    position = F.col("_metadata.row_index")
+    longest_file = (table.agg(F.max(position)).first()[0] or 0) + 1
+    return [F.floor(position * count / longest_file) == number for number in range(count)]

@@ -6,12 +6,13 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from samewise.functions.minhash import minhash_signature
 from samewise.operators.similarity import (
     EXACT,
     MinHash,
     TokenSets,
-    minhash_signature,
     pooled_similarity_join,
+    scan_join,
     similar_sets,
     similarity_join,
     similarity_self_join,
@@ -47,6 +48,11 @@ def test_the_exact_join_equals_comparing_all_pairs(any_limits, sides, max_distan
     assert bag(similarity_join(*sides, max_distance)) == bag(all_pairs_join(LEFT, RIGHT, max_distance))
 
 
+@pytest.mark.parametrize("max_distance", [0.45, 0.75])
+def test_the_scan_join_equals_comparing_all_pairs(any_limits, sides, max_distance):
+    assert bag(scan_join(*sides, max_distance)) == bag(all_pairs_join(LEFT, RIGHT, max_distance))
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(st.sampled_from("abcdefghij")), min_size=40, max_size=60), st.integers(1, 11))
 def test_dense_small_sets_match_exactly(spark, tiny_limits, sets, twelfths):
@@ -90,7 +96,7 @@ def test_large_groups_of_copies_are_never_paired_up(spark):
     matches = similar_sets(TokenSets.of(copies, copies), 0.45).stored()
     assert matches.pairs.count() == 1
     assert matches.matched_ids("a").count() == 100_000
-    assert matches.spanning_pairs().count() == 199_999
+    assert matches.spanning_pairs().distinct().count() == 199_999
     assert bag(matches.nearest("b", 2).groupBy("place", "id_a").count()) == bag([(1, 0, 100_000), (2, 1, 100_000)])
 
 
