@@ -15,12 +15,13 @@ def jaccard_distance(left: Column | str, right: Column | str) -> Column:
     return 1 - jaccard(left, right)
 
 
-def multiset_jaccard(left: Column, right: Column, common: Column) -> Column:
-    """``jaccard`` for arrays in which repeats count. ``common`` holds their distinct shared items."""
+def occurrences(items: Column | str, item: Column) -> Column:
+    """How often ``item`` occurs in an array."""
+    return F.size(items) - F.size(F.array_remove(items, item))
 
-    def occurrences(items: Column, item: Column) -> Column:
-        return F.size(items) - F.size(F.array_remove(items, item))
 
+def multiset_jaccard(left: Column, right: Column, common: Column) -> Column:
+    """``jaccard`` for arrays in which repeats count. ``common`` holds their distinct shared items."""
     return F.aggregate(
         common,
         F.lit(0),

@@ -33,6 +33,12 @@ def name_pieces(name: Column | str) -> Column:
     return F.when(stem != "", F.split(stem, "_")).otherwise(F.array())
 
 
+def plain_name_words(name: Column | str) -> Column:
+    """A name's lower-case words, with percent codes decoded and a closing ``(qualifier)`` dropped."""
+    decoded = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    return F.array_remove(F.split(F.regexp_replace(F.lower(decoded), r"_\([^()]*\)\z", ""), "_"), "")
+
+
 def name_set(name: Column | str) -> Column:
     """The distinct pieces of an entity name."""
     return F.array_distinct(name_pieces(name))

@@ -12,12 +12,16 @@ def closest_rows(linkage: RecordLinkage, records_a: DataFrame, records_b: DataFr
 
     def rows(records: DataFrame) -> DataFrame:
         whole = F.struct(records[0].alias("id"), F.struct("*").alias("record")).alias("id")
-        return records.where(records[0].isNotNull()).distinct().select(whole, linkage.token_column(records).alias("tokens"))
+        return records.where(records[0].isNotNull()).distinct().select(
+            whole, linkage.token_column(records).alias("tokens")
+        )
 
     return (
         similar_sets(TokenSets.of(rows(records_a), rows(records_b)), linkage.max_distance, linkage.method)
         .row_pairs()
-        .selectExpr("id_a.id AS id_a", "id_b.id AS id_b", "struct(distance, id_a.record AS a, id_b.record AS b) AS rows")
+        .selectExpr(
+            "id_a.id AS id_a", "id_b.id AS id_b", "struct(distance, id_a.record AS a, id_b.record AS b) AS rows"
+        )
         .groupBy("id_a", "id_b")
         .agg(F.expr("min(rows) AS closest"))
         .select("id_a", "id_b", "closest.*")

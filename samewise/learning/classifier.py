@@ -29,7 +29,9 @@ class PairClassifier:
 
         ``penalty`` shrinks the weights by about the evidence of that many examples.
         """
-        stored = checkpoint_sized(examples.selectExpr("features", "double(is_gold) AS label"), matches="count_if(label = 1)")
+        stored = checkpoint_sized(
+            examples.selectExpr("features", "double(is_gold) AS label"), matches="count_if(label = 1)"
+        )
         matches = stored.measures["matches"]
         if matches in (0, stored.rows):
             return cls(intercept=1.0 if matches else -1.0)
@@ -55,16 +57,22 @@ class PairClassifier:
         return cls(saved["intercept"], tuple(saved["weights"]))
 
 
-def train_and_test(candidates: DataFrame, gold: DataFrame, held_out: Column, fixed_rule: Column, folder: str) -> DataFrame:
+def train_and_test(
+    candidates: DataFrame, gold: DataFrame, held_out: Column, fixed_rule: Column, folder: str
+) -> DataFrame:
     """Train on the candidates that are not ``held_out`` and return the predictions for those that are.
 
     The model goes to ``folder``, with a report that compares it with ``fixed_rule`` on those pairs.
     """
-    examples = checkpoint(mark_gold(candidates, gold, "left").withColumns({"held_out": held_out, "by_rule": fixed_rule}))
+    examples = checkpoint(
+        mark_gold(candidates, gold, "left").withColumns({"held_out": held_out, "by_rule": fixed_rule})
+    )
     model = PairClassifier.fit(examples.where("NOT held_out"))
     model.save(candidates.sparkSession, folder)
     tested = model.predict(examples.where("held_out"))
-    publish_report(candidates.sparkSession, folder, score_verdicts(tested, {"model": "is_match", "fixed_rule": "by_rule"}))
+    publish_report(
+        candidates.sparkSession, folder, score_verdicts(tested, {"model": "is_match", "fixed_rule": "by_rule"})
+    )
     return tested.select(*candidates.drop("features").columns, "probability", "is_match")
 
 

@@ -77,7 +77,8 @@ def publication_agreement() -> dict[str, Column]:
     title_a, title_b = (_words(f"{side}.title", "[a-z0-9]+") for side in "ab")
     authors_a, authors_b = (_words(f"{side}.authors", "[a-z]{2,}", AUTHOR_FILLER) for side in "ab")
     venue_a, venue_b = (_words(f"{side}.venue", "[a-z]+", VENUE_FILLER) for side in "ab")
-    same_venue = (containment(venue_a, venue_b) >= 0.5) | _abbreviates(venue_a, venue_b) | _abbreviates(venue_b, venue_a)
+    abbreviated = _abbreviates(venue_a, venue_b) | _abbreviates(venue_b, venue_a)
+    same_venue = (containment(venue_a, venue_b) >= 0.5) | abbreviated
     year_gap = F.abs(_year("a.pub_year") - _year("b.pub_year"))
     return {
         "title": _overlap_level(title_a, title_b),

@@ -18,7 +18,9 @@ def learn_threshold(links: DataFrame, gold: DataFrame, held_out: Column, percent
     marked = mark_gold(links, gold).withColumn("held_out", held_out)
     settings = [{"fold": fold, "threshold_pct": percent} for fold in ("train", "test") for percent in percents]
     scores = checkpoint(
-        evaluate_settings(marked, settings, accepts="distance < threshold_pct / 100", covers="held_out = (fold = 'test')")
+        evaluate_settings(
+            marked, settings, accepts="distance < threshold_pct / 100", covers="held_out = (fold = 'test')"
+        )
     )
     f1 = F.expr("coalesce(try_divide(2 * true_positives, predicted + actual), 0)")
     best = scores.where("fold = 'train'").orderBy(f1.desc(), "threshold_pct").first()

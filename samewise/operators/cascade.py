@@ -152,7 +152,9 @@ def _score_packed(profiles: GraphProfiles, pairs: DataFrame, min_pred_sim: float
     pred_sim = multiset_jaccard(F.col("preds_a"), F.col("preds_b"), F.col("common"))
     return (
         rows.selectExpr("*", "attributes_a.pred AS preds_a", "attributes_b.pred AS preds_b")
-        .selectExpr("*", "array_intersect(preds_a, preds_b) AS common", "0 IN (size(preds_a), size(preds_b)) AS has_hub")
+        .selectExpr(
+            "*", "array_intersect(preds_a, preds_b) AS common", "0 IN (size(preds_a), size(preds_b)) AS has_hub"
+        )
         .withColumn("pred_sim", computed_once(pred_sim))
         .where(F.col("has_hub") | (F.col("pred_sim") >= min_pred_sim))
         .withColumns({f"words_{side}": common_object_tokens(f"attributes_{side}", "common") for side in "ab"})

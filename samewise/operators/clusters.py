@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.operators.components import component_roots
+from samewise.operators.components import component_roots, connected_components
 from samewise.operators.greedy import covered_nodes
 from samewise.operators.skew import lookup_join
 from samewise.storage import checkpoint, checkpoint_sized
@@ -66,8 +66,12 @@ def center_clusters(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ranks = checkpoint_sized(directed.groupBy("node").agg(F.expr("-count(*) AS rank")))
     ranked = edges
     for side in "ab":
-        ranked = lookup_join(ranked, ranks.select(f"node AS node_{side}", f"struct(rank, node) AS {side}"), [f"node_{side}"])
-    ordered = ranked.selectExpr("least(a, b).rank AS rank", "least(a, b).node AS earlier", "greatest(a, b).node AS later")
+        ranked = lookup_join(
+            ranked, ranks.select(f"node AS node_{side}", f"struct(rank, node) AS {side}"), [f"node_{side}"]
+        )
+    ordered = ranked.selectExpr(
+        "least(a, b).rank AS rank", "least(a, b).node AS earlier", "greatest(a, b).node AS later"
+    )
     covered = checkpoint_sized(covered_nodes(checkpoint(ordered)).toDF("center"))
     # No two centers are linked, so exactly the nodes without an edge to a center are centers.
     return (
@@ -80,6 +84,29 @@ def center_clusters(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def cluster_cohesion(edges: DataFrame) -> DataFrame:
+    """How tightly each cluster of linked records holds together.
+
+    ``density`` is the share of its ``n_a * n_b`` possible links that exist. A large cluster of low
+    density is a chain of near matches and probably mixes several things.
+    """
+    edges = checkpoint(edges)
+    ends = edges.selectExpr("stack(2, 'a', node_a, 'b', node_b) AS (side, node)", "distance")
+    return (
+        ends.groupBy("side", "node")
+        .agg(F.expr("count(*) AS degree"), F.expr("max(distance) AS distance"))
+        .join(connected_components(edges), "node")
+        .groupBy("cluster_id")
+        .agg(
+            F.expr("count_if(side = 'a') AS n_a"),
+            F.expr("count_if(side = 'b') AS n_b"),
+            F.expr("sum(degree) DIV 2 AS n_links"),
+            F.expr("max(distance) AS max_distance"),
+        )
+        .selectExpr("*", "n_links / n_a / n_b AS density")
+    )
+
+
 def compare_clusterings(predicted: DataFrame, gold: DataFrame) -> DataFrame:
     """One row that scores two clusterings of the same nodes, per node (B-cubed) and per pair.
 

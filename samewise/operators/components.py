@@ -29,11 +29,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     if nodes is not None:
         every_node = nodes.toDF("node").distinct().join(roots, "node", "full")
         roots = every_node.selectExpr("node", "coalesce(root, node) AS root")
-    return name_clusters(checkpoint(roots))
-
-
-def name_clusters(roots: DataFrame) -> DataFrame:
-    """Replace the ``root`` that each ``node`` shares with its cluster by ``cluster_id`` and ``cluster_size``."""
+    roots = checkpoint(roots)
     groups = roots.groupBy("root").agg(F.expr("min(node) AS cluster_id"), F.expr("count(*) AS cluster_size"))
     return lookup_join(roots, checkpoint_sized(groups.where("cluster_size > 1")), ["root"], "left").selectExpr(
         "node", "coalesce(cluster_id, node) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"

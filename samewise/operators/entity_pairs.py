@@ -79,7 +79,11 @@ def _word_groups(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
     shared = (
         lookup_join(words, smaller, ENTITY)
         .selectExpr(
-            *PAIR, "if(side = 'a', 'b', 'a') AS side", "if(side = 'a', entity_b, entity_a) AS entity", "token", "under AS asked"
+            *PAIR,
+            "if(side = 'a', 'b', 'a') AS side",
+            "if(side = 'a', entity_b, entity_a) AS entity",
+            "token",
+            "under AS asked",
         )
         .join(words.hint("merge"), [*ENTITY, "token"])
         .groupBy(*PAIR, F.expr("if(side = 'a', under, asked)"), F.expr("if(side = 'b', under, asked)"))

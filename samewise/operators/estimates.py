@@ -33,7 +33,10 @@ POPULAR_LINKS = 5
 def vocabulary_sizes(profiles: DataFrame) -> DataFrame:
     """The approximate ``n_tokens`` of ``side`` a, b and ``both`` in a table of ``side`` and ``tokens``."""
     sketches = profiles.selectExpr("side", "explode(tokens) AS token").selectExpr(
-        *(f"theta_sketch_agg(if(side = '{side}', xxhash64(token), NULL), {DISTINCT_SKETCH_BITS}) AS {side}" for side in "ab")
+        *(
+            f"theta_sketch_agg(if(side = '{side}', xxhash64(token), NULL), {DISTINCT_SKETCH_BITS}) AS {side}"
+            for side in "ab"
+        )
     )
     both = f"theta_union(a, b, {DISTINCT_SKETCH_BITS})"
     return sketches.selectExpr(f"stack(3, 'a', a, 'b', b, 'both', {both}) AS (side, sketch)").selectExpr(
@@ -49,7 +52,9 @@ def predicate_overlap(attributes: DataFrame, min_similarity: float) -> DataFrame
     """
     k = OVERLAP_SKETCH_SIZE
     hashes = attributes.where("obj != ''").selectExpr("side", "pred AS id", "xxhash64(obj) AS hash").distinct()
-    sketches = top_per_group(hashes, ["side", "id"], ["hash"], k).groupBy("side", "id").agg(F.expr("collect_list(hash) AS tokens"))
+    sketches = top_per_group(hashes, ["side", "id"], ["hash"], k).groupBy("side", "id").agg(
+        F.expr("collect_list(hash) AS tokens")
+    )
     # The sample is at least half of the two sketches' union, so no qualifying pair lies further apart.
     matches = similar_sets(TokenSets.of(*split_sides(sketches)), 1 - min_similarity / 2)
     return (

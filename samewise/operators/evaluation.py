@@ -3,15 +3,16 @@
 Both tables name their pair in their first two columns. Pairs are ordered and count once.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.operators.sides import both_sides, single_row
+from samewise.operators.sides import both_sides, each_of, single_row
 
-SCORES = ["actual", "predicted", "true_positives", "precision_pct", "recall_pct", "f1_pct"]
+SCORE_SCHEMA = (
+    "actual long, predicted long, true_positives long, precision_pct double, recall_pct double, f1_pct double"
+)
 
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def with_scores(counts: DataFrame) -> DataFrame:
 
 
 def evaluate(predicted: DataFrame, gold: DataFrame) -> DataFrame:
-    """One row of ``SCORES``, plus the recall rounded down to a whole number and the F1 of that."""
+    """One row of ``SCORE_SCHEMA``, plus the recall rounded down to a whole number and the F1 of that."""
     counts = mark_gold(distinct_pairs(predicted), gold).selectExpr(*_counts("is_predicted"))
     return (
         with_scores(counts)
@@ -71,15 +72,14 @@ def evaluate(predicted: DataFrame, gold: DataFrame) -> DataFrame:
 def evaluate_settings(
     marked: DataFrame, settings: Sequence[dict[str, int | str]], accepts: str, covers: str = "true"
 ) -> DataFrame:
-    """Score many settings in one pass: one row per setting, with its fields and ``SCORES``.
+    """Score many settings in one pass: one row per setting, with its fields and the scores.
 
     ``marked`` comes from ``mark_gold``. Both conditions are SQL over its columns and a setting's
     fields: ``accepts`` tells whether the setting predicts a pair, and ``covers`` whether the pair
     counts for the setting at all.
     """
     fields = {name: "string" if isinstance(value, str) else "int" for name, value in settings[0].items()}
-    row_type = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    each_setting = F.inline(F.from_json(F.lit(json.dumps(list(settings))), f"array<struct<{row_type}>>"))
+    each_setting = each_of(settings, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
     verdicts = (
         marked.select("*", each_setting)
         .where(covers)

@@ -51,7 +51,8 @@ def merged_nodes(entities: DataFrame, matches: DataFrame) -> DataFrame:
 
 def merge_graphs(attributes: DataFrame, nodes: SizedTable) -> DataFrame:
     """Each distinct ``node``, ``pred`` and ``obj``, with ``in_a`` and ``in_b`` telling who states it."""
-    return lookup_join(attributes, nodes, ["side", "entity"]).groupBy("node", "pred", "obj").agg(*map(F.expr, STATED_BY))
+    facts = lookup_join(attributes, nodes, ["side", "entity"])
+    return facts.groupBy("node", "pred", "obj").agg(*map(F.expr, STATED_BY))
 
 
 def release_diff(attributes: DataFrame, matches: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from samewise.functions.terms import local_name
 from samewise.operators.components import connected_components
 from samewise.operators.skew import lookup_join
-from samewise.operators.triples import DEFAULT_FILTER
+from samewise.operators.triples import DEFAULT_FILTER, entity_names
 from samewise.storage import checkpoint, checkpoint_sized, new_folder, write_sized
 
 OWL_SAME_AS = "http://www.w3.org/2002/07/owl#sameAs"
@@ -47,6 +47,12 @@ def resolve_redirects(triples: DataFrame, predicate_part: str = "wikiPageRedirec
     )
 
 
+def entity_aliases(triples: DataFrame) -> DataFrame:
+    """Each ``entity`` of a graph with every ``alias``: its own name and those that redirect to it."""
+    redirected = resolve_redirects(triples).where("NOT endless").select(local_name("target"), local_name("subject"))
+    return entity_names(triples).selectExpr("entity", "entity AS alias").union(redirected)
+
+
 def sameas_closure(triples: DataFrame) -> DataFrame:
     """Each ``iri`` of a sameAs link, the smallest IRI that it equals as ``canonical``, and ``group_size``."""
     declared = triples.where(f"{BETWEEN_IRIS} AND (endswith(predicate, 'owl#sameAs') OR predicate = 'owl:sameas')")

@@ -1,9 +1,10 @@
-"""Helpers for handling the two sources, side ``a`` and side ``b``, in one table."""
+"""Putting tables together: the two sources, side ``a`` and side ``b``, and rows of constants."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +13,16 @@ def single_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).drop("id")
 
 
+def each_of(rows: Iterable[dict], schema: str) -> Column:
+    """A generator of a few constant rows, which become part of the plan."""
+    return F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>"))
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
+    """A few rows as a table. Unlike ``createDataFrame``, this starts no Python worker."""
+    return single_row(spark).select(each_of(rows, schema))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same columns."""
     return reduce(DataFrame.unionByName, frames)

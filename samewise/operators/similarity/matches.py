@@ -36,8 +36,6 @@ class SetMatches:
             hot["a"] = HotKeys.find(pairs, ["digest_a"], "count(*)", "max(copies_a)")
             hot["b"] = HotKeys.find(pairs, ["digest_b"], "sum(copies_a)", "max(copies_b)")
         for side, members in self.members.items():
-            # Equal rows would all be dealt into one lane.
-            members = members.narrowed(lambda rows: rows.distinct()) if hot[side] else members
             members = members.select(f"id AS id_{side}", f"digest AS digest_{side}")
             pairs = hot[side].attach(pairs, members, [f"digest_{side}"])
         return pairs.selectExpr("id_a", "id_b", "distance", *carried)

@@ -102,7 +102,9 @@ def _candidates_in_rows(tokens: DataFrame, max_distance: float) -> DataFrame:
         .select("side", "id", "token", "mass", "oversized")
     )
     left, right = (
-        suffixed(rows, side).withColumnRenamed(f"token_{side}", "token") for side, rows in zip("ab", split_sides(rarest))
+        suffixed(rows, side).withColumnRenamed(f"token_{side}", "token") for side, rows in zip(
+            "ab", split_sides(rarest)
+        )
     )
     comparable = within("least(mass_a, mass_b)", "greatest(mass_a, mass_b)", max_distance)
     met = tiled_join(left, right, ["token"]).where(f"(oversized_a OR oversized_b) AND {comparable}")

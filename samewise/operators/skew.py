@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samewise.functions.rows import column_named
 from samewise.settings import HOT_KEY_ROWS
 from samewise.storage import SizedTable, checkpoint_sized
 
@@ -34,8 +35,8 @@ class HotKeys:
         most_lanes = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         lanes = checkpoint_sized(
             rows.groupBy(F.xxhash64(*on).alias("_key"))
-            .agg(F.expr(f"double({left_rows}) AS n_left"), F.expr(f"double({right_rows}) AS n_right"))
-            .where(f"greatest(n_left, n_right) > {limit} AND least(n_left, n_right) > 0")
+            .agg(F.expr(f"greatest({left_rows}, 1D) AS n_left"), F.expr(f"greatest({right_rows}, 1D) AS n_right"))
+            .where(f"greatest(n_left, n_right) > {limit}")
             .orderBy(F.expr("n_left * n_right").desc(), "_key")
             .limit(MAX_HOT_KEYS)
             .selectExpr(
@@ -81,17 +82,16 @@ class HotKeys:
 def _deal(rows: DataFrame, on: list[str], lanes: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one of its own side's lanes and a copy in each lane of the other side.
 
-    The lane is a hash of the row's content, so a retried task deals the same way.
+    The lane is a hash of the row and of its input partition. That spreads even equal rows, and a
+    retried task deals the same way, since it does not depend on the order of the rows.
     """
+    lane = F.pmod(F.xxhash64(*map(column_named, rows.columns), F.spark_partition_id()), F.col(f"{own}_lanes"))
     return (
-        rows.withColumns({"_key": F.xxhash64(*on), "_row": F.xxhash64("*")})
+        rows.withColumn("_key", F.xxhash64(*on))
         .join(F.broadcast(lanes), "_key", "left")
-        .selectExpr(
-            "*",
-            f"pmod(_row, coalesce({own}_lanes, 1)) AS {own}_lane",
-            f"explode(sequence(0L, coalesce({other}_lanes, 1) - 1L)) AS {other}_lane",
-        )
-        .drop("_key", "_row", "_left_lanes", "_right_lanes")
+        .withColumn(f"{own}_lane", F.when(F.col(f"{own}_lanes") > 1, lane).otherwise(0))
+        .selectExpr("*", f"explode(sequence(0L, coalesce({other}_lanes, 1) - 1L)) AS {other}_lane")
+        .drop("_key", "_left_lanes", "_right_lanes")
     )
 
 
@@ -115,7 +115,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
 
 
 def lookup_join(rows: DataFrame, table: SizedTable, on: list[str], how: str = "inner") -> DataFrame:
-    """Broadcast ``table`` if its measured size allows, and fall back to ``skew_join`` if not."""
+    """Broadcast ``table`` if its measured size allows, and else shuffle both sides with hot keys spread."""
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), on, how)
-    return skew_join(rows, table.frame, on, how)
+    return tiled_join(rows, table.frame, on) if how == "inner" else skew_join(rows, table.frame, on, how)

@@ -3,9 +3,12 @@
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from samewise.functions.measures import occurrences
 from samewise.operators.ranking import number_rows
 from samewise.operators.skew import lookup_join
 from samewise.storage import SizedTable, checkpoint_sized
@@ -84,11 +87,19 @@ def hashed_feature(token: Column | str, width: int = FEATURE_WIDTH) -> Column:
 
 def hashed_vectors(profiles: DataFrame, keys: list[str], width: int = FEATURE_WIDTH) -> DataFrame:
     """``keys``, ``token``, ``token_count``, its hashed ``feature`` and that feature's count ``tf``."""
-    by_feature = ", ".join([*keys, "feature"])
     return (
-        profiles.selectExpr(*keys, "explode(tokens) AS token")
-        .groupBy(*keys, "token")
-        .agg(F.expr("count(*) AS token_count"))
+        profiles.withColumn("features", F.transform("tokens", lambda token: hashed_feature(token, width)))
+        .withColumn("token", F.explode(F.array_distinct("tokens")))
         .withColumn("feature", hashed_feature("token", width))
-        .selectExpr("*", f"sum(token_count) OVER (PARTITION BY {by_feature}) AS tf")
+        .withColumn("token_count", occurrences("tokens", F.col("token")).cast("long"))
+        .withColumn("tf", occurrences("features", F.col("feature")).cast("long"))
+        .select(*keys, "token", "token_count", "feature", "tf")
     )
+
+
+def as_ml_vectors(counts: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """Pack rows of ``keys``, ``feature`` and ``tf`` into one sparse MLlib vector ``features`` per key."""
+    entries = counts.groupBy(*keys).agg(F.expr("sort_array(collect_set(struct(feature, tf))) AS entries"))
+    sparse = f"named_struct('type', 0, 'size', {width}, 'indices', entries.feature, 'values', entries.tf)"
+    row = F.expr(f"to_json(named_struct('features', {sparse}))")
+    return entries.select(*keys, F.from_json(row, StructType().add("features", VectorUDT())).features.alias("features"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from samewise.operators.clusters import as_nodes, extend_clusters, link_edges, record_nodes
 from samewise.operators.components import connected_components
 from samewise.operators.evaluation import distinct_pairs
+from samewise.operators.similarity import TokenSets, similar_sets
 from samewise.operators.skew import lookup_join
 from samewise.plans.record_linkage import RecordLinkage
 from samewise.storage import checkpoint_sized
@@ -16,6 +17,13 @@ def cluster_records(linkage: RecordLinkage, records_a: DataFrame, records_b: Dat
     return connected_components(edges, record_nodes(records_a, records_b))
 
 
+def cluster_duplicates(linkage: RecordLinkage, records: DataFrame) -> DataFrame:
+    """``id``, ``cluster_id`` and ``cluster_size`` within one source, without listing the pairs of its copies."""
+    matches = similar_sets(TokenSets.of_one(linkage.tokens(records)), linkage.max_distance, linkage.method)
+    ids = records.select(records[0].alias("id")).dropna()
+    return connected_components(matches.spanning_pairs(), ids).withColumnRenamed("node", "id")
+
+
 def add_to_clusters(linkage: RecordLinkage, clusters: DataFrame, records_a: DataFrame, added_b: DataFrame) -> DataFrame:
     """Link only the rows added to side b, and report what that does to the stored ``clusters``."""
     edges = link_edges(linkage.matches(records_a, added_b).spanning_pairs())

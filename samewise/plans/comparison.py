@@ -32,4 +32,6 @@ def compare_variants(variants: Sequence[Variant], gold: DataFrame, max_distance:
         .agg(F.expr("collect_set(id_a.variant) AS found_by"))
     )
     settings = [{**described, "variant": number} for number, described in enumerate(fields)]
-    return evaluate_settings(mark_gold(found, gold), settings, accepts="array_contains(found_by, variant)").drop("variant")
+    return evaluate_settings(
+        mark_gold(found, gold), settings, accepts="array_contains(found_by, variant)"
+    ).drop("variant")

@@ -26,7 +26,9 @@ class GraphLinkage:
     method: SearchMethod = EXACT
     single_file: bool = False
 
-    def run(self, triples_a: DataFrame, triples_b: DataFrame, output: str, gold: DataFrame | None = None) -> LinkageResult:
+    def run(
+        self, triples_a: DataFrame, triples_b: DataFrame, output: str, gold: DataFrame | None = None
+    ) -> LinkageResult:
         """Link two triple tables and leave ``matches`` text lines and a report in the new folder ``output``."""
         Files(triples_a.sparkSession).require_absent(output)
         return self._link(both_sides(triples_a, triples_b), output, gold, {})

@@ -72,17 +72,23 @@ class RecordLinkage:
         """``id_a``, ``id_b`` and the smallest ``distance`` between their rows."""
         return self.matches(records_a, records_b).id_pairs()
 
-    def run(self, records_a: DataFrame, records_b: DataFrame, output: str, gold: DataFrame | None = None) -> LinkageResult:
+    def run(
+        self, records_a: DataFrame, records_b: DataFrame, output: str, gold: DataFrame | None = None
+    ) -> LinkageResult:
         """Link two sources and leave the ``links`` table and a report in the new folder ``output``."""
         spark = records_a.sparkSession
         Files(spark).require_absent(output)
-        profiles = [checkpoint_sized(record_profiles(side, self.attributes, self.form)) for side in (records_a, records_b)]
+        profiles = [
+            checkpoint_sized(record_profiles(side, self.attributes, self.form)) for side in (records_a, records_b)
+        ]
         sets, vocabulary = self._token_sets(*(with_tokens(side.frame, self.stop_words) for side in profiles))
         links = write_table(similar_sets(sets, self.max_distance, self.method).id_pairs(), f"{output}/links")
         report = {
             "profiles_a": profiles[0].rows,
             "profiles_b": profiles[1].rows,
-            "vocabulary_size": vocabulary.size if vocabulary else sets.sets.frame.selectExpr("explode(tokens)").distinct().count(),
+            "vocabulary_size": vocabulary.size if vocabulary else sets.sets.frame.selectExpr(
+                "explode(tokens)"
+            ).distinct().count(),
         }
         if gold is not None:
             report |= evaluate(links, gold).first().asDict()

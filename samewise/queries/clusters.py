@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samewise.operators import clusters, fusion
-from samewise.plans.clustering import add_to_clusters, cluster_gold_pairs, cluster_records
+from samewise.plans.clustering import add_to_clusters, cluster_duplicates, cluster_gold_pairs, cluster_records
 from samewise.queries.dataset import PAPER_ATTRIBUTES, Dataset
 from samewise.storage import write_table
 
@@ -15,6 +15,17 @@ def cluster_links(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_records(data.paper_linkage(), *data.papers)
 
 
+def cluster_crawl_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Give all crawled copies of a paper one cluster id, in one row per id however many copies there are."""
+    data = Dataset(spark, folder)
+    return cluster_duplicates(data.paper_linkage(), data.table("papers_b"))
+
+
+def cluster_cohesion(spark: SparkSession, folder: str) -> DataFrame:
+    """The size, density and weakest link of each cluster, to find those that chain unrelated papers."""
+    return clusters.cluster_cohesion(clusters.link_edges(Dataset(spark, folder).paper_matches().id_pairs()))
+
+
 def update_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Store the clusters as of February, add the later crawl, and tell which clusters grew or merged."""
     data = Dataset(spark, folder)
@@ -28,13 +39,17 @@ def update_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def center_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster papers around centers, so that chains of near matches do not merge unrelated ones."""
     data = Dataset(spark, folder)
-    return clusters.center_clusters(clusters.link_edges(data.paper_matches().id_pairs()), clusters.record_nodes(*data.papers))
+    return clusters.center_clusters(
+        clusters.link_edges(data.paper_matches().id_pairs()), clusters.record_nodes(*data.papers)
+    )
 
 
 def evaluate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Score the clusters against those that the known matches imply, per record and per pair."""
     data = Dataset(spark, folder)
-    return clusters.compare_clusterings(cluster_links(spark, folder), cluster_gold_pairs(data.table("paper_gold"), *data.papers))
+    return clusters.compare_clusterings(
+        cluster_links(spark, folder), cluster_gold_pairs(data.table("paper_gold"), *data.papers)
+    )
 
 
 def golden_records(spark: SparkSession, folder: str) -> DataFrame:

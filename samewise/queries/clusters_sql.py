@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of ``clusters``."""
 
 from samewise.queries import common_sql as sql
+from samewise.queries.records_sql import CRAWL_DUPLICATES
 
 
 def _nodes(source: str) -> str:
@@ -23,6 +24,16 @@ def _winner(attribute: str) -> str:
 
 PAPER_CLUSTERS = f"SELECT * FROM {_clusters('papers')}"
 
+CRAWL_CLUSTERS = f"""
+    SELECT node AS id, cluster_id, cluster_size
+    FROM {sql.components("(SELECT DISTINCT id FROM papers_b WHERE id IS NOT NULL)", f"({CRAWL_DUPLICATES})")}"""
+
+CLUSTER_COHESION = f"""
+    SELECT cluster_id, count(DISTINCT id_a) AS n_a, count(DISTINCT id_b) AS n_b, count(*) AS n_links,
+           max(distance) AS max_distance, n_links / (n_a * n_b) AS density
+    FROM {sql.PAPER_LINKS} JOIN ({PAPER_CLUSTERS}) ON node = 'a:' || id_a
+    GROUP BY cluster_id"""
+
 CLUSTER_CHANGES = f"""
     WITH earlier_a AS (FROM papers_a), earlier_b AS (FROM papers_b WHERE crawled_at < TIMESTAMP '2024-03-01')
     SELECT node, later.cluster_id, earlier.cluster_id AS old_cluster_id,

@@ -146,7 +146,7 @@ def name_pairs(limit: float = 0.3) -> str:
 
 
 def with_pair_overlaps(pairs: str) -> str:
-    """A WITH clause for entity ``pairs``, their ``attached`` attributes, ``common`` predicates and ``compared`` words."""
+    """A WITH clause: ``pairs``, their ``attached`` attributes, ``common`` predicates and ``compared`` words."""
     return f"""
         WITH attributes AS MATERIALIZED {ATTRIBUTES}, pairs AS MATERIALIZED {pairs},
         attached AS MATERIALIZED (

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from samewise.operators.cascade import GraphProfiles
 from samewise.operators.sides import both_sides
 from samewise.operators.similarity import SetMatches
+from samewise.operators.triples import TRIPLE_COLUMNS
 from samewise.plans.record_linkage import RecordLinkage
 from samewise.sources.line_tables import restore_files
 from samewise.storage import new_folder
 
 _PAPER = "id string, title string, authors string, venue string"
-_TRIPLE = "subject string, subject_kind string, predicate string, object string, object_kind string, lang string, datatype string"
+_TRIPLE = ", ".join(f"{name} string" for name in TRIPLE_COLUMNS)
 _LINE = "file_name string, side string, line_no long, line string"
 
 # Each table is the Parquet file or folder <name>.parquet.

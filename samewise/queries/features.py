@@ -8,7 +8,7 @@ from samewise.functions.text import tokenize
 from samewise.operators import profiles, vocabulary
 from samewise.operators.cascade import name_tokens
 from samewise.operators.profiles import ProfileForm
-from samewise.operators.sides import both_sides
+from samewise.operators.sides import both_sides, constant_rows
 from samewise.operators.triples import entity_names
 from samewise.operators.vocabulary import FEATURE_WIDTH, Vocabulary, hashed_vectors
 from samewise.queries.dataset import TITLE_AND_AUTHORS, Dataset
@@ -67,7 +67,9 @@ def profiles_with_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """Three MinHash values for each distinct paper profile that has a token."""
-    signed = profiles.drop_featureless(_paper_tokens(spark, folder)).withColumn("signature", minhash_signature("tokens"))
+    signed = profiles.drop_featureless(_paper_tokens(spark, folder)).withColumn(
+        "signature", minhash_signature("tokens")
+    )
     return signed.selectExpr("side", "id", "profile", *SIGNATURE_COLUMNS)
 
 
@@ -86,8 +88,11 @@ def vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary_budgets(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the offers' tokens each vocabulary factor from 10% to 100% would keep."""
     n_tokens = vocabulary_size(spark, folder).first().n_tokens
-    budgets = [(percent, n_tokens, vocabulary.vocabulary_budget(n_tokens, percent / 100)) for percent in range(10, 101, 10)]
-    return spark.createDataFrame(budgets, "factor_pct int, n_tokens long, budget long")
+    budgets = (
+        {"factor_pct": percent, "n_tokens": n_tokens, "budget": vocabulary.vocabulary_budget(n_tokens, percent / 100)}
+        for percent in range(10, 101, 10)
+    )
+    return constant_rows(spark, budgets, "factor_pct int, n_tokens long, budget long")
 
 
 def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +118,9 @@ def subject_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Entity names as collision-free count vectors over a vocabulary fitted on both graphs."""
     names = checkpoint(_names(spark, folder))
     fitted = Vocabulary.fit(names.select("entity", "tokens").distinct()).top(FEATURE_WIDTH)
-    return fitted.count_vectors(names, ["side", "entity"]).selectExpr("side", "entity", "token AS piece", "feature", "tf")
+    return fitted.count_vectors(names, ["side", "entity"]).selectExpr(
+        "side", "entity", "token AS piece", "feature", "tf"
+    )
 
 
 def hash_vectorize(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +136,9 @@ def minhash_signatures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _paper_profiles(spark: SparkSession, folder: str, form: ProfileForm) -> DataFrame:
-    return both_sides(*(profiles.record_profiles(papers, TITLE_AND_AUTHORS, form) for papers in Dataset(spark, folder).papers))
+    return both_sides(
+        *(profiles.record_profiles(papers, TITLE_AND_AUTHORS, form) for papers in Dataset(spark, folder).papers)
+    )
 
 
 def _paper_tokens(spark: SparkSession, folder: str) -> DataFrame:

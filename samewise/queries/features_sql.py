@@ -26,15 +26,17 @@ PROFILE_TOKENS = f"""
 CONTENT_TOKENS = f"SELECT side, id, {_POSITION}, unnest(tokens) AS token FROM {sql.PAPER_TOKENS}"
 
 PROFILES_WITH_FEATURES = f"""
-    SELECT side, id, profile, len(list_distinct(tokens))::INT AS n_features FROM {sql.PAPER_TOKENS} WHERE n_features > 0"""
+    SELECT side, id, profile, len(list_distinct(tokens))::INT AS n_features
+    FROM {sql.PAPER_TOKENS} WHERE n_features > 0"""
 
 OFFER_CORPUS = f"SELECT DISTINCT id::VARCHAR AS id, profile FROM {sql.OFFER_TOKENS}"
 
-VOCABULARY_SIZE = f"SELECT count(DISTINCT token) AS n_tokens FROM (SELECT unnest(tokens) AS token FROM {sql.OFFER_TOKENS})"
+VOCABULARY_SIZE = f"""
+    SELECT count(DISTINCT token) AS n_tokens FROM (SELECT unnest(tokens) AS token FROM {sql.OFFER_TOKENS})"""
 
 VOCABULARY_BUDGETS = f"""
     SELECT factor_pct::INT AS factor_pct, n_tokens,
-           round(factor_pct * 0.01 * round(factor_pct * 0.01 * n_tokens))::BIGINT AS budget
+           floor(factor_pct / 100 * floor(factor_pct / 100 * n_tokens + 0.5) + 0.5)::BIGINT AS budget
     FROM range(10, 101, 10) AS factors(factor_pct), ({VOCABULARY_SIZE})"""
 
 OFFER_VOCABULARY = f"SELECT * FROM {sql.offer_vocabulary(0.9)}"

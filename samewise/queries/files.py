@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from samewise.operators import audits
 from samewise.operators.cascade import match_entities
-from samewise.operators.evaluation import SCORES
+from samewise.operators.evaluation import SCORE_SCHEMA
 from samewise.operators.identity import sameas_triples
-from samewise.operators.sides import both_sides, stack
+from samewise.operators.sides import both_sides, constant_rows, stack
 from samewise.operators.skew import on_all_cores
 from samewise.operators.vocabulary import FEATURE_WIDTH
 from samewise.plans.file_linkage import FileLinkage, Option
@@ -75,12 +75,10 @@ def run_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     """Run each option of the entry point on the raw files and list its six scores."""
     data = Dataset(spark, folder)
     paths = data.csv_files("a", "b", "gold")
-    jobs = [_record_job(data, paths, Option.ONE_ATTRIBUTE), _record_job(data, paths, Option.TWO_ATTRIBUTES), _graph_job(data)]
-    reports = {int(job.option): job.run(spark, data.stop_words, CSV_COLUMNS).report for job in jobs}
-    return spark.createDataFrame(
-        [(option, *(report[name] for name in SCORES)) for option, report in reports.items()],
-        "run_option int, actual long, predicted long, true_positives long, precision_pct double, recall_pct double, f1_pct double",
-    )
+    jobs = [_record_job(data, paths, option) for option in (Option.ONE_ATTRIBUTE, Option.TWO_ATTRIBUTES)]
+    jobs.append(_graph_job(data))
+    reports = [{"run_option": job.option, **job.run(spark, data.stop_words, CSV_COLUMNS).report} for job in jobs]
+    return constant_rows(spark, reports, f"run_option int, {SCORE_SCHEMA}")
 
 
 def write_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,4 +108,6 @@ def _record_job(data: Dataset, paths: list[str], option: Option) -> FileLinkage:
 
 def _graph_job(data: Dataset) -> FileLinkage:
     paths, limits = data.dump_files("a", "b", "gold"), {"threshold1": 0.3, "threshold2": 0.5, "factor": 0.5}
-    return FileLinkage(*paths, **limits, feature_width=FEATURE_WIDTH, output=data.output("matches"), option=Option.GRAPHS)
+    return FileLinkage(
+        *paths, **limits, feature_width=FEATURE_WIDTH, output=data.output("matches"), option=Option.GRAPHS
+    )

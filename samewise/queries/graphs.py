@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samewise.functions.measures import jaccard
-from samewise.functions.terms import name_set
+from samewise.functions.terms import name_set, plain_name_words
 from samewise.functions.text import content_tokens
 from samewise.operators import alignment, cascade, fusion, identity
 from samewise.operators.cascade import DEFAULT_THRESHOLDS, match_entities, name_candidates, score_similar_names
 from samewise.operators.entity_pairs import PAIR, attach_profiles, compared_tokens
 from samewise.operators.evaluation import distinct_pairs
 from samewise.operators.propagation import propagate_matches
-from samewise.operators.similarity import MinHash, pooled_similarity_join
+from samewise.operators.similarity import MinHash, pooled_similarity_join, similarity_join
 from samewise.operators.triples import entity_names, stated_attributes
 from samewise.operators.vocabulary import FEATURE_WIDTH
 from samewise.plans.graph_linkage import GraphLinkage
@@ -25,7 +25,9 @@ NAME_DISTANCE = DEFAULT_THRESHOLDS.max_name_distance
 def link_graphs(spark: SparkSession, folder: str) -> DataFrame:
     """Match entities by name, then predicates, then objects; save the matches and score them."""
     data = Dataset(spark, folder)
-    return GraphLinkage().run(*data.graphs, data.output("matches"), data.table("graph_gold")).links.select(*PAIR, "obj_sim")
+    return GraphLinkage().run(
+        *data.graphs, data.output("matches"), data.table("graph_gold")
+    ).links.select(*PAIR, "obj_sim")
 
 
 def resume_graph_linking(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +103,17 @@ def link_graphs_by_values(spark: SparkSession, folder: str) -> DataFrame:
     return pooled_similarity_join(tokens, LINK_DISTANCE).toDF(*PAIR, "distance")
 
 
+def link_graphs_by_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Link entities by any name that redirects to them, ignoring case, percent codes and qualifiers."""
+    data = Dataset(spark, folder)
+    left, right = (
+        identity.entity_aliases(graph).select(F.col("entity").alias("id"), plain_name_words("alias").alias("tokens"))
+        for graph in data.graphs
+    )
+    candidates = similarity_join(left, right, NAME_DISTANCE).toDF(*PAIR, "name_distance")
+    return cascade.refine(data.graph_profiles, candidates, DEFAULT_THRESHOLDS)
+
+
 def propagate_graph_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Find renamed entities by following the relations of entities that already match."""
     profiles = Dataset(spark, folder).graph_profiles

@@ -5,8 +5,10 @@ from samewise.queries import common_sql as sql
 _WITH_MATCHES = f"""
     attributes AS MATERIALIZED (SELECT DISTINCT * FROM {sql.ATTRIBUTES}),
     matches AS MATERIALIZED {sql.MATCHES},
-    facts_a AS (SELECT entity_a, entity_b, pred, obj FROM matches JOIN attributes ON side = 'a' AND entity = entity_a),
-    facts_b AS (SELECT entity_a, entity_b, pred, obj FROM matches JOIN attributes ON side = 'b' AND entity = entity_b)"""
+    facts_a AS (SELECT entity_a, entity_b, pred, obj FROM matches
+                JOIN attributes ON side = 'a' AND entity = entity_a),
+    facts_b AS (SELECT entity_a, entity_b, pred, obj FROM matches
+                JOIN attributes ON side = 'b' AND entity = entity_b)"""
 
 PAIR_SCORES = f"SELECT * FROM {sql.SCORED_PAIRS}"
 MATCHES = f"SELECT entity_a, entity_b, obj_sim FROM {sql.MATCHES}"
@@ -20,7 +22,8 @@ SIMILAR_PREDICATE_PAIRS = f"""
 GOLD_PREDICATE_SIMILARITY = f"SELECT entity_a, entity_b, pred_sim FROM {sql.scored(sql.gold('graph_gold'))}"
 
 GOLD_NAME_SIMILARITY = f"""
-    SELECT *, {sql.jaccard(sql.pieces("entity_a"), sql.pieces("entity_b"))} AS similarity FROM {sql.gold("graph_gold")}"""
+    SELECT *, {sql.jaccard(sql.pieces("entity_a"), sql.pieces("entity_b"))} AS similarity
+    FROM {sql.gold("graph_gold")}"""
 
 DUPLICATE_ENTITIES = f"""
     WITH triples_a AS (FROM triples_b)
@@ -76,9 +79,9 @@ MERGED_GRAPH = f"""
     FROM attributes LEFT JOIN best USING (side, entity)
     GROUP BY ALL"""
 
-REDIRECT_TARGETS = """
+_REDIRECTS_OF = """
     WITH RECURSIVE redirects AS (
-        SELECT subject, min(object) AS next FROM triples_b
+        SELECT subject, min(object) AS next FROM {graph}
         WHERE subject_kind = 'iri' AND object_kind = 'iri' AND contains(predicate, 'wikiPageRedirects')
         GROUP BY subject),
     ended(subject, target, hops) AS (
@@ -86,9 +89,27 @@ REDIRECT_TARGETS = """
         UNION ALL SELECT redirects.subject, target, hops + 1 FROM redirects JOIN ended ON next = ended.subject)
     SELECT subject, target, hops, target IS NULL AS endless FROM redirects LEFT JOIN ended USING (subject)"""
 
+REDIRECT_TARGETS = _REDIRECTS_OF.format(graph="triples_b")
+
+ALIAS_MATCHES = rf"""
+    WITH aliases AS (
+        SELECT side, id, id AS name FROM {sql.NAME_TOKENS}
+        UNION
+        SELECT side, {sql.trimmed(sql.last_segment("target"))}, {sql.trimmed(sql.last_segment("subject"))}
+        FROM (SELECT 'a' AS side, * FROM ({_REDIRECTS_OF.format(graph="triples_a")})
+              UNION ALL SELECT 'b', * FROM ({REDIRECT_TARGETS}))
+        WHERE NOT endless),
+    plain AS (
+        SELECT side, id, regexp_extract_all(
+            regexp_replace(lower(coalesce(try(url_decode(name)), name)), '_\([^()]*\)$', ''), '[^_]+') AS tokens
+        FROM aliases),
+    candidates AS (FROM {sql.links("plain", 0.3)} AS found(entity_a, entity_b, name_distance))
+    SELECT * FROM {sql.scored("(FROM candidates)")} WHERE pred_sim >= 0.5 AND obj_sim >= 0.5"""
+
 SAMEAS_GROUPS = f"""
     WITH declared AS (
         SELECT subject, object FROM {sql.TRIPLES}
-        WHERE subject_kind = 'iri' AND object_kind = 'iri' AND (suffix(predicate, 'owl#sameAs') OR predicate = 'owl:sameas'))
+        WHERE subject_kind = 'iri' AND object_kind = 'iri'
+          AND (suffix(predicate, 'owl#sameAs') OR predicate = 'owl:sameas'))
     SELECT node AS iri, cluster_id AS canonical, cluster_size AS group_size
     FROM {sql.components("(SELECT DISTINCT unnest([subject, object]) FROM declared)", "declared")}"""

@@ -31,7 +31,9 @@ def learn_offer_matcher(spark: SparkSession, folder: str) -> DataFrame:
     """Train a classifier to tell a product from its variants, and judge the held-out candidates."""
     data = Dataset(spark, folder)
     fixed_rule = F.col("distance") < LINK_DISTANCE
-    return train_and_test(_offer_candidates(data), data.table("offer_gold"), F.expr(HELD_OUT_OFFERS), fixed_rule, data.output("model"))
+    return train_and_test(
+        _offer_candidates(data), data.table("offer_gold"), F.expr(HELD_OUT_OFFERS), fixed_rule, data.output("model")
+    )
 
 
 def learn_graph_matcher(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,10 +56,8 @@ def learn_match_weights_unlabelled(spark: SparkSession, folder: str) -> DataFram
 def active_learning_matcher(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out scores of an offer matcher after each of five sittings of 40 labels."""
     data = Dataset(spark, folder)
-    gold = data.table("offer_gold")
-    return learning_curve(
-        _offer_candidates(data), F.expr(HELD_OUT_OFFERS), gold_labeller(gold), data.output("model"), sittings=5, per_sitting=40
-    )
+    candidates, ask = _offer_candidates(data), gold_labeller(data.table("offer_gold"))
+    return learning_curve(candidates, F.expr(HELD_OUT_OFFERS), ask, data.output("model"), sittings=5, per_sitting=40)
 
 
 def _offer_candidates(data: Dataset) -> DataFrame:

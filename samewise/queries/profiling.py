@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from samewise.operators import audits, estimates, profiling
 from samewise.operators.cascade import name_tokens
 from samewise.operators.ranking import top_per_group
-from samewise.operators.sides import both_sides, stack
+from samewise.operators.sides import both_sides, constant_rows, stack
 from samewise.operators.triples import entity_attributes, entity_names, stated_attributes
 from samewise.queries.dataset import Dataset
 
@@ -21,7 +21,9 @@ def attribute_quality(spark: SparkSession, folder: str) -> DataFrame:
 def costliest_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 title tokens and the 100 name pieces that would cause the most comparisons."""
     corpora = _corpora(Dataset(spark, folder))
-    costs = stack("corpus", {name: profiling.token_costs(profiling.token_postings(corpus)) for name, corpus in corpora.items()})
+    costs = stack(
+        "corpus", {name: profiling.token_costs(profiling.token_postings(corpus)) for name, corpus in corpora.items()}
+    )
     costliest = top_per_group(costs, ["corpus"], [F.desc("comparisons"), "token"], 100)
     return costliest.select("corpus", "token", "place", "n_a", "n_b", "comparisons")
 
@@ -58,8 +60,12 @@ def estimate_link_count(spark: SparkSession, folder: str) -> DataFrame:
     """How many paper links three thresholds would give, estimated from samples on large inputs."""
     percents = (15, 30, 45)
     counts = estimates.link_counts(*Dataset(spark, folder).paper_tokens(), [percent / 100 for percent in percents])
-    return spark.createDataFrame(list(zip(percents, counts)), "threshold_pct int, estimated_links long")
+    rows = ({"threshold_pct": percent, "estimated_links": count} for percent, count in zip(percents, counts))
+    return constant_rows(spark, rows, "threshold_pct int, estimated_links long")
 
 
 def _corpora(data: Dataset) -> dict[str, DataFrame]:
-    return {"titles": both_sides(*data.paper_tokens(attributes=["title"])), "names": name_tokens(entity_names(data.triples))}
+    return {
+        "titles": both_sides(*data.paper_tokens(attributes=["title"])),
+        "names": name_tokens(entity_names(data.triples)),
+    }

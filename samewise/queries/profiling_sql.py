@@ -26,7 +26,8 @@ def _gold_audit(table: str, ids_a: str, ids_b: str) -> str:
 ATTRIBUTE_QUALITY = " UNION ALL ".join(
     f"""SELECT '{source}' AS source, '{name}' AS attribute, count(*) AS n_rows, count(*) - count(value) AS n_null,
                count(DISTINCT value) AS n_distinct, coalesce(max(copies), 0) AS top_count,
-               count(*) FILTER (n_tokens = 0) AS n_tokenless, avg(n_tokens) AS mean_tokens, max(length(value)) AS max_length
+               count(*) FILTER (n_tokens = 0) AS n_tokenless, avg(n_tokens) AS mean_tokens,
+               max(length(value)) AS max_length
         FROM (SELECT value, count(value) OVER (PARTITION BY value) AS copies, len({sql.tokens("value")}) AS n_tokens
               FROM (SELECT {name}::VARCHAR AS value FROM (SELECT DISTINCT * FROM {source})), {sql.STOP_LIST})"""
     for source, names in _ATTRIBUTES_OF.items()
@@ -47,7 +48,8 @@ COSTLIEST_TOKENS = f"""
 
 PREDICATE_COVERAGE = f"""
     SELECT pred,
-           count(DISTINCT entity) FILTER (side = 'a') AS entities_a, count(DISTINCT entity) FILTER (side = 'b') AS entities_b,
+           count(DISTINCT entity) FILTER (side = 'a') AS entities_a,
+           count(DISTINCT entity) FILTER (side = 'b') AS entities_b,
            count(*) FILTER (side = 'a') AS triples_a, count(*) FILTER (side = 'b') AS triples_b,
            count(DISTINCT obj) FILTER (side = 'a') AS values_a, count(DISTINCT obj) FILTER (side = 'b') AS values_b,
            values_a + values_b - count(DISTINCT obj) AS values_shared

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from samewise.operators import audits, evaluation
 from samewise.operators.blocking import minhash_recall, token_blocking_report
 from samewise.operators.cascade import DEFAULT_THRESHOLDS, match_entities, score_similar_names
-from samewise.operators.evaluation import SCORES, evaluate, evaluate_settings, mark_gold
+from samewise.operators.evaluation import evaluate, evaluate_settings, mark_gold
 from samewise.operators.profiles import ProfileForm
 from samewise.operators.similarity import similarity_join
 from samewise.operators.vocabulary import Vocabulary, union_corpus
@@ -67,7 +67,7 @@ def vocabulary_factor_sweep(spark: SparkSession, folder: str) -> DataFrame:
         for percent, kept in pruned.items()
     ]
     scores = compare_variants(variants, data.table("offer_gold"), LINK_DISTANCE)
-    return scores.selectExpr("factor_pct", "bigint(vocabulary_size) AS vocabulary_size", *SCORES)
+    return scores.withColumn("vocabulary_size", scores.vocabulary_size.cast("long"))
 
 
 def cascade_funnel(spark: SparkSession, folder: str) -> DataFrame:

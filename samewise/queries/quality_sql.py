@@ -40,7 +40,8 @@ SCORES_BY_PROFILE_FORM = f"""
     UNION ALL SELECT 'id_labelled', * FROM {_paper_scores(sql.profile("title authors", with_id=True))}"""
 
 SCORES_BY_VOCABULARY_FACTOR = " UNION ALL ".join(
-    f"""SELECT {percent} AS factor_pct, (SELECT count(*) FROM {sql.offer_vocabulary(percent / 100)}) AS vocabulary_size, *
+    f"""SELECT {percent} AS factor_pct,
+               (SELECT count(*) FROM {sql.offer_vocabulary(percent / 100)}) AS vocabulary_size, *
         FROM {sql.scores(sql.pruned_offer_links(percent / 100), _OFFER_GOLD)}"""
     for percent in (80, 90, 100)
 )
@@ -71,7 +72,8 @@ PAPER_LINK_ERRORS = f"""
         GROUP BY id_a, id_b)
     SELECT id_a, id_b, 'false_link' AS kind, distance FROM links ANTI JOIN known USING (id_a, id_b)
     UNION ALL
-    SELECT id_a, id_b, CASE WHEN row_pairs = 0 THEN 'unknown_id' WHEN distance IS NULL THEN 'no_tokens' ELSE 'too_far' END,
+    SELECT id_a, id_b,
+           CASE WHEN row_pairs = 0 THEN 'unknown_id' WHEN distance IS NULL THEN 'no_tokens' ELSE 'too_far' END,
            distance
     FROM missed"""
 
@@ -85,7 +87,8 @@ GRAPH_GOLD_OUTCOMES = f"""
                FROM {sql.scored(_GRAPH_GOLD)}) USING (entity_a, entity_b)"""
 
 TOKEN_BLOCKING_COSTS = f"""
-    WITH postings AS MATERIALIZED (SELECT DISTINCT side, id, unnest(tokens) AS token FROM {sql.tokenized("papers", "title")}),
+    WITH postings AS MATERIALIZED (
+        SELECT DISTINCT side, id, unnest(tokens) AS token FROM {sql.tokenized("papers", "title")}),
     blocks AS (SELECT token, count(*) FILTER (side = 'a') * count(*) FILTER (side = 'b') AS cost
                FROM postings GROUP BY token HAVING cost BETWEEN 1 AND 10000),
     pairs AS MATERIALIZED (
@@ -100,6 +103,6 @@ TOKEN_BLOCKING_COSTS = f"""
                (SELECT count(*) FROM pairs SEMI JOIN paper_gold USING (id_a, id_b) WHERE cost <= max_cost) AS gold_found
         FROM (SELECT unnest([100, 1000, 10000]) AS max_cost))
     SELECT *, 100 * gold_found / nullif((SELECT count(*) FROM {_PAPER_GOLD}), 0) AS completeness_pct,
-           1 - candidates / nullif((SELECT count(DISTINCT id) FROM papers_a) * (SELECT count(DISTINCT id) FROM papers_b), 0)
-               AS reduction_ratio
+           1 - candidates / nullif((SELECT count(DISTINCT id) FROM papers_a)
+                                   * (SELECT count(DISTINCT id) FROM papers_b), 0) AS reduction_ratio
     FROM counts"""

@@ -26,7 +26,9 @@ TITLE_TO_LABEL_LINKS = f"""
 RARITY_WEIGHTED_LINKS = f"""
     WITH postings AS (SELECT DISTINCT side, id, unnest(tokens) AS token FROM {sql.tokenized("offers", "name")}),
     weighted AS (
-        SELECT *, ln(1 + (SELECT count(DISTINCT (side, id)) FROM postings) / count(*) OVER (PARTITION BY token)) AS weight
+        SELECT *,
+               ln(1 + (SELECT count(DISTINCT (side, id)) FROM postings) / count(*) OVER (PARTITION BY token))
+                   AS weight
         FROM postings),
     sets AS (SELECT *, sum(weight) OVER (PARTITION BY side, id) AS mass, count(*) OVER (PARTITION BY side, id) AS n
              FROM weighted)
@@ -38,7 +40,8 @@ RARITY_WEIGHTED_LINKS = f"""
 
 TRIGRAM_LINKS = f"""
     WITH grams AS (
-        SELECT side, id, list_transform(range(1, length(profile) - 1), lambda start: substr(profile, start, 3)) AS tokens
+        SELECT side, id,
+               list_transform(range(1, length(profile) - 1), lambda start: substr(profile, start, 3)) AS tokens
         FROM {sql.tokenized("offers", "regexp_replace(lower(name), '[^a-z0-9]', '', 'g')")})
     SELECT * FROM {sql.links("grams")}"""
 

@@ -21,7 +21,8 @@ LINKS_WITH_FIRST_DAY = f"""
 DAILY_MATCH_RATES = f"""
     {_WITH_ROW_LINKS},
     days AS (
-        SELECT crawl_day, n_rows, count(id) AS n_records, count(*) FILTER (id IN (SELECT id_b FROM row_links)) AS n_matched
+        SELECT crawl_day, n_rows, count(id) AS n_records,
+               count(*) FILTER (id IN (SELECT id_b FROM row_links)) AS n_matched
         FROM (SELECT crawled_at::DATE AS crawl_day, count(*) AS n_rows FROM papers_b GROUP BY ALL)
         LEFT JOIN numbered_b USING (crawl_day)
         GROUP BY crawl_day, n_rows)

@@ -27,14 +27,17 @@ def restore_files(
     place = ["input", "file_name", "piece"]
     input_name = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))[F.col("side")]
     rows = lines.where(F.col("side").isin(*names)).select(
-        input_name.alias("input"), "file_name", F.expr(f"(line_no - 1) DIV {lines_per_piece} AS piece"), "line_no", "line"
+        input_name.alias("input"), "file_name", F.expr(
+            f"(line_no - 1) DIV {lines_per_piece} AS piece"
+        ), "line_no", "line"
     )
     if has_header:
         later_pieces = checkpoint_sized(rows.where("piece > 0").select(*place).distinct())
         if later_pieces.rows:
             headers = rows.where("line_no = 1").drop("piece")
             rows = rows.unionByName(lookup_join(headers, later_pieces, ["input", "file_name"]))
-    rows.repartition(*place).sortWithinPartitions(*place, "line_no").drop("line_no").write.partitionBy(*place).text(folder)
+    pieces = rows.repartition(*place).sortWithinPartitions(*place, "line_no")
+    pieces.drop("line_no").write.partitionBy(*place).text(folder)
 
     files = Files(lines.sparkSession)
     paths = {side: f"{folder}/input={name}" for side, name in names.items()}

@@ -37,7 +37,9 @@ STATEMENT = (
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` for a text file, a glob, or everything below a folder."""
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr("_metadata.file_path AS file_name", "value AS line")
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name", "value AS line"
+    )
 
 
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:

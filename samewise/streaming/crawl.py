@@ -28,7 +28,9 @@ class Catalogue:
     def match(self, records: DataFrame, key: Column) -> SetMatches:
         """Look up the records that have an id. ``key`` is what stands for a record as ``id_b``."""
         identified = records.where(records[0].isNotNull())
-        return self._index.probe(identified.select(key.alias("id"), self._linkage.token_column(records).alias("tokens")))
+        return self._index.probe(
+            identified.select(key.alias("id"), self._linkage.token_column(records).alias("tokens"))
+        )
 
 
 class CrawlLinks:
@@ -46,7 +48,9 @@ class CrawlLinks:
     def apply(self, records: DataFrame, batch: int) -> None:
         sighting = F.struct(records[0].alias("id"), F.to_date("crawled_at").alias("day"))
         pairs = self._catalogue.match(records, sighting).row_pairs()
-        self.table.commit(batch, self._merge(pairs.selectExpr("id_a", "id_b.id AS id_b", "distance", "id_b.day AS first_day")))
+        self.table.commit(
+            batch, self._merge(pairs.selectExpr("id_a", "id_b.id AS id_b", "distance", "id_b.day AS first_day"))
+        )
 
 
 class DailyMatchRate:
@@ -60,13 +64,17 @@ class DailyMatchRate:
     def start(self, crawl: DataFrame, interval: str | None = None) -> StreamingQuery:
         new_records = first_arrivals(crawl.where(crawl[0].isNotNull())).withColumn("is_new", F.lit(True))
         tallies = crawl.selectExpr("crawled_at", "false AS is_new")
-        return start_batches(new_records.unionByName(tallies, allowMissingColumns=True), self.apply, self._folder, interval)
+        return start_batches(
+            new_records.unionByName(tallies, allowMissingColumns=True), self.apply, self._folder, interval
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Count a batch that holds a tally for every row and, marked ``is_new``, each unseen record."""
         records = rows.where("is_new").drop("is_new")
         record = F.struct("crawled_at", row_digest(records.columns).alias("digest"))
-        matched = self._catalogue.match(records, record).matched_ids("b").selectExpr("id.crawled_at", "true AS is_matched")
+        matched = self._catalogue.match(records, record).matched_ids("b").selectExpr(
+            "id.crawled_at", "true AS is_matched"
+        )
         self.table.commit(
             batch,
             rows.select("crawled_at", "is_new")
@@ -119,4 +127,6 @@ class CurrentLinks:
 
     def read(self) -> DataFrame:
         """``id_a``, ``id_b``, ``distance`` and the day of the linked version, ``as_of``."""
-        return self.table.read().where("id_a IS NOT NULL").selectExpr("id_a", "id_b", "distance", "to_date(version) AS as_of")
+        return self.table.read().where("id_a IS NOT NULL").selectExpr(
+            "id_a", "id_b", "distance", "to_date(version) AS as_of"
+        )

@@ -74,11 +74,16 @@ class GraphMatches:
         rules: TripleFilter = DEFAULT_FILTER,
     ) -> None:
         self._folder, self._thresholds, self._rules = folder, thresholds, rules
-        self._names = SimilarityIndex.load(spark, f"{base_folder}/names", thresholds.max_name_distance, {"rules": repr(rules)})
+        self._names = SimilarityIndex.load(
+            spark, f"{base_folder}/names", thresholds.max_name_distance, {"rules": repr(rules)}
+        )
         self._base = read_table(spark, [f"{base_folder}/attributes"], STATED_SCHEMA)
         self._attributes = BatchTable(spark, f"{folder}/attributes", STATED_SCHEMA)
         self.table = UpsertTable(
-            spark, f"{folder}/matches", keys=dict.fromkeys(PAIR, "string"), values={"pred_sim": "double", "obj_sim": "double"}
+            spark, f"{folder}/matches", keys=dict.fromkeys(PAIR, "string"), values={
+                "pred_sim": "double",
+                "obj_sim": "double",
+            }
         )
 
     def start(self, triples: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -1,14 +1,18 @@
 """Starting the streaming jobs, and feeding them from files."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from samewise.functions.rows import row_digest
 from samewise.storage import checkpoint
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_batches(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, interval: str | None = None
@@ -19,13 +23,23 @@ def start_batches(
     what has arrived and stops, which suits a scheduled job.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        # The checkpoint runs any stateful step exactly once, however often ``apply`` reads the batch.
-        stream.writeStream.foreachBatch(lambda rows, batch: apply(checkpoint(rows), batch))
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    # The checkpoint runs any stateful step exactly once, however often ``apply`` reads the batch.
+    writer = stream.writeStream.foreachBatch(lambda rows, batch: apply(checkpoint(rows), batch))
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start queries with RocksDB unless the session names a state store. Spark's default is the heap."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

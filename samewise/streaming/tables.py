@@ -94,6 +94,8 @@ def aggregated(function: str, keys: Sequence[str]) -> Callable[[DataFrame], Data
     """A merge that applies one SQL aggregate, such as ``sum`` or ``min``, to every column but the keys."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.expr(f"{function}({name}) AS {name}") for name in rows.columns if name not in keys))
+        return rows.groupBy(*keys).agg(
+            *(F.expr(f"{function}({name}) AS {name}") for name in rows.columns if name not in keys)
+        )
 
     return merge

@@ -31,7 +31,9 @@ class TwoFeedLinks:
 
     def start(self, feed_a: DataFrame, feed_b: DataFrame, interval: str | None = None) -> StreamingQuery:
         rows_a, rows_b = (
-            feed.select(feed[0].alias("id"), self._linkage.token_column(feed).alias("tokens")) for feed in (feed_a, feed_b)
+            feed.select(
+                feed[0].alias("id"), self._linkage.token_column(feed).alias("tokens")
+            ) for feed in (feed_a, feed_b)
         )
         return start_batches(both_sides(rows_a, rows_b), self.apply, self._folder, interval)
 
@@ -43,7 +45,9 @@ class TwoFeedLinks:
         self._records.commit(batch, arrivals)
 
         wanted = arrivals.selectExpr("if(side = 'a', 'b', 'a') AS side", "explode(buckets) AS bucket")
-        earlier = self._records.read().where(f"batch < {batch}").selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
+        earlier = self._records.read().where(f"batch < {batch}").selectExpr(
+            "* EXCEPT (buckets)", "explode(buckets) AS bucket"
+        )
         nearby = lookup_join(earlier, checkpoint_sized(wanted.distinct()), ["side", "bucket"], "left_semi")
         compared = nearby.drop("bucket").distinct().unionByName(arrivals.drop("buckets"))
         left, right = split_sides(compared.selectExpr("side", "struct(id, batch) AS id", "tokens"))

@@ -6,7 +6,9 @@ from tests.helpers import bag
 
 
 def test_large_vocabularies_are_estimated_whatever_the_layout(spark):
-    rows = spark.range(300_000).selectExpr("if(id < 200000, 'a', 'b') AS side", "array(string(id % 250000), '') AS tokens")
+    rows = spark.range(300_000).selectExpr(
+        "if(id < 200000, 'a', 'b') AS side", "array(string(id % 250000), '') AS tokens"
+    )
     estimates = dict(vocabulary_sizes(rows).collect())
     assert estimates == pytest.approx({"a": 200_001, "b": 100_001, "both": 250_001}, rel=0.03)
     assert dict(vocabulary_sizes(rows.union(rows).repartition(5)).collect()) == estimates
@@ -15,7 +17,12 @@ def test_large_vocabularies_are_estimated_whatever_the_layout(spark):
 
 
 def test_the_overlap_of_large_value_sets_is_estimated(spark):
-    spans = {("a", "p"): (0, 20_000), ("b", "same"): (0, 20_000), ("b", "part"): (0, 9_000), ("b", "far"): (18_000, 40_000)}
+    spans = {
+        ("a", "p"): (0, 20_000),
+        ("b", "same"): (0, 20_000),
+        ("b", "part"): (0, 9_000),
+        ("b", "far"): (18_000, 40_000),
+    }
     rows = spark.range(0).selectExpr("'' AS side", "'' AS pred", "'' AS obj")
     for (side, pred), span in spans.items():
         rows = rows.union(spark.range(*span).selectExpr(f"'{side}'", f"'{pred}'", "string(id)"))

@@ -41,5 +41,7 @@ def test_every_setting_gets_a_row_even_without_pairs(spark):
 
 
 def test_shared_ids_pair_with_themselves(spark):
-    left, right = (table(spark, "id string", [(value,) for value in ids]) for ids in (["x", "x", "y", None], ["x", "Y", None]))
+    left, right = (
+        table(spark, "id string", [(value,) for value in ids]) for ids in (["x", "x", "y", None], ["x", "Y", None])
+    )
     assert bag(gold_from_shared_ids(left, right)) == bag([("x", "x")])

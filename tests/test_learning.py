@@ -26,7 +26,9 @@ def test_held_out_labels_do_not_reach_the_saved_model(spark, tmp_path):
     assert bag(loaded.predict(candidates.where("id_a >= 80")).drop("features")) == bag(first)
 
 
-@pytest.mark.parametrize("labels, verdict", [([], False), ([False], False), ([True], True), ([True, True, False], True)])
+@pytest.mark.parametrize(
+    "labels, verdict", [([], False), ([False], False), ([True], True), ([True, True, False], True)]
+)
 def test_examples_that_teach_nothing_give_a_constant_model(spark, labels, verdict):
     model = PairClassifier.fit(table(spark, "features array<double>, is_gold boolean", [([1.0], x) for x in labels]))
     assert model.predict(table(spark, "features array<double>", [([1.0],)])).first().is_match is verdict

@@ -75,7 +75,11 @@ def command_line(tmp_path, files: dict[str, str], numbers: str) -> list[str]:
 
 @pytest.mark.parametrize("choice, predicted", [("--option 1", 1), ("--option 2", 0), ("--option 1 --minhash 3 1", 1)])
 def test_each_record_option_reads_its_own_threshold(spark, tmp_path, capsys, choice, predicted):
-    files = {"a.csv": "id,title,by\n007,The Joins,Lee\n", "b.csv": "id,title,by\nx,Joins,Kim\n", "g.csv": "a,b\n007,x\n"}
+    files = {
+        "a.csv": "id,title,by\n007,The Joins,Lee\n",
+        "b.csv": "id,title,by\nx,Joins,Kim\n",
+        "g.csv": "a,b\n007,x\n",
+    }
     main(command_line(tmp_path, files, f"{choice} --threshold1 0.45 --threshold2 0.3 --factor 1"))
     report = json.loads(capsys.readouterr().out)
     assert (report["actual"], report["predicted"], report["true_positives"]) == (1, predicted, predicted)

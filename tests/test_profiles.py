@@ -1,8 +1,9 @@
 import pytest
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, MinHashLSH
+from pyspark.ml.linalg import SparseVector
 
 from samewise.operators.profiles import ProfileForm, attribute_names, record_profiles, record_tokens
-from samewise.operators.vocabulary import Vocabulary, hashed_vectors, union_corpus, vocabulary_budget
+from samewise.operators.vocabulary import Vocabulary, as_ml_vectors, hashed_vectors, union_corpus, vocabulary_budget
 from tests.helpers import bag, table
 
 
@@ -62,3 +63,10 @@ def test_count_vectors_agree_with_mllib(spark, any_limits, data_dir):
 def test_colliding_tokens_add_up_in_a_hashed_vector(spark):
     names = table(spark, "id int, tokens array<string>", [(1, ["a", "b", "a"]), (2, ["a"]), (3, [])])
     assert bag(hashed_vectors(names, ["id"], width=1)) == bag([(1, "a", 2, 0, 3), (1, "b", 1, 0, 3), (2, "a", 1, 0, 1)])
+
+
+def test_vectors_can_be_handed_to_mllib(spark):
+    counts = table(spark, "id int, feature long, tf long", [(1, 7, 2), (1, 0, 1), (2, 7, 1)])
+    vectors = as_ml_vectors(counts, ["id"], width=9)
+    assert dict(vectors.collect()) == {1: SparseVector(9, {0: 1, 7: 2}), 2: SparseVector(9, {7: 1})}
+    assert MinHashLSH(inputCol="features", outputCol="hashes").fit(vectors).transform(vectors).count() == 2

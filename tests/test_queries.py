@@ -84,6 +84,7 @@ EXPECTED = {
     graphs.gold_name_similarity: graphs_sql.GOLD_NAME_SIMILARITY,
     graphs.dedupe_graph_entities: graphs_sql.DUPLICATE_ENTITIES,
     graphs.link_graphs_by_values: graphs_sql.VALUE_LINKS,
+    graphs.link_graphs_by_aliases: graphs_sql.ALIAS_MATCHES,
     graphs.propagate_graph_matches: graphs_sql.PROPAGATED_MATCHES,
     graphs.align_predicates: graphs_sql.PREDICATE_ALIGNMENT,
     graphs.graph_release_diff: graphs_sql.RELEASE_DIFF,
@@ -120,6 +121,8 @@ EXPECTED = {
     profiling.local_name_collisions: profiling_sql.NAME_COLLISIONS,
     profiling.audit_gold_pairs: profiling_sql.GOLD_AUDIT,
     clusters.cluster_links: clusters_sql.PAPER_CLUSTERS,
+    clusters.cluster_crawl_duplicates: clusters_sql.CRAWL_CLUSTERS,
+    clusters.cluster_cohesion: clusters_sql.CLUSTER_COHESION,
     clusters.update_clusters: clusters_sql.CLUSTER_CHANGES,
     clusters.evaluate_clusters: clusters_sql.CLUSTER_SCORES,
     clusters.golden_records: clusters_sql.GOLDEN_RECORDS,

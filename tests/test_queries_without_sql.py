@@ -72,7 +72,9 @@ def test_the_review_sample_represents_each_band(spark, folder, exact):
 def test_hashed_vectors_count_every_piece_and_rarely_collide(spark, folder, exact):
     rows = features.hash_vectorize(spark, folder).collect()
     names = exact(sql.NAME_TOKENS)
-    assert bag(row[:4] for row in rows) == bag((*name[:2], *count) for name in names for count in Counter(name[2]).items())
+    assert bag(row[:4] for row in rows) == bag(
+        (*name[:2], *count) for name in names for count in Counter(name[2]).items()
+    )
     assignments = {(row.piece, row.feature) for row in rows}
     assert len(assignments) == len({row.piece for row in rows})
     assert len({row.feature for row in rows}) >= 0.99 * len(assignments)

@@ -61,7 +61,9 @@ def test_dense_small_sets_match_exactly(spark, tiny_limits, sets, twelfths):
     assert bag(similarity_self_join(table(spark, PROFILES, rows), limit)) == bag(expected)
 
 
-@pytest.mark.parametrize("shared, union, limit, matches", [(11, 20, 0.45, True), (4, 5, 0.2, True), (3, 4, 0.25, False)])
+@pytest.mark.parametrize(
+    "shared, union, limit, matches", [(11, 20, 0.45, True), (4, 5, 0.2, True), (3, 4, 0.25, False)]
+)
 def test_the_limit_is_strict_and_compared_in_doubles(spark, shared, union, limit, matches):
     left, right = (table(spark, PROFILES, [(1, list(map(str, range(size))))]) for size in (shared, union))
     assert similarity_join(left, right, limit).count() == matches

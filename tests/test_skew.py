@@ -9,7 +9,9 @@ from tests.helpers import bag, table
 
 @pytest.fixture
 def left(spark):
-    return table(spark, "key string, x int", [("hot", n) for n in range(30)] + [("cold", 1), ("lone", 2), (None, 3)] * 2)
+    return table(
+        spark, "key string, x int", [("hot", n) for n in range(30)] + [("cold", 1), ("lone", 2), (None, 3)] * 2
+    )
 
 
 @pytest.fixture
@@ -40,9 +42,11 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
 def test_only_a_table_within_the_limit_is_broadcast(spark, left, right, capsys, request):
     def is_hinted() -> bool:
         lookup_join(left, checkpoint_sized(right), ["key"]).explain(extended=True)
-        return "strategy=broadcast" in capsys.readouterr().out
+        joins_on_key = (
+            line for line in capsys.readouterr().out.splitlines() if "Join Inner" in line and "(key#" in line
+        )
+        return any("strategy=broadcast" in line for line in joins_on_key)
 
-    left = left.where("key != 'hot'")
     assert is_hinted()
     request.getfixturevalue("tiny_limits")
     assert not is_hinted()

@@ -65,7 +65,9 @@ def test_records_keep_ragged_lines_and_leading_zeros(spark, tmp_path):
 
 def test_records_read_back_what_a_csv_writer_wrote(spark, tmp_path):
     choose = random.Random(2)
-    rows = [[str(n), *("".join(choose.choices('a",\\ é\t', k=choose.randrange(6))) for _ in "xy")] for n in range(2_000)]
+    rows = [
+        [str(n), *("".join(choose.choices('a",\\ é\t', k=choose.randrange(6))) for _ in "xy")] for n in range(2_000)
+    ]
     with open(tmp_path / "random.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([["id", "x", "y"], *rows])
     assert bag(delimited.read_records(spark, file.name)) == bag([field or None for field in row] for row in rows)
