@@ -14,6 +14,7 @@ from samewise.operators.skew import lookup_join, tiled_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 
 PREDICATE_PAIR = ["pred_a", "pred_b"]
+FEW_PARTNERS = 16
 
 
 def align_predicates(attributes: DataFrame, matches: DataFrame) -> DataFrame:
@@ -23,11 +24,19 @@ def align_predicates(attributes: DataFrame, matches: DataFrame) -> DataFrame:
     and ``confidence`` is their ratio.
     """
     facts = _pair_facts(attributes, checkpoint_sized(matches.select(*PAIR)))
-    supported = checkpoint_sized(_support(_agreements(facts)))
+    is_general = f"count(*) OVER (PARTITION BY pred_a) > {FEW_PARTNERS} AS is_general"
+    supported = checkpoint_sized(_support(_agreements(facts)).selectExpr("*", is_general))
     predicates = checkpoint(facts.drop("obj").distinct())
-    together = tiled_join(_of_side(predicates, "a"), _of_side(predicates, "b"), PAIR)
+    has_a, has_b = _of_side(predicates, "a"), _of_side(predicates, "b")
+
+    # Look a predicate's few partners up in the other entity. Only for a predicate with many partners
+    # is it cheaper to list all the predicates of that entity.
+    proposed = lookup_join(has_a, supported.where("NOT is_general").select(*PREDICATE_PAIR), ["pred_a"])
+    looked_up = proposed.join(has_b, [*PAIR, "pred_b"])
+    general = lookup_join(has_a, supported.where("is_general").select("pred_a"), ["pred_a"], "left_semi")
     return (
-        together.groupBy(*PREDICATE_PAIR)
+        looked_up.unionByName(tiled_join(general, has_b, PAIR))
+        .groupBy(*PREDICATE_PAIR)
         .agg(F.expr("count(*) AS n_both"))
         .join(supported.frame, PREDICATE_PAIR)
         .selectExpr(*PREDICATE_PAIR, "support", "n_both", "support / n_both AS confidence")
@@ -114,7 +123,7 @@ def _of_side(facts: DataFrame, side: str) -> DataFrame:
 def _agreements(facts: DataFrame) -> DataFrame:
     """Each non-empty ``obj`` that both entities of a pair have, with the predicate on either side."""
     filled = facts.where("obj != ''")
-    return tiled_join(_of_side(filled, "a"), _of_side(filled, "b"), [*PAIR, "obj"])
+    return _of_side(filled, "a").join(_of_side(filled, "b"), [*PAIR, "obj"])
 
 
 def _support(agreements: DataFrame) -> DataFrame:

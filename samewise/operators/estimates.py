@@ -24,7 +24,7 @@ DOUBLY_SAMPLED_LINKS = 1_000
 MIN_SAMPLED_LINKS = 1_000
 
 # Beyond this rate, sampling would cost about as much as counting.
-MAX_SAMPLING_RATE = 0.4
+MAX_SAMPLING_RATE = 0.25
 
 # An id with this many links into the other side's sample has too many to be sampled itself.
 POPULAR_LINKS = 5

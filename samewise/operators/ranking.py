@@ -20,8 +20,9 @@ def number_rows(frame: DataFrame, order: list[Column], name: str) -> DataFrame:
     )
     ranges = sorted(placed.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())
     starts = accumulate((rows for _, rows, _ in ranges), initial=0)
-    shifts = ", ".join(f"{number}, {start - first}L" for (number, _, first), start in zip(ranges, starts))
-    position = f"_serial + map({shifts or '0, 0L'})[_range]"
+    shifts = {number: start - first for (number, _, first), start in zip(ranges, starts)}
+    by_range = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    position = f"_serial + array({by_range})[_range]"
     return placed.selectExpr("* EXCEPT (_range, _serial)", f"{position} AS {name}")
 
 

@@ -14,8 +14,8 @@ from samewise.functions.rows import column_named
 from samewise.settings import HOT_KEY_ROWS
 from samewise.storage import SizedTable, checkpoint_sized
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds less than 1/100,000 of
-# the rows and is joined like any other.
+# A key is spread only if it holds more than one part in this many of the hot keys' rows. So there
+# cannot be more such keys than that, which bounds their broadcast list to a few megabytes.
 MAX_HOT_KEYS = 100_000
 
 
@@ -33,19 +33,22 @@ class HotKeys:
         spark = rows.sparkSession
         limit = HOT_KEY_ROWS.get(spark)
         most_lanes = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        lanes = checkpoint_sized(
+        hot = checkpoint_sized(
             rows.groupBy(F.xxhash64(*on).alias("_key"))
-            .agg(F.expr(f"greatest({left_rows}, 1D) AS n_left"), F.expr(f"greatest({right_rows}, 1D) AS n_right"))
-            .where(f"greatest(n_left, n_right) > {limit}")
-            .orderBy(F.expr("n_left * n_right").desc(), "_key")
-            .limit(MAX_HOT_KEYS)
-            .selectExpr(
+            .agg(F.expr(f"greatest({left_rows}, 1) AS n_left"), F.expr(f"greatest({right_rows}, 1) AS n_right"))
+            .where(f"greatest(n_left, n_right) > {limit}"),
+            total="sum(n_left + n_right)",
+        )
+        if not hot.rows:
+            return cls()
+        hottest = hot.frame.where(f"n_left + n_right > {hot.measures['total'] // MAX_HOT_KEYS}")
+        return cls(
+            hottest.selectExpr(
                 "_key",
                 f"int(least(ceil(n_left / {limit}), {most_lanes})) AS _left_lanes",
                 f"int(least(ceil(n_right / {limit}), {most_lanes})) AS _right_lanes",
             )
         )
-        return cls(lanes.frame if lanes.rows else None)
 
     @classmethod
     def between(cls, left: DataFrame, right: DataFrame, on: list[str]) -> "HotKeys":

@@ -13,7 +13,7 @@ from samewise.plans.record_linkage import RecordLinkage
 from samewise.queries.dataset import Dataset
 from samewise.streaming.crawl import Catalogue, CrawlLinks, CurrentLinks, DailyMatchRate
 from samewise.streaming.graphs import DumpProfiles, GraphMatches, save_base_graph
-from samewise.streaming.runner import in_stored_order, replay
+from samewise.streaming.runner import in_stored_order, replay, state_partitions
 from samewise.streaming.two_feeds import TwoFeedLinks
 
 DELIVERIES = 3
@@ -34,8 +34,9 @@ def stream_daily_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     output = data.output("daily")
     catalogue = _catalogue(data.paper_linkage(), data.table("papers_a"), output)
+    partitions = state_partitions(data.table("papers_b"))
     for stream in _arriving(data.table("papers_b"), f"{output}/inbox"):
-        DailyMatchRate(catalogue, output).start(stream).awaitTermination()
+        DailyMatchRate(catalogue, output).start(stream, partitions=partitions).awaitTermination()
     return DailyMatchRate(catalogue, output).read()
 
 
@@ -68,8 +69,9 @@ def stream_ingest_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Keep entity profiles current while N-Triples files arrive."""
     data = Dataset(spark, folder)
     output, lines = data.output("ingest"), data.table("dump_lines").where("side IN ('a', 'b')")
+    partitions = state_partitions(lines)
     for stream in _arriving(lines, f"{output}/inbox"):
-        DumpProfiles(spark, output).start(stream).awaitTermination()
+        DumpProfiles(spark, output).start(stream, partitions=partitions).awaitTermination()
     return DumpProfiles(spark, output).profiles.read()
 
 

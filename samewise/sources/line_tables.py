@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.operators.skew import lookup_join
+from samewise.functions.text import strip_blanks
 from samewise.sources.filesystem import Files
 from samewise.storage import checkpoint_sized
 
 LINES_PER_PIECE = 1_000_000
+PIECE = ["input", "file_name", "piece"]
 
 
 def restore_files(
@@ -24,20 +25,14 @@ def restore_files(
     A side becomes a folder whose path ends in its name. A long file is cut into pieces, each with a
     copy of the header if there is one, so that no task writes more than one piece of it.
     """
-    place = ["input", "file_name", "piece"]
-    input_name = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))[F.col("side")]
-    rows = lines.where(F.col("side").isin(*names)).select(
-        input_name.alias("input"), "file_name", F.expr(
-            f"(line_no - 1) DIV {lines_per_piece} AS piece"
-        ), "line_no", "line"
+    rows = lines.where(F.col("side").isin(*names)).replace(dict(names), subset="side")
+    rows = rows.selectExpr(
+        "side AS input", "file_name", f"(line_no - 1) DIV {lines_per_piece} AS piece", "line_no", "line"
     )
     if has_header:
-        later_pieces = checkpoint_sized(rows.where("piece > 0").select(*place).distinct())
-        if later_pieces.rows:
-            headers = rows.where("line_no = 1").drop("piece")
-            rows = rows.unionByName(lookup_join(headers, later_pieces, ["input", "file_name"]))
-    pieces = rows.repartition(*place).sortWithinPartitions(*place, "line_no")
-    pieces.drop("line_no").write.partitionBy(*place).text(folder)
+        rows = _with_headers(rows)
+    pieces = rows.repartition(*PIECE).sortWithinPartitions(*PIECE, "line_no")
+    pieces.drop("line_no").write.partitionBy(*PIECE).text(folder)
 
     files = Files(lines.sparkSession)
     paths = {side: f"{folder}/input={name}" for side, name in names.items()}
@@ -45,3 +40,14 @@ def restore_files(
         if not files.exists(path):
             files.create(f"{path}/empty.txt")
     return paths
+
+
+def _with_headers(rows: DataFrame) -> DataFrame:
+    """Start every piece with a header, so that a reader never skips a record in its place."""
+    is_header = F.expr("line_no = 1") & (strip_blanks("line") != "")
+    headless = checkpoint_sized(rows.groupBy(*PIECE).agg(F.bool_or(is_header).alias("headed")).where("NOT headed"))
+    if not headless.rows:
+        return rows
+    headers = rows.where(is_header).drop("piece", "line_no")
+    added = headless.frame.join(headers, ["input", "file_name"], "left")
+    return rows.unionByName(added.selectExpr(*PIECE, "0 AS line_no", "coalesce(line, 'unnamed') AS line"))

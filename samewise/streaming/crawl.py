@@ -61,12 +61,11 @@ class DailyMatchRate:
         schema = "crawl_day date, n_rows long, n_records long, n_matched long"
         self.table = BatchTable(catalogue.spark, f"{folder}/days", schema, aggregated("sum", ["crawl_day"]))
 
-    def start(self, crawl: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, crawl: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         new_records = first_arrivals(crawl.where(crawl[0].isNotNull())).withColumn("is_new", F.lit(True))
         tallies = crawl.selectExpr("crawled_at", "false AS is_new")
-        return start_batches(
-            new_records.unionByName(tallies, allowMissingColumns=True), self.apply, self._folder, interval
-        )
+        rows = new_records.unionByName(tallies, allowMissingColumns=True)
+        return start_batches(rows, self.apply, self._folder, interval, partitions)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Count a batch that holds a tally for every row and, marked ``is_new``, each unseen record."""
@@ -115,7 +114,7 @@ class CurrentLinks:
             delivery.select(F.inline(F.array(version))).dropna().groupBy("id_b").agg(F.expr("max(version) AS version"))
         )
         links = self._catalogue.match(delivery, version).row_pairs().select("id_a", "id_b.*", "distance")
-        stored = checkpoint(self.table.rows_of(delivered.select("id_b")))
+        stored = checkpoint(self.table.read(delivered.select("id_b")))
         versions = stored.unionByName(delivered.frame, allowMissingColumns=True)
         latest = checkpoint_sized(versions.groupBy("id_b").agg(F.expr("max(version) AS version")))
         current = (

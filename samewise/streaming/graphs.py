@@ -37,11 +37,11 @@ class DumpProfiles:
         self.profiles = BatchTable(spark, f"{folder}/profiles", f"side string, {ATTRIBUTE_SCHEMA}, n long", counts)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", "side string, file_name string, line string")
 
-    def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, lines: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         parsed = parse_lines(lines.select("side", "file_name", "line"))
         new_triples = first_arrivals(valid_triples(parsed, "side").where(self._rules.keeps()))
         rows = triple_attributes(new_triples).unionByName(malformed_lines(parsed), allowMissingColumns=True)
-        return start_batches(rows, self.apply, self._folder, interval)
+        return start_batches(rows, self.apply, self._folder, interval, partitions)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Store a batch of new attributes and malformed lines."""
@@ -98,4 +98,4 @@ class GraphMatches:
         known = both_sides(self._base, self._attributes.read())
         profiles = GraphProfiles.of_attributes(checkpoint(involved_rows(known, pairs)))
         matches = refine(profiles, pairs, self._thresholds)
-        self.table.replace(batch, self.table.rows_of(touched.select("entity AS entity_b")), matches)
+        self.table.replace(batch, self.table.read(touched.select("entity AS entity_b")), matches)

@@ -1,5 +1,7 @@
 """Starting the streaming jobs, and feeding them from files."""
 
+import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,34 +14,56 @@ from samewise.storage import checkpoint
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ROWS_PER_PARTITION = 10_000_000
+
+_STARTING = threading.Lock()
 
 
 def start_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, interval: str | None = None
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    folder: str,
+    interval: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` on each batch, resuming from the progress recorded in ``folder``.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it works off
-    what has arrived and stops, which suits a scheduled job.
+    what has arrived and stops, which suits a scheduled job. Any state is kept in RocksDB, unless the
+    session names a store, and is split for good into ``partitions`` or else the session's number.
     """
+    spark = stream.sparkSession
+    settings = {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # The checkpoint runs any stateful step exactly once, however often ``apply`` reads the batch.
     writer = stream.writeStream.foreachBatch(lambda rows, batch: apply(checkpoint(rows), batch))
-    with _state_on_disk(stream.sparkSession):
+    with _while_starting(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB unless the session names a state store. Spark's default is the heap."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings just long enough for a new query to take its copy of them."""
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def state_partitions(table: DataFrame) -> int:
+    """A number of partitions that suits a state as large as ``table``."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(table.count() / STATE_ROWS_PER_PARTITION))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -33,9 +33,10 @@ class BatchTable:
         """The number after the last committed one."""
         return max(map(int, self._batches.finished()), default=-1) + 1
 
-    def read(self) -> DataFrame:
-        """The current content."""
-        return self._merge(read_table(self._spark, self._paths(), self._schema))
+    def read(self, groups: SizedTable | None = None) -> DataFrame:
+        """The current content, or only the rows whose keys have the values of a row of ``groups``."""
+        rows = read_table(self._spark, self._paths(), self._schema)
+        return self._merge(lookup_join(rows, groups, groups.frame.columns, "left_semi") if groups else rows)
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Add the rows of a batch, unless an earlier attempt already has."""
@@ -62,13 +63,9 @@ class UpsertTable:
         columns = ", ".join(f"{name} {kind}" for name, kind in (keys | values).items())
         self.changes = BatchTable(spark, folder, f"{columns}, operation string, batch long", self._latest)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.changes.read().select(*self._keys, *self._values)
-
-    def rows_of(self, groups: SizedTable) -> DataFrame:
-        """The current rows whose key columns have the values of a row of ``groups``."""
-        return lookup_join(self.read(), groups, groups.frame.columns, "left_semi")
+    def read(self, groups: SizedTable | None = None) -> DataFrame:
+        """The current rows, or only those whose keys have the values of a row of ``groups``."""
+        return self.changes.read(groups).select(*self._keys, *self._values)
 
     def replace(self, batch: int, old_rows: DataFrame, new_rows: DataFrame) -> None:
         """Commit the changes that turn some of the current rows into ``new_rows``."""

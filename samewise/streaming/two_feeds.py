@@ -7,7 +7,7 @@ from samewise.operators.sides import both_sides, split_sides
 from samewise.operators.similarity import MinHash, similarity_join
 from samewise.operators.skew import lookup_join
 from samewise.plans.record_linkage import RecordLinkage
-from samewise.storage import checkpoint, checkpoint_sized
+from samewise.storage import SizedTable, checkpoint_sized
 from samewise.streaming.runner import start_batches
 from samewise.streaming.tables import BatchTable, aggregated
 
@@ -41,16 +41,22 @@ class TwoFeedLinks:
         """Store and link a batch of ``side``, ``id`` and ``tokens``."""
         minhash = self._linkage.method
         usable = rows.where("id IS NOT NULL AND size(tokens) > 0").distinct()
-        arrivals = checkpoint(minhash.with_buckets(usable).selectExpr("*", f"{batch}L AS batch"))
-        self._records.commit(batch, arrivals)
-
-        wanted = arrivals.selectExpr("if(side = 'a', 'b', 'a') AS side", "explode(buckets) AS bucket")
-        earlier = self._records.read().where(f"batch < {batch}").selectExpr(
-            "* EXCEPT (buckets)", "explode(buckets) AS bucket"
-        )
-        nearby = lookup_join(earlier, checkpoint_sized(wanted.distinct()), ["side", "bucket"], "left_semi")
-        compared = nearby.drop("bucket").distinct().unionByName(arrivals.drop("buckets"))
+        arrivals = checkpoint_sized(minhash.with_buckets(usable).selectExpr("*", f"{batch}L AS batch"))
+        self._records.commit(batch, arrivals.frame)
+        compared = arrivals.frame.drop("buckets")
+        if batch:
+            compared = compared.unionByName(self._earlier_neighbours(arrivals, batch))
         left, right = split_sides(compared.selectExpr("side", "struct(id, batch) AS id", "tokens"))
         links = similarity_join(left, right, self._linkage.max_distance, minhash)
         new_links = links.where(f"{batch} IN (id_a.batch, id_b.batch)")
         self.table.commit(batch, new_links.selectExpr("id_a.id AS id_a", "id_b.id AS id_b", "distance"))
+
+    def _earlier_neighbours(self, arrivals: SizedTable, batch: int) -> DataFrame:
+        """The stored records that share a bucket with an arrival from the other feed."""
+        signatures = arrivals.frame.select("side", "buckets").distinct()
+        wanted = signatures.selectExpr("side = 'b' AS from_a", "explode(buckets) AS bucket")
+        n_wanted = arrivals.rows * self._linkage.method.tables
+        earlier = self._records.read().where(f"batch < {batch}")
+        filed = earlier.selectExpr("* EXCEPT (buckets)", "side = 'a' AS from_a", "explode(buckets) AS bucket")
+        nearby = lookup_join(filed, SizedTable(wanted, n_wanted, 16 * n_wanted), wanted.columns, "left_semi")
+        return nearby.drop(*wanted.columns).distinct()

@@ -16,6 +16,8 @@ _IN_BOTH_GRAPHS = [
     ("😀_Ann_Lee", "label", "alpha beta gamma", ""),
     ("Start", "kind", "one two three four"),
     *(("Hub", f"item{n % 7}", f"<Category:{n}>") for n in range(60)),
+    *(("Flags", f"flag{n}", "yes") for n in range(20)),
+    *(("More_flags", f"flag{n}", str(n)) for n in range(3)),
 ]
 
 ODD_ROWS = {

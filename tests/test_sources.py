@@ -102,3 +102,9 @@ def test_restored_pieces_each_get_the_header(spark, tmp_path):
     assert bag(delimited.read_records(spark, paths["a"])) == bag((name, str(n)) for name, _, n, _ in lines if n > 1)
     assert len(list(tmp_path.rglob("part-*"))) == 10
     assert delimited.read_records(spark, paths["b"], ["file", "n"]).isEmpty()
+
+
+def test_a_missing_or_blank_header_costs_no_record(spark, tmp_path):
+    archive = table(spark, SCHEMAS["csv_lines"], [("x", "a", 2, "1"), ("y", "a", 1, " "), ("y", "a", 2, "2")])
+    paths = restore_files(archive, str(tmp_path / "out"), {"a": "a.csv"}, has_header=True)
+    assert bag(delimited.read_records(spark, paths["a"], ["id"])) == bag([("1",), ("2",)])

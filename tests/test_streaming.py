@@ -55,7 +55,7 @@ def test_an_upsert_table_stores_only_what_changes(spark, tmp_path):
 
     def replace_owner(batch: int, rows: list[tuple]) -> None:
         new = table(spark, "owner string, key int, value int", rows)
-        stored.replace(batch, stored.rows_of(checkpoint_sized(new.select("owner").distinct())), new)
+        stored.replace(batch, stored.read(checkpoint_sized(new.select("owner").distinct())), new)
 
     replace_owner(0, [("x", 1, 1), ("x", 2, 2), ("x", 3, None), ("y", 1, 1)])
     replace_owner(1, [("x", 2, 5), ("x", 3, None), ("x", None, 4)])
