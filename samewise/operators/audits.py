@@ -8,8 +8,8 @@ from samewise.functions.terms import name_set
 from samewise.operators.cascade import DEFAULT_THRESHOLDS, GraphProfiles, Thresholds, score_pairs
 from samewise.operators.entity_pairs import PAIR
 from samewise.operators.evaluation import distinct_pairs, mark_gold
-from samewise.operators.similarity import SetMatches
-from samewise.operators.skew import lookup_join, tiled_join
+from samewise.operators.similarity import SetMatches, pair_distances
+from samewise.operators.skew import lookup_join
 from samewise.operators.triples import TRIPLE_COLUMNS
 from samewise.storage import checkpoint, checkpoint_sized
 
@@ -48,8 +48,7 @@ def audit_gold_pairs(gold: DataFrame, ids_a: DataFrame, ids_b: DataFrame) -> Dat
         .where("repeated")
     )
     for side, ids in (("a", ids_a), ("b", ids_b)):
-        known = checkpoint_sized(ids.select(ids[0].alias(f"id_{side}")).distinct())
-        pairs = lookup_join(pairs, known.select("*", f"true AS known_{side}"), [f"id_{side}"], "left")
+        pairs = _with_known(pairs, ids, side)
     return (
         pairs.unionByName(repeated_ids.select("side"), allowMissingColumns=True)
         .selectExpr(
@@ -72,20 +71,14 @@ def link_errors(links: DataFrame, gold: DataFrame, left: DataFrame, right: DataF
     """
     errors = checkpoint_sized(mark_gold(links, gold).where("is_predicted != is_gold"))
     missed = errors.where("is_gold").select("id_a", "id_b")
-
-    def versions(profiles: DataFrame, side: str) -> DataFrame:
-        rows = profiles.selectExpr(f"id AS id_{side}", f"array_distinct(tokens) AS tokens_{side}")
-        return lookup_join(rows, missed, [f"id_{side}"])
-
-    distance = F.when(F.expr("size(tokens_a) > 0 AND size(tokens_b) > 0"), jaccard_distance("tokens_a", "tokens_b"))
-    measured = (
-        tiled_join(versions(left, "a"), versions(right, "b"), ["id_a", "id_b"])
-        .groupBy("id_a", "id_b")
-        .agg(F.min(distance).alias("distance"))
-        .selectExpr("id_a", "id_b", "if(distance IS NULL, 'no_tokens', 'too_far') AS kind", "distance")
-    )
+    explained = missed.frame
+    for side, profiles in (("a", left), ("b", right)):
+        explained = _with_known(explained, profiles.select("id"), side)
+    kind = """CASE WHEN (known_a AND known_b) IS NULL THEN 'unknown_id'
+                   WHEN distance IS NULL THEN 'no_tokens' ELSE 'too_far' END"""
+    explained = explained.join(pair_distances(missed, left, right), ["id_a", "id_b"], "left")
     false_links = errors.frame.where("is_predicted").selectExpr("id_a", "id_b", "'false_link' AS kind", "distance")
-    return false_links.union(missed.frame.join(measured, ["id_a", "id_b"], "left").fillna("unknown_id", ["kind"]))
+    return false_links.union(explained.selectExpr("id_a", "id_b", kind, "distance"))
 
 
 def gold_outcomes(profiles: GraphProfiles, gold: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -110,3 +103,9 @@ def unmatched_records(records: DataFrame, matches: SetMatches, side: str) -> Dat
         .join(with_tokens, "id", "left")
         .selectExpr("id", "coalesce(reason, 'no_tokens') AS reason", "n_versions")
     )
+
+
+def _with_known(pairs: DataFrame, ids: DataFrame, side: str) -> DataFrame:
+    """Add ``known_a`` or ``known_b``: true if the first column of ``ids`` has the pair's id, else null."""
+    known = checkpoint_sized(ids.select(ids[0].alias(f"id_{side}"), F.lit(True).alias(f"known_{side}")).distinct())
+    return lookup_join(pairs, known, [f"id_{side}"], "left")

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samewise.functions.terms import object_tokens
+from samewise.operators.sides import held_by_sides
 from samewise.operators.skew import lookup_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 
 PAIR = ["entity_a", "entity_b"]
 ENTITY = ["side", "entity"]
 PAIR_ENDS = "stack(2, 'a', entity_a, 'b', entity_b) AS (side, entity)"
-IS_COMMON = "n_a > 0 AND n_b > 0"
+OTHER_ENTITY = ["if(side = 'a', 'b', 'a') AS side", "if(side = 'a', entity_b, entity_a) AS entity"]
 
 
-def attach_profiles(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
+def attach_profiles(attributes: DataFrame, pairs: SizedTable, *carried: str) -> DataFrame:
     """For each pair, the rows of both its entities in a table keyed by ``side`` and ``entity``."""
     # A pair becomes two rows, each less than twice as wide.
-    ends = SizedTable(pairs.frame.selectExpr(*PAIR, PAIR_ENDS), 2 * pairs.rows, 4 * pairs.bytes)
-    return lookup_join(attributes, ends, ENTITY).select(*PAIR, *attributes.drop("entity").columns)
+    ends = SizedTable(pairs.frame.selectExpr(*PAIR, *carried, PAIR_ENDS), 2 * pairs.rows, 4 * pairs.bytes)
+    return lookup_join(attributes, ends, ENTITY).select(*PAIR, *carried, *attributes.drop("entity").columns)
 
 
 def involved_rows(attributes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -25,88 +26,72 @@ def involved_rows(attributes: DataFrame, pairs: DataFrame) -> DataFrame:
     return lookup_join(attributes, checkpoint_sized(pairs.selectExpr(PAIR_ENDS).distinct()), ENTITY, "left_semi")
 
 
-def predicate_counts(attributes: DataFrame, pairs: SizedTable) -> SizedTable:
-    """For each pair and ``pred``, the numbers of distinct triples ``n_a`` and ``n_b``."""
-    per_entity = attributes.groupBy(*ENTITY, "pred").agg(F.expr("count(DISTINCT obj, triple) AS n"))
-    per_side = (F.expr(f"sum(if(side = '{side}', n, 0)) AS n_{side}") for side in "ab")
-    return checkpoint_sized(attach_profiles(per_entity, pairs).groupBy(*PAIR, "pred").agg(*per_side))
-
-
 def compared_tokens(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
     """List each pair's object words under its common predicates: ``token``, ``in_a`` and ``in_b``."""
-    common = predicate_counts(attributes, pairs).where(IS_COMMON)
+    attached = attach_profiles(attributes, pairs)
+    common = checkpoint_sized(attached.groupBy(*PAIR, "pred").agg(*held_by_sides()).where("in_a AND in_b"))
     return (
-        lookup_join(attach_profiles(attributes, pairs), common, [*PAIR, "pred"], "left_semi")
+        lookup_join(attached, common, [*PAIR, "pred"], "left_semi")
         .withColumn("token", F.explode(object_tokens("obj")))
         .groupBy(*PAIR, "token")
-        .agg(F.expr("bool_or(side = 'a') AS in_a"), F.expr("bool_or(side = 'b') AS in_b"))
+        .agg(*held_by_sides())
     )
 
 
 def score_in_rows(attributes: DataFrame, pairs: SizedTable, min_pred_sim: float) -> DataFrame:
-    """``pred_sim``, ``common_preds`` and ``obj_sim`` of the pairs that reach ``min_pred_sim``."""
+    """``pred_sim``, ``common_preds`` and ``obj_sim`` of the pairs that reach ``min_pred_sim``.
+
+    Each entity is summed up once, and what a pair shares is looked up from its smaller entity. So a
+    hub's rows are never copied for each of its partners. Arrays hold nothing but predicate names.
+    """
     attributes = checkpoint(involved_rows(attributes, pairs.frame))
-    predicates = predicate_counts(attributes, pairs)
-    passed = checkpoint_sized(
-        predicates.frame.groupBy(*PAIR)
-        .agg(
-            F.expr("sum(least(n_a, n_b)) / sum(greatest(n_a, n_b)) AS pred_sim"),
-            F.expr(f"count_if({IS_COMMON}) AS common_preds"),
-            F.expr("if(sum(n_a) < sum(n_b), 'a', 'b') AS smaller"),
-        )
-        .where(F.col("pred_sim") >= min_pred_sim)
+    passed = checkpoint_sized(_predicate_scores(attributes, pairs).where(F.col("pred_sim") >= min_pred_sim))
+    return passed.frame.join(_object_scores(attributes, passed), PAIR, "left").selectExpr(
+        *PAIR, "pred_sim", "bigint(size(common)) AS common_preds", "coalesce(obj_sim, 0D) AS obj_sim"
     )
-    objects = _object_similarity(_word_groups(attributes, passed), predicates.where(IS_COMMON))
-    return passed.frame.drop("smaller").join(objects, PAIR, "left").fillna(0.0, ["obj_sim"])
 
 
-def _word_groups(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
-    """Count each pair's object words by the predicates that they stand under.
+def _predicate_scores(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
+    """Each pair's ``pred_sim``, its ``common`` predicates, and the ``side`` and ``entity`` that is smaller."""
+    counts = checkpoint(attributes.groupBy(*ENTITY, "pred").agg(F.expr("count(DISTINCT obj, triple) AS n")))
+    totals = counts.groupBy(*ENTITY).agg(F.expr("sum(n) AS n"))
+    sized = checkpoint_sized(
+        attach_profiles(totals, pairs)
+        .groupBy(*PAIR)
+        .agg(F.expr("sum(n) AS total"), F.expr("min(struct(n, side)).side AS side"))
+        .selectExpr("*", "if(side = 'a', entity_a, entity_b) AS entity")
+    )
+    asked = lookup_join(counts, sized, ENTITY).selectExpr(*PAIR, *OTHER_ENTITY, "pred", "n AS n_asked")
+    overlaps = (
+        asked.join(counts.hint("merge"), [*ENTITY, "pred"])
+        .groupBy(*PAIR)
+        .agg(F.expr("sum(least(n, n_asked)) AS shared"), F.expr("collect_list(pred) AS common"))
+    )
+    return sized.frame.join(overlaps, PAIR, "left").selectExpr(
+        *PAIR, *ENTITY, "coalesce(shared / (total - shared), 0D) AS pred_sim", "coalesce(common, array()) AS common"
+    )
 
-    A row with only ``under_a`` or only ``under_b`` counts words of that entity, and a row with both
-    counts shared words. An entity's own counts are taken once, and shared words are looked up from
-    the ``smaller`` entity, so a hub's rows are never copied for each of its partners.
-    """
+
+def _object_scores(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
+    """Each pair's ``obj_sim``. Words are counted in groups that stand ``under`` the same predicates."""
+    is_compared = "arrays_overlap(under, common)"
     words = checkpoint(
         attributes.withColumn("token", F.explode(object_tokens("obj")))
         .groupBy(*ENTITY, "token")
         .agg(F.expr("sort_array(collect_set(pred)) AS under"))
     )
-    own = attach_profiles(words.groupBy(*ENTITY, "under").count(), pairs).selectExpr(
-        *PAIR, "if(side = 'a', under, NULL) AS under_a", "if(side = 'b', under, NULL) AS under_b", "count"
-    )
-    smaller = pairs.select(*PAIR, "smaller AS side", "if(smaller = 'a', entity_a, entity_b) AS entity")
+    own = attach_profiles(words.groupBy(*ENTITY, "under").agg(F.expr("count(*) AS n_own")), pairs, "common")
     shared = (
-        lookup_join(words, smaller, ENTITY)
-        .selectExpr(
-            *PAIR,
-            "if(side = 'a', 'b', 'a') AS side",
-            "if(side = 'a', entity_b, entity_a) AS entity",
-            "token",
-            "under AS asked",
-        )
+        lookup_join(words, pairs, ENTITY)
+        .where(is_compared)
+        .selectExpr(*PAIR, *OTHER_ENTITY, "token")
         .join(words.hint("merge"), [*ENTITY, "token"])
-        .groupBy(*PAIR, F.expr("if(side = 'a', under, asked)"), F.expr("if(side = 'b', under, asked)"))
-        .count()
-    )
-    return own.union(shared)
-
-
-def _object_similarity(groups: DataFrame, common: SizedTable) -> DataFrame:
-    """A group of words counts if, on each of its sides, it stands under a common predicate."""
-    by_predicate = groups.selectExpr("*", "stack(2, 'a', under_a, 'b', under_b) AS (side, under)").selectExpr(
-        *PAIR,
-        "md5(to_json(struct(under_a, under_b))) AS group",
-        "under_a IS NOT NULL AND under_b IS NOT NULL AS is_shared",
-        "count",
-        "side",
-        "explode(under) AS pred",
+        .groupBy(*PAIR, "under")
+        .agg(F.expr("count(*) AS n_shared"))
     )
     return (
-        lookup_join(by_predicate, common, [*PAIR, "pred"], "left_semi")
-        .groupBy(*PAIR, "group", "is_shared", "count")
-        .agg(F.expr("bool_or(side = 'a') AND bool_or(side = 'b') AS on_both_sides"))
-        .where("on_both_sides = is_shared")
+        own.unionByName(lookup_join(shared, pairs.select(*PAIR, "common"), PAIR), allowMissingColumns=True)
+        .where(is_compared)
         .groupBy(*PAIR)
-        .agg(F.expr("sum(if(is_shared, count, 0)) / sum(if(is_shared, -count, count)) AS obj_sim"))
+        .agg(F.expr("sum(n_shared) / (sum(n_own) - sum(n_shared)) AS obj_sim"))
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.operators.sides import both_sides, each_of, single_row
+from samewise.operators.sides import both_sides, each_of, held_by_sides, single_row
 
 SCORE_SCHEMA = (
     "actual long, predicted long, true_positives long, precision_pct double, recall_pct double, f1_pct double"
@@ -26,8 +26,8 @@ def gold_from_shared_ids(ids_a: DataFrame, ids_b: DataFrame) -> DataFrame:
     return (
         both_sides(ids_a.select(ids_a[0].alias("id")), ids_b.select(ids_b[0].alias("id")))
         .groupBy("id")
-        .agg(F.expr("bool_or(side = 'a') AND bool_or(side = 'b') AS shared"))
-        .where("shared AND id IS NOT NULL")
+        .agg(*held_by_sides())
+        .where("in_a AND in_b AND id IS NOT NULL")
         .select(F.col("id").alias(f"{name}_a"), F.col("id").alias(f"{name}_b"))
     )
 

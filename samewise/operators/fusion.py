@@ -9,11 +9,10 @@ from samewise.functions.rows import column_named
 from samewise.functions.text import strip_blanks
 from samewise.operators.clusters import as_nodes
 from samewise.operators.entity_pairs import PAIR, attach_profiles
+from samewise.operators.sides import held_by_sides
 from samewise.operators.skew import lookup_join, skew_join
 from samewise.storage import SizedTable, checkpoint_sized
 
-STATED_BY = ["bool_or(side = 'a') AS in_a", "bool_or(side = 'b') AS in_b"]
-
 
 def golden_records(
     records_a: DataFrame, records_b: DataFrame, clusters: DataFrame, attributes: Sequence[str]
@@ -52,7 +51,7 @@ def merged_nodes(entities: DataFrame, matches: DataFrame) -> DataFrame:
 def merge_graphs(attributes: DataFrame, nodes: SizedTable) -> DataFrame:
     """Each distinct ``node``, ``pred`` and ``obj``, with ``in_a`` and ``in_b`` telling who states it."""
     facts = lookup_join(attributes, nodes, ["side", "entity"])
-    return facts.groupBy("node", "pred", "obj").agg(*map(F.expr, STATED_BY))
+    return facts.groupBy("node", "pred", "obj").agg(*held_by_sides())
 
 
 def release_diff(attributes: DataFrame, matches: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def release_diff(attributes: DataFrame, matches: DataFrame) -> DataFrame:
     return (
         attach_profiles(attributes, checkpoint_sized(matches.select(*PAIR)))
         .groupBy(*PAIR, "pred", "obj")
-        .agg(*map(F.expr, STATED_BY))
+        .agg(*held_by_sides())
         .where("in_a != in_b")
         .selectExpr(*PAIR, "pred", "obj", "if(in_a, 'removed', 'added') AS change")
     )

@@ -43,6 +43,11 @@ def split_sides(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
     return frame.where("side = 'a'").drop("side"), frame.where("side = 'b'").drop("side")
 
 
+def held_by_sides() -> list[Column]:
+    """The aggregates ``in_a`` and ``in_b``: whether a group has a row of that ``side``."""
+    return [F.expr(f"bool_or(side = '{side}') AS in_{side}") for side in "ab"]
+
+
 def suffixed(frame: DataFrame, side: str) -> DataFrame:
     """Append ``_a`` or ``_b`` to every column name."""
     return frame.toDF(*(f"{name}_{side}" for name in frame.columns))

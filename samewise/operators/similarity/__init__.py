@@ -1,5 +1,6 @@
 """Joins on the Jaccard distance between token sets."""
 
+from samewise.operators.similarity.given_pairs import pair_distances
 from samewise.operators.similarity.join import EXACT, similar_sets, similarity_join, similarity_self_join
 from samewise.operators.similarity.keys import SearchMethod
 from samewise.operators.similarity.matches import SetMatches
@@ -14,6 +15,7 @@ __all__ = [
     "SearchMethod",
     "SetMatches",
     "TokenSets",
+    "pair_distances",
     "pooled_similarity_join",
     "scan_join",
     "similar_sets",

@@ -11,6 +11,7 @@ from samewise.operators.similarity import (
     EXACT,
     MinHash,
     TokenSets,
+    pair_distances,
     pooled_similarity_join,
     scan_join,
     similar_sets,
@@ -18,6 +19,7 @@ from samewise.operators.similarity import (
     similarity_self_join,
 )
 from samewise.operators.similarity.index import SimilarityIndex
+from samewise.storage import checkpoint_sized
 from tests.helpers import all_pairs_join, bag, table
 
 PROFILES = "id int, tokens array<string>"
@@ -111,6 +113,15 @@ def test_nearest_partners_are_the_first_of_all_links(any_limits, sides):
     assert bag(similar_sets(TokenSets.of(*sides), 0.6).nearest("b", 3)) == bag(expected)
 
 
+@pytest.mark.parametrize("n_merged", [0, 40])
+def test_given_pairs_get_their_distance_even_if_an_id_has_many_rows(spark, any_limits, n_merged):
+    left, right = ([(0 if key in range(n_merged) else key, tokens) for key, tokens in rows] for rows in (LEFT, RIGHT))
+    wanted = {(a, b) for a in (0, 45, 50, 900, 903, 999) for b in (*range(70), 901, 903)}
+    pairs = checkpoint_sized(table(spark, "id_a int, id_b int", wanted))
+    found = pair_distances(pairs, table(spark, PROFILES, left), table(spark, PROFILES, right))
+    assert bag(found) == bag(link for link in all_pairs_join(left, right, math.inf) if link[:2] in wanted)
+
+
 def test_minhash_finds_only_true_links_and_more_with_more_tables(spark, any_limits):
     left, right = (list(enumerate(tokens for _, tokens in rows)) for rows in (LEFT, RIGHT))
     frames = table(spark, PROFILES, left), table(spark, PROFILES, right)
