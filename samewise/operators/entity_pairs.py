@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samewise.functions.terms import object_tokens
 from samewise.operators.sides import held_by_sides
-from samewise.operators.skew import lookup_join
+from samewise.operators.skew import before_fan_out, lookup_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 
 PAIR = ["entity_a", "entity_b"]
@@ -80,7 +80,8 @@ def _object_scores(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
         .groupBy(*ENTITY, "token")
         .agg(F.expr("sort_array(collect_set(pred)) AS under"))
     )
-    own = attach_profiles(words.groupBy(*ENTITY, "under").agg(F.expr("count(*) AS n_own")), pairs, "common")
+    groups = words.groupBy(*ENTITY, "under").agg(F.expr("count(*) AS n_own"))
+    own = attach_profiles(before_fan_out(groups), pairs, "common")
     shared = (
         lookup_join(words, pairs, ENTITY)
         .where(is_compared)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from samewise.functions.measures import jaccard_distance
 from samewise.operators.sides import union_all
 from samewise.operators.similarity.token_sets import AS_SET
-from samewise.operators.skew import lookup_join, tiled_join
+from samewise.operators.skew import before_fan_out, lookup_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 
 # An id with at most this many distinct sets has all of them compared. For a larger one, a token is
@@ -70,13 +70,11 @@ def _promising_sets(questions: DataFrame, sets: SizedTable, large_owners: SizedT
     always = checkpoint_sized(of_small_owners.unionByName(sets.frame.join(smallest, "set_no", "left_semi")))
 
     numbered = checkpoint_sized(
-        questions.hint("rebalance").selectExpr("*", "monotonically_increasing_id() AS question")
+        before_fan_out(questions).selectExpr("*", "monotonically_increasing_id() AS question")
     )
-    sharing = tiled_join(
-        numbered.frame.selectExpr("question", "owner", "explode(asked) AS token"),
-        postings.where("frequent IS NULL").select("set_no", "owner", "token"),
-        ["owner", "token"],
-    ).select("question", "set_no")
+    rare = checkpoint_sized(postings.where("frequent IS NULL").select("set_no", "owner", "token"))
+    asked_tokens = numbered.frame.selectExpr("question", "owner", "explode(asked) AS token")
+    sharing = lookup_join(asked_tokens, rare, ["owner", "token"]).select("question", "set_no")
     by_rare_token = lookup_join(
         lookup_join(sharing, numbered, ["question"]), sets.select("set_no", "tokens"), ["set_no"]
     )

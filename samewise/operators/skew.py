@@ -30,9 +30,7 @@ class HotKeys:
         cls, rows: DataFrame, on: list[str], left_rows: str = "count(*)", right_rows: str = "1"
     ) -> "HotKeys":
         """Group ``rows`` by ``on``; the two SQL aggregates give a key's rows on each join side."""
-        spark = rows.sparkSession
-        limit = HOT_KEY_ROWS.get(spark)
-        most_lanes = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        limit, most_lanes = HOT_KEY_ROWS.get(rows.sparkSession), 4 * _shuffle_partitions(rows)
         hot = checkpoint_sized(
             rows.groupBy(F.xxhash64(*on).alias("_key"))
             .agg(F.expr(f"greatest({left_rows}, 1) AS n_left"), F.expr(f"greatest({right_rows}, 1) AS n_right"))
@@ -82,28 +80,6 @@ class HotKeys:
         return self.join(rows, table.frame, on, hint="broadcast" if table.fits_broadcast and not self else "merge")
 
 
-def _deal(rows: DataFrame, on: list[str], lanes: DataFrame, own: str, other: str) -> DataFrame:
-    """Give each row one of its own side's lanes and a copy in each lane of the other side.
-
-    The lane is a hash of the row and of its input partition. That spreads even equal rows, and a
-    retried task deals the same way, since it does not depend on the order of the rows.
-    """
-    lane = F.pmod(F.xxhash64(*map(column_named, rows.columns), F.spark_partition_id()), F.col(f"{own}_lanes"))
-    return (
-        rows.withColumn("_key", F.xxhash64(*on))
-        .join(F.broadcast(lanes), "_key", "left")
-        .withColumn(f"{own}_lane", F.when(F.col(f"{own}_lanes") > 1, lane).otherwise(0))
-        .selectExpr("*", f"explode(sequence(0L, coalesce({other}_lanes, 1) - 1L)) AS {other}_lane")
-        .drop("_key", "_left_lanes", "_right_lanes")
-    )
-
-
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan that has fewer splits than there are cores, ahead of costly work per row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def skew_join(rows: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a table with few rows per key.
 
@@ -122,3 +98,34 @@ def lookup_join(rows: DataFrame, table: SizedTable, on: list[str], how: str = "i
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), on, how)
     return tiled_join(rows, table.frame, on) if how == "inner" else skew_join(rows, table.frame, on, how)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a file scan that has fewer splits than there are cores, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def before_fan_out(rows: DataFrame) -> DataFrame:
+    """Spread rows that a join will multiply. Going by their bytes, Spark would give them to few tasks."""
+    return rows.repartition(_shuffle_partitions(rows))
+
+
+def _deal(rows: DataFrame, on: list[str], lanes: DataFrame, own: str, other: str) -> DataFrame:
+    """Give each row one of its own side's lanes and a copy in each lane of the other side.
+
+    The lane is a hash of the row and of its input partition. That spreads even equal rows, and a
+    retried task deals the same way, since it does not depend on the order of the rows.
+    """
+    lane = F.pmod(F.xxhash64(*map(column_named, rows.columns), F.spark_partition_id()), F.col(f"{own}_lanes"))
+    return (
+        rows.withColumn("_key", F.xxhash64(*on))
+        .join(F.broadcast(lanes), "_key", "left")
+        .withColumn(f"{own}_lane", F.when(F.col(f"{own}_lanes") > 1, lane).otherwise(0))
+        .selectExpr("*", f"explode(sequence(0L, coalesce({other}_lanes, 1) - 1L)) AS {other}_lane")
+        .drop("_key", "_left_lanes", "_right_lanes")
+    )
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
