@@ -60,6 +60,7 @@ def learning_curve(
     history = list(learn_actively(stored.where("NOT held_out"), ask, sittings, per_sitting))
     history[-1].model.save(candidates.sparkSession, folder)
     verdicts = F.array(*(sitting.model.probability() >= 0.5 for sitting in history))
-    tested = ask(stored.where("held_out")).withColumns({"verdicts": verdicts, "is_predicted": F.lit(True)})
+    answers = ask(stored.where("held_out")).select("is_gold", verdicts.alias("verdicts"))
+    tested = answers.selectExpr("*", "true AS is_predicted", "1 AS n_links")
     settings = [{"sitting": number, "n_labels": sitting.labels.rows} for number, sitting in enumerate(history, start=1)]
     return evaluate_settings(tested, settings, accepts="element_at(verdicts, sitting)")

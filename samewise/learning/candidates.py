@@ -12,12 +12,12 @@ def closest_rows(linkage: RecordLinkage, records_a: DataFrame, records_b: DataFr
 
     def rows(records: DataFrame) -> DataFrame:
         whole = F.struct(records[0].alias("id"), F.struct("*").alias("record")).alias("id")
-        return records.where(records[0].isNotNull()).distinct().select(
-            whole, linkage.token_column(records).alias("tokens")
-        )
+        identified = records.where(records[0].isNotNull()).distinct()
+        return identified.select(whole, linkage.token_column(records).alias("tokens"))
 
+    sets = TokenSets.of(rows(records_a), rows(records_b))
     return (
-        similar_sets(TokenSets.of(rows(records_a), rows(records_b)), linkage.max_distance, linkage.method)
+        similar_sets(sets, linkage.max_distance, linkage.method_for(records_a, records_b))
         .row_pairs()
         .selectExpr(
             "id_a.id AS id_a", "id_b.id AS id_b", "struct(distance, id_a.record AS a, id_b.record AS b) AS rows"

@@ -2,26 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.operators.evaluation import evaluate_settings, mark_gold
+from samewise.functions.rows import in_first_quarter
+from samewise.operators.evaluation import evaluate_settings, mark_matches
+from samewise.operators.similarity import SetMatches
 from samewise.storage import checkpoint
 
 
-def learn_threshold(links: DataFrame, gold: DataFrame, held_out: Column, percents: Sequence[int]) -> DataFrame:
+def learn_threshold(matches: SetMatches, gold: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Pick the ``threshold_pct`` with the best F1 on the training pairs, the smallest on a tie.
 
-    ``links`` must reach up to the largest of the ``percents``. Returns that threshold's scores on
-    the ``train`` and on the ``test`` fold, which holds the pairs that are ``held_out``.
+    ``matches`` must reach up to the largest of the ``percents``. Returns that threshold's scores on
+    the ``train`` fold and on the ``test`` fold, which holds the pairs of a quarter of the side a ids.
     """
-    marked = mark_gold(links, gold).withColumn("held_out", held_out)
+    marked = mark_matches(matches, gold, kind_a=in_first_quarter("id")).withColumn("held_out", in_first_quarter("id_a"))
     settings = [{"fold": fold, "threshold_pct": percent} for fold in ("train", "test") for percent in percents]
-    scores = checkpoint(
-        evaluate_settings(
-            marked, settings, accepts="distance < threshold_pct / 100", covers="held_out = (fold = 'test')"
-        )
-    )
+    in_fold = "held_out = (fold = 'test')"
+    scores = checkpoint(evaluate_settings(marked, settings, accepts="distance < threshold_pct / 100", covers=in_fold))
     f1 = F.expr("coalesce(try_divide(2 * true_positives, predicted + actual), 0)")
     best = scores.where("fold = 'train'").orderBy(f1.desc(), "threshold_pct").first()
     return scores.where(F.col("threshold_pct") == best.threshold_pct)

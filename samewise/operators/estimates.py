@@ -32,15 +32,14 @@ POPULAR_LINKS = 5
 
 def vocabulary_sizes(profiles: DataFrame) -> DataFrame:
     """The approximate ``n_tokens`` of ``side`` a, b and ``both`` in a table of ``side`` and ``tokens``."""
-    sketches = profiles.selectExpr("side", "explode(tokens) AS token").selectExpr(
-        *(
-            f"theta_sketch_agg(if(side = '{side}', xxhash64(token), NULL), {DISTINCT_SKETCH_BITS}) AS {side}"
-            for side in "ab"
-        )
+    sketch_a, sketch_b = (
+        f"theta_sketch_agg(if(side = '{side}', xxhash64(token), NULL), {DISTINCT_SKETCH_BITS})" for side in "ab"
     )
-    both = f"theta_union(a, b, {DISTINCT_SKETCH_BITS})"
-    return sketches.selectExpr(f"stack(3, 'a', a, 'b', b, 'both', {both}) AS (side, sketch)").selectExpr(
-        "side", "theta_sketch_estimate(sketch) AS n_tokens"
+    return (
+        profiles.selectExpr("side", "explode(tokens) AS token")
+        .selectExpr(f"{sketch_a} AS a", f"{sketch_b} AS b")
+        .selectExpr(f"stack(3, 'a', a, 'b', b, 'both', theta_union(a, b, {DISTINCT_SKETCH_BITS})) AS (side, sketch)")
+        .selectExpr("side", "theta_sketch_estimate(sketch) AS n_tokens")
     )
 
 
@@ -52,9 +51,8 @@ def predicate_overlap(attributes: DataFrame, min_similarity: float) -> DataFrame
     """
     k = OVERLAP_SKETCH_SIZE
     hashes = attributes.where("obj != ''").selectExpr("side", "pred AS id", "xxhash64(obj) AS hash").distinct()
-    sketches = top_per_group(hashes, ["side", "id"], ["hash"], k).groupBy("side", "id").agg(
-        F.expr("collect_list(hash) AS tokens")
-    )
+    smallest = top_per_group(hashes, ["side", "id"], ["hash"], k)
+    sketches = smallest.groupBy("side", "id").agg(F.expr("collect_list(hash) AS tokens"))
     # The sample is at least half of the two sketches' union, so no qualifying pair lies further apart.
     matches = similar_sets(TokenSets.of(*split_sides(sketches)), 1 - min_similarity / 2)
     return (
@@ -78,17 +76,22 @@ def link_counts(left: DataFrame, right: DataFrame, limits: Sequence[float]) -> l
     """
 
     def count_below(links: DataFrame) -> list[int]:
-        return list(links.select(*(F.count_if(F.col("distance") < limit) for limit in limits)).first())
+        counts = (f"coalesce(sum(if(distance < {limit!r}D, n_links, 0)), 0)" for limit in limits)
+        return list(links.selectExpr(*counts).first())
+
+    def links_of_sample(sampled: DataFrame, whole: DataFrame, right_id: str) -> DataFrame:
+        sample = sampled.where(f"pmod(xxhash64(id), {2**32}) < {round(rate * 2**32)}")
+        links = scan_join(sample, whole, max(limits), as_twins=True)
+        return checkpoint(links.selectExpr(f"{right_id} AS id", "distance", "id_a.n_twins AS n_links"))
 
     rate = math.sqrt(DOUBLY_SAMPLED_LINKS / max(min(left.count(), right.count()), 1))
     while rate < MAX_SAMPLING_RATE:
-        sampled = f"pmod(xxhash64(id), {2**32}) < {round(rate * 2**32)}"
-        from_left = checkpoint(scan_join(left.where(sampled), right, max(limits)))
-        from_right = checkpoint(scan_join(right.where(sampled), left, max(limits)).toDF("id_b", "id_a", "distance"))
-        popular = checkpoint_sized(from_left.groupBy("id_b").count().where(f"count >= {POPULAR_LINKS}"))
-        of_popular = lookup_join(from_left, popular, ["id_b"], "left_semi")
-        counts = count_below(of_popular.unionByName(lookup_join(from_right, popular, ["id_b"], "left_anti")))
+        from_left, from_right = links_of_sample(left, right, "id_b"), links_of_sample(right, left, "id_a.first")
+        hits = from_left.groupBy("id").agg(F.expr("sum(n_links) AS hits"))
+        popular = checkpoint_sized(hits.where(f"hits >= {POPULAR_LINKS}"))
+        of_popular = lookup_join(from_left, popular, ["id"], "left_semi")
+        counts = count_below(of_popular.union(lookup_join(from_right, popular, ["id"], "left_anti")))
         if min(counts) >= MIN_SAMPLED_LINKS:
             return [round(count / rate) for count in counts]
         rate *= max(2, 2 * MIN_SAMPLED_LINKS / max(min(counts), 1))
-    return count_below(similarity_join(left, right, max(limits)))
+    return count_below(similarity_join(left, right, max(limits)).selectExpr("distance", "1 AS n_links"))

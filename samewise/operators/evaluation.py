@@ -4,11 +4,16 @@ Both tables name their pair in their first two columns. Pairs are ordered and co
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samewise.operators.sides import both_sides, each_of, held_by_sides, single_row
+from samewise.operators.similarity.matches import SetMatches
+from samewise.operators.similarity.twins import find_twins, merge_twins
+from samewise.operators.skew import lookup_join
+from samewise.storage import checkpoint_sized
 
 SCORE_SCHEMA = (
     "actual long, predicted long, true_positives long, precision_pct double, recall_pct double, f1_pct double"
@@ -35,19 +40,47 @@ def gold_from_shared_ids(ids_a: DataFrame, ids_b: DataFrame) -> DataFrame:
 def mark_gold(pairs: DataFrame, gold: DataFrame, how: str = "full") -> DataFrame:
     """Join distinct ``pairs`` with the gold pairs and add the flags ``is_predicted`` and ``is_gold``.
 
-    Ids of different types, such as numbers against a gold file, are compared as text.
+    ``n_links`` is the number of predictions that a row adds, here at most one. Ids of different
+    types, such as numbers against a gold file, are compared as text.
     """
     key = pairs.columns[:2]
     known = distinct_pairs(gold).toDF(*key)
     as_text = {name: F.col(name).cast("string") for name, _ in set(pairs.dtypes[:2]) - set(known.dtypes)}
-    predicted = pairs.withColumns({**as_text, "is_predicted": F.lit(True)})
+    predicted = pairs.withColumns({**as_text, "is_predicted": F.lit(True), "n_links": F.lit(1)})
     marked = predicted.join(known.withColumns({**as_text, "is_gold": F.lit(True)}), key, how)
     return marked.fillna(False, ["is_predicted", "is_gold"])
 
 
+def mark_matches(matches: SetMatches, gold: DataFrame, kind_a: Column | None = None) -> DataFrame:
+    """``mark_gold`` for counting only: the links between large groups of copies are not listed.
+
+    One row then stands for all ``n_links`` between two groups and bears their first ids, and each
+    gold pair has a row of its own. Side a ids that differ in ``kind_a`` are never grouped.
+    """
+    matches = matches.stored()
+    if not matches.copies_multiply():
+        return mark_gold(matches.id_pairs(), gold)
+    twins = {"a": find_twins(matches.members["a"], kind_a), "b": find_twins(matches.members["b"])}
+    grouped = replace(matches, members={side: merge_twins(matches.members[side], twins[side]) for side in "ab"})
+    links = checkpoint_sized(grouped.id_pairs()).select(
+        "id_a.first AS first_a", "id_b.first AS first_b", "distance", "id_a.n_twins * id_b.n_twins AS n_links"
+    )
+    known = distinct_pairs(gold).toDF("id_a", "id_b")
+    for side in "ab":
+        firsts = twins[side].select(f"id AS id_{side}", f"first AS first_{side}")
+        known = lookup_join(known, firsts, [f"id_{side}"], "left")
+    return (
+        lookup_join(known, links, ["first_a", "first_b"], "left")
+        .selectExpr(
+            "id_a", "id_b", "distance", "distance IS NOT NULL AS is_predicted", "0 AS n_links", "true AS is_gold"
+        )
+        .union(links.frame.selectExpr("first_a", "first_b", "distance", "true", "n_links", "false"))
+    )
+
+
 def true_positives(predicted: DataFrame, gold: DataFrame) -> DataFrame:
     """The distinct pairs that are both predicted and gold."""
-    return mark_gold(distinct_pairs(predicted), gold, "inner").drop("is_predicted", "is_gold")
+    return mark_gold(distinct_pairs(predicted), gold, "inner").drop("is_predicted", "n_links", "is_gold")
 
 
 def with_scores(counts: DataFrame) -> DataFrame:
@@ -61,7 +94,12 @@ def with_scores(counts: DataFrame) -> DataFrame:
 
 def evaluate(predicted: DataFrame, gold: DataFrame) -> DataFrame:
     """One row of ``SCORE_SCHEMA``, plus the recall rounded down to a whole number and the F1 of that."""
-    counts = mark_gold(distinct_pairs(predicted), gold).selectExpr(*_counts("is_predicted"))
+    return evaluate_marked(mark_gold(distinct_pairs(predicted), gold))
+
+
+def evaluate_marked(marked: DataFrame) -> DataFrame:
+    """``evaluate`` for the rows of ``mark_gold`` or ``mark_matches``."""
+    counts = marked.selectExpr(*_counts("is_predicted"))
     return (
         with_scores(counts)
         .selectExpr("*", "100 * true_positives DIV nullif(actual, 0) AS recall_truncated")
@@ -83,7 +121,7 @@ def evaluate_settings(
     verdicts = (
         marked.select("*", each_setting)
         .where(covers)
-        .selectExpr(*fields, "is_gold", f"is_predicted AND ({accepts}) AS accepted")
+        .selectExpr(*fields, "is_gold", "n_links", f"is_predicted AND ({accepts}) AS accepted")
     )
     # A row without verdicts keeps a setting in the result when no pair concerns it.
     placeholders = single_row(marked.sparkSession).select(each_setting)
@@ -94,7 +132,7 @@ def evaluate_settings(
 def _counts(predicted: str) -> list[str]:
     return [
         "count_if(is_gold) AS actual",
-        f"count_if({predicted}) AS predicted",
+        f"coalesce(sum(if({predicted}, n_links, 0)), 0) AS predicted",
         f"count_if({predicted} AND is_gold) AS true_positives",
     ]
 

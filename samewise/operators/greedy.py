@@ -1,21 +1,23 @@
 """Greedy choices over a graph, with exactly the result of going through it in order.
 
 A parallel step decides everything that comes first among its neighbours (Blelloch, Fineman and
-Shun, 2012), which is most of a link graph. What remains are chains of conflicts, which such steps
-would shorten only slowly. They fall apart into components that do not affect each other, so each
-one that fits a task is finished there, in order; larger ones take further parallel steps.
+Shun, 2012), which is most of a link graph. What remains are chains of conflicts and blocks of
+copies, which such steps would shrink only slowly. They fall apart into components that do not
+affect each other, so each is worked through in order by a task, a bounded number of edges at a time.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samewise.operators.components import component_roots
+from samewise.operators.ranking import number_rows
 from samewise.operators.sides import union_all
-from samewise.operators.skew import lookup_join, skew_join
+from samewise.operators.skew import lookup_join
 from samewise.settings import TASK_EDGES
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 
@@ -23,16 +25,12 @@ from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 def one_to_one(links: DataFrame) -> DataFrame:
     """Accept links by ``distance``, ``id_a`` and ``id_b`` unless one of their ids is already taken."""
 
-    def parallel_step(undecided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def in_parallel(undecided: DataFrame) -> DataFrame:
         first_link = F.expr("min(struct(distance, id_a, id_b)) AS link")
         first_a, first_b = (undecided.groupBy(end).agg(first_link).select("link.*") for end in ("id_a", "id_b"))
-        accepted = checkpoint_sized(first_a.join(first_b, ["id_a", "id_b"], "left_semi"))
-        for end in ("id_a", "id_b"):
-            undecided = lookup_join(undecided, accepted.select(end), [end], "left_anti")
-        return accepted.frame, undecided
+        return first_a.join(first_b, ["id_a", "id_b"], "left_semi")
 
     def in_order(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["distance", "id_a", "id_b"])
         taken_a, taken_b, accepted = set(), set(), []
         for id_a, id_b in zip(part.id_a, part.id_b):
             accepted.append(id_a not in taken_a and id_b not in taken_b)
@@ -41,8 +39,8 @@ def one_to_one(links: DataFrame) -> DataFrame:
                 taken_b.add(id_b)
         return part.loc[accepted, ["id_a", "id_b", "distance"]]
 
-    links = checkpoint(links.select("id_a", "id_b", "distance"))
-    return _decide(links, ("'a' || id_a", "'b' || id_b"), parallel_step, in_order)
+    greedy = _Greedy(["distance", "id_a", "id_b"], {"id_a": "id_a", "id_b": "id_b"}, in_parallel, in_order)
+    return greedy.run(checkpoint(links.select("id_a", "id_b", "distance")))
 
 
 def covered_nodes(edges: DataFrame) -> DataFrame:
@@ -52,52 +50,63 @@ def covered_nodes(edges: DataFrame) -> DataFrame:
     by name, and ``rank`` is that of the earlier one.
     """
 
-    def parallel_step(undecided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def in_parallel(undecided: DataFrame) -> DataFrame:
         waiting = checkpoint_sized(undecided.selectExpr("later AS earlier").distinct())
-        from_centers = lookup_join(undecided, waiting, ["earlier"], "left_anti")
-        covered = checkpoint_sized(from_centers.selectExpr("later AS node").distinct())
-        for end in ("earlier", "later"):
-            undecided = lookup_join(undecided, covered.select(f"node AS {end}"), [end], "left_anti")
-        return covered.frame, undecided
+        return lookup_join(undecided, waiting, ["earlier"], "left_anti").selectExpr("later AS node").distinct()
 
     def in_order(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["rank", "earlier"])
         covered = set()
         for earlier, later in zip(part.earlier, part.later):
             if earlier not in covered:
                 covered.add(later)
         return pd.DataFrame({"node": list(covered)})
 
-    return _decide(edges, ("earlier", "later"), parallel_step, in_order)
-
-
-def _decide(
-    edges: DataFrame,
-    ends: tuple[str, str],
-    parallel_step: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
-    in_order: Callable[[pd.DataFrame], pd.DataFrame],
-) -> DataFrame:
-    """Alternate parallel steps with finishing small components, until no edge is undecided."""
-    task_edges = TASK_EDGES.get(edges.sparkSession)
-    results = []
-    while edges is not None:
-        decided, remaining = parallel_step(edges)
-        results.append(decided)
-        remaining = checkpoint_sized(remaining)
-        if not remaining.rows:
-            break
-        small, edges = _split_off_small(remaining, ends, task_edges)
-        results.append(small.groupBy("task").applyInPandas(in_order, decided.schema))
-    return union_all(results)
-
-
-def _split_off_small(edges: SizedTable, ends: tuple[str, str], task_edges: int) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of components that fit a task, each with its ``task`` number, and the rest if any."""
-    if edges.rows <= task_edges:
-        return edges.frame.withColumn("task", F.lit(0)), None
-    roots = component_roots(edges.frame.selectExpr(*ends))
-    rooted = checkpoint(skew_join(edges.frame.withColumn("node", F.expr(ends[0])), roots, ["node"]).drop("node"))
-    large = checkpoint_sized(rooted.groupBy("root").count().where(f"count > {task_edges}"))
-    task = F.expr(f"pmod(xxhash64(root), {math.ceil(edges.rows / task_edges)})")
-    small = lookup_join(rooted, large, ["root"], "left_anti").withColumn("task", task)
-    return small, lookup_join(rooted, large, ["root"], "left_semi").drop("root") if large.rows else None
+    greedy = _Greedy(["rank", "earlier", "later"], {"earlier": "node", "later": "node"}, in_parallel, in_order)
+    return greedy.run(edges)
+
+
+@dataclass(frozen=True)
+class _Greedy:
+    """The ``order`` of the edges, and two ways to take decisions from the undecided ones.
+
+    ``settled_by`` maps each end of an edge to the column of a decision that takes that node out.
+    """
+
+    order: list[str]
+    settled_by: dict[str, str]
+    in_parallel: Callable[[DataFrame], DataFrame]
+    in_order: Callable[[pd.DataFrame], pd.DataFrame]
+
+    def run(self, edges: DataFrame) -> DataFrame:
+        """Alternate the two ways until no edge is left, and return all decisions."""
+        order, in_order = self.order, self.in_order
+        results = []
+        decisions = self.in_parallel(edges)
+        while True:
+            decided = checkpoint_sized(decisions)
+            results.append(decided.frame)
+            for end, column in self.settled_by.items():
+                edges = lookup_join(edges, decided.select(f"{column} AS {end}"), [end], "left_anti")
+            remaining = checkpoint_sized(edges)
+            if not remaining.rows:
+                return union_all(results)
+            edges = remaining.frame
+            if len(results) % 2:
+                tasks = self._leading_edges(remaining).groupBy("task")
+                decisions = tasks.applyInPandas(lambda part: in_order(part.sort_values(order)), decisions.schema)
+            else:
+                decisions = self.in_parallel(edges)
+
+    def _leading_edges(self, edges: SizedTable) -> DataFrame:
+        """Each component's first edges, as many as a task may hold, with the number of their ``task``."""
+        task_edges = TASK_EDGES.get(edges.frame.sparkSession)
+        if edges.rows <= task_edges:
+            return edges.frame.withColumn("task", F.lit(0))
+        nodes = [f"'{column}' || {end}" for end, column in self.settled_by.items()]
+        roots = checkpoint_sized(component_roots(edges.frame.selectExpr(*nodes)))
+        rooted = lookup_join(edges.frame.withColumn("node", F.expr(nodes[0])), roots, ["node"])
+        numbered = number_rows(rooted.drop("node"), list(map(F.col, ["root", *self.order])), "position")
+        starts = checkpoint_sized(numbered.groupBy("root").agg(F.expr("min(position) AS start")))
+        leading = lookup_join(numbered, starts, ["root"]).where(f"position - start < {task_edges}")
+        task = f"pmod(xxhash64(root), {math.ceil(edges.rows / task_edges)}) AS task"
+        return leading.selectExpr(*edges.frame.columns, task)

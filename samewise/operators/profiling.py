@@ -21,9 +21,8 @@ def attribute_quality(sources: Mapping[str, DataFrame], stop_words: Collection[s
         values = F.map_from_arrays(F.lit(names), F.array(*(column_named(name).cast("string") for name in names)))
         # A cell of no weight keeps each attribute in the result when the table is empty.
         placeholders = single_row(records.sparkSession).select(F.explode(F.lit(names)), F.lit(None), F.lit(0))
-        return records.distinct().select(
-            F.explode(values).alias("attribute", "value"), F.expr("1 AS n")
-        ).union(placeholders)
+        filled = records.distinct().select(F.explode(values).alias("attribute", "value"), F.expr("1 AS n"))
+        return filled.union(placeholders)
 
     return (
         stack("source", {name: cells(records) for name, records in sources.items()})

@@ -40,6 +40,9 @@ class SimilarityIndex:
         """Match a table of ``id`` and ``tokens``, as side b, with the catalogue, as side a."""
         sets = TokenSets.of_one(profiles)
         keys = RareTokens(self.order).keys(sets, self.max_distance)
+        if not keys.table.fits_broadcast:
+            # The catalogue's counts tell nothing about how many of these sets share a bucket.
+            keys = BucketKeys(keys.table.select("* EXCEPT (crowded)", "true AS crowded"), sets.sets.rows)
         return match_sets(self.catalogue, self.keys, sets, keys, self.max_distance)
 
     def save(self, folder: str, settings: dict) -> None:

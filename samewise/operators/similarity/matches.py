@@ -53,14 +53,14 @@ class SetMatches:
         """For each id of one side its ``k`` closest partners, ties by id, numbered in ``place``."""
         other = "b" if side == "a" else "a"
         matches = self.stored()
-        if matches._copies_multiply():
+        if matches.copies_multiply():
             matches = matches._with_first_ids(other, k)
         return top_per_group(matches.id_pairs(), [f"id_{side}"], ["distance", f"id_{other}"], k)
 
     def spanning_pairs(self) -> DataFrame:
         """Enough ``id_a`` and ``id_b`` pairs, some repeated, to connect whatever ``id_pairs`` connects."""
         matches = self.stored()
-        parts = [matches._with_first_ids(side, 1) for side in "ab"] if matches._copies_multiply() else [matches]
+        parts = [matches._with_first_ids(side, 1) for side in "ab"] if matches.copies_multiply() else [matches]
         return union_all(part.row_pairs() for part in parts).select("id_a", "id_b")
 
     def stored(self) -> "SetMatches":
@@ -70,7 +70,7 @@ class SetMatches:
         pairs = checkpoint_sized(self.pairs.select(*PAIR_COLUMNS), listed="sum(double(copies_a) * copies_b)")
         return replace(self, pairs=pairs.frame, n_row_pairs=pairs.measures["listed"] or 0)
 
-    def _copies_multiply(self) -> bool:
+    def copies_multiply(self) -> bool:
         """Whether stored matches have so many pairs of rows that it pays not to list them."""
         return self.n_row_pairs > sum(members.rows for members in self.members.values())
 

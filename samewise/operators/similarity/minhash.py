@@ -27,7 +27,7 @@ class MinHash:
     tables: int = 3
     hashes_per_table: int = 1
     seed: int = DEFAULT_SEED
-    unsigned: tuple[str, ...] = ()
+    unsigned: tuple[str, ...] | None = None
     feature_width: int | None = None
 
     def __post_init__(self) -> None:

@@ -29,6 +29,9 @@ from samewise.storage import SizedTable, checkpoint_sized
 # Sets heavier than this have too many token pairs to list and keep one-token keys.
 MAX_PAIRED_MASS = 64
 
+# Shuffling one key row costs about as much as this many comparisons of key rows.
+COMPARISONS_PER_KEY = 32
+
 # A token's rank is one number: the logarithm of its crowd, in fine steps, above most of its hash.
 STEPS_PER_DOUBLING = 16
 HASH_BITS = 52
@@ -49,13 +52,17 @@ class TokenOrder:
 
     @classmethod
     def fit(cls, sets: TokenSets) -> "TokenOrder":
-        """A token's crowd is the geometric mean of the number of sets that hold it on each side."""
+        """A token's crowd is the geometric mean of the number of sets that hold it on each side.
+
+        A token that is common on one side only causes few comparisons, so its keys count instead.
+        """
         step = f"floor({STEPS_PER_DOUBLING} * log2(crowd))"
         ranks = (
             sets.sets.frame.selectExpr("copies_a", "copies_b", "explode(tokens) AS text")
             .groupBy(F.expr("xxhash64(text) AS token"))
-            .agg(F.expr("sqrt(double(count_if(copies_a > 0)) * count_if(copies_b > 0)) AS crowd"))
-            .where("crowd > 0")
+            .agg(F.expr("count_if(copies_a > 0) AS n_a"), F.expr("count_if(copies_b > 0) AS n_b"))
+            .where("n_a > 0 AND n_b > 0")
+            .selectExpr("token", f"greatest(sqrt(double(n_a) * n_b), (n_a + n_b) / {COMPARISONS_PER_KEY}) AS crowd")
             .selectExpr("token", f"shiftleft({step}, {HASH_BITS}) + pmod(token, {2**HASH_BITS}) AS rank")
         )
         crowded_step = int(STEPS_PER_DOUBLING * math.log2(CROWDED_TOKEN_SETS.get(ranks.sparkSession)))

@@ -12,15 +12,17 @@ from samewise.operators.similarity.join import check_max_distance
 from samewise.operators.similarity.keys import WHOLE_SET_KEY, as_side
 from samewise.operators.similarity.rare_tokens import NEVER_CROWDED, RareTokens, TokenOrder, bucket_sql
 from samewise.operators.similarity.token_sets import TokenSets
+from samewise.operators.similarity.twins import find_twins, merge_twins
 from samewise.operators.skew import lookup_join
 from samewise.storage import checkpoint
 
 
-def scan_join(few: DataFrame, many: DataFrame, max_distance: float) -> DataFrame:
+def scan_join(few: DataFrame, many: DataFrame, max_distance: float, as_twins: bool = False) -> DataFrame:
     """The exact ``similarity_join`` of ``few``, as side a, with ``many``, as side b.
 
     Only ``few`` is counted and ordered. Each row of ``many`` looks up all its tokens among their
-    keys, so while those fit a broadcast, nothing but its matches is ever shuffled.
+    keys, so while those fit a broadcast, nothing but its matches is ever shuffled. With
+    ``as_twins``, ``id_a`` is a whole group of copies, ``struct<first, n_twins>``.
     """
     check_max_distance(max_distance)
     sets = TokenSets.of_one(few)
@@ -41,5 +43,8 @@ def scan_join(few: DataFrame, many: DataFrame, max_distance: float) -> DataFrame
         .withColumn("distance", computed_once(jaccard_distance("tokens_a", "tokens_b")))
         .where(F.col("distance") < max_distance)
     )
-    members = sets.members_on("a").select("id AS id_a", "digest AS digest_a")
+    members = sets.members_on("a")
+    if as_twins:
+        members = merge_twins(members, find_twins(members))
+    members = members.select("id AS id_a", "digest AS digest_a")
     return lookup_join(matches, members, ["digest_a"]).groupBy("id_a", "id_b").agg(F.expr("min(distance) AS distance"))

@@ -60,6 +60,10 @@ class TokenSets:
     def weighted(self) -> bool:
         return "weights" in self.sets.frame.columns
 
+    def count_tokens(self) -> int:
+        """The number of distinct tokens on both sides together."""
+        return self.sets.frame.selectExpr("explode(tokens)").distinct().count()
+
     def members_on(self, side: str) -> SizedTable:
         """``id`` and ``digest`` of the rows of side ``a`` or ``b``."""
         return self.members.select(f"id_{side} AS id", "digest").where("id IS NOT NULL")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.operators.evaluation import evaluate_settings, mark_gold
+from samewise.operators.evaluation import distinct_pairs, evaluate_settings, mark_matches
 from samewise.operators.sides import stack
 from samewise.operators.similarity import TokenSets, similar_sets
 
@@ -19,19 +19,15 @@ def compare_variants(variants: Sequence[Variant], gold: DataFrame, max_distance:
     All variants share one join. Their tokens are tagged, so sets of different variants never meet.
     """
     fields, *sides = zip(*variants)
-    left, right = (
-        stack("variant", {number: table.select("id", "tokens") for number, table in enumerate(tables)}).selectExpr(
-            "struct(variant, id) AS id", "transform(tokens, token -> variant || ':' || token) AS tokens"
-        )
-        for tables in sides
-    )
-    found = (
-        similar_sets(TokenSets.of(left, right), max_distance)
-        .row_pairs()
-        .groupBy(F.expr("id_a.id AS id_a"), F.expr("id_b.id AS id_b"))
-        .agg(F.expr("collect_set(id_a.variant) AS found_by"))
-    )
+    left, right = map(_tagged, sides)
+    known = distinct_pairs(gold).toDF("id_a", "id_b").withColumn("variant", F.explode(F.lit(list(range(len(fields))))))
+    tagged_gold = known.selectExpr("struct(variant, id_a AS id) AS id_a", "struct(variant, id_b AS id) AS id_b")
+    marked = mark_matches(similar_sets(TokenSets.of(left, right), max_distance), tagged_gold)
     settings = [{**described, "variant": number} for number, described in enumerate(fields)]
-    return evaluate_settings(
-        mark_gold(found, gold), settings, accepts="array_contains(found_by, variant)"
-    ).drop("variant")
+    return evaluate_settings(marked, settings, accepts="true", covers="id_a.variant = variant").drop("variant")
+
+
+def _tagged(tables: Sequence[DataFrame]) -> DataFrame:
+    """One side's tables as one, with each table's number in its ids and tokens."""
+    rows = stack("variant", {number: table.select("id", "tokens") for number, table in enumerate(tables)})
+    return rows.selectExpr("struct(variant, id) AS id", "transform(tokens, token -> variant || ':' || token) AS tokens")

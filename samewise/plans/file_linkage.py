@@ -1,15 +1,12 @@
 """One entry point for linking files: it checks its arguments, runs an approach and scores it."""
 
-import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, fields, replace
 from enum import IntEnum
 
 from pyspark.sql import SparkSession
 
-from samewise.functions.text import TOKEN_PATTERN
 from samewise.operators.cascade import Thresholds
-from samewise.operators.profiles import attribute_names
 from samewise.operators.similarity import EXACT, MinHash
 from samewise.plans.graph_linkage import GraphLinkage
 from samewise.plans.record_linkage import RecordLinkage, english_stop_words
@@ -84,11 +81,7 @@ class FileLinkage:
 
         sources = [read_records(spark, path, columns) for path in (self.input_a, self.input_b)]
         linkage = self._record_linkage(english_stop_words() if stop_words is None else stop_words)
-        if minhash:
-            labels = " ".join(name for records in sources for name in attribute_names(records, linkage.attributes))
-            unsigned = tuple(re.findall(TOKEN_PATTERN, labels.lower(), re.ASCII))
-            linkage = replace(linkage, method=replace(minhash, unsigned=minhash.unsigned + unsigned))
-        return linkage.run(*sources, self.output, read_gold_csv(spark, self.gold))
+        return replace(linkage, method=minhash or EXACT).run(*sources, self.output, read_gold_csv(spark, self.gold))
 
     def _thresholds(self) -> Thresholds:
         return Thresholds(self.threshold1, min_predicate_similarity=self.factor, min_object_similarity=self.threshold2)

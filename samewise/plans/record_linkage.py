@@ -2,13 +2,14 @@
 
 import hashlib
 import json
+import re
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from samewise.functions.text import content_tokens
+from samewise.functions.text import TOKEN_PATTERN, content_tokens
 from samewise.operators.evaluation import evaluate
 from samewise.operators.profiles import (
     Attributes,
@@ -19,7 +20,7 @@ from samewise.operators.profiles import (
     record_tokens,
     with_tokens,
 )
-from samewise.operators.similarity import EXACT, SearchMethod, SetMatches, TokenSets, similar_sets
+from samewise.operators.similarity import EXACT, MinHash, SearchMethod, SetMatches, TokenSets, similar_sets
 from samewise.operators.similarity.index import SimilarityIndex
 from samewise.operators.similarity.join import check_max_distance
 from samewise.operators.vocabulary import Vocabulary, union_corpus
@@ -63,10 +64,17 @@ class RecordLinkage:
         text = profile_text(attribute_names(records, self.attributes), self.form, records.columns[0])
         return content_tokens(text, self.stop_words)
 
+    def method_for(self, *sources: DataFrame) -> SearchMethod:
+        """The search method. Unless told otherwise, MinHash leaves the attribute names unsigned."""
+        if not (isinstance(self.method, MinHash) and self.method.unsigned is None and self.form.has_labels):
+            return self.method
+        names = " ".join(name for records in sources for name in attribute_names(records, self.attributes))
+        return replace(self.method, unsigned=tuple(re.findall(TOKEN_PATTERN, names.lower(), re.ASCII)))
+
     def matches(self, records_a: DataFrame, records_b: DataFrame) -> SetMatches:
         """The matching token sets of two sources."""
         sets, _ = self._token_sets(self.tokens(records_a), self.tokens(records_b))
-        return similar_sets(sets, self.max_distance, self.method)
+        return similar_sets(sets, self.max_distance, self.method_for(records_a, records_b))
 
     def links(self, records_a: DataFrame, records_b: DataFrame) -> DataFrame:
         """``id_a``, ``id_b`` and the smallest ``distance`` between their rows."""
@@ -82,13 +90,12 @@ class RecordLinkage:
             checkpoint_sized(record_profiles(side, self.attributes, self.form)) for side in (records_a, records_b)
         ]
         sets, vocabulary = self._token_sets(*(with_tokens(side.frame, self.stop_words) for side in profiles))
-        links = write_table(similar_sets(sets, self.max_distance, self.method).id_pairs(), f"{output}/links")
+        matches = similar_sets(sets, self.max_distance, self.method_for(records_a, records_b))
+        links = write_table(matches.id_pairs(), f"{output}/links")
         report = {
             "profiles_a": profiles[0].rows,
             "profiles_b": profiles[1].rows,
-            "vocabulary_size": vocabulary.size if vocabulary else sets.sets.frame.selectExpr(
-                "explode(tokens)"
-            ).distinct().count(),
+            "vocabulary_size": vocabulary.size if vocabulary else sets.count_tokens(),
         }
         if gold is not None:
             report |= evaluate(links, gold).first().asDict()

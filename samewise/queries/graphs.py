@@ -25,9 +25,8 @@ NAME_DISTANCE = DEFAULT_THRESHOLDS.max_name_distance
 def link_graphs(spark: SparkSession, folder: str) -> DataFrame:
     """Match entities by name, then predicates, then objects; save the matches and score them."""
     data = Dataset(spark, folder)
-    return GraphLinkage().run(
-        *data.graphs, data.output("matches"), data.table("graph_gold")
-    ).links.select(*PAIR, "obj_sim")
+    result = GraphLinkage().run(*data.graphs, data.output("matches"), data.table("graph_gold"))
+    return result.links.select(*PAIR, "obj_sim")
 
 
 def resume_graph_linking(spark: SparkSession, folder: str) -> DataFrame:

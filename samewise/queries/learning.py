@@ -23,12 +23,11 @@ HELD_OUT_OFFERS = "id_a % 4 = 0"
 def learn_distance_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The best distance threshold on three quarters of the papers, and its scores on the rest."""
     data = Dataset(spark, folder)
-    links = data.paper_matches(CANDIDATE_DISTANCE).id_pairs()
-    return learn_threshold(links, data.table("paper_gold"), in_first_quarter("id_a"), percents=range(1, 61))
+    return learn_threshold(data.paper_matches(CANDIDATE_DISTANCE), data.table("paper_gold"), percents=range(1, 61))
 
 
 def learn_offer_matcher(spark: SparkSession, folder: str) -> DataFrame:
-    """Train a classifier to tell a product from its variants, and judge the held-out candidates."""
+    """Train a classifier to tell a product from its variants, and classify the held-out candidates."""
     data = Dataset(spark, folder)
     fixed_rule = F.col("distance") < LINK_DISTANCE
     return train_and_test(
@@ -37,7 +36,7 @@ def learn_offer_matcher(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learn_graph_matcher(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn how to weigh name, predicate and object evidence, and judge the held-out candidates."""
+    """Learn how to weigh name, predicate and object evidence, and classify the held-out candidates."""
     data = Dataset(spark, folder)
     candidates = with_entity_features(score_similar_names(data.graph_profiles, 0.5).drop("common_preds"))
     held_out, fixed_rule = in_first_quarter("entity_a"), DEFAULT_THRESHOLDS.is_match()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from samewise.operators import audits, evaluation
 from samewise.operators.blocking import minhash_recall, token_blocking_report
 from samewise.operators.cascade import DEFAULT_THRESHOLDS, match_entities, score_similar_names
-from samewise.operators.evaluation import evaluate, evaluate_settings, mark_gold
+from samewise.operators.evaluation import evaluate, evaluate_marked, evaluate_settings, mark_gold, mark_matches
 from samewise.operators.profiles import ProfileForm
 from samewise.operators.similarity import similarity_join
 from samewise.operators.vocabulary import Vocabulary, union_corpus
@@ -19,7 +19,7 @@ from samewise.storage import checkpoint
 def evaluate_record_links(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 of the paper links."""
     data = Dataset(spark, folder)
-    return evaluate(data.paper_matches().id_pairs(), data.table("paper_gold"))
+    return evaluate_marked(mark_matches(data.paper_matches(), data.table("paper_gold")))
 
 
 def evaluate_graph_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def confirmed_offer_links(spark: SparkSession, folder: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The scores of the paper links at every fifth percent of distance, from one join."""
     data = Dataset(spark, folder)
-    marked = mark_gold(data.paper_matches(CANDIDATE_DISTANCE).id_pairs(), data.table("paper_gold"))
+    marked = mark_matches(data.paper_matches(CANDIDATE_DISTANCE), data.table("paper_gold"))
     thresholds = [{"threshold_pct": percent} for percent in range(5, 61, 5)]
     return evaluate_settings(marked, thresholds, accepts="distance < threshold_pct / 100")
 

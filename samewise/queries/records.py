@@ -12,7 +12,7 @@ from samewise.operators.sides import both_sides
 from samewise.operators.similarity import MinHash, pooled_similarity_join, similarity_join, similarity_self_join
 from samewise.operators.skew import lookup_join
 from samewise.operators.triples import stated_attributes
-from samewise.queries.dataset import CANDIDATE_DISTANCE, LINK_DISTANCE, TITLE_AND_AUTHORS, Dataset
+from samewise.queries.dataset import CANDIDATE_DISTANCE, LINK_DISTANCE, Dataset
 from samewise.storage import checkpoint, checkpoint_sized
 
 
@@ -49,7 +49,7 @@ def link_records_exact(spark: SparkSession, folder: str) -> DataFrame:
 def link_records_by_minhash(spark: SparkSession, folder: str) -> DataFrame:
     """The paper links that a MinHash search finds, with their exact distances."""
     data = Dataset(spark, folder)
-    method = MinHash(tables=20, hashes_per_table=3, unsigned=TITLE_AND_AUTHORS)
+    method = MinHash(tables=20, hashes_per_table=3)
     return data.paper_linkage(method=method).links(*data.papers)
 
 

@@ -71,9 +71,8 @@ class DailyMatchRate:
         """Count a batch that holds a tally for every row and, marked ``is_new``, each unseen record."""
         records = rows.where("is_new").drop("is_new")
         record = F.struct("crawled_at", row_digest(records.columns).alias("digest"))
-        matched = self._catalogue.match(records, record).matched_ids("b").selectExpr(
-            "id.crawled_at", "true AS is_matched"
-        )
+        matches = self._catalogue.match(records, record)
+        matched = matches.matched_ids("b").selectExpr("id.crawled_at", "true AS is_matched")
         self.table.commit(
             batch,
             rows.select("crawled_at", "is_new")
@@ -126,6 +125,5 @@ class CurrentLinks:
 
     def read(self) -> DataFrame:
         """``id_a``, ``id_b``, ``distance`` and the day of the linked version, ``as_of``."""
-        return self.table.read().where("id_a IS NOT NULL").selectExpr(
-            "id_a", "id_b", "distance", "to_date(version) AS as_of"
-        )
+        links = self.table.read().where("id_a IS NOT NULL")
+        return links.selectExpr("id_a", "id_b", "distance", "to_date(version) AS as_of")

@@ -1,5 +1,7 @@
 """Linking two feeds that both keep growing."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +32,7 @@ class TwoFeedLinks:
         self.table = BatchTable(spark, f"{folder}/links", link, aggregated("min", ["id_a", "id_b"]))
 
     def start(self, feed_a: DataFrame, feed_b: DataFrame, interval: str | None = None) -> StreamingQuery:
+        self._linkage = replace(self._linkage, method=self._linkage.method_for(feed_a, feed_b))
         rows_a, rows_b = (
             feed.select(
                 feed[0].alias("id"), self._linkage.token_column(feed).alias("tokens")

@@ -42,6 +42,11 @@ def test_sampled_link_counts_notice_a_few_very_popular_ids(spark):
     assert link_counts(left, right, [0.1, 0.45]) == pytest.approx([120_000, 150_000], rel=0.05)
 
 
+def test_sampled_link_counts_do_not_list_the_links_between_copies(spark):
+    copies = spark.range(200_000).selectExpr("id", "array('stock', 'title') AS tokens")
+    assert link_counts(copies, copies, [0.45]) == pytest.approx([4 * 10**10], rel=0.05)
+
+
 def test_a_sample_does_not_depend_on_the_order_of_the_links(spark):
     links = spark.range(1_000).selectExpr("id AS id_a", "-id AS id_b", "id / 2000 AS distance")
     sample = stratified_sample(links, [0.002, 0.3], per_band=10)

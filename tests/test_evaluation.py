@@ -1,6 +1,16 @@
 import pytest
+from pyspark.sql import functions as F
 
-from samewise.operators.evaluation import evaluate, evaluate_settings, gold_from_shared_ids, mark_gold, true_positives
+from samewise.operators.evaluation import (
+    evaluate,
+    evaluate_marked,
+    evaluate_settings,
+    gold_from_shared_ids,
+    mark_gold,
+    mark_matches,
+    true_positives,
+)
+from samewise.operators.similarity import TokenSets, similar_sets
 from tests.helpers import bag, table
 
 GOLD = [(1, 11), (2, 12), (3, 13), (3, 13), (4, None)]
@@ -45,3 +55,21 @@ def test_shared_ids_pair_with_themselves(spark):
         table(spark, "id string", [(value,) for value in ids]) for ids in (["x", "x", "y", None], ["x", "Y", None])
     )
     assert bag(gold_from_shared_ids(left, right)) == bag([("x", "x")])
+
+
+def test_counting_groups_of_copies_scores_like_listing_their_links(spark, any_limits):
+    rows = spark.range(90).selectExpr("id % 70 AS id", "array('w', 'x' || id % 3, 'y' || id % 4) AS tokens")
+    matches = similar_sets(TokenSets.of(rows, rows), 0.6).stored()
+    gold = spark.range(80).selectExpr("id", "id * 7 % 75")
+    settings = [{"rest": rest, "percent": percent} for rest in range(5) for percent in (10, 60)]
+    counted, listed = (
+        bag(evaluate_settings(marked, settings, "distance < percent / 100", covers="id_a % 5 = rest"))
+        for marked in (mark_matches(matches, gold, kind_a=F.col("id") % 5), mark_gold(matches.id_pairs(), gold))
+    )
+    assert matches.copies_multiply() and counted == listed
+
+
+def test_billions_of_links_between_copies_are_counted(spark):
+    copies = spark.range(100_000).selectExpr("id", "array('stock', 'title') AS tokens")
+    marked = mark_matches(similar_sets(TokenSets.of(copies, copies), 0.45), spark.range(-1, 9).selectExpr("id", "0L"))
+    assert evaluate_marked(marked).first()[:3] == (10, 10**10, 9)

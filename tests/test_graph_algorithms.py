@@ -47,6 +47,11 @@ def test_a_very_long_chain_of_conflicts_is_resolved(spark):
     assert bag(one_to_one(chain).selectExpr("count(*)", "count_if(id_a = id_b)")) == bag([(25_000, 25_000)])
 
 
+def test_a_block_of_copies_too_large_for_one_task_is_resolved(spark):
+    block = spark.range(900 * 900).selectExpr("id DIV 900 AS id_a", "id % 900 AS id_b", "0D AS distance")
+    assert bag(one_to_one(block).selectExpr("count(*)", "count_if(id_a = id_b)")) == bag([(900, 900)])
+
+
 def test_centers_equal_going_through_the_nodes_in_order(spark, any_limits):
     edges = [(f"a:{id_a}", f"b:{id_b}", distance) for id_a, id_b, distance in tangled_links()]
     nodes = sorted({node for edge in edges for node in edge[:2]} | {"a:alone"})
