@@ -3,10 +3,15 @@
 Each is a Spark setting, so a cluster can tune it: ``--conf spark.samewise.hotKeyRows=50000``.
 """
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_OVERRIDING = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -33,3 +38,20 @@ PACKED_GROUP_ROWS = Limit("spark.samewise.packedGroupRows", 20_000)
 
 # Graph algorithms hold about this many edges in the memory of one task at a time.
 TASK_EDGES = Limit("spark.samewise.taskEdges", 500_000)
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block, one thread at a time."""
+    with _OVERRIDING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

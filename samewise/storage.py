@@ -48,6 +48,11 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return read_table(frame.sparkSession, [path], frame.schema)
 
 
+def store_columns(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, for a wide table whose readers each need only some of its columns."""
+    return write_table(frame, new_folder(frame.sparkSession, purpose))
+
+
 def read_table(spark: SparkSession, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
     """Read the Parquet folders with exactly these names."""
     reader = spark.read.schema(schema) if schema else spark.read

@@ -1,23 +1,20 @@
 """Starting the streaming jobs, and feeding them from files."""
 
 import math
-import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from samewise.functions.rows import row_digest
+from samewise.settings import overridden
 from samewise.storage import checkpoint
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_ROWS_PER_PARTITION = 10_000_000
 
-_STARTING = threading.Lock()
-
 
 def start_batches(
     stream: DataFrame,
@@ -39,27 +36,11 @@ def start_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # The checkpoint runs any stateful step exactly once, however often ``apply`` reads the batch.
     writer = stream.writeStream.foreachBatch(lambda rows, batch: apply(checkpoint(rows), batch))
-    with _while_starting(spark, settings):
+    # A query takes its own copy of the session settings when it starts.
+    with overridden(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
-@contextmanager
-def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings just long enough for a new query to take its copy of them."""
-    with _STARTING:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
 def state_partitions(table: DataFrame) -> int:
     """A number of partitions that suits a state as large as ``table``."""
     cores = table.sparkSession.sparkContext.defaultParallelism
