@@ -3,16 +3,18 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from samewise.settings import BROADCAST_BYTES
+from samewise.settings import BROADCAST_BYTES, overridden
 from samewise.sources.filesystem import escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +44,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark frees a step's shuffle files as soon as the step has stored its result.
+
+    A job of many steps then needs local disk for its largest shuffle, not for all of them.
+    """
+    return overridden(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as a Parquet table to a path that must not exist, and read it back."""
     frame.write.parquet(path)

@@ -22,6 +22,7 @@ def start_batches(
     folder: str,
     interval: str | None = None,
     partitions: int | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` on each batch, resuming from the progress recorded in ``folder``.
 
@@ -35,7 +36,7 @@ def start_batches(
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # The checkpoint runs any stateful step exactly once, however often ``apply`` reads the batch.
-    writer = stream.writeStream.foreachBatch(lambda rows, batch: apply(checkpoint(rows), batch))
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda rows, batch: apply(checkpoint(rows), batch))
     # A query takes its own copy of the session settings when it starts.
     with overridden(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
