@@ -9,9 +9,11 @@ MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
+    mixed = values.copy()
     for shift, multiplier in MIX_STEPS:
-        values = (values ^ (values >> np.uint64(shift))) * np.uint64(multiplier)
-    return values
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(multiplier)
+    return mixed
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

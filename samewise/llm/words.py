@@ -1,18 +1,28 @@
-"""The words of a batch of texts as numbers."""
+"""The words of texts, as Spark arrays and as numbers within a batch."""
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from samewise.llm.arrays import as_strings, list_sums, mix, offsets_of, positions_of
+from samewise.llm.arrays import as_strings, from_strings, list_sums, mix, offsets_of, owners_of, positions_of
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def ascii_lower(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def lower_case_words(text: Column | str) -> Column:
+    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD_PATTERN), 0)
+
+
 @dataclass(frozen=True)
 class Words:
     """Text ``i`` has the words ``codes[offsets[i]:offsets[i + 1]]``, each a position in ``vocabulary``."""
@@ -38,17 +48,35 @@ class Words:
         """The number of code points in each word."""
         return pc.utf8_length(self.vocabulary).to_numpy()[self.codes]
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each entry of the vocabulary, which is the same in every batch."""
-        entries = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, which is the same in every batch, and the offsets of each text's."""
+    data, offsets = from_strings(texts)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = in_word[:-1] & in_word[1:]
+    joined[offsets] = False
+    starts, stops = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
+
+    # A word is read eight bytes at a time, and each chunk is hashed with its distance from the word's end.
+    eight_bytes_at = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+    def chunk_hashes(places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        remaining = (ends - places).view(np.uint64)
+        return mix(mix(eight_bytes_at[places] << 64 - 8 * np.minimum(remaining, 8)) + remaining)
+
+    hashes, long = chunk_hashes(starts, stops), np.flatnonzero(stops - starts > 8)
+    chunks = offsets_of((stops[long] - starts[long] - 1) // 8)
+    word = long[owners_of(chunks)]
+    hashes[long] += list_sums(chunk_hashes(starts[word] + 8 * positions_of(chunks) + 8, stops[word]), chunks)
+    return hashes, np.searchsorted(starts, offsets)
 
 
-def window_hashes(word_hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     """For each word, a hash of the ``width`` words that end with it, or of fewer at the start of a text."""
-    hashes, positions = word_hashes.copy(), positions_of(offsets)
+    hashes, positions = words.copy(), positions_of(offsets)
     for back in range(1, width):
-        np.copyto(hashes[back:], mix(hashes[back:]) + word_hashes[:-back], where=positions[back:] >= back)
+        np.copyto(hashes[back:], mix(hashes[back:]) + words[:-back], where=positions[back:] >= back)
     return hashes
 
 
