@@ -3,16 +3,24 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samewise.llm.backoff_scores import BackoffModel, Corpus
 from samewise.llm.byte_pairs import BytePairEncoder
+from samewise.llm.exact_duplicates import ExactDeduplicator
+from samewise.llm.line_duplicates import remove_similar_lines
 from samewise.llm.line_quality import MIN_QUALITY, LineQualityModel
+from samewise.llm.minhash import Sketcher
+from samewise.llm.near_duplicates import near_duplicate_groups
 from samewise.llm.packing import cut_documents, pack
 from samewise.llm.repetition import RepetitionRules
 from samewise.llm.sentence_pieces import PieceCodec
 from samewise.llm.toxicity import Lexicon
 from samewise.llm.training import is_held_out
+from samewise.llm.url_filter import judge_pages
+from samewise.storage import new_folder
 
 # Each table is the Parquet file or folder <name>.parquet, of which these columns are read.
 SCHEMAS = {
@@ -21,6 +29,8 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+NEAR_COPIES = Sketcher(shingle_words=4, threshold=0.8)
 MIN_TOXICITY = 0.5
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
@@ -34,11 +44,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(lexicon.score(docs), MIN_TOXICITY)
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the rule that fits its URL or else through its aliases."""
+    rules = spark.createDataFrame(pa.table({"rule": list(URL_RULES), "verdict": list(URL_RULES.values())}))
+    return judge_pages(table(spark, folder, "pages"), rules)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a trigram model of all other documents predicts each document."""
+    scores = BackoffModel.fit(Corpus.of(table(spark, folder, "documents")), order=3).score()
+    known = (f"matches[{i}] AS known_{name}" for i, name in enumerate(("words", "bigrams", "trigrams")))
+    return scores.selectExpr("doc_id", "n_words", "log10_score", "perplexity", *known)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good each document is, by a line model learned from the labels outside the held-out fold."""
     return _predictions(quality_model(spark, folder).score(table(spark, folder, "documents")), MIN_QUALITY)
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that resemble an earlier line of the corpus."""
+    cleaned = remove_similar_lines(table(spark, folder, "documents"))
+    return cleaned.selectExpr("doc_id", "n_lines", "bigint(size(removed)) AS n_removed", "text")
+
+
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's length and repetition measures, and whether the quality rules keep it."""
     return RepetitionRules().measure(table(spark, folder, "documents")).drop("repeat_spans")
@@ -49,6 +78,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_layout(table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, of which the one with the smallest id is kept."""
+    return near_duplicate_groups(table(spark, folder, "documents"), NEAR_COPIES)
+
+
 def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
     coded = PieceCodec(tokenizer_file(SENTENCE_PIECE_FILE)).round_trip(table(spark, folder, "documents"))
@@ -60,6 +94,13 @@ def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts, found by streaming the table's files through keyed state."""
+    deduplicator = ExactDeduplicator(spark, f"{folder}/documents.parquet", new_folder(spark, "exact-duplicates"))
+    verdicts = deduplicator.catch_up().verdicts()
+    return verdicts.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
