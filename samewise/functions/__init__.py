@@ -1 +1 @@
-"""Column expressions built from Spark functions alone."""
+"""Column expressions. All are built from Spark's own functions, except the MinHash signature."""

@@ -146,7 +146,8 @@ def _paper_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _by_position(tokenized: DataFrame) -> DataFrame:
-    return tokenized.selectExpr("side", "id", "posexplode(tokens) AS (position, token)")
+    """One row per token. ``profile_md5`` tells the versions of one id apart."""
+    return tokenized.selectExpr("side", "id", "md5(profile) AS profile_md5", "posexplode(tokens) AS (position, token)")
 
 
 def _offer_vocabulary(data: Dataset) -> Vocabulary:

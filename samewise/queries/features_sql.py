@@ -20,10 +20,11 @@ ID_LABELLED_PROFILES = _paper_profiles(labelled=True, with_id=True)
 PROFILE_COUNTS = f"SELECT side, count(*) AS n_profiles FROM ({LABELLED_PROFILES}) GROUP BY side"
 
 PROFILE_TOKENS = f"""
-    SELECT side, id, {_POSITION}, unnest(tokens) AS token
-    FROM (SELECT side, id, {sql.words("profile")} AS tokens FROM {sql.PAPER_TOKENS})"""
+    SELECT side, id, md5(profile) AS profile_md5, {_POSITION}, unnest(tokens) AS token
+    FROM (SELECT side, id, profile, {sql.words("profile")} AS tokens FROM {sql.PAPER_TOKENS})"""
 
-CONTENT_TOKENS = f"SELECT side, id, {_POSITION}, unnest(tokens) AS token FROM {sql.PAPER_TOKENS}"
+CONTENT_TOKENS = f"""
+    SELECT side, id, md5(profile) AS profile_md5, {_POSITION}, unnest(tokens) AS token FROM {sql.PAPER_TOKENS}"""
 
 PROFILES_WITH_FEATURES = f"""
     SELECT side, id, profile, len(list_distinct(tokens))::INT AS n_features

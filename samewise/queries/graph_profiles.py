@@ -20,8 +20,8 @@ def topical_triples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def english_triples(spark: SparkSession, folder: str) -> DataFrame:
-    """Each graph without the literals that are tagged with another language than ``en``."""
-    return Dataset(spark, folder).triples.where(~DEFAULT_FILTER.is_foreign())
+    """The triples of each graph whose object is an IRI, or a literal that is untagged or tagged ``en``."""
+    return Dataset(spark, folder).triples.where("object_kind IN ('iri', 'literal')").where(~DEFAULT_FILTER.is_foreign())
 
 
 def clean_triples(spark: SparkSession, folder: str) -> DataFrame:

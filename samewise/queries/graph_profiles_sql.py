@@ -4,7 +4,9 @@ from samewise.queries import common_sql as sql
 
 DISTINCT_TRIPLES = f"SELECT DISTINCT * FROM {sql.TRIPLES}"
 TOPICAL_TRIPLES = f"SELECT * FROM {sql.TRIPLES} WHERE NOT {sql.IS_HOUSEKEEPING}"
-ENGLISH_TRIPLES = f"SELECT * FROM {sql.TRIPLES} WHERE NOT {sql.IS_FOREIGN}"
+ENGLISH_TRIPLES = f"""
+    SELECT * FROM {sql.TRIPLES}
+    WHERE object_kind = 'iri' OR object_kind = 'literal' AND coalesce(lang, '') IN ('', 'en')"""
 
 TRIPLE_OUTCOMES = f"""
     SELECT side, outcome, count(*) AS n_triples, count(DISTINCT subject) AS n_subjects

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 # A non-empty CSV field: quoted, with inner quotes doubled, or free of quotes and commas.
 FILLED_FIELD = r'(?:"((?:[^"]++|"")++)"|([^",]++))'
 CSV_PAIR = rf"\A{FILLED_FIELD},{FILLED_FIELD}\z"
+CONTROLS_ONLY = r"\A *+[\x00-\x20]++\z"
 
 
 def require_csv(path: str) -> None:
@@ -24,14 +25,16 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str] | None =
     """Read CSV files that each start with a header. Every field stays text, so ``007`` is kept.
 
     Fields are taken by position and named by ``columns`` or else by the header. Empty and missing
-    fields are null, extra fields are ignored and nothing is trimmed.
+    fields are null, extra fields are ignored and nothing is trimmed. Lines of spaces alone are skipped.
     """
     require_csv(path)
     schema = columns and StructType([StructField(name, StringType()) for name in columns])
     records = spark.read.csv(path, schema=schema, header=True, escape='"', recursiveFileLookup=True)
     if not records.columns:
         raise ValueError(f"{path} has no header line")
-    return records
+    # Spark's reader takes a line of tabs or other control characters for blank, though it holds an id.
+    overlooked = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(CONTROLS_ONLY))
+    return records.union(overlooked.selectExpr("value", *["string(NULL)"] * (len(records.columns) - 1)))
 
 
 def read_gold_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -56,11 +56,11 @@ def test_written_triples_read_back_unchanged(spark, tmp_path):
 def test_records_keep_ragged_lines_and_leading_zeros(spark, tmp_path):
     folder = tmp_path / "export.csv"
     folder.mkdir()
-    (folder / "1.csv").write_text('id,title\r\n007,"a, ""b"""\r\n\r\n  \r\n8\r\n')
+    (folder / "1.csv").write_text('id,title\r\n007,"a, ""b"""\r\n\r\n  \r\n8\r\n\t\r\n')
     (folder / "2.csv").write_text('"id","title"\n"", c\\ ,extra\n#9,""\n')
     records = delimited.read_records(spark, str(folder))
     assert records.columns == ["id", "title"]
-    assert bag(records) == bag([("007", 'a, "b"'), ("8", None), (None, " c\\ "), ("#9", None)])
+    assert bag(records) == bag([("007", 'a, "b"'), ("8", None), ("\t", None), (None, " c\\ "), ("#9", None)])
 
 
 def test_records_read_back_what_a_csv_writer_wrote(spark, tmp_path):
