@@ -15,6 +15,11 @@ from samewise.storage import checkpoint, checkpoint_sized
 
 MODEL_FILE = "model.json"
 
+# A fit has converged once no weight moves by more than the tolerance. Newton steps get there in a
+# dozen passes or so; a fit that reaches the limit has diverged and fails.
+TOLERANCE = 1e-4
+MAX_PASSES = 200
+
 
 @dataclass(frozen=True)
 class PairClassifier:
@@ -35,8 +40,12 @@ class PairClassifier:
         matches = stored.measures["matches"]
         if matches in (0, stored.rows):
             return cls(intercept=1.0 if matches else -1.0)
-        learner = GeneralizedLinearRegression(family="binomial", regParam=penalty / stored.rows, tol=0.01, maxIter=12)
+        learner = GeneralizedLinearRegression(
+            family="binomial", regParam=penalty / stored.rows, tol=TOLERANCE, maxIter=MAX_PASSES
+        )
         model = learner.fit(stored.frame.withColumn("features", array_to_vector("features")))
+        if model.summary.numIterations >= MAX_PASSES:
+            raise ArithmeticError(f"the matcher has not converged in {MAX_PASSES} passes")
         return cls(model.intercept, tuple(model.coefficients.toArray().tolist()))
 
     def probability(self) -> Column:

@@ -36,7 +36,7 @@ def with_offer_features(pairs: DataFrame) -> DataFrame:
         return F.array_distinct(tokenize(F.regexp_replace(F.expr(text), SPLIT_CODE, "")))
 
     def count_of(column: str, pattern: str) -> Column:
-        return F.least(F.size(F.filter(column, lambda token: token.rlike(pattern))), F.lit(3))
+        return F.log1p(F.size(F.filter(column, lambda token: token.rlike(pattern))))
 
     prepared = {}
     for side in "ab":
@@ -105,9 +105,14 @@ def _overlap_level(left: Column, right: Column) -> Column:
 
 def _abbreviates(short: Column, long: Column) -> Column:
     """Whether ``short`` is a single word whose letters begin ``long`` and occur in it in order."""
-    letters = F.regexp_replace(F.array_join(short, ""), "(?<=.)(.)", "[^$1]*+$1")
-    is_acronym = (F.array_size(short) == 1) & (F.length(F.array_join(short, "")) <= 12)
-    return is_acronym & F.regexp_like(F.array_join(long, ""), F.concat(F.lit("^"), letters))
+    acronym, spelled_out = F.array_join(short, ""), F.array_join(long, "")
+
+    def find_next(place: Column, letter: Column) -> Column:
+        return F.when(place > 0, F.position(letter, spelled_out, place + 1)).otherwise(0)
+
+    first_place = spelled_out.startswith(F.substring(acronym, 1, 1)).cast("int")
+    later_letters = F.regexp_extract_all(acronym, F.lit("(?<=.)."), 0)
+    return (F.array_size(short) == 1) & (F.aggregate(later_letters, first_place, find_next) > 0)
 
 
 def _year(column: str) -> Column:

@@ -16,7 +16,7 @@ from samewise.storage import checkpoint
 
 MAX_LEVELS = 8
 MAX_PATTERNS = 100_000
-MAX_ITERATIONS = 1_000
+MAX_ITERATIONS = 1_000_000
 TOLERANCE = 1e-8
 
 # Imagined pairs per level, which keep an unseen level from getting an infinite weight.
@@ -68,8 +68,8 @@ def _expectation_maximization(levels: np.ndarray, counts: np.ndarray) -> tuple[f
         log_odds = prior + sum(indicator @ weight for indicator, weight in zip(indicators, weights))
         previous, belief = belief, 1 / (1 + np.exp(-log_odds))
         if np.abs(belief - previous).max(initial=0) < TOLERANCE:
-            break
+            return float(prior), [weight.tolist() for weight in weights]
         matches, others = counts * belief, counts * (1 - belief)
         prior = np.log((matches.sum() + SMOOTHING) / (others.sum() + SMOOTHING))
         weights = [log_shares(matches, indicator) - log_shares(others, indicator) for indicator in indicators]
-    return float(prior), [weight.tolist() for weight in weights]
+    raise ArithmeticError(f"the match weights have not converged in {MAX_ITERATIONS} steps")
