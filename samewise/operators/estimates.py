@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samewise.operators.ranking import top_per_group
 from samewise.operators.sides import split_sides
-from samewise.operators.similarity import TokenSets, scan_join, similar_sets, similarity_join
+from samewise.operators.similarity import TokenSets, scan_join, similar_sets
 from samewise.operators.skew import lookup_join
 from samewise.storage import checkpoint, checkpoint_sized
 
@@ -18,13 +19,15 @@ DISTINCT_SKETCH_BITS = 14
 # A sketch of this many hashes estimates a Jaccard similarity with a standard error of at most 0.023.
 OVERLAP_SKETCH_SIZE = 512
 
-# A link sample is sized so that this many links are expected to have both their ids in it,
-# and is enlarged until every estimate rests on at least MIN_SAMPLED_LINKS links.
+# The first link sample is sized so that about this many links have both their ids in it.
 DOUBLY_SAMPLED_LINKS = 1_000
-MIN_SAMPLED_LINKS = 1_000
 
-# Beyond this rate, sampling would cost about as much as counting.
-MAX_SAMPLING_RATE = 0.25
+# An estimate's margin is this many standard errors, plus the links that a sample may miss altogether.
+STANDARD_ERRORS = 4
+UNSEEN_LINKS = 6
+
+# A sample that is too small grows by the least of these factors that promises to be enough.
+GROWTH_FACTORS = (1.5, 2, 3, 4, 6, 8, 12, 16)
 
 # An id with this many links into the other side's sample has too many to be sampled itself.
 POPULAR_LINKS = 5
@@ -67,31 +70,67 @@ def predicate_overlap(attributes: DataFrame, min_similarity: float) -> DataFrame
     )
 
 
-def link_counts(left: DataFrame, right: DataFrame, limits: Sequence[float]) -> list[int]:
-    """How many links ``similarity_join`` would return below each distance limit.
+def link_counts(
+    left: DataFrame, right: DataFrame, limits: Sequence[float], relative_error: float = 0.2, absolute_error: int = 50
+) -> list[int]:
+    """How many links ``similarity_join`` would return below each distance limit, within the larger error.
 
-    A hash sample of the right ids is joined with the whole left side and scaled up. A few popular
-    right ids could hold most links and yet miss the sample, so their links are estimated from a
-    sample of the left ids instead. Small inputs are simply counted.
+    Samples of ids are joined with the other side and scaled up. A limit with too few sampled links
+    gets a larger sample, which is then joined only up to that limit. So a sample is large only where
+    links are rare, and the links of a generous limit are never all produced for a strict one's sake.
+    """
+    rate = min(math.sqrt(DOUBLY_SAMPLED_LINKS / max(left.count(), right.count(), 1)), 1)
+    estimates = {}
+    while pending := sorted(set(limits) - set(estimates)):
+        growth = []
+        for limit, sample in zip(pending, _sample_links(left, right, pending, rate)):
+            if sample.is_within(relative_error, absolute_error):
+                estimates[limit] = round(sample.links / rate)
+            else:
+                enough = (f for f in GROWTH_FACTORS if sample.grown(f).is_within(relative_error, absolute_error))
+                growth.append(next(enough, GROWTH_FACTORS[-1]))
+        rate = min(rate * min(growth, default=1), 1)
+    return [max(count for lower, count in estimates.items() if lower <= limit) for limit in limits]
+
+
+@dataclass(frozen=True)
+class _LinkSample:
+    """The ``links`` of the ids that were drawn at ``rate``, and the sum of the ``squares`` of each id's."""
+
+    links: float
+    squares: float
+    rate: float
+
+    def is_within(self, relative_error: float, absolute_error: int) -> bool:
+        undrawn = max(1 - self.rate, 0)
+        margin = STANDARD_ERRORS * math.sqrt(self.squares * undrawn) + UNSEEN_LINKS * undrawn
+        return margin <= max(relative_error * self.links, absolute_error * self.rate)
+
+    def grown(self, factor: float) -> "_LinkSample":
+        return _LinkSample(self.links * factor, self.squares * factor, self.rate * factor)
+
+
+def _sample_links(left: DataFrame, right: DataFrame, limits: Sequence[float], rate: float) -> list[_LinkSample]:
+    """Join a hash sample of the right ids with the whole left side, counting copies instead of listing them.
+
+    A few popular right ids could hold most links and yet miss the sample, so their links are taken
+    from a sample of the left ids instead.
     """
-
-    def count_below(links: DataFrame) -> list[int]:
-        counts = (f"coalesce(sum(if(distance < {limit!r}D, n_links, 0)), 0)" for limit in limits)
-        return list(links.selectExpr(*counts).first())
 
     def links_of_sample(sampled: DataFrame, whole: DataFrame, right_id: str) -> DataFrame:
         sample = sampled.where(f"pmod(xxhash64(id), {2**32}) < {round(rate * 2**32)}")
         links = scan_join(sample, whole, max(limits), as_twins=True)
-        return checkpoint(links.selectExpr(f"{right_id} AS id", "distance", "id_a.n_twins AS n_links"))
-
-    rate = math.sqrt(DOUBLY_SAMPLED_LINKS / max(min(left.count(), right.count()), 1))
-    while rate < MAX_SAMPLING_RATE:
-        from_left, from_right = links_of_sample(left, right, "id_b"), links_of_sample(right, left, "id_a.first")
-        hits = from_left.groupBy("id").agg(F.expr("sum(n_links) AS hits"))
-        popular = checkpoint_sized(hits.where(f"hits >= {POPULAR_LINKS}"))
-        of_popular = lookup_join(from_left, popular, ["id"], "left_semi")
-        counts = count_below(of_popular.union(lookup_join(from_right, popular, ["id"], "left_anti")))
-        if min(counts) >= MIN_SAMPLED_LINKS:
-            return [round(count / rate) for count in counts]
-        rate *= max(2, 2 * MIN_SAMPLED_LINKS / max(min(counts), 1))
-    return count_below(similarity_join(left, right, max(limits)).selectExpr("distance", "1 AS n_links"))
+        return checkpoint(links.selectExpr(f"{right_id} AS id", "distance", "id_a.*"))
+
+    def per_drawn_id(links: DataFrame) -> DataFrame:
+        counts = ", ".join(f"double(count_if(distance < {limit!r}D))" for limit in limits)
+        return links.groupBy("first", "n_twins").agg(F.expr(f"array({counts}) AS links")).drop("first")
+
+    from_left, from_right = links_of_sample(left, right, "id_b"), links_of_sample(right, left, "id_a.first")
+    hits = from_left.groupBy("id").agg(F.expr("sum(n_twins) AS hits"))
+    popular = checkpoint_sized(hits.where(f"hits >= {POPULAR_LINKS}"))
+    drawn = per_drawn_id(lookup_join(from_left, popular, ["id"], "left_semi")).union(
+        per_drawn_id(lookup_join(from_right, popular, ["id"], "left_anti"))
+    )
+    sums = (f"array(sum(n_twins * links[{i}]), sum(n_twins * pow(links[{i}], 2)))" for i in range(len(limits)))
+    return [_LinkSample(links or 0, squares or 0, rate) for links, squares in drawn.selectExpr(*sums).first()]

@@ -57,7 +57,7 @@ def estimate_predicate_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimate_link_count(spark: SparkSession, folder: str) -> DataFrame:
-    """How many paper links three thresholds would give, estimated from samples on large inputs."""
+    """How many paper links three thresholds would give, estimated from samples of the ids."""
     percents = (15, 30, 45)
     counts = estimates.link_counts(*Dataset(spark, folder).paper_tokens(), [percent / 100 for percent in percents])
     rows = ({"threshold_pct": percent, "estimated_links": count} for percent, count in zip(percents, counts))

@@ -1,7 +1,9 @@
 import pytest
 
+from samewise.operators import estimates as estimators
 from samewise.operators.estimates import link_counts, predicate_overlap, vocabulary_sizes
 from samewise.operators.links import stratified_sample
+from samewise.storage import checkpoint_sized
 from tests.helpers import bag
 
 
@@ -47,6 +49,22 @@ def test_sampled_link_counts_do_not_list_the_links_between_copies(spark):
     assert link_counts(copies, copies, [0.45]) == pytest.approx([4 * 10**10], rel=0.05)
 
 
+@pytest.mark.parametrize("n_left", [200_000, 5_000])
+def test_a_limit_without_links_does_not_cause_all_links_to_be_produced(spark, monkeypatch, n_left):
+    produced, join = [], estimators.scan_join
+
+    def counting_join(*arguments, **options):
+        links = checkpoint_sized(join(*arguments, **options))
+        produced.append(links.rows)
+        return links.frame
+
+    monkeypatch.setattr(estimators, "scan_join", counting_join)
+    right = spark.range(200_000).selectExpr("id", "transform(sequence(1, 5), n -> id || '-' || n) AS tokens")
+    left = right.where(f"id < {n_left}").selectExpr("id", "slice(tokens, 1, 4) AS tokens")
+    assert link_counts(left, right, [0.15, 0.3, 0.45]) == pytest.approx([0, n_left, n_left], rel=0.2)
+    assert 0 < sum(produced) < 0.3 * n_left
+
+
 def test_a_sample_does_not_depend_on_the_order_of_the_links(spark):
     links = spark.range(1_000).selectExpr("id AS id_a", "-id AS id_b", "id / 2000 AS distance")
     sample = stratified_sample(links, [0.002, 0.3], per_band=10)
