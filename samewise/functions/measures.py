@@ -20,14 +20,14 @@ def occurrences(items: Column | str, item: Column) -> Column:
     return F.size(items) - F.size(F.array_remove(items, item))
 
 
-def multiset_jaccard(left: Column, right: Column, common: Column) -> Column:
-    """``jaccard`` for arrays in which repeats count. ``common`` holds their distinct shared items."""
-    return F.aggregate(
-        common,
-        F.lit(0),
-        lambda shared, item: shared + F.least(occurrences(left, item), occurrences(right, item)),
-        lambda shared: shared / F.greatest(F.size(left) + F.size(right) - shared, F.lit(1)),
-    )
+def multiset_jaccard(left: Column | str, right: Column | str) -> Column:
+    """``jaccard`` for bags in which repeats count, each given as a map from item to count."""
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(F.map_values(counts), F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+
+    shared = total(F.map_zip_with(left, right, lambda _, a, b: F.least(F.zeroifnull(a), F.zeroifnull(b))))
+    return shared / F.greatest(total(F.map_zip_with(left, right, lambda _, a, b: F.greatest(a, b))), F.lit(1))
 
 
 def containment(left: Column | str, right: Column | str) -> Column:

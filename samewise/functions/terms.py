@@ -54,7 +54,7 @@ def object_tokens(obj: Column | str) -> Column:
     return F.array_remove(F.split(object_value(obj), " "), "")
 
 
-def common_object_tokens(attributes: Column | str, predicates: Column | str) -> Column:
-    """The distinct object words under the given predicates, in an array of ``struct<pred, obj>``."""
-    chosen = F.filter(attributes, lambda attribute: F.array_contains(predicates, attribute.pred))
-    return F.array_distinct(F.flatten(F.transform(chosen, lambda attribute: object_tokens(attribute.obj))))
+def common_object_tokens(own: Column | str, other: Column | str) -> Column:
+    """The distinct words of ``own`` under the predicates that ``other`` has too. Both map predicates to words."""
+    chosen = F.map_zip_with(own, other, lambda _, words, theirs: F.when(theirs.isNotNull(), words))
+    return F.array_distinct(F.flatten(F.array_compact(F.map_values(chosen))))

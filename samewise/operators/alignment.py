@@ -9,6 +9,7 @@ from samewise.functions.measures import jaccard
 from samewise.functions.terms import name_set
 from samewise.operators.cascade import GraphProfiles, name_candidates
 from samewise.operators.entity_pairs import PAIR, attach_profiles
+from samewise.operators.sides import union_all
 from samewise.operators.similarity import pooled_similarity_join
 from samewise.operators.skew import lookup_join, tiled_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
@@ -51,6 +52,9 @@ class JointAlignment:
     similarity of its names with the share of its values that agree under aligned predicates. A
     predicate pair's score is the share of ``pred_b``'s agreements, among the aligned entities, that
     are with ``pred_a``. At the start, only predicates of equal names are aligned.
+
+    There is no limit on passes. If they run in a circle instead of settling, the result holds the
+    entity pairs that every pass of the circle has, at their lowest scores, and the predicates of those.
     """
 
     max_name_distance: float = 0.5
@@ -58,10 +62,9 @@ class JointAlignment:
     name_weight: float = 0.3
     min_entity_score: float = 0.35
     min_predicate_score: float = 0.3
-    max_passes: int = 10
 
     def run(self, profiles: GraphProfiles) -> DataFrame:
-        """``kind`` (``entity`` or ``predicate``), ``item_a``, ``item_b``, ``score`` and the ``passes`` taken."""
+        """``kind`` (entity or predicate), ``item_a``, ``item_b``, ``score``, the ``passes`` and if they ``settled``."""
         candidates = checkpoint_sized(self._candidates(profiles))
         facts = _pair_facts(profiles.attributes.where("obj != ''"), candidates)
         agreements = checkpoint(_agreements(facts))
@@ -71,20 +74,24 @@ class JointAlignment:
             .withColumn("name_similarity", jaccard(*map(name_set, PAIR)))
         )
 
-        trusted, seen = agreements.where("pred_a = pred_b"), set()
-        for passes in range(1, self.max_passes + 1):
-            entities = checkpoint_sized(
-                self._entities(trusted, sizes), fingerprint="bit_xor(xxhash64(entity_a, entity_b))"
-            )
-            predicates = checkpoint_sized(self._predicates(lookup_join(agreements, entities, PAIR, "left_semi")))
-            if entities.measures["fingerprint"] in seen:
+        def predicates_of(entities: SizedTable) -> SizedTable:
+            return checkpoint_sized(self._predicates(lookup_join(agreements, entities, PAIR, "left_semi")))
+
+        trusted, states = agreements.where("pred_a = pred_b"), {}
+        while True:
+            entities = checkpoint_sized(self._entities(trusted, sizes), pairs="bit_xor(xxhash64(entity_a, entity_b))")
+            if (fingerprint := entities.measures["pairs"]) in states:
                 break
-            seen.add(entities.measures["fingerprint"])
-            trusted = lookup_join(agreements, predicates, PREDICATE_PAIR, "left_semi")
+            states[fingerprint] = entities.frame
+            trusted = lookup_join(agreements, predicates_of(entities), PREDICATE_PAIR, "left_semi")
+
+        circle = [*list(states.values())[list(states).index(fingerprint) + 1 :], entities.frame]
+        lasting = union_all(circle).groupBy(*PAIR).agg(F.expr("min(score) AS score"), F.expr("count(*) AS n"))
+        entities = checkpoint_sized(lasting.where(f"n = {len(circle)}"))
         return (
             entities.frame.selectExpr("'entity' AS kind", "entity_a AS item_a", "entity_b AS item_b", "score")
-            .union(predicates.frame.selectExpr("'predicate'", *PREDICATE_PAIR, "score"))
-            .withColumn("passes", F.lit(passes))
+            .union(predicates_of(entities).frame.selectExpr("'predicate'", *PREDICATE_PAIR, "score"))
+            .withColumns({"passes": F.lit(len(states) + 1), "settled": F.lit(len(circle) == 1)})
         )
 
     def _candidates(self, profiles: GraphProfiles) -> DataFrame:
@@ -123,7 +130,7 @@ def _of_side(facts: DataFrame, side: str) -> DataFrame:
 def _agreements(facts: DataFrame) -> DataFrame:
     """Each non-empty ``obj`` that both entities of a pair have, with the predicate on either side."""
     filled = facts.where("obj != ''")
-    return _of_side(filled, "a").join(_of_side(filled, "b"), [*PAIR, "obj"])
+    return tiled_join(_of_side(filled, "a"), _of_side(filled, "b"), [*PAIR, "obj"])
 
 
 def _support(agreements: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from samewise.operators.evaluation import distinct_pairs
 from samewise.operators.profiling import token_costs, token_postings
 from samewise.operators.sides import both_sides
 from samewise.operators.similarity import SetMatches
+from samewise.operators.similarity.twins import TwinLinks
 from samewise.operators.skew import lookup_join
 from samewise.storage import checkpoint, checkpoint_sized
 
@@ -72,18 +73,12 @@ def minhash_recall(matches: SetMatches, table_counts: Sequence[int]) -> DataFram
     """For each ``n_tables``, how many of the exact links MinHash should find and does find."""
     signature_a, signature_b = (minhash_signature(f"tokens_{side}", max(table_counts)) for side in "ab")
     agreements = F.zip_with(signature_a, signature_b, lambda a, b: a == b)
-    pairs = matches.pairs.withColumn("first_table", F.array_position(agreements, True))
+    pairs = matches.pairs.withColumn("first_table", F.nullifzero(F.array_position(agreements, True)))
     per_count = ", ".join(
         f"""struct({tables} AS n_tables,
-                   count(*) AS exact_links,
-                   coalesce(sum(1 - pow(distance, {tables})), 0) AS expected_links,
-                   count_if(first_table <= {tables}) AS found_links)"""
+                   coalesce(sum(n_a * n_b), 0) AS exact_links,
+                   coalesce(sum(n_a * n_b * (1 - pow(distance, {tables}))), 0) AS expected_links,
+                   coalesce(sum(if(first_table <= {tables}, n_a * n_b, 0)), 0) AS found_links)"""
         for tables in table_counts
     )
-    return (
-        replace(matches, pairs=pairs)
-        .row_pairs("first_table")
-        .groupBy("id_a", "id_b")
-        .agg(F.expr("min(distance) AS distance"), F.expr("min(nullif(first_table, 0)) AS first_table"))
-        .selectExpr(f"inline(array({per_count}))")
-    )
+    return TwinLinks.of(replace(matches, pairs=pairs)).blocks("first_table").selectExpr(f"inline(array({per_count}))")

@@ -1,23 +1,33 @@
 """Entity matching between graphs in three stages: names, then predicates, then objects.
 
-An ordinary entity's attributes are packed into one array, and a pair is scored within its row. A
-hub, whose attributes would not fit an array, stays one row per attribute and is scored by grouping,
-which spreads it over the cluster. Both ways give the same numbers.
+Each stage gathers only what it compares, and only for the entities that the stage before has left.
+An ordinary entity is packed into one map by predicate, and a pair is scored within its row in time
+linear in the two maps. A hub, which would not fit a row, stays one row per attribute and is scored
+by grouping, which spreads it over the cluster. Both ways give the same numbers.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samewise.functions.measures import jaccard, multiset_jaccard
 from samewise.functions.rows import computed_once
-from samewise.functions.terms import common_object_tokens, name_pieces
-from samewise.operators.entity_pairs import PAIR, score_in_rows
+from samewise.functions.terms import common_object_tokens, name_pieces, object_tokens
+from samewise.operators.entity_pairs import PAIR, object_scores_in_rows, predicate_scores_in_rows
 from samewise.operators.sides import both_sides, split_sides, suffixed
-from samewise.operators.similarity import EXACT, SearchMethod, similarity_join, similarity_self_join
+from samewise.operators.similarity import (
+    EXACT,
+    MinHash,
+    SearchMethod,
+    SetMatches,
+    TokenSets,
+    similar_sets,
+    similarity_self_join,
+)
 from samewise.operators.skew import HotKeys, lookup_join
 from samewise.operators.triples import DEFAULT_FILTER, TripleFilter, stated_attributes
+from samewise.operators.vocabulary import hashed_feature
 from samewise.settings import HOT_KEY_ROWS, PACKED_GROUP_ROWS
 from samewise.storage import SizedTable, checkpoint_sized, checkpoint_with_part
 
@@ -74,15 +84,36 @@ class GraphProfiles:
         stored, hubs = checkpoint_with_part(entities, "is_hub")
         return cls(attributes, stored.drop("is_hub"), hubs)
 
-    def packed(self, side: str) -> DataFrame:
-        """One side's ``entity`` and its ``attributes``, one per distinct triple; a hub has none."""
-        rows = self.attributes.where(f"side = '{side}'")
-        attribute = "struct(pred, obj, triple)"
-        if self.hubs.rows:
-            hubs = self.hubs.where(f"side = '{side}'").select("entity", "is_hub")
-            rows = lookup_join(rows, hubs, ["entity"], "left")
-            attribute = f"if(is_hub, NULL, {attribute})"
-        return rows.groupBy("entity").agg(F.expr(f"collect_set({attribute}) AS attributes"))
+    def split_off_hubs(self, pairs: SizedTable) -> tuple[SizedTable, SizedTable | None]:
+        """The pairs of ordinary entities, and the pairs with a hub if there are any."""
+        if not self.hubs.rows:
+            return pairs, None
+        marked = pairs.frame
+        for side in "ab":
+            hubs = self.hubs.where(f"side = '{side}'").select(f"entity AS entity_{side}", f"is_hub AS hub_{side}")
+            marked = lookup_join(marked, hubs, [f"entity_{side}"], "left")
+        with_hub = checkpoint_sized(marked.where("hub_a OR hub_b").select(*pairs.frame.columns))
+        if not with_hub.rows:
+            return pairs, None
+        ordinary = marked.where("hub_a IS NULL AND hub_b IS NULL").select(*pairs.frame.columns)
+        return replace(pairs, frame=ordinary), with_hub
+
+    def with_maps(self, pairs: SizedTable, popular: HotKeys, summary: Column) -> DataFrame:
+        """Add ``map_a`` and ``map_b``, from each predicate of an ordinary entity to the ``summary`` of its rows."""
+        rows = pairs.frame
+        for side in "ab":
+            involved = pairs.select(f"entity_{side} AS entity")
+            involved = involved.narrowed(lambda names: names.distinct()) if popular else involved
+            maps = (
+                lookup_join(self.attributes.where(f"side = '{side}'"), involved, ["entity"], "left_semi")
+                .repartition("entity")
+                .groupBy("entity", "pred")
+                .agg(summary.alias("summary"))
+                .groupBy("entity")
+                .agg(F.expr("map_from_entries(collect_list(struct(pred, summary))) AS map"))
+            )
+            rows = popular.join(rows, suffixed(maps, side), [f"entity_{side}"], hint="merge")
+        return rows
 
 
 def name_tokens(entities: DataFrame) -> DataFrame:
@@ -90,10 +121,25 @@ def name_tokens(entities: DataFrame) -> DataFrame:
     return entities.withColumns({"id": F.col("entity"), "tokens": name_pieces("entity")})
 
 
-def name_candidates(entities: DataFrame, max_distance: float, method: SearchMethod = EXACT) -> DataFrame:
-    """``entity_a``, ``entity_b`` and ``name_distance`` for similar names in a table of ``side`` and ``entity``."""
-    left, right = split_sides(name_tokens(entities))
-    return similarity_join(left, right, max_distance, method).toDF(*PAIR, "name_distance")
+def similar_names(
+    entities: DataFrame, max_distance: float, method: SearchMethod = EXACT, feature_width: int | None = None
+) -> SetMatches:
+    """Match the names in a table of ``side`` and ``entity``, by their pieces or by that many hashed features."""
+    names = name_tokens(entities)
+    if feature_width:
+        features = F.transform("tokens", lambda piece: hashed_feature(piece, feature_width).cast("string"))
+        names = names.withColumn("tokens", features)
+    return similar_sets(TokenSets.of(*split_sides(names)), max_distance, method)
+
+
+def name_candidates(
+    entities: DataFrame, max_distance: float, method: SearchMethod = EXACT, feature_width: int | None = None
+) -> DataFrame:
+    """``similar_names`` as ``entity_a``, ``entity_b`` and ``name_distance``, with ``n_agree`` if by MinHash."""
+    carried = ["n_agree"] if isinstance(method, MinHash) else []
+    # An entity has one name, so no pair of rows repeats a pair of entities.
+    pairs = similar_names(entities, max_distance, method, feature_width).row_pairs(*carried)
+    return pairs.toDF(*PAIR, "name_distance", *carried)
 
 
 def score_similar_names(profiles: GraphProfiles, max_distance: float, method: SearchMethod = EXACT) -> DataFrame:
@@ -124,40 +170,48 @@ def refine(profiles: GraphProfiles, candidates: DataFrame, thresholds: Threshold
     return scored.where(F.col("obj_sim") >= thresholds.min_object_similarity)
 
 
-def score_pairs(profiles: GraphProfiles, pairs: DataFrame, min_pred_sim: float = 0.0) -> DataFrame:
-    """Add ``pred_sim``, ``common_preds`` and ``obj_sim`` to the distinct pairs whose entities exist.
+def score_predicates(profiles: GraphProfiles, pairs: DataFrame, min_pred_sim: float = 0.0) -> DataFrame:
+    """Add ``pred_sim`` and ``common_preds`` to the distinct pairs that exist and reach ``min_pred_sim``.
 
-    ``pred_sim`` is the Jaccard similarity of the two bags of predicates, repeats included. Pairs
-    below ``min_pred_sim`` are dropped before their objects are compared. ``obj_sim`` is the Jaccard
-    similarity of the two sets of object words under the predicates that both entities have.
+    ``pred_sim`` is the Jaccard similarity of the two bags of predicates, repeats included.
     """
-    result = [*pairs.columns, "pred_sim", "common_preds", "obj_sim"]
-    scored, with_hub = checkpoint_with_part(_score_packed(profiles, pairs, min_pred_sim), "has_hub")
-    scored = scored.where("NOT has_hub").select(*result)
-    if not with_hub.rows:
-        return scored
-    hub_scores = score_in_rows(profiles.attributes, with_hub, min_pred_sim)
-    return scored.union(with_hub.frame.select(*pairs.columns).join(hub_scores, PAIR).select(*result))
+    stored = checkpoint_sized(pairs)
+    return _predicate_stage(profiles, stored, _popular_entities(stored), min_pred_sim)
+
 
+def score_pairs(profiles: GraphProfiles, pairs: DataFrame, min_pred_sim: float = 0.0) -> DataFrame:
+    """``score_predicates``, and then ``obj_sim`` for the pairs that it leaves.
 
-def _score_packed(profiles: GraphProfiles, pairs: DataFrame, min_pred_sim: float) -> DataFrame:
-    """Score each pair within its row. A pair with a hub is only marked ``has_hub``."""
+    That is the Jaccard similarity of the two sets of object words under the predicates that both have.
+    """
     stored = checkpoint_sized(pairs)
-    popular = HotKeys()
-    if stored.rows > HOT_KEY_ROWS.get(pairs.sparkSession):
-        popular = HotKeys.at_either_end(stored.frame, *PAIR)
-    rows = stored.frame
-    for side in "ab":
-        rows = popular.join(rows, suffixed(profiles.packed(side), side), [f"entity_{side}"], hint="merge")
-    pred_sim = multiset_jaccard(F.col("preds_a"), F.col("preds_b"), F.col("common"))
-    return (
-        rows.selectExpr("*", "attributes_a.pred AS preds_a", "attributes_b.pred AS preds_b")
-        .selectExpr(
-            "*", "array_intersect(preds_a, preds_b) AS common", "0 IN (size(preds_a), size(preds_b)) AS has_hub"
-        )
-        .withColumn("pred_sim", computed_once(pred_sim))
-        .where(F.col("has_hub") | (F.col("pred_sim") >= min_pred_sim))
-        .withColumns({f"words_{side}": common_object_tokens(f"attributes_{side}", "common") for side in "ab"})
-        .withColumn("obj_sim", jaccard("words_a", "words_b"))
-        .selectExpr(*pairs.columns, "has_hub", "pred_sim", "bigint(size(common)) AS common_preds", "obj_sim")
+    popular = _popular_entities(stored)
+    return _object_stage(profiles, checkpoint_sized(_predicate_stage(profiles, stored, popular, min_pred_sim)), popular)
+
+
+def _popular_entities(pairs: SizedTable) -> HotKeys:
+    many_pairs = pairs.rows > HOT_KEY_ROWS.get(pairs.frame.sparkSession)
+    return HotKeys.at_either_end(pairs.frame, *PAIR) if many_pairs else HotKeys()
+
+
+def _predicate_stage(profiles: GraphProfiles, pairs: SizedTable, popular: HotKeys, min_pred_sim: float) -> DataFrame:
+    ordinary, with_hub = profiles.split_off_hubs(pairs)
+    scored = profiles.with_maps(ordinary, popular, F.size(F.collect_set("triple"))).select(
+        *pairs.frame.columns,
+        computed_once(multiset_jaccard("map_a", "map_b")).alias("pred_sim"),
+        F.expr("bigint(size(array_intersect(map_keys(map_a), map_keys(map_b)))) AS common_preds"),
+    )
+    if with_hub:
+        scored = scored.unionByName(predicate_scores_in_rows(profiles.attributes, with_hub))
+    return scored.where(F.col("pred_sim") >= min_pred_sim)
+
+
+def _object_stage(profiles: GraphProfiles, pairs: SizedTable, popular: HotKeys) -> DataFrame:
+    ordinary, with_hub = profiles.split_off_hubs(pairs)
+    words = {f"words_{own}": common_object_tokens(f"map_{own}", f"map_{other}") for own, other in ("ab", "ba")}
+    scored = (
+        profiles.with_maps(ordinary, popular, F.flatten(F.collect_list(object_tokens("obj"))))
+        .withColumns(words)
+        .select(*pairs.frame.columns, computed_once(jaccard(*words)).alias("obj_sim"))
     )
+    return scored.unionByName(object_scores_in_rows(profiles.attributes, with_hub)) if with_hub else scored

@@ -1,11 +1,16 @@
 """Clusters of linked records. A record is the node ``a:<id>`` or ``b:<id>``."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samewise.operators.components import component_roots, connected_components
 from samewise.operators.greedy import covered_nodes
-from samewise.operators.skew import lookup_join
+from samewise.operators.sides import union_all
+from samewise.operators.similarity import SetMatches
+from samewise.operators.similarity.twins import TwinLinks
+from samewise.operators.skew import lookup_join, skew_join
 from samewise.storage import checkpoint, checkpoint_sized
 
 
@@ -26,6 +31,17 @@ def link_edges(links: DataFrame) -> DataFrame:
     return links.selectExpr("'a:' || id_a AS node_a", "'b:' || id_b AS node_b", *others)
 
 
+def twin_edges(matches: SetMatches) -> tuple[DataFrame, DataFrame]:
+    """The links between groups of twins, and each ``node`` with the ``first`` node of its group.
+
+    An edge has ``node_a``, ``node_b``, the sizes ``n_a`` and ``n_b`` of their groups and ``distance``.
+    """
+    members = {side: rows.select(f"'{side}:' || id AS id", "digest") for side, rows in matches.members.items()}
+    grouped = TwinLinks.of(replace(matches, members=members))
+    edges = grouped.blocks().withColumnsRenamed({"first_a": "node_a", "first_b": "node_b"})
+    return checkpoint(edges), union_all(twins.select("id AS node", "first").frame for twins in grouped.twins.values())
+
+
 def extend_clusters(clusters: DataFrame, new_edges: DataFrame, new_nodes: DataFrame) -> DataFrame:
     """Add nodes and edges to stored clusters without revisiting the edges that formed them.
 
@@ -54,16 +70,18 @@ def extend_clusters(clusters: DataFrame, new_edges: DataFrame, new_nodes: DataFr
     return lookup_join(rooted, groups, ["root"]).select("node", "cluster_id", "old_cluster_id", "change")
 
 
-def center_clusters(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def center_clusters(edges: DataFrame, nodes: DataFrame, sizes: tuple[str, str] = ("1", "1")) -> DataFrame:
     """``node``, its ``center`` and the ``distance`` to it, for edges of ``node_a``, ``node_b``, ``distance``.
 
     Taking nodes by their number of edges, most first, a node is a center unless it is linked to an
     earlier center. Every other node joins the closest center that it is linked to, so chains of near
-    matches cannot merge unrelated records.
+    matches cannot merge unrelated records. If the ends of an edge stand for several nodes, ``sizes``
+    names the columns that tell for how many.
     """
     edges = checkpoint(edges)
-    directed = edges.selectExpr("stack(2, node_a, node_b, node_b, node_a) AS (node, center)", "distance")
-    ranks = checkpoint_sized(directed.groupBy("node").agg(F.expr("-count(*) AS rank")))
+    both_ways = f"stack(2, node_a, node_b, {sizes[1]}, node_b, node_a, {sizes[0]}) AS (node, center, links)"
+    directed = edges.selectExpr(both_ways, "distance")
+    ranks = checkpoint_sized(directed.groupBy("node").agg(F.expr("-sum(links) AS rank")))
     ranked = edges
     for side in "ab":
         ranked = lookup_join(
@@ -84,22 +102,31 @@ def center_clusters(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def cluster_cohesion(edges: DataFrame) -> DataFrame:
-    """How tightly each cluster of linked records holds together.
+def center_clusters_of_matches(matches: SetMatches, nodes: DataFrame) -> DataFrame:
+    """``center_clusters`` without listing copies. Twins are not linked, so all of a group are centers or none is."""
+    edges, twins = twin_edges(matches)
+    joining = center_clusters(edges, nodes.limit(0), ("n_a", "n_b")).where("node != center")
+    joined = skew_join(twins, joining.withColumnRenamed("node", "first"), ["first"])
+    every_node = nodes.toDF("node").distinct().join(joined, "node", "left")
+    return every_node.selectExpr("node", "coalesce(center, node) AS center", "coalesce(distance, 0D) AS distance")
+
+
+def cluster_cohesion(matches: SetMatches) -> DataFrame:
+    """How tightly each cluster of linked records holds together. Links between copies are counted, not listed.
 
     ``density`` is the share of its ``n_a * n_b`` possible links that exist. A large cluster of low
     density is a chain of near matches and probably mixes several things.
     """
-    edges = checkpoint(edges)
-    ends = edges.selectExpr("stack(2, 'a', node_a, 'b', node_b) AS (side, node)", "distance")
+    edges, _ = twin_edges(matches)
+    ends = edges.selectExpr("stack(2, 'a', node_a, n_a, 'b', node_b, n_b) AS (side, node, n)", "n_a", "n_b", "distance")
     return (
-        ends.groupBy("side", "node")
-        .agg(F.expr("count(*) AS degree"), F.expr("max(distance) AS distance"))
+        ends.groupBy("side", "node", "n")
+        .agg(F.expr("sum(n_a * n_b) AS degree"), F.expr("max(distance) AS distance"))
         .join(connected_components(edges), "node")
         .groupBy("cluster_id")
         .agg(
-            F.expr("count_if(side = 'a') AS n_a"),
-            F.expr("count_if(side = 'b') AS n_b"),
+            F.expr("sum(if(side = 'a', n, 0)) AS n_a"),
+            F.expr("sum(if(side = 'b', n, 0)) AS n_b"),
             F.expr("sum(degree) DIV 2 AS n_links"),
             F.expr("max(distance) AS max_distance"),
         )

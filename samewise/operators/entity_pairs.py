@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samewise.functions.terms import object_tokens
 from samewise.operators.sides import held_by_sides
-from samewise.operators.skew import before_fan_out, lookup_join
+from samewise.operators.skew import lookup_join, skew_join, tiled_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 
 PAIR = ["entity_a", "entity_b"]
@@ -38,61 +38,62 @@ def compared_tokens(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
     )
 
 
-def score_in_rows(attributes: DataFrame, pairs: SizedTable, min_pred_sim: float) -> DataFrame:
-    """``pred_sim``, ``common_preds`` and ``obj_sim`` of the pairs that reach ``min_pred_sim``.
-
-    Each entity is summed up once, and what a pair shares is looked up from its smaller entity. So a
-    hub's rows are never copied for each of its partners. Arrays hold nothing but predicate names.
-    """
-    attributes = checkpoint(involved_rows(attributes, pairs.frame))
-    passed = checkpoint_sized(_predicate_scores(attributes, pairs).where(F.col("pred_sim") >= min_pred_sim))
-    return passed.frame.join(_object_scores(attributes, passed), PAIR, "left").selectExpr(
-        *PAIR, "pred_sim", "bigint(size(common)) AS common_preds", "coalesce(obj_sim, 0D) AS obj_sim"
+def predicate_scores_in_rows(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
+    """Add ``pred_sim`` and ``common_preds`` to the pairs whose entities exist."""
+    sizes, common = _common_predicates(involved_rows(attributes, pairs.frame), pairs)
+    overlaps = common.groupBy(*PAIR).agg(F.expr("sum(shared) AS shared"), F.expr("count(*) AS n_common"))
+    return (
+        pairs.frame.join(sizes, PAIR)
+        .join(overlaps, PAIR, "left")
+        .selectExpr(
+            *pairs.frame.columns,
+            "coalesce(shared / (total - shared), 0D) AS pred_sim",
+            "coalesce(n_common, 0) AS common_preds",
+        )
     )
 
 
-def _predicate_scores(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
-    """Each pair's ``pred_sim``, its ``common`` predicates, and the ``side`` and ``entity`` that is smaller."""
-    counts = checkpoint(attributes.groupBy(*ENTITY, "pred").agg(F.expr("count(DISTINCT obj, triple) AS n")))
-    totals = counts.groupBy(*ENTITY).agg(F.expr("sum(n) AS n"))
-    sized = checkpoint_sized(
-        attach_profiles(totals, pairs)
-        .groupBy(*PAIR)
-        .agg(F.expr("sum(n) AS total"), F.expr("min(struct(n, side)).side AS side"))
-        .selectExpr("*", "if(side = 'a', entity_a, entity_b) AS entity")
-    )
-    asked = lookup_join(counts, sized, ENTITY).selectExpr(*PAIR, *OTHER_ENTITY, "pred", "n AS n_asked")
-    overlaps = (
-        asked.join(counts.hint("merge"), [*ENTITY, "pred"])
-        .groupBy(*PAIR)
-        .agg(F.expr("sum(least(n, n_asked)) AS shared"), F.expr("collect_list(pred) AS common"))
-    )
-    return sized.frame.join(overlaps, PAIR, "left").selectExpr(
-        *PAIR, *ENTITY, "coalesce(shared / (total - shared), 0D) AS pred_sim", "coalesce(common, array()) AS common"
-    )
+def object_scores_in_rows(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
+    """Add ``obj_sim`` to the pairs.
 
+    The words that an entity holds under the same predicates form one ``bundle``, which a pair compares
+    whole or not at all. So a hub's words are counted by bundle and never copied for each partner.
+    """
+    attributes = checkpoint(involved_rows(attributes, pairs.frame))
+    uses = checkpoint(attributes.select(*ENTITY, "pred", F.explode(object_tokens("obj")).alias("token")).distinct())
+    words = checkpoint(uses.groupBy(*ENTITY, "token").agg(F.expr("bit_xor(xxhash64(pred)) AS bundle")))
+    bundles = skew_join(uses, words, [*ENTITY, "token"]).groupBy(*ENTITY, "pred", "bundle").count()
 
-def _object_scores(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
-    """Each pair's ``obj_sim``. Words are counted in groups that stand ``under`` the same predicates."""
-    is_compared = "arrays_overlap(under, common)"
-    words = checkpoint(
-        attributes.withColumn("token", F.explode(object_tokens("obj")))
-        .groupBy(*ENTITY, "token")
-        .agg(F.expr("sort_array(collect_set(pred)) AS under"))
-    )
-    groups = words.groupBy(*ENTITY, "under").agg(F.expr("count(*) AS n_own"))
-    own = attach_profiles(before_fan_out(groups), pairs, "common")
+    common = _common_predicates(attributes, pairs)[1].selectExpr(*PAIR, "smaller", "pred", PAIR_ENDS)
+    compared = checkpoint(tiled_join(checkpoint(common), checkpoint(bundles), [*ENTITY, "pred"]).drop("pred").distinct())
     shared = (
-        lookup_join(words, pairs, ENTITY)
-        .where(is_compared)
+        tiled_join(compared.where("side = smaller"), words, [*ENTITY, "bundle"])
         .selectExpr(*PAIR, *OTHER_ENTITY, "token")
         .join(words.hint("merge"), [*ENTITY, "token"])
-        .groupBy(*PAIR, "under")
-        .agg(F.expr("count(*) AS n_shared"))
+        .groupBy(*PAIR, "side", "bundle")
+        .agg(F.expr("count(*) AS shared"))
     )
-    return (
-        own.unionByName(lookup_join(shared, pairs.select(*PAIR, "common"), PAIR), allowMissingColumns=True)
-        .where(is_compared)
+    scores = (
+        compared.join(shared, [*PAIR, "side", "bundle"], "left")
+        .groupBy(*PAIR)
+        .agg(F.expr("sum(shared) / (sum(count) - sum(shared)) AS obj_sim"))
+    )
+    return pairs.frame.join(scores, PAIR, "left").fillna(0.0, ["obj_sim"])
+
+
+def _common_predicates(attributes: DataFrame, pairs: SizedTable) -> tuple[DataFrame, DataFrame]:
+    """Each pair's ``total`` of attributes, and one row per ``pred`` that it has ``shared`` so many times.
+
+    The predicates are looked up from the pair's ``smaller`` side, so a hub's are not copied for each partner.
+    """
+    counts = checkpoint(attributes.groupBy(*ENTITY, "pred").agg(F.expr("count(DISTINCT triple) AS n")))
+    sizes = checkpoint_sized(
+        attach_profiles(counts.groupBy(*ENTITY).agg(F.expr("sum(n) AS n")), pairs)
         .groupBy(*PAIR)
-        .agg(F.expr("sum(n_shared) / (sum(n_own) - sum(n_shared)) AS obj_sim"))
+        .agg(F.expr("sum(n) AS total"), F.expr("min(struct(n, side)).side AS side"), F.expr("count(*) AS ends"))
+        .where("ends = 2")
+        .selectExpr(*PAIR, "total", "side", "if(side = 'a', entity_a, entity_b) AS entity")
     )
+    asked = lookup_join(counts, sizes, ENTITY).selectExpr(*PAIR, "side AS smaller", *OTHER_ENTITY, "pred", "n AS asked")
+    common = asked.join(counts.hint("merge"), [*ENTITY, "pred"]).withColumn("shared", F.least("n", "asked"))
+    return sizes.frame.select(*PAIR, "total"), common

@@ -4,14 +4,13 @@ Both tables name their pair in their first two columns. Pairs are ordered and co
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samewise.operators.sides import both_sides, each_of, held_by_sides, single_row
 from samewise.operators.similarity.matches import SetMatches
-from samewise.operators.similarity.twins import find_twins, merge_twins
+from samewise.operators.similarity.twins import TwinLinks
 from samewise.operators.skew import lookup_join
 from samewise.storage import checkpoint_sized
 
@@ -60,14 +59,11 @@ def mark_matches(matches: SetMatches, gold: DataFrame, kind_a: Column | None = N
     matches = matches.stored()
     if not matches.copies_multiply():
         return mark_gold(matches.id_pairs(), gold)
-    twins = {"a": find_twins(matches.members["a"], kind_a), "b": find_twins(matches.members["b"])}
-    grouped = replace(matches, members={side: merge_twins(matches.members[side], twins[side]) for side in "ab"})
-    links = checkpoint_sized(grouped.id_pairs()).select(
-        "id_a.first AS first_a", "id_b.first AS first_b", "distance", "id_a.n_twins * id_b.n_twins AS n_links"
-    )
+    grouped = TwinLinks.of(matches, kind_a)
+    links = checkpoint_sized(grouped.blocks()).select("first_a", "first_b", "distance", "n_a * n_b AS n_links")
     known = distinct_pairs(gold).toDF("id_a", "id_b")
     for side in "ab":
-        firsts = twins[side].select(f"id AS id_{side}", f"first AS first_{side}")
+        firsts = grouped.twins[side].select(f"id AS id_{side}", f"first AS first_{side}")
         known = lookup_join(known, firsts, [f"id_{side}"], "left")
     return (
         lookup_join(known, links, ["first_a", "first_b"], "left")

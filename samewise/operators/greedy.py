@@ -6,7 +6,6 @@ copies, which such steps would shrink only slowly. They fall apart into componen
 affect each other, so each is worked through in order by a task, a bounded number of edges at a time.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,7 +18,10 @@ from samewise.operators.ranking import number_rows
 from samewise.operators.sides import union_all
 from samewise.operators.skew import lookup_join
 from samewise.settings import TASK_EDGES
-from samewise.storage import SizedTable, checkpoint, checkpoint_sized
+from samewise.storage import checkpoint, checkpoint_sized
+
+# Components of a few edges share a group, up to about this many, so that the cost of a group stays small.
+SHARED_TASK_EDGES = 256
 
 
 def one_to_one(links: DataFrame) -> DataFrame:
@@ -90,23 +92,23 @@ class _Greedy:
             remaining = checkpoint_sized(edges)
             if not remaining.rows:
                 return union_all(results)
-            edges = remaining.frame
+            edges = self._by_component(remaining.frame) if len(results) == 1 else remaining.frame
             if len(results) % 2:
-                tasks = self._leading_edges(remaining).groupBy("task")
+                tasks = _leading_edges(edges).groupBy("task")
                 decisions = tasks.applyInPandas(lambda part: in_order(part.sort_values(order)), decisions.schema)
             else:
                 decisions = self.in_parallel(edges)
 
-    def _leading_edges(self, edges: SizedTable) -> DataFrame:
-        """Each component's first edges, as many as a task may hold, with the number of their ``task``."""
-        task_edges = TASK_EDGES.get(edges.frame.sparkSession)
-        if edges.rows <= task_edges:
-            return edges.frame.withColumn("task", F.lit(0))
+    def _by_component(self, edges: DataFrame) -> DataFrame:
+        """Add the ``root`` of each edge's component, and a ``position`` that runs through each component in order."""
         nodes = [f"'{column}' || {end}" for end, column in self.settled_by.items()]
-        roots = checkpoint_sized(component_roots(edges.frame.selectExpr(*nodes)))
-        rooted = lookup_join(edges.frame.withColumn("node", F.expr(nodes[0])), roots, ["node"])
-        numbered = number_rows(rooted.drop("node"), list(map(F.col, ["root", *self.order])), "position")
-        starts = checkpoint_sized(numbered.groupBy("root").agg(F.expr("min(position) AS start")))
-        leading = lookup_join(numbered, starts, ["root"]).where(f"position - start < {task_edges}")
-        task = f"pmod(xxhash64(root), {math.ceil(edges.rows / task_edges)}) AS task"
-        return leading.selectExpr(*edges.frame.columns, task)
+        roots = checkpoint_sized(component_roots(edges.selectExpr(*nodes)))
+        rooted = lookup_join(edges.withColumn("node", F.expr(nodes[0])), roots, ["node"])
+        return number_rows(rooted.drop("node"), list(map(F.col, ["root", *self.order])), "position")
+
+
+def _leading_edges(edges: DataFrame) -> DataFrame:
+    """Each component's first undecided edges, as many as a task may hold, with the number of their ``task``."""
+    starts = checkpoint_sized(edges.groupBy("root").agg(F.expr("min(position) AS start")))
+    leading = lookup_join(edges, starts, ["root"]).where(f"position - start < {TASK_EDGES.get(edges.sparkSession)}")
+    return leading.selectExpr(*edges.columns, f"start DIV {SHARED_TASK_EDGES} AS task")

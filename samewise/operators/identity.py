@@ -59,15 +59,15 @@ def sameas_closure(triples: DataFrame) -> DataFrame:
     return connected_components(declared.select("subject", "object")).toDF("iri", "canonical", "group_size")
 
 
+def entity_iris(triples: DataFrame, *keys: str) -> DataFrame:
+    """Each ``entity``, apart for each value of ``keys``, with the smallest subject that it stands for as ``iri``."""
+    subjects = triples.where(DEFAULT_FILTER.keeps()).select(*keys, "subject").distinct()
+    return subjects.groupBy(*keys, local_name("subject").alias("entity")).agg(F.expr("min(subject) AS iri"))
+
+
 def sameas_triples(matches: DataFrame, triples: DataFrame, predicate: str = OWL_SAME_AS) -> DataFrame:
     """State each match as a triple between the smallest subject IRIs of its two entities."""
-    iris = checkpoint_sized(
-        triples.where(DEFAULT_FILTER.keeps())
-        .select("side", "subject")
-        .distinct()
-        .groupBy("side", local_name("subject").alias("entity"))
-        .agg(F.expr("min(subject) AS iri"))
-    )
+    iris = checkpoint_sized(entity_iris(triples, "side"))
     links = checkpoint(matches.select("entity_a", "entity_b"))
     for side, role in (("a", "subject"), ("b", "object")):
         of_side = iris.where(f"side = '{side}'").select(f"entity AS entity_{side}", f"iri AS {role}")

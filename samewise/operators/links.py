@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from samewise.operators.ranking import top_per_group
 from samewise.operators.similarity import SetMatches
+from samewise.operators.similarity.twins import TwinLinks
+from samewise.operators.skew import lookup_join
 from samewise.storage import checkpoint_sized
 
 
@@ -33,21 +34,43 @@ def mutual_best(matches: SetMatches) -> DataFrame:
     )
 
 
-def stratified_sample(links: DataFrame, band_limits: Sequence[float], per_band: int, seed: int = 0) -> DataFrame:
+def sample_matches(matches: SetMatches, band_limits: Sequence[float], per_band: int, seed: int = 0) -> DataFrame:
+    """``stratified_sample`` of the links of ``matches``, drawn from blocks of copies without listing them."""
+    blocks, places = TwinLinks.of(matches).numbered()
+    blocks = blocks.selectExpr("first_a AS id_a", "first_b AS id_b", "* EXCEPT (first_a, first_b)")
+    drawn = stratified_sample(blocks, band_limits, per_band, seed, size="n_a * n_b").drop("id_a", "id_b")
+    # Each row of a block is rotated by its own amount, or evenly spaced cells could all fall into one column.
+    column = "(cell + pmod(xxhash64(cell DIV n_b), n_b)) % n_b"
+    drawn = drawn.selectExpr("*", "start_a + cell DIV n_b AS place_a", f"start_b + {column} AS place_b")
+    for side in "ab":
+        drawn = lookup_join(places[side].frame, checkpoint_sized(drawn), [f"place_{side}"])
+    return drawn.select("id_a", "id_b", "distance", "band", "band_size", "weight")
+
+
+def stratified_sample(
+    links: DataFrame, band_limits: Sequence[float], per_band: int, seed: int = 0, size: str = "1L"
+) -> DataFrame:
     """Draw up to ``per_band`` links from each distance ``band``, with ``band_size`` and ``weight``.
 
-    Band 1 lies below the first limit. A band's sample is its links with the smallest hashes, so it
-    does not depend on the order or partitioning of the input. Weights add up to the number of links.
+    Band 1 lies below the first limit, and weights add up to the number of links. Every link waits an
+    exponential time that a hash decides, and a band's sample is those that come first, whatever the
+    order of the input. A row may stand for ``size`` links, of which ``cell`` tells the one drawn: only
+    its first arrivals are generated, and they take evenly spaced cells from a random one on.
     """
     band = " + ".join(["1", *(f"int(distance >= {limit!r}D)" for limit in band_limits)])
-    bands = range(1, len(band_limits) + 2)
-    banded = checkpoint_sized(
-        links.selectExpr("*", f"{band} AS band"), **{f"band_{number}": f"count_if(band = {number})" for number in bands}
+    totals = {f"band_{n}": f"coalesce(sum(if(band = {n}, {size}, 0)), 0)" for n in range(1, len(band_limits) + 2)}
+    banded = checkpoint_sized(links.selectExpr("*", f"{band} AS band"), **totals)
+    sizes = ", ".join(f"{banded.measures[name]}L" for name in totals)
+
+    draws, own_hash = f"least({size}, {per_band})", f"xxhash64({seed}, id_a, id_b)"
+    gap = f"-ln((pmod(xxhash64({own_hash}, draw), {2**52}) + 0.5D) / {2**52}) / ({size} - draw)"
+    arrivals = banded.frame.selectExpr("*", f"explode(sequence(0L, {draws} - 1)) AS draw").selectExpr(
+        "* EXCEPT (draw)",
+        f"sum({gap}) OVER (PARTITION BY id_a, id_b ORDER BY draw) AS time",
+        f"(pmod({own_hash}, {size}) + draw * (({size}) DIV {draws})) % ({size}) AS cell",
     )
-    sizes = ", ".join(f"{banded.measures[f'band_{number}']}L" for number in bands)
-    order = [F.xxhash64(F.lit(seed), "id_a", "id_b"), "id_a", "id_b"]
     return (
-        top_per_group(banded.frame, ["band"], order, per_band)
-        .selectExpr("* EXCEPT (place)", f"element_at(array({sizes}), band) AS band_size")
+        top_per_group(arrivals, ["band"], ["time", "id_a", "id_b"], per_band)
+        .selectExpr("* EXCEPT (place, time)", f"element_at(array({sizes}), band) AS band_size")
         .selectExpr("*", f"band_size / least(band_size, {per_band}) AS weight")
     )

@@ -1,12 +1,19 @@
 """Matches that follow from other matches through the relations of a graph."""
 
+from dataclasses import replace
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samewise.operators.cascade import GraphProfiles
 from samewise.operators.entity_pairs import PAIR, PAIR_ENDS, attach_profiles
+from samewise.operators.sides import union_all
 from samewise.operators.skew import lookup_join
-from samewise.storage import SizedTable, checkpoint, checkpoint_sized
+from samewise.storage import SizedTable, checkpoint_sized, new_folder, read_table
+
+SHARD_RELATIONS = 2_000_000
+MERGED_PARTS = 4
 
 
 def propagate_matches(profiles: GraphProfiles, matches: DataFrame) -> DataFrame:
@@ -25,18 +32,47 @@ def propagate_matches(profiles: GraphProfiles, matches: DataFrame) -> DataFrame:
         .drop("single")
     )
     targets = checkpoint_sized(unmatched.selectExpr("side", "entity AS obj"))
-    relations = checkpoint(lookup_join(single_valued, targets, ["side", "obj"], "left_semi").hint("rebalance"))
-
-    frontier, found, steps = seeds, seeds.frame.limit(0), 0
-    while True:
-        steps += 1
-        following = _following(relations, frontier).selectExpr("*", f"{steps} AS steps")
-        reached = checkpoint_sized(
-            found.union(following).groupBy(*PAIR).agg(F.expr("min(steps) AS steps")), new=f"count_if(steps = {steps})"
-        )
-        if not reached.measures["new"]:
-            return seeds.frame.union(found)
-        frontier, found = reached.where(f"steps = {steps}"), reached.frame
+    relations = checkpoint_sized(lookup_join(single_valued, targets, ["side", "obj"], "left_semi"))
+
+    # Relations are laid out by entity, and storing a frontier also tells which shards it needs.
+    shards = relations.rows // SHARD_RELATIONS + 1
+    path = new_folder(matches.sparkSession, "relations")
+    sharded = relations.frame.selectExpr("*", f"pmod(xxhash64(entity), {shards}) AS shard")
+    sharded.hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+    sharded = read_table(matches.sparkSession, [path], sharded.schema)
+    needs = {f"shards_{side}": f"collect_set(pmod(xxhash64(entity_{side}), {shards}))" for side in "ab"}
+
+    frontier, nearby, found = seeds, sharded, _Found()
+    for steps in count(1):
+        following = checkpoint_sized(_following(nearby, frontier).distinct().withColumn("steps", F.lit(steps)))
+        frontier = checkpoint_sized(found.without_known(following), **needs)
+        if not frontier.rows:
+            return union_all([seeds.frame, *(part.frame for part in found.parts)])
+        found.add(frontier)
+        nearby = sharded.where(F.col("shard").isin([shard for name in needs for shard in frontier.measures[name]]))
+
+
+class _Found:
+    """The pairs found so far. Parts of about equal size are merged, so there are only ever a few of them."""
+
+    def __init__(self) -> None:
+        self.parts: list[SizedTable] = []
+
+    def add(self, pairs: SizedTable) -> None:
+        self.parts.append(pairs)
+        while len(self.parts) >= MERGED_PARTS and self.parts[-MERGED_PARTS].rows < MERGED_PARTS * self.parts[-1].rows:
+            self.parts[-MERGED_PARTS:] = [checkpoint_sized(self._union(self.parts[-MERGED_PARTS:]).hint("rebalance"))]
+
+    def without_known(self, pairs: SizedTable) -> DataFrame:
+        """The new ones among ``pairs``. The known pairs are scanned for them and, if they are few, not shuffled."""
+        if not self.parts:
+            return pairs.frame
+        known = replace(pairs, frame=lookup_join(self._union(self.parts), pairs, PAIR, "left_semi"))
+        return lookup_join(pairs.frame, known, PAIR, "left_anti")
+
+    @staticmethod
+    def _union(parts: list[SizedTable]) -> DataFrame:
+        return union_all(part.frame for part in parts)
 
 
 def _following(relations: DataFrame, pairs: SizedTable) -> DataFrame:

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samewise.functions.rows import computed_once
+from samewise.operators.sides import union_all
 from samewise.operators.similarity.bounds import may_match
+from samewise.operators.similarity.given_pairs import pair_distances
 from samewise.operators.similarity.keys import BucketKeys, SearchMethod
 from samewise.operators.similarity.matches import SetMatches
+from samewise.operators.similarity.minhash import MinHash
 from samewise.operators.similarity.rare_tokens import RareTokens
 from samewise.operators.similarity.token_sets import TokenSets
-from samewise.operators.skew import HotKeys
+from samewise.operators.skew import HotKeys, lookup_join
 from samewise.settings import HOT_KEY_ROWS
-from samewise.storage import checkpoint
+from samewise.storage import checkpoint, checkpoint_sized
 
 EXACT = RareTokens()
 
@@ -45,6 +48,27 @@ def similar_sets(sets: TokenSets, max_distance: float, method: SearchMethod = EX
     return match_sets(sets, keys, sets, keys, max_distance)
 
 
+def link_sets(sets: TokenSets, max_distance: float, method: SearchMethod = EXACT) -> DataFrame:
+    """``similarity_join`` of gathered sets. A MinHash search adds ``n_agree``, the most tables in which rows met.
+
+    MinHash can find two ids and yet miss their closest rows, so ids with several sets are measured again.
+    """
+    matches = similar_sets(sets, max_distance, method)
+    if not isinstance(method, MinHash):
+        return matches.id_pairs()
+    best = F.expr("min(distance) AS distance"), F.expr("max(n_agree) AS n_agree")
+    found = checkpoint(matches.row_pairs("n_agree").groupBy("id_a", "id_b").agg(*best))
+    doubtful, rows = [], []
+    for side in "ab":
+        members = sets.members_on(side).frame
+        varied = members.groupBy(F.col("id").alias(f"id_{side}")).agg(F.expr("min(digest) != max(digest) AS varies"))
+        varied = checkpoint_sized(varied.where("varies"))
+        doubtful.append(lookup_join(found.where("distance > 0"), varied, [f"id_{side}"], "left_semi"))
+        rows.append(lookup_join(members, sets.sets.select("digest", "tokens"), ["digest"]))
+    measured = pair_distances(checkpoint_sized(union_all(doubtful).distinct()), *rows)
+    return found.unionByName(measured, allowMissingColumns=True).groupBy("id_a", "id_b").agg(*best)
+
+
 def check_max_distance(max_distance: float) -> None:
     """Reject a limit that is no Jaccard distance. Above 1, every pair would match."""
     if not 0 <= max_distance <= 1:
@@ -76,8 +100,9 @@ def _candidates(left: BucketKeys, right: BucketKeys, max_distance: float) -> tup
     """The pairs of ``set_no`` values that pass the cheap filters, and whether any bucket was hot."""
     hot = HotKeys()
     if max(left.crowded_rows, right.crowded_rows) > HOT_KEY_ROWS.get(left.table.frame.sparkSession):
-        hot = HotKeys.between(left.side("a", "crowded"), right.side("b", "crowded"), ["meeting"])
+        hot = HotKeys.between(left.side("a", "crowded"), right.side("b", "crowded"), ["meeting"], left.crowded_weight)
     # Spark underestimates exploded tables, so their counted size decides the strategy.
     strategy = "broadcast" if right.table.fits_broadcast and not hot else "merge"
     met = hot.join(left.side("a"), right.side("b"), ["meeting"], hint=strategy)
-    return met.where(may_match(max_distance)).select("set_no_a", "set_no_b").distinct(), bool(hot)
+    pairs = met.where(may_match(max_distance)).groupBy("set_no_a", "set_no_b")
+    return pairs.agg(F.expr("int(count(*)) AS n_agree")), bool(hot)

@@ -26,10 +26,12 @@ class BucketKeys:
     ``mass``, the most it can share with a partner found through this key (``reach``), its bitmap,
     the mass of the tokens in that bitmap (``mapped``) and the smallest of their weights
     (``lightest``). A row is ``crowded`` if its bucket may be of any size, up to ``crowded_rows``.
+    If only a sample of such rows is marked, each stands for ``crowded_weight`` of them.
     """
 
     table: SizedTable
     crowded_rows: int
+    crowded_weight: int = 1
 
     def side(self, side: str, condition: str = "true") -> DataFrame:
         """The rows of side ``a`` or ``b`` that meet ``condition``, ready to be joined."""

@@ -17,6 +17,7 @@ PAIR_COLUMNS = ["digest_a", "digest_b", "copies_a", "copies_b", "distance"]
 class SetMatches:
     """Matching sets: ``pairs`` has ``distance`` and each side's ``digest``, ``tokens`` and ``copies``.
 
+    ``n_agree`` counts the buckets in which a pair met, which for MinHash are its agreeing tables.
     ``members`` maps ``a`` and ``b`` to tables of ``id`` and ``digest``. ``skewed`` tells that some
     set may have very many copies or partners. Only ``row_pairs`` and ``id_pairs`` list every pair
     of copies; the other methods grow with the sum of the copies, not their product.

@@ -1,6 +1,6 @@
 """Approximate search by MinHash locality-sensitive hashing (Indyk and Motwani, 1998)."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,14 @@ from samewise.functions.minhash import DEFAULT_SEED, minhash_signature
 from samewise.operators.similarity.bounds import bitmap_of_array
 from samewise.operators.similarity.keys import ABOUT_SET, KEY_COLUMNS, WHOLE_SET_KEY, BucketKeys
 from samewise.operators.similarity.token_sets import TokenSets
-from samewise.operators.vocabulary import hashed_feature
 from samewise.storage import SizedTable, checkpoint
 
+# The most hashes that derived bands use together.
+SIGNATURE_HASHES = 256
+
+# Hot buckets are looked for among one in this many sets, which affects the balance of the join only.
+HOT_BUCKET_SAMPLE = 32
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -20,30 +25,43 @@ class MinHash:
     It can miss a pair, though never one of equal sets, and it needs no token statistics. More
     ``tables`` find more pairs; more ``hashes_per_table`` keep dissimilar sets apart. ``unsigned``
     tokens, such as attribute names that every record holds, count in the distance but stay out of
-    the signature, where they would draw unrelated records into one bucket. With a
-    ``feature_width``, tokens are first hashed into that many features.
+    the signature, where they would draw unrelated records into one bucket.
+
+    Without ``tables``, the search takes the longest bands that still find ``target_recall`` of the
+    pairs right at its distance limit, and closer pairs more often.
     """
 
-    tables: int = 3
+    tables: int | None = None
     hashes_per_table: int = 1
     seed: int = DEFAULT_SEED
     unsigned: tuple[str, ...] | None = None
-    feature_width: int | None = None
+    target_recall: float = 0.9
 
     def __post_init__(self) -> None:
-        if self.tables < 1 or self.hashes_per_table < 1:
+        if (self.tables is not None and self.tables < 1) or self.hashes_per_table < 1:
             raise ValueError("MinHash needs at least one table and one hash per table")
+        if not 0 < self.target_recall < 1:
+            raise ValueError(f"the target recall must lie between 0 and 1, not {self.target_recall}")
+
+    def tuned(self, max_distance: float) -> "MinHash":
+        """This search with its bands fixed for a distance limit, unless they were given."""
+        if self.tables:
+            return self
+        for width in range(SIGNATURE_HASHES, 0, -1):
+            for tables in range(1, SIGNATURE_HASHES // width + 1):
+                banded = replace(self, tables=tables, hashes_per_table=width)
+                if banded.recall(max_distance) >= self.target_recall:
+                    return banded
+        raise ValueError(f"{SIGNATURE_HASHES} hashes cannot reach the target recall at distance {max_distance}")
 
     def recall(self, distance: float) -> float:
         """The chance of finding a pair whose signed tokens lie at this distance."""
         return 1 - (1 - (1 - distance) ** self.hashes_per_table) ** self.tables
 
     def with_buckets(self, profiles: DataFrame) -> DataFrame:
-        """Add ``buckets``, one per table, to rows that have ``tokens``."""
+        """Add ``buckets``, one per table, to rows that have ``tokens``. The bands have to be fixed."""
         width = self.hashes_per_table
         signed = F.array_except("tokens", F.lit(list(self.unsigned))) if self.unsigned else F.col("tokens")
-        if self.feature_width:
-            signed = F.transform(signed, lambda token: hashed_feature(token, self.feature_width))
         bands = (f"xxhash64({table}, slice(signature, {table * width + 1}, {width}))" for table in range(self.tables))
         with_signature = profiles.withColumn("signature", minhash_signature(signed, self.tables * width, self.seed))
         return with_signature.selectExpr(*profiles.columns, f"array({', '.join(bands)}) AS buckets")
@@ -51,12 +69,16 @@ class MinHash:
     def keys(self, sets: TokenSets, max_distance: float) -> BucketKeys:
         if sets.weighted:
             raise ValueError("MinHash search does not support weighted tokens")
+        if not self.tables:
+            return self.tuned(max_distance).keys(sets, max_distance)
         signed = checkpoint(
             self.with_buckets(sets.sets.frame)
             .selectExpr("*", "transform(tokens, text -> xxhash64(text)) AS hashes")
             .selectExpr(*ABOUT_SET, "buckets", *bitmap_of_array("hashes"))
         )
         exploded = signed.selectExpr("*", "explode(buckets) AS bucket", *WHOLE_SET_KEY)
-        rows = exploded.selectExpr("in_a", "in_b", "true AS crowded", *KEY_COLUMNS)
+        sampled = f"pmod(xxhash64(set_no), {HOT_BUCKET_SAMPLE}) = 0 AS crowded"
+        rows = exploded.selectExpr("in_a", "in_b", sampled, *KEY_COLUMNS)
         n_rows = sets.sets.rows * self.tables
-        return BucketKeys(SizedTable(rows, n_rows, bytes=n_rows * 8 * len(rows.columns)), sets.sets.rows)
+        table = SizedTable(rows, n_rows, bytes=n_rows * 8 * len(rows.columns))
+        return BucketKeys(table, sets.sets.rows, crowded_weight=HOT_BUCKET_SAMPLE)

@@ -16,7 +16,7 @@ bucket is split in two ways, neither of which loses a pair:
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from samewise.operators.similarity.bounds import bitmap_aggregates, within
@@ -45,10 +45,12 @@ class TokenOrder:
     """The hash of each ``token`` that both sides hold, with its ``rank`` from rare to common.
 
     Tokens count as crowded from ``crowded_rank`` on. Both sides of a join must use the same order.
+    A freshly fitted order also knows ``n_tokens``, the distinct tokens of the two sides together.
     """
 
     table: SizedTable
     crowded_rank: int
+    n_tokens: int | None = None
 
     @classmethod
     def fit(cls, sets: TokenSets) -> "TokenOrder":
@@ -57,16 +59,18 @@ class TokenOrder:
         A token that is common on one side only causes few comparisons, so its keys count instead.
         """
         step = f"floor({STEPS_PER_DOUBLING} * log2(crowd))"
+        counted = Observation()
         ranks = (
             sets.sets.frame.selectExpr("copies_a", "copies_b", "explode(tokens) AS text")
             .groupBy(F.expr("xxhash64(text) AS token"))
             .agg(F.expr("count_if(copies_a > 0) AS n_a"), F.expr("count_if(copies_b > 0) AS n_b"))
+            .observe(counted, F.expr("count(*) AS n_tokens"))
             .where("n_a > 0 AND n_b > 0")
             .selectExpr("token", f"greatest(sqrt(double(n_a) * n_b), (n_a + n_b) / {COMPARISONS_PER_KEY}) AS crowd")
             .selectExpr("token", f"shiftleft({step}, {HASH_BITS}) + pmod(token, {2**HASH_BITS}) AS rank")
         )
         crowded_step = int(STEPS_PER_DOUBLING * math.log2(CROWDED_TOKEN_SETS.get(ranks.sparkSession)))
-        return cls(checkpoint_sized(ranks), crowded_step << HASH_BITS)
+        return cls(checkpoint_sized(ranks), crowded_step << HASH_BITS, counted.get["n_tokens"])
 
 
 @dataclass(frozen=True)

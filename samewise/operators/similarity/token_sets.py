@@ -44,7 +44,8 @@ class TokenSets:
         content = ["tokens", "weights"] if weighted else ["tokens"]
         mass = "aggregate(weights, 0D, (total, weight) -> total + weight)" if weighted else "size(tokens)"
         rows = rows.selectExpr("*", "unhex(md5(to_json(tokens))) AS digest")
-        stored = checkpoint_sized(rows, member_bytes=size_sql(rows.drop(*content)))
+        member_bytes = size_sql(rows.drop(*content))
+        stored = checkpoint_sized(rows, member_bytes=member_bytes, rows_a="count(id_a)", rows_b="count(id_b)")
         # Filtering after the checkpoint keeps Spark from tokenizing a second time for the filter.
         usable = stored.frame.where("size(tokens) > 0 AND (id_a IS NOT NULL OR id_b IS NOT NULL)")
         sets = checkpoint_sized(
@@ -53,13 +54,17 @@ class TokenSets:
             .selectExpr("*", f"{mass} AS mass", "monotonically_increasing_id() AS set_no"),
             most_copies="coalesce(max(greatest(copies_a, copies_b)), 0)",
         )
-        members = SizedTable(usable.drop(*content), stored.rows, stored.measures["member_bytes"])
+        members = SizedTable(usable.drop(*content), stored.rows, stored.measures["member_bytes"], stored.measures)
         return cls(members, sets, sets.measures["most_copies"])
 
     @property
     def weighted(self) -> bool:
         return "weights" in self.sets.frame.columns
 
+    def count_rows(self, side: str) -> int:
+        """The number of rows with an id that were gathered from one side, with or without tokens."""
+        return self.members.measures[f"rows_{side}"]
+
     def count_tokens(self) -> int:
         """The number of distinct tokens on both sides together."""
         return self.sets.frame.selectExpr("explode(tokens)").distinct().count()

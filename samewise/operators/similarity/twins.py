@@ -1,11 +1,54 @@
 """Twins: ids that hold exactly the same token sets, so that their links can be counted together."""
 
-from pyspark.sql import Column
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samewise.operators.ranking import number_rows
+from samewise.operators.sides import suffixed
+from samewise.operators.similarity.matches import SetMatches
 from samewise.operators.skew import lookup_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 
+_BLOCK_FIELDS = {"first": "first", "n_twins": "n"}
+
+
+@dataclass(frozen=True)
+class TwinLinks:
+    """Links between whole groups of twins. A ``block`` stands for all links between two groups.
+
+    ``twins`` maps each side to the result of ``find_twins``, and ``grouped`` has one id per group.
+    """
+
+    twins: dict[str, SizedTable]
+    grouped: SetMatches
+
+    @classmethod
+    def of(cls, matches: SetMatches, kind_a: Column | None = None) -> "TwinLinks":
+        """Side a ids that differ in ``kind_a`` are never grouped."""
+        twins = {"a": find_twins(matches.members["a"], kind_a), "b": find_twins(matches.members["b"])}
+        return cls(twins, replace(matches, members={s: merge_twins(matches.members[s], twins[s]) for s in "ab"}))
+
+    def blocks(self, *lowest: str) -> DataFrame:
+        """Each side's ``first`` id and size ``n``, the ``distance``, and the ``lowest`` of columns of the matches."""
+        ends = [F.expr(f"id_{s}.{field} AS {name}_{s}") for field, name in _BLOCK_FIELDS.items() for s in "ab"]
+        minima = (F.min(name).alias(name) for name in ("distance", *lowest))
+        return self.grouped.row_pairs(*lowest).groupBy(*ends).agg(*minima)
+
+    def numbered(self) -> tuple[DataFrame, dict[str, SizedTable]]:
+        """The blocks with each side's ``start``, and each side's ``id``, ``first`` and ``place``, all suffixed.
+
+        A group's ids, in rising order, take consecutive places from its start.
+        """
+        blocks, places = checkpoint(self.blocks()), {}
+        for side, twins in self.twins.items():
+            numbered = number_rows(twins.frame.drop("n_twins"), [F.col("first"), F.col("id")], "place")
+            places[side] = replace(twins, frame=suffixed(numbered, side))
+            starts = places[side].where(f"id_{side} = first_{side}")
+            blocks = lookup_join(blocks, starts.select(f"first_{side}", f"place_{side} AS start_{side}"), [f"first_{side}"])
+        return blocks, places
+
 
 def find_twins(members: SizedTable, kind: Column | None = None) -> SizedTable:
     """Each ``id`` of a table of ``id`` and ``digest``, with the ``first`` of its ``n_twins``.

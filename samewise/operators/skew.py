@@ -49,10 +49,10 @@ class HotKeys:
         )
 
     @classmethod
-    def between(cls, left: DataFrame, right: DataFrame, on: list[str]) -> "HotKeys":
-        """The keys that are hot on either side of a many-to-many join."""
+    def between(cls, left: DataFrame, right: DataFrame, on: list[str], weight: int = 1) -> "HotKeys":
+        """The keys that are hot on either side of a many-to-many join. Each row stands for ``weight`` rows."""
         visits = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
-        return cls.find(visits, on, "count_if(is_left)", "count_if(NOT is_left)")
+        return cls.find(visits, on, f"{weight} * count_if(is_left)", f"{weight} * count_if(NOT is_left)")
 
     @classmethod
     def at_either_end(cls, pairs: DataFrame, first: str, second: str) -> "HotKeys":

@@ -75,8 +75,9 @@ class FileLinkage:
         For records, ``stop_words`` default to English and ``columns`` to the names in the header.
         """
         if self.option == Option.GRAPHS:
-            method = replace(minhash, feature_width=self.feature_width) if minhash else EXACT
-            graphs = GraphLinkage(self._thresholds(), method=method, single_file=single_file)
+            graphs = GraphLinkage(self._thresholds(), single_file=single_file)
+            if minhash:
+                graphs = replace(graphs, method=minhash, feature_width=self.feature_width)
             return graphs.run_on_files(spark, self.input_a, self.input_b, self.output, read_gold_tsv(spark, self.gold))
 
         sources = [read_records(spark, path, columns) for path in (self.input_a, self.input_b)]

@@ -2,36 +2,41 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from samewise.operators.cascade import DEFAULT_THRESHOLDS, GraphProfiles, Thresholds, match_entities
-from samewise.operators.evaluation import evaluate
+from samewise.operators.cascade import DEFAULT_THRESHOLDS, GraphProfiles, Thresholds, name_candidates, refine
+from samewise.operators.evaluation import evaluate_marked, mark_gold
 from samewise.operators.sides import both_sides
 from samewise.operators.similarity import EXACT, SearchMethod
-from samewise.operators.triples import DEFAULT_FILTER, TripleFilter
+from samewise.operators.triples import DEFAULT_FILTER, TripleFilter, stated_attributes
 from samewise.plans.result import LinkageResult
 from samewise.sources.delimited import write_matches
 from samewise.sources.filesystem import Files
 from samewise.sources.ntriples import parse_lines, read_lines, valid_triples
 from samewise.sources.reports import publish_report
-from samewise.storage import checkpoint, checkpoint_sized
+from samewise.storage import checkpoint
 
 
 @dataclass(frozen=True)
 class GraphLinkage:
-    """Which triples count, which entities match, and whether the matches go into a ``single_file``."""
+    """Which triples count, which entities match, and whether the matches go into a ``single_file``.
+
+    With a ``feature_width``, names are compared by that many hashed features instead of their pieces.
+    """
 
     thresholds: Thresholds = DEFAULT_THRESHOLDS
     rules: TripleFilter = DEFAULT_FILTER
     method: SearchMethod = EXACT
     single_file: bool = False
+    feature_width: int | None = None
 
     def run(
         self, triples_a: DataFrame, triples_b: DataFrame, output: str, gold: DataFrame | None = None
     ) -> LinkageResult:
         """Link two triple tables and leave ``matches`` text lines and a report in the new folder ``output``."""
         Files(triples_a.sparkSession).require_absent(output)
-        return self._link(both_sides(triples_a, triples_b), output, gold, {})
+        return self._link(GraphProfiles.of(both_sides(triples_a, triples_b), self.rules), output, gold, {})
 
     def run_on_files(
         self, spark: SparkSession, path_a: str, path_b: str, output: str, gold: DataFrame | None = None
@@ -39,13 +44,19 @@ class GraphLinkage:
         """``run`` on N-Triples files. Malformed lines are skipped and counted in the report."""
         Files(spark).require_absent(output)
         lines = both_sides(read_lines(spark, path_a), read_lines(spark, path_b)).drop("file_name")
-        malformed = {f"malformed_lines_{side}": f"count_if(side = '{side}' AND status = 'malformed')" for side in "ab"}
-        parsed = checkpoint_sized(parse_lines(lines), **malformed)
-        return self._link(valid_triples(parsed.frame, "side"), output, gold, parsed.measures)
-
-    def _link(self, triples: DataFrame, output: str, gold: DataFrame | None, report: dict) -> LinkageResult:
-        matches = checkpoint(match_entities(GraphProfiles.of(triples, self.rules), self.thresholds, self.method))
+        malformed = Observation()
+        counts = (f"count_if(side = '{side}' AND status = 'malformed') AS malformed_lines_{side}" for side in "ab")
+        triples = valid_triples(parse_lines(lines).observe(malformed, *map(F.expr, counts)), "side")
+        profiles = GraphProfiles.of_attributes(checkpoint(stated_attributes(triples, self.rules)))
+        return self._link(profiles, output, gold, malformed.get)
+
+    def candidates(self, profiles: GraphProfiles) -> DataFrame:
+        """The pairs that pass the name stage."""
+        return name_candidates(profiles.entities, self.thresholds.max_name_distance, self.method, self.feature_width)
+
+    def _link(self, profiles: GraphProfiles, output: str, gold: DataFrame | None, report: dict) -> LinkageResult:
+        matches = checkpoint(refine(profiles, self.candidates(profiles), self.thresholds))
         write_matches(matches, f"{output}/matches", self.single_file)
         if gold is not None:
-            report = report | evaluate(matches, gold).first().asDict()
-        return LinkageResult(matches, publish_report(triples.sparkSession, output, report))
+            report = report | evaluate_marked(mark_gold(matches, gold)).first().asDict()
+        return LinkageResult(matches, publish_report(matches.sparkSession, output, report))

@@ -10,7 +10,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from samewise.functions.text import TOKEN_PATTERN, content_tokens
-from samewise.operators.evaluation import evaluate
+from samewise.operators.evaluation import evaluate_marked, mark_gold
 from samewise.operators.profiles import (
     Attributes,
     ProfileForm,
@@ -22,12 +22,13 @@ from samewise.operators.profiles import (
 )
 from samewise.operators.similarity import EXACT, MinHash, SearchMethod, SetMatches, TokenSets, similar_sets
 from samewise.operators.similarity.index import SimilarityIndex
-from samewise.operators.similarity.join import check_max_distance
+from samewise.operators.similarity.join import check_max_distance, link_sets
+from samewise.operators.similarity.rare_tokens import RareTokens, TokenOrder
 from samewise.operators.vocabulary import Vocabulary, union_corpus
 from samewise.plans.result import LinkageResult
 from samewise.sources.filesystem import Files
 from samewise.sources.reports import publish_report
-from samewise.storage import checkpoint, checkpoint_sized, write_table
+from samewise.storage import checkpoint_sized, write_table
 
 
 def english_stop_words() -> tuple[str, ...]:
@@ -83,22 +84,24 @@ class RecordLinkage:
     def run(
         self, records_a: DataFrame, records_b: DataFrame, output: str, gold: DataFrame | None = None
     ) -> LinkageResult:
-        """Link two sources and leave the ``links`` table and a report in the new folder ``output``."""
-        spark = records_a.sparkSession
+        """Link two sources and leave the ``links`` table and a report in the new folder ``output``.
+
+        After a MinHash search, ``n_agree`` tells in how many tables the best rows of a link met.
+        """
+        spark, sources = records_a.sparkSession, (records_a, records_b)
         Files(spark).require_absent(output)
-        profiles = [
-            checkpoint_sized(record_profiles(side, self.attributes, self.form)) for side in (records_a, records_b)
-        ]
-        sets, vocabulary = self._token_sets(*(with_tokens(side.frame, self.stop_words) for side in profiles))
-        matches = similar_sets(sets, self.max_distance, self.method_for(records_a, records_b))
-        links = write_table(matches.id_pairs(), f"{output}/links")
-        report = {
-            "profiles_a": profiles[0].rows,
-            "profiles_b": profiles[1].rows,
-            "vocabulary_size": vocabulary.size if vocabulary else sets.count_tokens(),
-        }
+        sets, report = self._token_sets(
+            *(with_tokens(record_profiles(records, self.attributes, self.form), self.stop_words) for records in sources)
+        )
+        method = self.method_for(*sources)
+        if method == EXACT:
+            method = RareTokens(TokenOrder.fit(sets))
+            report["vocabulary_size"] = method.order.n_tokens
+        else:
+            report["vocabulary_size"] = sets.count_tokens()
+        links = write_table(link_sets(sets, self.max_distance, method), f"{output}/links")
         if gold is not None:
-            report |= evaluate(links, gold).first().asDict()
+            report |= evaluate_marked(mark_gold(links, gold)).first().asDict()
         return LinkageResult(links, publish_report(spark, output, report))
 
     def save_index(self, catalogue: DataFrame, folder: str) -> None:
@@ -117,12 +120,14 @@ class RecordLinkage:
         stop_words = hashlib.sha256(json.dumps(sorted(self.stop_words)).encode()).hexdigest()
         return {"attributes": attributes, "form": self.form.value, "stop_words": stop_words}
 
-    def _token_sets(self, left: DataFrame, right: DataFrame) -> tuple[TokenSets, Vocabulary | None]:
-        """The sets to compare, and the vocabulary that they were cut down to, if any."""
+    def _token_sets(self, left: DataFrame, right: DataFrame) -> tuple[TokenSets, dict]:
+        """The sets to compare, and the number of profiles on each side."""
         if self.vocabulary_factor >= 1:
-            return TokenSets.of(left, right), None
-        left, right = checkpoint(left), checkpoint(right)
-        vocabulary = Vocabulary.fit(union_corpus(left, right)).pruned(self.vocabulary_factor)
+            sets = TokenSets.of(left, right)
+            return sets, {f"profiles_{side}": sets.count_rows(side) for side in "ab"}
+        a, b = checkpoint_sized(left), checkpoint_sized(right)
+        vocabulary = Vocabulary.fit(union_corpus(a.frame, b.frame)).pruned(self.vocabulary_factor)
         if vocabulary.n_tokens and not vocabulary.size:
             raise ValueError(f"the factor {self.vocabulary_factor} leaves none of {vocabulary.n_tokens} tokens")
-        return TokenSets.of(vocabulary.restrict(left), vocabulary.restrict(right)), vocabulary
+        sets = TokenSets.of(vocabulary.restrict(a.frame), vocabulary.restrict(b.frame))
+        return sets, {"profiles_a": a.rows, "profiles_b": b.rows}

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.operators.cascade import GraphProfiles, name_candidates, refine
+from samewise.operators.cascade import GraphProfiles, refine
 from samewise.operators.sides import both_sides
 from samewise.operators.triples import stated_attributes, triple_hash
 from samewise.plans.graph_linkage import GraphLinkage
@@ -33,9 +33,9 @@ class StagedGraphLinkage:
 
     def name_candidates(self) -> DataFrame:
         """The second stage: the pairs with similar names."""
-        settings = self._linkage.thresholds.max_name_distance, self._linkage.method
+        settings = self._linkage.thresholds.max_name_distance, self._linkage.method, self._linkage.feature_width
         return self._stages.read_or_build(
-            self._name("names", *settings), lambda: name_candidates(self._graphs.entities, *settings)
+            self._name("names", *settings), lambda: self._linkage.candidates(self._graphs)
         )
 
     def matches(self) -> DataFrame:

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samewise.operators import clusters, fusion
+from samewise.operators.review import cluster_with_review
+from samewise.operators.sides import stack
 from samewise.plans.clustering import add_to_clusters, cluster_duplicates, cluster_gold_pairs, cluster_records
+from samewise.plans.record_linkage import RecordLinkage
+from samewise.plans.retraction import LinkedCorpus
 from samewise.queries.dataset import PAPER_ATTRIBUTES, Dataset
 from samewise.storage import write_table
 
@@ -23,7 +27,7 @@ def cluster_crawl_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_cohesion(spark: SparkSession, folder: str) -> DataFrame:
     """The size, density and weakest link of each cluster, to find those that chain unrelated papers."""
-    return clusters.cluster_cohesion(clusters.link_edges(Dataset(spark, folder).paper_matches().id_pairs()))
+    return clusters.cluster_cohesion(Dataset(spark, folder).paper_matches())
 
 
 def update_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,12 +40,29 @@ def update_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(add_to_clusters(linkage, stored, catalogue, crawl.where(is_added)), f"{output}/version-2")
 
 
+def retract_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the links and clusters of papers and offers, apply the deletions, and tell what became of each record."""
+    data = Dataset(spark, folder)
+
+    def retract(linkage: RecordLinkage, sources: tuple[DataFrame, DataFrame], deletions: str) -> DataFrame:
+        output = data.output("retraction")
+        stored = LinkedCorpus.build(linkage, *sources, f"{output}/version-1")
+        return stored.retract(*sources, data.table(deletions), f"{output}/version-2").changes_since(stored)
+
+    papers = retract(data.paper_linkage(), data.papers, "paper_deletions")
+    return stack("corpus", {"papers": papers, "offers": retract(data.offer_linkage(), data.offers, "offer_deletions")})
+
+
+def apply_reviewed_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster papers so that confirmed pairs stay together and separately labelled entities stay apart."""
+    data = Dataset(spark, folder)
+    return cluster_with_review(data.paper_matches(), cluster_gold_pairs(data.table("paper_gold"), *data.papers))
+
+
 def center_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster papers around centers, so that chains of near matches do not merge unrelated ones."""
     data = Dataset(spark, folder)
-    return clusters.center_clusters(
-        clusters.link_edges(data.paper_matches().id_pairs()), clusters.record_nodes(*data.papers)
-    )
+    return clusters.center_clusters_of_matches(data.paper_matches(), clusters.record_nodes(*data.papers))
 
 
 def evaluate_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,32 @@ def _nodes(source: str) -> str:
                 UNION SELECT 'b:' || id FROM {source}_b WHERE id IS NOT NULL)"""
 
 
-def _clusters(source: str) -> str:
-    links = sql.links(sql.tokenized(source, sql.profile("title authors")))
+def _clusters(source: str, attributes: str = "title authors") -> str:
+    links = sql.links(sql.tokenized(source, sql.profile(attributes)))
     return sql.components(_nodes(source), f"(SELECT 'a:' || id_a, 'b:' || id_b FROM {links})")
 
 
+def _retractions(corpus: str, attributes: str, deletions: str) -> str:
+    return f"""(
+        WITH kept_a AS (FROM {corpus}_a),
+        kept_b AS (FROM {corpus}_b b ANTI JOIN {deletions} d ON b.id = d.id AND crawled_at <= deleted_at),
+        degrees AS (
+            SELECT node, count(*) AS n
+            FROM (SELECT unnest(['a:' || id_a, 'b:' || id_b]) AS node
+                  FROM {sql.links(sql.tokenized("kept", sql.profile(attributes)))})
+            GROUP BY node)
+        SELECT '{corpus}' AS corpus, node, earlier.cluster_id AS old_cluster_id, later.cluster_id,
+               if(later.cluster_id IS NULL, NULL, coalesce(n, 0)) AS n_links,
+               CASE WHEN later.cluster_id IS NULL THEN 'deleted'
+                    WHEN count(DISTINCT later.cluster_id) OVER cluster > 1 THEN 'split'
+                    WHEN later.cluster_size < earlier.cluster_size THEN 'shrunk'
+                    ELSE 'same' END AS change
+        FROM {_clusters(corpus, attributes)} earlier
+        LEFT JOIN {_clusters("kept", attributes)} later USING (node)
+        LEFT JOIN degrees USING (node)
+        WINDOW cluster AS (PARTITION BY earlier.cluster_id))"""
+
+
 def _winner(attribute: str) -> str:
     return f"""(
         SELECT cluster_id, first(value ORDER BY votes DESC, value) AS {attribute}
@@ -44,6 +65,10 @@ CLUSTER_CHANGES = f"""
     FROM {_clusters("papers")} later LEFT JOIN {_clusters("earlier")} earlier USING (node)
     WINDOW cluster AS (PARTITION BY later.cluster_id)"""
 
+CLUSTERS_AFTER_DELETIONS = f"""
+    SELECT * FROM {_retractions("papers", "title authors", "paper_deletions")}
+    UNION ALL SELECT * FROM {_retractions("offers", "name", "offer_deletions")}"""
+
 CLUSTER_SCORES = f"""
     WITH gold_edges AS (
         SELECT 'a:' || id_a, 'b:' || id_b FROM paper_gold

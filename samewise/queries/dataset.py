@@ -25,6 +25,8 @@ SCHEMAS = {
     "offers_a": "id long, name string, description string, price string",
     "offers_b": "id long, name string, description string, manufacturer string, price string, crawled_at timestamp_ntz",
     "offer_gold": "id_a long, id_b long",
+    "paper_deletions": "id string, deleted_at timestamp_ntz",
+    "offer_deletions": "id long, deleted_at timestamp_ntz",
     "triples_a": _TRIPLE,
     "triples_b": _TRIPLE,
     "graph_gold": "entity_a string, entity_b string",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from samewise.functions.measures import jaccard
 from samewise.functions.terms import name_set, plain_name_words
 from samewise.functions.text import content_tokens
-from samewise.operators import alignment, cascade, fusion, identity
+from samewise.operators import alignment, cascade, fusion, identity, link_keys, references
 from samewise.operators.cascade import DEFAULT_THRESHOLDS, match_entities, name_candidates, score_similar_names
 from samewise.operators.entity_pairs import PAIR, attach_profiles, compared_tokens
 from samewise.operators.evaluation import distinct_pairs
@@ -20,6 +20,7 @@ from samewise.queries.dataset import LINK_DISTANCE, Dataset
 from samewise.storage import checkpoint_sized, write_sized, write_table
 
 NAME_DISTANCE = DEFAULT_THRESHOLDS.max_name_distance
+NEWER_NAMESPACE = "http://almanac.example/resource/"
 
 
 def link_graphs(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +30,14 @@ def link_graphs(spark: SparkSession, folder: str) -> DataFrame:
     return result.links.select(*PAIR, "obj_sim")
 
 
+def link_graphs_minhash(spark: SparkSession, folder: str) -> DataFrame:
+    """``link_graphs`` with hashed names searched through three MinHash tables, and in how many each pair met."""
+    data = Dataset(spark, folder)
+    linkage = GraphLinkage(method=MinHash(tables=3), feature_width=FEATURE_WIDTH)
+    result = linkage.run(*data.graphs, data.output("matches"), data.table("graph_gold"))
+    return result.links.select(*PAIR, "pred_sim", "obj_sim", "n_agree")
+
+
 def resume_graph_linking(spark: SparkSession, folder: str) -> DataFrame:
     """Link the graphs in two runs: the first stops after the name stage and the second continues."""
     data = Dataset(spark, folder)
@@ -39,8 +48,8 @@ def resume_graph_linking(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_candidates_by_minhash(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of similar entity names that a MinHash search over hashed name pieces finds."""
-    method = MinHash(tables=12, hashes_per_table=4, feature_width=FEATURE_WIDTH)
-    return name_candidates(entity_names(Dataset(spark, folder).triples), NAME_DISTANCE, method)
+    entities = entity_names(Dataset(spark, folder).triples)
+    return name_candidates(entities, NAME_DISTANCE, MinHash(), FEATURE_WIDTH).drop("n_agree")
 
 
 def candidate_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +75,7 @@ def pairs_with_similar_predicates(spark: SparkSession, folder: str) -> DataFrame
     """The pairs of similar names that pass the predicate stage."""
     profiles = Dataset(spark, folder).graph_profiles
     candidates = name_candidates(profiles.entities, NAME_DISTANCE)
-    passed = cascade.score_pairs(profiles, candidates, DEFAULT_THRESHOLDS.min_predicate_similarity)
+    passed = cascade.score_predicates(profiles, candidates, DEFAULT_THRESHOLDS.min_predicate_similarity)
     return passed.select(*PAIR, "pred_sim", "common_preds")
 
 
@@ -78,7 +87,8 @@ def pairs_with_similar_objects(spark: SparkSession, folder: str) -> DataFrame:
 def gold_predicate_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """How alike the bags of predicates are for each known match whose entities exist."""
     data = Dataset(spark, folder)
-    return cascade.score_pairs(data.graph_profiles, distinct_pairs(data.table("graph_gold"))).select(*PAIR, "pred_sim")
+    scored = cascade.score_predicates(data.graph_profiles, distinct_pairs(data.table("graph_gold")))
+    return scored.select(*PAIR, "pred_sim")
 
 
 def gold_name_similarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +159,20 @@ def resolve_redirects(spark: SparkSession, folder: str) -> DataFrame:
     return identity.resolve_redirects(Dataset(spark, folder).table("triples_b"))
 
 
+def repair_broken_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the newer graph's references to vanished names, and save it with those mended that can be."""
+    data = Dataset(spark, folder)
+    newer = data.table("triples_b")
+    repairs = checkpoint_sized(references.find_repairs(newer, match_entities(data.graph_profiles), NEWER_NAMESPACE))
+    write_table(references.apply_repairs(newer, repairs, NEWER_NAMESPACE), data.output("repaired"))
+    return repairs.frame
+
+
+def discover_link_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Which predicates, alone or in twos, identify an entity across the graphs."""
+    return link_keys.discover_link_keys(Dataset(spark, folder).graph_profiles)
+
+
 def sameas_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Group the IRIs that the graphs declare identical, directly or through others."""
     return identity.sameas_closure(Dataset(spark, folder).triples)

@@ -106,6 +106,43 @@ ALIAS_MATCHES = rf"""
     candidates AS (FROM {sql.links("plain", 0.3)} AS found(entity_a, entity_b, name_distance))
     SELECT * FROM {sql.scored("(FROM candidates)")} WHERE pred_sim >= 0.5 AND obj_sim >= 0.5"""
 
+REFERENCE_REPAIRS = f"""
+    WITH newer AS MATERIALIZED (FROM {sql.USABLE_TRIPLES} WHERE side = 'b'),
+    entities AS (SELECT entity, min(subject) AS own_iri FROM newer GROUP BY entity),
+    broken AS (
+        SELECT object AS iri, {sql.trimmed(sql.last_segment("object"))} AS entity_a, count(*) AS n_references
+        FROM newer WHERE object_kind = 'iri' AND starts_with(object, 'http://almanac.example/resource/')
+        GROUP BY ALL),
+    redirects AS (
+        SELECT subject AS iri, target AS redirected FROM ({REDIRECT_TARGETS})
+        WHERE {sql.trimmed(sql.last_segment("target"))} IN (SELECT entity FROM entities)),
+    best AS (
+        SELECT entity_a, first(own_iri ORDER BY obj_sim DESC, entity_b) AS matched
+        FROM {sql.MATCHES} JOIN entities ON entity = entity_b GROUP BY entity_a)
+    SELECT iri, n_references,
+           CASE WHEN redirected IS NOT NULL THEN 'redirect' WHEN matched IS NOT NULL THEN 'match' ELSE 'none' END AS repair,
+           coalesce(redirected, matched) AS target
+    FROM broken LEFT JOIN redirects USING (iri) LEFT JOIN best USING (entity_a)
+    WHERE entity_a NOT IN (SELECT entity FROM entities)"""
+
+LINK_KEYS = f"""
+    WITH attributes AS MATERIALIZED {sql.ATTRIBUTES},
+    totals AS (SELECT side, count(DISTINCT entity) AS total FROM attributes GROUP BY side),
+    held AS (
+        SELECT side, entity, pred, list_sort(list(DISTINCT obj)) AS value FROM attributes WHERE obj != '' GROUP BY ALL),
+    eligible AS (
+        SELECT pred
+        FROM (SELECT side, pred, count(*) AS n FROM held GROUP BY ALL) JOIN totals USING (side)
+        WHERE 100 * n >= total GROUP BY pred HAVING count(*) = 2),
+    agreeing AS MATERIALIZED (
+        SELECT a.entity AS entity_a, b.entity AS entity_b, pred
+        FROM held a JOIN held b USING (pred, value) JOIN eligible USING (pred) WHERE a.side = 'a' AND b.side = 'b')
+    SELECT *, least(linked_a, linked_b) / n_links AS discriminability,
+           (linked_a + linked_b) / (SELECT sum(total) FROM totals) AS coverage
+    FROM (SELECT one.pred AS pred_1, two.pred AS pred_2, count(*) AS n_links,
+                 count(DISTINCT entity_a) AS linked_a, count(DISTINCT entity_b) AS linked_b
+          FROM agreeing one JOIN agreeing two USING (entity_a, entity_b) WHERE one.pred <= two.pred GROUP BY ALL)"""
+
 SAMEAS_GROUPS = f"""
     WITH declared AS (
         SELECT subject, object FROM {sql.TRIPLES}

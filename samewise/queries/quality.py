@@ -4,7 +4,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samewise.operators import audits, evaluation
+from samewise.operators import audits
 from samewise.operators.blocking import minhash_recall, token_blocking_report
 from samewise.operators.cascade import DEFAULT_THRESHOLDS, match_entities, score_similar_names
 from samewise.operators.evaluation import evaluate, evaluate_marked, evaluate_settings, mark_gold, mark_matches
@@ -31,7 +31,8 @@ def evaluate_graph_matches(spark: SparkSession, folder: str) -> DataFrame:
 def confirmed_offer_links(spark: SparkSession, folder: str) -> DataFrame:
     """The offer links that the known matches confirm."""
     data = Dataset(spark, folder)
-    return evaluation.true_positives(data.offer_matches().id_pairs(), data.table("offer_gold"))
+    marked = mark_matches(data.offer_matches(), data.table("offer_gold"))
+    return marked.where("is_predicted AND is_gold").select("id_a", "id_b")
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:

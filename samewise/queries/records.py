@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from samewise.functions.text import character_grams, content_tokens, price_cents
 from samewise.operators import audits
+from samewise.operators.contention import contending_links
 from samewise.operators.greedy import one_to_one
-from samewise.operators.links import mutual_best, stratified_sample
+from samewise.operators.links import mutual_best, sample_matches
 from samewise.operators.profiles import ProfileForm
 from samewise.operators.sides import both_sides
 from samewise.operators.similarity import MinHash, pooled_similarity_join, similarity_join, similarity_self_join
@@ -41,6 +42,13 @@ def link_pruned_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.run(*data.offers, data.output("links"), data.table("offer_gold")).links
 
 
+def link_records_minhash(spark: SparkSession, folder: str) -> DataFrame:
+    """``link_two_attributes`` searched through three MinHash tables, and in how many each pair met."""
+    data = Dataset(spark, folder)
+    linkage = data.paper_linkage(method=MinHash(tables=3))
+    return linkage.run(*data.papers, data.output("links"), data.table("paper_gold")).links
+
+
 def link_records_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of papers with similar titles and authors."""
     return Dataset(spark, folder).paper_matches().id_pairs()
@@ -86,7 +94,8 @@ def link_by_character_grams(spark: SparkSession, folder: str) -> DataFrame:
         offers.select("id", "name").distinct().withColumn("tokens", character_grams("name"))
         for offers in Dataset(spark, folder).offers
     )
-    return similarity_join(left, right, LINK_DISTANCE)
+    # There are so few trigrams that none stays rare in a large catalogue, so the search is by MinHash.
+    return similarity_join(left, right, LINK_DISTANCE, MinHash(target_recall=0.92))
 
 
 def nearest_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +121,7 @@ def mutual_best_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_to_one_links(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce the offer links to a one-to-one assignment, closest pairs first."""
-    return one_to_one(link_offers(spark, folder))
+    return one_to_one(contending_links(Dataset(spark, folder).offer_matches()))
 
 
 def unmatched_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +133,7 @@ def unmatched_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_links_for_review(spark: SparkSession, folder: str) -> DataFrame:
     """A weighted sample of 100 paper links from each of three distance bands, for people to check."""
-    return stratified_sample(link_records_exact(spark, folder), band_limits=[0.15, 0.3], per_band=100)
+    return sample_matches(Dataset(spark, folder).paper_matches(), band_limits=[0.15, 0.3], per_band=100)
 
 
 def linked_price_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_link_both_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Link two growing feeds of offers, whichever offer of a pair comes first."""
     data = Dataset(spark, folder)
     output = data.output("feeds")
-    linkage = data.offer_linkage(method=MinHash(tables=32, hashes_per_table=3))
+    linkage = data.offer_linkage(method=MinHash(target_recall=0.92))
     feed_a = _arriving(data.table("offers_a"), f"{output}/inbox-a")
     feed_b = _arriving(data.table("offers_b"), f"{output}/inbox-b")
     for streams in zip(feed_a, feed_b, strict=True):

@@ -28,10 +28,10 @@ class Commits:
         markers = (marker.split("/") for marker in self._files.find(self.folder, f"{name_pattern}/*/{MARKER}"))
         return {name: f"{self.folder}/{name}/{attempt}" for name, attempt, _ in markers}
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
+    def write(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``table``, mark it finished and read it back."""
         path = f"{self.folder}/{name}/{uuid.uuid4().hex}"
-        table.write.parquet(path)
+        table.write.parquet(path, partitionBy=partition_by)
         self._files.create(f"{path}/{MARKER}")
         return read_table(self.spark, [path], table.schema)
 

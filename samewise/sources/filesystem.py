@@ -1,4 +1,4 @@
-"""Markers and small reports on any file system that Spark can reach. Nothing here deletes."""
+"""Markers and small reports on any file system that Spark can reach."""
 
 import json
 import re
@@ -43,6 +43,11 @@ class Files:
         finally:
             stream.close()
 
+    def discard(self, folder: str) -> None:
+        """Remove a folder of intermediate results that the caller has made itself."""
+        system, path = self._resolve(folder)
+        system.delete(path, True)
+
     def write_json(self, location: str, content: dict) -> None:
         self.create(location, json.dumps(content, indent=2) + "\n")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from samewise.operators.cascade import DEFAULT_THRESHOLDS, GraphProfiles, Thresholds, name_tokens, refine
-from samewise.operators.entity_pairs import PAIR, involved_rows
+from samewise.operators.entity_pairs import PAIR
 from samewise.operators.sides import both_sides
 from samewise.operators.similarity.index import SimilarityIndex
 from samewise.operators.triples import (
@@ -16,9 +16,9 @@ from samewise.operators.triples import (
     triple_attributes,
 )
 from samewise.sources.ntriples import malformed_lines, parse_lines, valid_triples
-from samewise.storage import checkpoint, checkpoint_sized, read_table, write_table
+from samewise.storage import checkpoint, checkpoint_sized
 from samewise.streaming.runner import first_arrivals, start_batches
-from samewise.streaming.tables import BatchTable, UpsertTable, aggregated
+from samewise.streaming.tables import SHARDS, BatchTable, ShardedTable, UpsertTable, aggregated
 
 ATTRIBUTE_SCHEMA = "entity string, pred string, obj string"
 STATED_SCHEMA = f"triple long, {ATTRIBUTE_SCHEMA}"
@@ -50,10 +50,16 @@ class DumpProfiles:
 
 
 def save_base_graph(
-    triples: DataFrame, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, rules: TripleFilter = DEFAULT_FILTER
+    triples: DataFrame,
+    folder: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    rules: TripleFilter = DEFAULT_FILTER,
+    shards: int = SHARDS,
 ) -> None:
     """Store the attributes and the name index of the fixed graph that ``GraphMatches`` compares with."""
-    attributes = write_table(stated_attributes(triples, rules), f"{folder}/attributes")
+    stored = _attribute_table(triples.sparkSession, folder, shards)
+    stored.commit(0, stated_attributes(triples, rules).distinct())
+    attributes = stored.read()
     index = SimilarityIndex.build(name_tokens(attributes.select("entity").distinct()), thresholds.max_name_distance)
     index.save(f"{folder}/names", {"rules": repr(rules)})
 
@@ -62,7 +68,8 @@ class GraphMatches:
     """Keeps the matches between a saved graph and a stream of triples.
 
     Each batch rescores only the entities that it adds facts to, which can create a match, change
-    its scores or withdraw it.
+    its scores or withdraw it. Both graphs are stored by entity, each triple once, and a batch
+    reads only the ``shards`` of the entities that it touches.
     """
 
     def __init__(
@@ -72,30 +79,32 @@ class GraphMatches:
         folder: str,
         thresholds: Thresholds = DEFAULT_THRESHOLDS,
         rules: TripleFilter = DEFAULT_FILTER,
+        shards: int = SHARDS,
     ) -> None:
         self._folder, self._thresholds, self._rules = folder, thresholds, rules
         self._names = SimilarityIndex.load(
             spark, f"{base_folder}/names", thresholds.max_name_distance, {"rules": repr(rules)}
         )
-        self._base = read_table(spark, [f"{base_folder}/attributes"], STATED_SCHEMA)
-        self._attributes = BatchTable(spark, f"{folder}/attributes", STATED_SCHEMA)
-        self.table = UpsertTable(
-            spark, f"{folder}/matches", keys=dict.fromkeys(PAIR, "string"), values={
-                "pred_sim": "double",
-                "obj_sim": "double",
-            }
-        )
+        self._base = _attribute_table(spark, base_folder, shards)
+        self._attributes = _attribute_table(spark, folder, shards)
+        scores = dict.fromkeys(["pred_sim", "obj_sim"], "double")
+        self.table = UpsertTable(spark, f"{folder}/matches", keys=dict.fromkeys(PAIR, "string"), values=scores)
 
     def start(self, triples: DataFrame, interval: str | None = None) -> StreamingQuery:
         attributes = stated_attributes(triples.select(*TRIPLE_COLUMNS), self._rules)
         return start_batches(attributes, self.apply, self._folder, interval)
 
-    def apply(self, new_attributes: DataFrame, batch: int) -> None:
-        """Store a batch of attributes and rescore. Scoring counts a repeated triple once."""
-        self._attributes.commit(batch, new_attributes)
-        touched = checkpoint_sized(new_attributes.select("entity").distinct())
-        pairs = checkpoint(self._names.probe(name_tokens(touched.frame)).id_pairs().toDF(*PAIR, "name_distance"))
-        known = both_sides(self._base, self._attributes.read())
-        profiles = GraphProfiles.of_attributes(checkpoint(involved_rows(known, pairs)))
-        matches = refine(profiles, pairs, self._thresholds)
+    def apply(self, attributes: DataFrame, batch: int) -> None:
+        """Store the new ones among a batch of attributes, and rescore their entities."""
+        touched = checkpoint_sized(attributes.select("entity").distinct())
+        unseen = attributes.distinct().join(self._attributes.read(touched), ["entity", "triple"], "left_anti")
+        self._attributes.commit(batch, unseen)
+        pairs = checkpoint(self._names.probe(name_tokens(touched.frame)).row_pairs().toDF(*PAIR, "name_distance"))
+        partners = checkpoint_sized(pairs.selectExpr("entity_a AS entity").distinct())
+        known = checkpoint(both_sides(self._base.read(partners), self._attributes.read(touched)))
+        matches = refine(GraphProfiles.of_attributes(known), pairs, self._thresholds)
         self.table.replace(batch, self.table.read(touched.select("entity AS entity_b")), matches)
+
+
+def _attribute_table(spark: SparkSession, folder: str, shards: int) -> ShardedTable:
+    return ShardedTable(spark, f"{folder}/attributes", STATED_SCHEMA, "entity", shards)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from samewise.functions.rows import row_digest
 from samewise.settings import overridden
-from samewise.storage import checkpoint
+from samewise.storage import checkpoint, scratch
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,14 +29,20 @@ def start_batches(
     With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it works off
     what has arrived and stops, which suits a scheduled job. Any state is kept in RocksDB, unless the
     session names a store, and is split for good into ``partitions`` or else the session's number.
+    The checkpoints that a batch makes are removed when it ends.
     """
     spark = stream.sparkSession
     settings = {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)}
     if partitions:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # The checkpoint runs any stateful step exactly once, however often ``apply`` reads the batch.
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda rows, batch: apply(checkpoint(rows), batch))
+
+    def run_batch(rows: DataFrame, batch: int) -> None:
+        with scratch(spark):
+            # The checkpoint runs any stateful step exactly once, however often ``apply`` reads the batch.
+            apply(checkpoint(rows), batch)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
     # A query takes its own copy of the session settings when it starts.
     with overridden(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()

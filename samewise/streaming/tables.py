@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from samewise.operators.skew import lookup_join
 from samewise.sources.commits import Commits
+from samewise.sources.filesystem import Files
 from samewise.storage import SizedTable, read_table
 
 # After this many batches their merged rows are saved, so that a read never opens more than that.
 SNAPSHOT_INTERVAL = 32
 
+# The default number of shards. A large table wants about one per gigabyte that it will grow to.
+SHARDS = 16
+
 
 class BatchTable:
     """One committed Parquet folder per batch, combined on reading by ``merge``.
@@ -35,16 +39,23 @@ class BatchTable:
 
     def read(self, groups: SizedTable | None = None) -> DataFrame:
         """The current content, or only the rows whose keys have the values of a row of ``groups``."""
-        rows = read_table(self._spark, self._paths(), self._schema)
+        rows = read_table(self._spark, self._paths_for(groups), self._schema)
         return self._merge(lookup_join(rows, groups, groups.frame.columns, "left_semi") if groups else rows)
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Add the rows of a batch, unless an earlier attempt already has."""
         if self._batches.finished(str(batch)):
             return
-        self._batches.write(str(batch), rows)
+        self._write(self._batches, batch, rows)
         if len(self._paths()) > SNAPSHOT_INTERVAL:
-            self._snapshots.write(str(batch), self.read())
+            self._write(self._snapshots, batch, self.read())
+
+    def _write(self, commits: Commits, batch: int, rows: DataFrame) -> None:
+        commits.write(str(batch), rows)
+
+    def _paths_for(self, groups: SizedTable | None) -> list[str]:
+        """The folders that can hold rows of these groups."""
+        return self._paths()
 
     def _paths(self) -> list[str]:
         """The latest snapshot and the batches after it."""
@@ -54,6 +65,34 @@ class BatchTable:
         return [snapshots[covered], *later] if snapshots else later
 
 
+class ShardedTable(BatchTable):
+    """A ``BatchTable`` laid out by a hash of ``key``, so that reading some groups opens only their shards.
+
+    The number of ``shards`` is part of the folder names, and has to stay the same for good.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, shards: int = SHARDS) -> None:
+        super().__init__(spark, folder, schema)
+        self._shard, self._shards = F.pmod(F.xxhash64(key), shards), shards
+        self._files = Files(spark)
+        layouts = {found.split("/")[-1].partition("=")[0] for found in self._files.find(folder, "batches/*/*/shard*")}
+        if layouts - {self._column}:
+            raise ValueError(f"{folder} was written with another number of shards than {shards}")
+
+    @property
+    def _column(self) -> str:
+        return f"shard_of_{self._shards}"
+
+    def _write(self, commits: Commits, batch: int, rows: DataFrame) -> None:
+        sharded = rows.withColumn(self._column, self._shard).hint("rebalance", self._column)
+        commits.write(str(batch), sharded, self._column)
+
+    def _paths_for(self, groups: SizedTable | None) -> list[str]:
+        touched = [shard for (shard,) in groups.frame.select(self._shard).distinct().collect()] if groups else None
+        wanted = {f"{self._column}={shard}" for shard in (range(self._shards) if touched is None else touched)}
+        return [f"{path}/{name}" for path in self._paths() for name in self._files.find(path, "shard*") if name in wanted]
+
+
 class UpsertTable:
     """A keyed table, stored as the inserts, updates and deletes of each batch."""
 

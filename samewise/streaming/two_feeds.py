@@ -1,65 +1,87 @@
 """Linking two feeds that both keep growing."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from samewise.operators.sides import both_sides, split_sides
-from samewise.operators.similarity import MinHash, similarity_join
-from samewise.operators.skew import lookup_join
+from samewise.functions.measures import jaccard_distance
+from samewise.operators.sides import both_sides, split_sides, suffixed
+from samewise.operators.similarity import MinHash
+from samewise.operators.similarity.bounds import BITMAP, bitmap_of_array, may_match
+from samewise.operators.similarity.keys import WHOLE_SET_KEY, as_side
+from samewise.operators.similarity.token_sets import AS_SET
+from samewise.operators.skew import HotKeys, lookup_join, tiled_join
 from samewise.plans.record_linkage import RecordLinkage
-from samewise.storage import SizedTable, checkpoint_sized
+from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 from samewise.streaming.runner import start_batches
-from samewise.streaming.tables import BatchTable, aggregated
+from samewise.streaming.tables import SHARDS, BatchTable, ShardedTable, aggregated
 
 
 class TwoFeedLinks:
     """Keeps the links between all records that two feeds have delivered so far.
 
-    The search must be ``MinHash``, whose buckets depend on the record alone. Records are stored
-    with their buckets, a batch fetches only those that share one with it, and the result does not
-    depend on how the feeds were cut into batches.
+    The search must be ``MinHash``, whose buckets depend on the record alone, so the result does not
+    depend on how the feeds were cut into batches. Buckets and records are stored in ``shards``. A batch
+    signs only its own records, reads only the shards that they lead to, and compares no two old sets.
     """
 
-    def __init__(self, spark: SparkSession, linkage: RecordLinkage, folder: str, id_type: str = "string") -> None:
+    def __init__(
+        self, spark: SparkSession, linkage: RecordLinkage, folder: str, id_type: str = "string", shards: int = SHARDS
+    ) -> None:
         if not isinstance(linkage.method, MinHash) or linkage.vocabulary_factor < 1:
             raise ValueError("linking two feeds needs a MinHash search over the whole vocabulary")
         self._linkage, self._folder = linkage, folder
-        record = f"side string, id {id_type}, tokens array<string>, buckets array<long>, batch long"
-        self._records = BatchTable(spark, f"{folder}/records", record)
+        record = f"side string, digest binary, batch long, id {id_type}, tokens array<string>"
+        self._records = ShardedTable(spark, f"{folder}/records", record, "digest", shards)
+        key = f"side string, digest binary, batch long, bucket long, mass int, {' long, '.join(BITMAP)} long"
+        self._keys = ShardedTable(spark, f"{folder}/buckets", key, "bucket", shards)
         link = f"id_a {id_type}, id_b {id_type}, distance double"
         self.table = BatchTable(spark, f"{folder}/links", link, aggregated("min", ["id_a", "id_b"]))
 
     def start(self, feed_a: DataFrame, feed_b: DataFrame, interval: str | None = None) -> StreamingQuery:
-        self._linkage = replace(self._linkage, method=self._linkage.method_for(feed_a, feed_b))
-        rows_a, rows_b = (
-            feed.select(
-                feed[0].alias("id"), self._linkage.token_column(feed).alias("tokens")
-            ) for feed in (feed_a, feed_b)
-        )
-        return start_batches(both_sides(rows_a, rows_b), self.apply, self._folder, interval)
+        linkage, feeds = self._linkage, (feed_a, feed_b)
+        minhash = linkage.method_for(*feeds).tuned(linkage.max_distance)
+        rows = both_sides(*(feed.select(feed[0], linkage.token_column(feed)).toDF("id", "tokens") for feed in feeds))
+        return start_batches(rows, lambda arrived, batch: self._apply(arrived, batch, minhash), self._folder, interval)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def _apply(self, rows: DataFrame, batch: int, minhash: MinHash) -> None:
         """Store and link a batch of ``side``, ``id`` and ``tokens``."""
-        minhash = self._linkage.method
-        usable = rows.where("id IS NOT NULL AND size(tokens) > 0").distinct()
-        arrivals = checkpoint_sized(minhash.with_buckets(usable).selectExpr("*", f"{batch}L AS batch"))
-        self._records.commit(batch, arrivals.frame)
-        compared = arrivals.frame.drop("buckets")
-        if batch:
-            compared = compared.unionByName(self._earlier_neighbours(arrivals, batch))
-        left, right = split_sides(compared.selectExpr("side", "struct(id, batch) AS id", "tokens"))
-        links = similarity_join(left, right, self._linkage.max_distance, minhash)
-        new_links = links.where(f"{batch} IN (id_a.batch, id_b.batch)")
-        self.table.commit(batch, new_links.selectExpr("id_a.id AS id_a", "id_b.id AS id_b", "distance"))
+        usable = rows.where("id IS NOT NULL AND size(tokens) > 0").selectExpr("side", "id", f"{AS_SET} AS tokens")
+        arrivals = usable.distinct().selectExpr("*", "unhex(md5(to_json(tokens))) AS digest", f"{batch}L AS batch")
+        keys = checkpoint_sized(
+            minhash.with_buckets(arrivals.drop("id").distinct())
+            .selectExpr("*", "transform(tokens, text -> xxhash64(text)) AS hashes")
+            .selectExpr("side", "digest", "batch", "buckets", "size(tokens) AS mass", *bitmap_of_array("hashes"))
+            .selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
+        )
+        self._records.commit(batch, arrivals)
+        self._keys.commit(batch, keys.frame)
+        self.table.commit(batch, self._links(self._candidates(keys, batch), batch))
+
+    def _candidates(self, keys: SizedTable, batch: int) -> DataFrame:
+        """The pairs of sets that share a bucket: new ones of side a with all of b, and old ones of a with new ones."""
+        wanted = keys.select("bucket").narrowed(lambda buckets: buckets.distinct())
+        filed = checkpoint(self._keys.read(wanted)).selectExpr("*", *WHOLE_SET_KEY)
+        a, b = (as_side(filed.where(f"side = '{side}'"), side, "digest", "batch") for side in "ab")
+        hot = HotKeys.between(a, b, ["meeting"])
+        met = hot.join(a.where(f"batch_a = {batch}"), b, ["meeting"]).union(
+            hot.join(a.where(f"batch_a < {batch}"), b.where(f"batch_b = {batch}"), ["meeting"])
+        )
+        return checkpoint(met.where(may_match(self._linkage.max_distance)).select("digest_a", "digest_b").distinct())
+
+    def _links(self, candidates: DataFrame, batch: int) -> DataFrame:
+        """Verify pairs of sets, and list those pairs of their ids of which at least one is new."""
+        involved = checkpoint_sized(candidates.selectExpr("explode(array(digest_a, digest_b)) AS digest").distinct())
+        records = checkpoint(self._records.read(involved))
+        sets = checkpoint_sized(records.select("digest", "tokens").distinct())
+        for side in "ab":
+            named = sets.select(f"digest AS digest_{side}", f"tokens AS tokens_{side}")
+            candidates = lookup_join(candidates, named, [f"digest_{side}"])
+        measured = candidates.select("digest_a", "digest_b", jaccard_distance("tokens_a", "tokens_b").alias("distance"))
+        matches = checkpoint(measured.where(F.col("distance") < self._linkage.max_distance))
 
-    def _earlier_neighbours(self, arrivals: SizedTable, batch: int) -> DataFrame:
-        """The stored records that share a bucket with an arrival from the other feed."""
-        signatures = arrivals.frame.select("side", "buckets").distinct()
-        wanted = signatures.selectExpr("side = 'b' AS from_a", "explode(buckets) AS bucket")
-        n_wanted = arrivals.rows * self._linkage.method.tables
-        earlier = self._records.read().where(f"batch < {batch}")
-        filed = earlier.selectExpr("* EXCEPT (buckets)", "side = 'a' AS from_a", "explode(buckets) AS bucket")
-        nearby = lookup_join(filed, SizedTable(wanted, n_wanted, 16 * n_wanted), wanted.columns, "left_semi")
-        return nearby.drop(*wanted.columns).distinct()
+        # New ids of side a meet all ids of side b, and old ones only a second copy of the new ones.
+        a, b = map(suffixed, split_sides(records.selectExpr("side", "id", "digest", f"batch = {batch} AS new")), "ab")
+        b = b.selectExpr("id_b", "digest_b", "explode(if(new_b, array(true, false), array(true))) AS new_a")
+        with_a = checkpoint(tiled_join(matches, a, ["digest_a"]))
+        return tiled_join(with_a, b, ["digest_b", "new_a"]).select("id_a", "id_b", "distance")

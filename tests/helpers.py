@@ -76,3 +76,20 @@ def sequential_centers(edges: Iterable[tuple], nodes: Iterable[str]) -> list[tup
         for node, near in neighbours.items()
     }
     return [(node, center, distance) for node, (distance, center) in closest.items()]
+
+
+def sequential_review(edges: list[tuple], confirmed: Iterable[tuple], nodes: Iterable[str]) -> list[tuple]:
+    clusters = {node: frozenset([node]) for node in nodes}
+    confirmed = [pair for pair in confirmed if clusters.keys() >= set(pair)]
+    reviewed = {node for pair in confirmed for node in pair}
+
+    def join(u: str, v: str) -> None:
+        clusters.update(dict.fromkeys(merged := clusters[u] | clusters[v], merged))
+
+    for pair in confirmed:
+        join(*pair)
+    for _, u, v in sorted((distance, u, v) for u, v, distance in edges):
+        if reviewed.isdisjoint(clusters[u]) or reviewed.isdisjoint(clusters[v]):
+            join(u, v)
+    overruled = Counter(node for u, v, _ in edges if clusters[u] != clusters[v] for node in (u, v))
+    return [(node, min(cluster), node in reviewed, overruled[node]) for node, cluster in clusters.items()]

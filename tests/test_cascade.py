@@ -1,10 +1,20 @@
 import random
+import time
 from collections import Counter
 from itertools import product
 
 import pytest
 
-from samewise.operators.cascade import GraphProfiles, Thresholds, duplicate_entities, match_entities, score_pairs
+from samewise.operators import propagation
+from samewise.operators.alignment import JointAlignment, align_predicates
+from samewise.operators.cascade import (
+    GraphProfiles,
+    Thresholds,
+    duplicate_entities,
+    match_entities,
+    score_pairs,
+    score_predicates,
+)
 from samewise.operators.propagation import propagate_matches
 from samewise.operators.sides import both_sides
 from samewise.operators.triples import HOUSEKEEPING, TripleFilter, count_attributes, entity_attributes
@@ -96,3 +106,54 @@ def test_matches_spread_along_single_valued_relations_and_around_loops(spark, an
 
     found = propagate_matches(profiles_of(spark, chain("A"), chain("B")), table(spark, PAIRS, [("Start", "Start")]))
     assert bag(found) == bag([("Start", "Start", 0), ("A1", "B1", 1), ("A2", "B2", 2), ("A3", "B3", 3)])
+
+
+def test_matches_spread_along_a_chain_of_a_hundred_steps(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "SHARD_RELATIONS", 50)
+    chains = ([(f"{side}{n}", "next", f"<{side}{n % 100 + 1}>") for n in range(101)] for side in "AB")
+    found = propagate_matches(profiles_of(spark, *chains), table(spark, PAIRS, [("A0", "B0")]))
+    assert bag(found) == bag((f"A{n}", f"B{n}", n) for n in range(101))
+
+
+def test_the_predicate_stage_never_reads_an_object(spark, any_limits):
+    attributes = profiles_of(spark, OLDER * 2, NEWER).attributes.drop("obj")
+    scored = score_predicates(GraphProfiles.of_attributes(attributes), table(spark, PAIRS, [("New_York_City", "New_York")]))
+    assert bag(scored) == bag([("New_York_City", "New_York", 0.6, 2)])
+
+
+@pytest.mark.parametrize("n", [20_000, 100_000])
+def test_a_pair_with_very_many_predicates_is_scored_in_linear_time(spark, n):
+    items = (spark.range(first, first + n) for first in (0, n // 2))
+    rows = both_sides(*items).selectExpr("side", "id AS triple", "'List' AS entity", "'_' || id AS pred", "'w' || id AS obj")
+    started = time.monotonic()
+    scored = score_pairs(GraphProfiles.of_attributes(rows), table(spark, PAIRS, [("List", "List")]))
+    assert bag(scored) == bag([("List", "List", 1 / 3, n // 2, 1.0)])
+    assert time.monotonic() - started < 60
+
+
+def test_a_value_under_thousands_of_predicates_supports_all_their_pairs(spark):
+    older, newer = ([("Flags", f"{name}{n}", "yes") for n in range(size)] for name, size in (("p", 6_000), ("q", 20)))
+    aligned = align_predicates(profiles_of(spark, older, newer).attributes, table(spark, PAIRS, [("Flags", "Flags")]))
+    assert bag(aligned.groupBy("support", "n_both").count()) == bag([(1, 1, 120_000)])
+
+
+def test_an_alignment_takes_as_many_passes_as_it_needs(spark):
+    def ladder(side: str) -> list[tuple]:
+        """Two entities per rung, which the predicate of the rung below aligns and which align the next one."""
+        rungs = product(range(12), "xy", (0, 1))
+        return [(f"{side}{n}{x}", f"{side}{n + up}" if n + up else "label", f"{n}{x}{up}") for n, x, up in rungs]
+
+    aligned = JointAlignment(min_entity_score=0.3).run(profiles_of(spark, ladder("a"), ladder("b")))
+    assert bag(aligned.groupBy("kind", "passes", "settled").count()) == bag(
+        [("entity", 13, True, 24), ("predicate", 13, True, 13)]
+    )
+
+
+def test_an_alignment_that_runs_in_a_circle_keeps_the_pairs_of_every_pass(spark):
+    # Aligning p with q aligns the two Odd entities, whose other agreements then outweigh p.
+    older, newer = ([(name, pred, name + pred[1:]) for name in "XY" for pred in ("label", own)] for own in "pq")
+    older += [("OddA", pred, "v") for pred in ("p", *(f"r{n}" for n in range(8)))]
+    aligned = JointAlignment().run(profiles_of(spark, older, [*newer, ("OddB", "q", "v")]))
+    assert bag(aligned.select("item_a", "item_b", "settled")) == bag(
+        (*pair, False) for pair in [("X", "X"), ("Y", "Y"), ("label", "label"), ("p", "q")]
+    )

@@ -52,8 +52,9 @@ def test_set_measures(spark):
 
 
 def test_multiset_jaccard_counts_repeats(spark):
-    pairs = table(spark, "x array<string>, y array<string>", [(list("lbbf"), list("lbbm")), (list("aaa"), list("a"))])
-    similarity = measures.multiset_jaccard(F.col("x"), F.col("y"), F.array_intersect("x", "y"))
+    bags = [(dict(l=1, b=2, f=1), dict(l=1, b=2, m=1)), (dict(a=3), dict(a=1))]
+    pairs = table(spark, "x map<string, int>, y map<string, int>", bags)
+    similarity = measures.multiset_jaccard("x", "y")
     assert [row[0] for row in pairs.select(similarity).collect()] == [0.6, 1 / 3]
 
 

@@ -1,5 +1,6 @@
 import random
 
+from samewise.operators import greedy
 from samewise.operators.clusters import center_clusters, extend_clusters
 from samewise.operators.components import connected_components
 from samewise.operators.greedy import one_to_one
@@ -52,6 +53,19 @@ def test_a_block_of_copies_too_large_for_one_task_is_resolved(spark):
     assert bag(one_to_one(block).selectExpr("count(*)", "count_if(id_a = id_b)")) == bag([(900, 900)])
 
 
+def test_separate_conflicts_are_resolved_in_separate_groups(spark, monkeypatch):
+    groups, leading_edges = set(), greedy._leading_edges
+
+    def recording(edges):
+        groups.update(task for (task,) in leading_edges(edges).select("task").distinct().collect())
+        return leading_edges(edges)
+
+    monkeypatch.setattr(greedy, "_leading_edges", recording)
+    blocks = spark.range(9_000).selectExpr("id DIV 3 AS id_a", "id DIV 9 * 3 + id % 3 AS id_b", "0D AS distance")
+    assert bag(one_to_one(blocks)) == bag((n, n, 0.0) for n in range(3_000))
+    assert len(groups) > 10
+
+
 def test_centers_equal_going_through_the_nodes_in_order(spark, any_limits):
     edges = [(f"a:{id_a}", f"b:{id_b}", distance) for id_a, id_b, distance in tangled_links()]
     nodes = sorted({node for edge in edges for node in edge[:2]} | {"a:alone"})

@@ -5,10 +5,12 @@ import pytest
 
 from samewise.__main__ import main
 from samewise.operators.cascade import Thresholds
+from samewise.operators.similarity import MinHash
 from samewise.plans.file_linkage import FileLinkage
 from samewise.plans.graph_linkage import GraphLinkage
 from samewise.plans.record_linkage import RecordLinkage
 from samewise.plans.staged_linkage import StagedGraphLinkage
+from samewise.plans.retraction import LinkedCorpus
 from tests.helpers import bag, graph, table
 
 RECORDS = "id string, title string, authors string"
@@ -126,3 +128,25 @@ def test_staged_linking_reuses_exactly_the_stages_that_still_hold(spark, tmp_pat
     start(linkage=GraphLinkage(Thresholds(min_object_similarity=0.9))).matches()
     assert attempts() == [1, 2, 2]
     assert start([statements[0], ("Dog", "eats", "grass")]).matches().count() == 1 and attempts() == [2, 3, 3]
+
+
+def test_the_feature_width_decides_which_names_look_alike(spark, tmp_path):
+    graphs = graph(spark, [("Cat", "eats", "fish")]), graph(spark, [("Otter", "eats", "fish")], host="b")
+    found = [
+        GraphLinkage(method=MinHash(3), feature_width=width).run(*graphs, f"{tmp_path}/{width}").links.count()
+        for width in (1, 1_000_000)
+    ]
+    assert found == [1, 0]
+
+
+def test_retraction_corrects_links_splits_clusters_and_can_be_repeated(spark, tmp_path):
+    catalogue = table(spark, "id string, name string", [("1", "red desk lamp"), ("2", "oak table")])
+    visits = [("x", "red desk lamp", 1), ("x", "oak table", 2), ("x", "red lamp", 3), ("y", "oak table", 1)]
+    crawl = table(spark, "id string, name string, crawled_at int", visits)
+    deletions = table(spark, "id string, deleted_at int", [("x", 2), ("x", 1), ("y", 0), (None, 9), ("z", 9)])
+    first = latest = LinkedCorpus.build(RecordLinkage(["name"], []), catalogue, crawl, f"{tmp_path}/1")
+    for version in (2, 3):
+        latest = latest.retract(catalogue, crawl, deletions, f"{tmp_path}/{version}")
+        assert bag(latest.links) == bag([("1", "x", 0.25), ("2", "y", 0.0)])
+    clusters = {"a:1": "a:1", "b:x": "a:1", "a:2": "a:2", "b:y": "a:2"}
+    assert bag(latest.changes_since(first)) == bag((node, "a:1", new, 1, "split") for node, new in clusters.items())

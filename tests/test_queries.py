@@ -40,7 +40,6 @@ EXPECTED = {
     records.dedupe_crawled_records: records_sql.CRAWL_DUPLICATES,
     records.link_records_to_graph: records_sql.TITLE_TO_LABEL_LINKS,
     records.link_by_rare_tokens: records_sql.RARITY_WEIGHTED_LINKS,
-    records.link_by_character_grams: records_sql.TRIGRAM_LINKS,
     records.nearest_records: records_sql.NEAREST_PAPERS,
     records.probe_saved_index: records_sql.BEST_TITLE_MATCHES,
     records.mutual_best_links: records_sql.MUTUAL_BEST_LINKS,
@@ -90,6 +89,8 @@ EXPECTED = {
     graphs.graph_release_diff: graphs_sql.RELEASE_DIFF,
     graphs.merge_graphs: graphs_sql.MERGED_GRAPH,
     graphs.resolve_redirects: graphs_sql.REDIRECT_TARGETS,
+    graphs.repair_broken_references: graphs_sql.REFERENCE_REPAIRS,
+    graphs.discover_link_keys: graphs_sql.LINK_KEYS,
     graphs.sameas_closure: graphs_sql.SAMEAS_GROUPS,
     streams.stream_graph_matches: graphs_sql.MATCH_SCORES,
     files.read_records: files_sql.CSV_RECORDS,
@@ -124,6 +125,7 @@ EXPECTED = {
     clusters.cluster_crawl_duplicates: clusters_sql.CRAWL_CLUSTERS,
     clusters.cluster_cohesion: clusters_sql.CLUSTER_COHESION,
     clusters.update_clusters: clusters_sql.CLUSTER_CHANGES,
+    clusters.retract_records: clusters_sql.CLUSTERS_AFTER_DELETIONS,
     clusters.evaluate_clusters: clusters_sql.CLUSTER_SCORES,
     clusters.golden_records: clusters_sql.GOLDEN_RECORDS,
     learning.learn_distance_threshold: learning_sql.BEST_THRESHOLD_SCORES,

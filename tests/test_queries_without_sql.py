@@ -7,9 +7,21 @@ from statistics import fmean
 import pandas as pd
 import pytest
 
-from samewise.queries import clusters, features, graphs, learning, profiling, profiling_sql, quality, records, streams
+from samewise.queries import (
+    clusters,
+    features,
+    graph_profiles,
+    graphs,
+    learning,
+    profiling,
+    profiling_sql,
+    quality,
+    records,
+    records_sql,
+    streams,
+)
 from samewise.queries import common_sql as sql
-from tests.helpers import bag, database, sequential_centers, sequential_one_to_one
+from tests.helpers import bag, database, sequential_centers, sequential_one_to_one, sequential_review
 
 
 @pytest.fixture(scope="module")
@@ -39,8 +51,9 @@ def area_under_roc(scores: list[float], truth: list[bool]) -> float:
         (records.link_records_by_minhash, sql.PAPER_LINKS),
         (graphs.name_candidates_by_minhash, sql.name_pairs()),
         (streams.stream_link_both_sources, sql.OFFER_LINKS),
+        (records.link_by_character_grams, records_sql.TRIGRAM_LINKS),
     ],
-    ids=["papers", "names", "offer feeds"],
+    ids=["papers", "names", "offer feeds", "trigrams"],
 )
 def test_minhash_jobs_miss_few_links_and_no_equal_sets(spark, folder, exact, job, every_link):
     found, expected = bag(job(spark, folder)), bag(exact(every_link))
@@ -48,6 +61,39 @@ def test_minhash_jobs_miss_few_links_and_no_equal_sets(spark, folder, exact, job
     assert all(distance > 0 for _, _, distance in expected - found)
 
 
+def test_the_whole_minhash_job_finds_most_paper_links_and_no_others(spark, folder, exact):
+    rows, expected = records.link_records_minhash(spark, folder).collect(), bag(exact(sql.PAPER_LINKS))
+    found = bag(row[:3] for row in rows)
+    assert found <= expected and found.total() >= 0.9 * expected.total()
+    assert all(distance > 0 for _, _, distance in expected - found)
+    assert all(row.n_agree in ((1, 2, 3) if row.distance else (3,)) for row in rows)
+    assert fmean(row.n_agree / 3 + row.distance for row in rows if row.distance) == pytest.approx(1, abs=0.1)
+
+
+def test_the_whole_minhash_job_finds_most_graph_matches_and_no_others(spark, folder, exact):
+    rows = graphs.link_graphs_minhash(spark, folder).collect()
+    expected = bag(exact(f"SELECT entity_a, entity_b, pred_sim, obj_sim FROM {sql.MATCHES}"))
+    assert bag(row[:4] for row in rows) <= expected and len(rows) >= 0.9 * expected.total()
+    assert all(row.n_agree in ((3,) if row.entity_a == row.entity_b else (1, 2, 3)) for row in rows)
+
+
+def test_apply_reviewed_matches(spark, folder, exact):
+    edges = [(f"a:{id_a}", f"b:{id_b}", distance) for id_a, id_b, distance in exact(sql.PAPER_LINKS)]
+    nodes = {f"{side}:{key}" for side, key, *_ in exact(sql.PAPER_TOKENS)}
+    confirmed = exact("SELECT 'a:' || id_a, 'b:' || id_b FROM paper_gold")
+    assert bag(clusters.apply_reviewed_matches(spark, folder)) == bag(sequential_review(edges, confirmed, nodes))
+
+
+def test_the_language_filter_keeps_no_blank_node_object(spark, folder):
+    kinds = graph_profiles.english_triples(spark, folder).select("object_kind").distinct()
+    assert bag(kinds) == bag([("iri",), ("literal",)])
+
+
+@pytest.mark.parametrize("job", [features.profile_tokens, features.profile_content_tokens])
+def test_the_tokens_of_different_versions_of_an_id_stay_apart(spark, folder, job):
+    assert max(bag(job(spark, folder).drop("token")).values()) == 1
+
+
 def test_one_to_one_links(spark, folder, exact):
     assert bag(records.one_to_one_links(spark, folder)) == bag(sequential_one_to_one(exact(sql.OFFER_LINKS)))
 
@@ -126,10 +172,11 @@ def test_predicate_overlaps_are_close(spark, folder, exact):
     assert min(estimates.values()) >= 0.3
 
 
-def test_few_links_are_simply_counted(spark, folder, exact):
-    distances = [distance for _, _, distance in exact(sql.PAPER_LINKS)]
-    expected = [(percent, sum(distance < percent / 100 for distance in distances)) for percent in (15, 30, 45)]
-    assert bag(profiling.estimate_link_count(spark, folder)) == bag(expected)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_link_counts_are_close(spark, data_dir, scale):
+    distances = [row.distance for row in records.link_records_exact(spark, str(data_dir / scale)).collect()]
+    expected = {percent: sum(distance < percent / 100 for distance in distances) for percent in (15, 30, 45)}
+    assert dict(profiling.estimate_link_count(spark, str(data_dir / scale)).collect()) == pytest.approx(expected, rel=0.1)
 
 
 def test_the_offer_matcher_beats_the_threshold_on_held_out_offers(spark, folder, exact):

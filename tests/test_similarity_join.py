@@ -7,6 +7,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from samewise.functions.minhash import minhash_signature
+from samewise.functions.text import character_grams
+from samewise.operators.cascade import name_tokens
+from samewise.operators.sides import split_sides
 from samewise.operators.similarity import (
     EXACT,
     MinHash,
@@ -19,6 +22,9 @@ from samewise.operators.similarity import (
     similarity_self_join,
 )
 from samewise.operators.similarity.index import SimilarityIndex
+from samewise.operators.similarity.join import link_sets
+from samewise.operators.triples import entity_names
+from samewise.queries.dataset import Dataset
 from samewise.storage import checkpoint_sized
 from tests.helpers import all_pairs_join, bag, table
 
@@ -131,6 +137,25 @@ def test_minhash_finds_only_true_links_and_more_with_more_tables(spark, any_limi
     assert many.total() >= 0.98 * exact.total()
 
 
+def test_bucket_pairs_grow_little_faster_than_the_data(spark, data_dir):
+    def bucket_pairs(scale: str) -> list[int]:
+        data = Dataset(spark, str(data_dir / scale))
+        grams = [offers.withColumn("tokens", character_grams("name")) for offers in data.offers]
+        names = split_sides(name_tokens(entity_names(data.triples)))
+        searches = (MinHash().keys(TokenSets.of(*sides), limit) for sides, limit in ((grams, 0.45), (names, 0.3)))
+        return [keys.side("a").join(keys.side("b"), "meeting").count() for keys in searches]
+
+    growth = [large / small for small, large in zip(bucket_pairs("sf0.01"), bucket_pairs("sf0.1"))]
+    assert max(growth) <= 20, growth
+
+
+def test_a_minhash_link_has_the_distance_of_its_closest_rows_even_if_they_never_met(spark):
+    rows = spark.range(300).selectExpr("id", "transform(sequence(1, 10), n -> id || '-' || n) AS tokens")
+    versions = rows.selectExpr("id", "explode(array(slice(tokens, 1, 7), slice(tokens, 5, 6))) AS tokens")
+    links = link_sets(TokenSets.of(rows, versions), 0.45, MinHash(tables=1))
+    assert bag(links) == bag((n, n, 0.3, 1) for n in range(300))
+
+
 def test_signatures_estimate_the_similarity(spark):
     rows = table(spark, PROFILES, [(1, list("abcdef")), (2, list("fedcbaa")), (3, list("abc")), (4, list("xyz"))])
     whole, reordered, half, other = (row[0] for row in rows.select(minhash_signature("tokens", 400)).collect())
@@ -141,7 +166,10 @@ def test_signatures_estimate_the_similarity(spark):
 
 
 def test_minhash_settings():
-    assert MinHash().recall(0.5) == 0.875
+    assert MinHash(3).tuned(0.5).recall(0.5) == 0.875
+    for limit in (0.1, 0.3, 0.45):
+        derived = MinHash().tuned(limit)
+        assert derived.recall(limit) >= 0.9 and derived.recall(0.9) < 0.001
     with pytest.raises(ValueError):
         MinHash(tables=0)
 

@@ -1,11 +1,12 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from samewise.operators.similarity import MinHash
 from samewise.plans.record_linkage import RecordLinkage
 from samewise.sources.filesystem import Files
-from samewise.storage import checkpoint_sized
+from samewise.storage import checkpoint_sized, shared_folder
 from samewise.streaming import tables
 from samewise.streaming.crawl import Catalogue, CrawlLinks, CurrentLinks, DailyMatchRate
 from samewise.streaming.graphs import DumpProfiles, GraphMatches, save_base_graph
@@ -119,6 +120,35 @@ def test_two_feeds_link_whichever_record_comes_first(spark, tmp_path):
         TwoFeedLinks(spark, BY_NAME, str(tmp_path))
 
 
+def test_a_small_batch_compares_no_old_pair_and_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
+    compared, verify = [], TwoFeedLinks._links
+    monkeypatch.setattr(
+        TwoFeedLinks, "_links", lambda job, pairs, batch: compared.append(pairs.count()) or verify(job, pairs, batch)
+    )
+    shared = Path(shared_folder(spark))
+    scratch_before = set(shared.glob("*/rdd-*"))
+    history = [(str(n), f"model{n} size{n}", 1) for n in range(500)]
+    for rows_a, rows_b in ((history, history), ([("new", "model7 size7", 2)], [])):
+        job = TwoFeedLinks(spark, RecordLinkage(["name"], [], method=MinHash()), str(tmp_path))
+        feeds = arrived(crawl(spark, *rows_a), tmp_path / "a"), arrived(crawl(spark, *rows_b), tmp_path / "b")
+        job.start(*feeds).awaitTermination()
+    assert compared == [500, 1] and job.table.read().count() == 501
+    assert bag(spark.read.parquet(*map(str, tmp_path.glob("links/batches/1/*")))) == bag([("new", "7", 0.0)])
+    assert set(shared.glob("*/rdd-*")) == scratch_before
+
+
+def test_a_sharded_table_opens_only_the_shards_of_the_wanted_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_INTERVAL", 2)
+    stored = tables.ShardedTable(spark, str(tmp_path), "id long", "id", shards=8)
+    for batch in range(4):
+        stored.commit(batch, spark.range(200))
+    rows = stored.read(checkpoint_sized(spark.range(5, 6)))
+    assert bag(rows) == bag([(5,)] * 4) and stored.read().count() == 800
+    assert len({file.split("/")[-2] for file in rows.inputFiles()}) == 1
+    with pytest.raises(ValueError, match="another number of shards"):
+        tables.ShardedTable(spark, str(tmp_path), "id long", "id", shards=4)
+
+
 def test_a_triple_delivered_again_in_another_spelling_counts_once(spark, tmp_path):
     # The line "<broken" is made up to be quarantined.
     for lines in (['<x:/s> <x:/p> "é" .', "<broken"], ['<x:/s>\t<x:/p> "\\u00E9". # again', '<x:/s> <x:/p> "é"@en .']):
@@ -142,3 +172,4 @@ def test_new_facts_create_change_and_withdraw_matches(spark, tmp_path):
     assert deliver(("Cat", "eats", "fish"), ("Lynx", "eats", "fish")) == {"Cat": (1.0, 0.5), "Lynx": (1.0, 0.5)}
     later = [("Cat", "eats", "fish"), ("Cat", "eats", "mice"), ("Lynx", "eats", "hares"), ("Owl", "eats", "mice")]
     assert deliver(*later) == {"Cat": (0.5, 1.0), "Owl": (1.0, 0.5)}
+    assert spark.read.parquet(str(tmp_path / "attributes"), recursiveFileLookup=True).count() == 5
