@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samewise.operators.skew import lookup_join
-from samewise.storage import SizedTable, checkpoint_sized
+from samewise.storage import SizedTable, checkpoint_sized, new_folder, write_sized
 
 
 def star_components(edges: DataFrame) -> SizedTable:
@@ -27,7 +27,8 @@ def star_components(edges: DataFrame) -> SizedTable:
         if changed is None:
             idle_steps += 1
         else:
-            stars, idle_steps = checkpoint_sized(changed.distinct()), 0
+            # Unlike a checkpoint, a written table resets Spark's size estimate, which every step would square.
+            stars, idle_steps = write_sized(changed.distinct(), new_folder(edges.sparkSession, "stars")), 0
     return stars
 
 

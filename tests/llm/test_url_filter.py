@@ -42,6 +42,11 @@ def test_components_equal_those_of_a_sequential_search(spark, any_limits):
     assert bag(roots) == bag(pair for pair in smallest_reachable(range(300), edges).items() if pair[0] != pair[1])
 
 
+def test_a_long_chain_collapses_in_few_steps(spark):
+    chain = spark.range(5_000).selectExpr("id * 7919 % 5003", "(id + 1) * 7919 % 5003")
+    assert bag(star_components(chain).frame.groupBy("root").count()) == bag([(0, 5_000)])
+
+
 def test_declared_aliases_are_read_and_resolved(spark):
     cases = {
         "<LINK href='//b.test/x?a=1&amp;b=2' REL='Canonical' />": ["https://b.test/x?a=1&b=2"],
@@ -50,10 +55,12 @@ def test_declared_aliases_are_read_and_resolved(spark):
         canonical("?page=1"): ["https://a.test/dir/sub/page?page=1"],
         """<meta http-equiv="Refresh" content="0; URL='next'">""": ["https://a.test/dir/sub/next"],
         '<meta http-equiv="refresh" content="30"><link rel="stylesheet" href="s.css">' + canonical(""): [],
-        f"<!-- {canonical('/no')} --><script>'{canonical('/no')}'</script>{canonical('http://c.test')}": ["http://c.test"],
+        f"<!-- {canonical('/no')} --><script>'{canonical('/no')}'</script>": [],
+        canonical("http://c.test"): ["http://c.test"],
     }
     pages = table(spark, "html string", [(html,) for html in cases])
-    assert dict(pages.select("html", declared_aliases(F.lit("https://a.test/dir/sub/page?x"), F.col("html"))).collect()) == cases
+    targets = declared_aliases(F.lit("https://a.test/dir/sub/page?x"), F.col("html"))
+    assert dict(pages.select("html", targets).collect()) == cases
 
 
 def test_blocks_reach_aliases_but_not_what_is_explicitly_allowed(spark, any_limits):
@@ -64,24 +71,25 @@ def test_blocks_reach_aliases_but_not_what_is_explicitly_allowed(spark, any_limi
         ("http://short.test/1", "", "block", "http://bad.test/casino"),
         ("http://good.test/review", canonical("http://bad.test/casino"), "allow", None),
         ("http://bad.test/help/faq", "", "allow", None),
-        ("http://door.test/", '<meta http-equiv=refresh content="0;url=//bad.test/new">', "block", "http://bad.test/new"),
+        ("http://door.test/", '<meta http-equiv=refresh content="0;//bad.test/new">', "block", "http://bad.test/new"),
         ("http://mirror.test/a?page=2", canonical("http://mirror.test/b"), "allow", None),
         ("http://tie.test/", "", "allow", None),
         (None, canonical("http://bad.test/casino"), "allow", None),
     ]
-    rules = [("BAD.test/", "block"), ("bad.test/help/", "allow"), ("good.test", "allow"), (None, "block"), ("test", None)]
-    rules += [("tie.test/", "block"), ("tie.test/", "allow")]
-    hops = ["http://short.test/1", "http://hop.test/", "http://short.test/1", None, "http://hop.test", "http://mirror.test/a"]
+    rules = [("BAD.test/", "block"), ("bad.test/help/", "allow"), ("good.test", "allow")]
+    rules += [("tie.test/", "block"), ("tie.test/", "allow"), (None, "block"), ("test", None)]
+    hops = ["http://short.test/1", "http://hop.test/", "http://short.test/1"]
+    hops += [None, "http://hop.test", "http://mirror.test/a"]
     pages = table(spark, PAGES, [(i, url, html) for i, (url, html, _, _) in enumerate(cases)])
     judged = judge_pages(pages, table(spark, RULES, rules), table(spark, "a string, b string", zip(hops, hops[1:])))
-    assert bag(judged.select("page_id", "verdict", "blocked_alias")) == bag((i, *case[2:]) for i, case in enumerate(cases))
+    assert bag(judged.drop("host", "path", "rule")) == bag((i, *case[2:]) for i, case in enumerate(cases))
 
 
 @pytest.mark.parametrize("copies", [0, 2])
 def test_odd_urls_are_split_and_ruled_as_documented(spark, copies):
-    urls = [None, "", "example.net/", "://", "x://NET/", "http://a.net", "http://b.net?/", "http://internet/", "a://b://c.net/"]
+    urls = [None, "", "example.net/", "://", "x://NET/", "http://a.net", "http://b.net?/", "http://internet/"]
     urls += ["http://É.Example.NET/en/#x", "http://c.example.net/EN/", "http://d.net:8080/", "http://e.org/fr/\n?"]
-    urls += ["http://" + "a." * 20_000 + "net/" + "b/" * 20_000]
+    urls += ["a://b://c.net/", "http://" + "a." * 20_000 + "net/" + "b/" * 20_000]
     rows = [(i or None, url) for i, url in enumerate(urls)] * copies
     pages = table(spark, PAGES, [(*row, "<link " * 20_000) for row in rows])
     pages = pages.withColumns(dict.fromkeys(("host", "rule", "verdict", "targets"), F.lit(0)))
