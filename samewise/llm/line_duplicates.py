@@ -46,7 +46,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, family_lines:
     texts = on_all_cores(texts_of(docs)).select(document_key().alias("key"), "text")
     with releasing_shuffles(docs.sparkSession):
         lines = store_columns(line_sets(texts, share).withColumn("line", F.monotonically_increasing_id()), "lines")
-        equal_sets = lines.groupBy("digest").agg(F.expr("min(struct(key, line_no, line)) AS first"), F.expr("count(*) n"))
+        equal_sets = lines.groupBy("digest").agg(
+            F.expr("min(struct(key, line_no, line)) AS first"), F.expr("count(*) AS n")
+        )
         marked = lookup_join(lines, checkpoint_sized(equal_sets.where("n > 1").drop("n")), ["digest"], "left")
         copies = marked.selectExpr("struct(key, line_no) AS later", "struct(first.key, first.line_no) AS earlier")
         sets = marked.where("coalesce(line = first.line, true) AND size(prefix) > 0").selectExpr(
@@ -122,14 +124,15 @@ class _LineJoin:
         """
         p, q = self.threshold.as_integer_ratio()
         smallest = "size" if as_smaller else f"({p}L * size + {q - 1}) div {q}"
-        banded = sets.selectExpr("*", f"explode(sequence(int(log2({smallest} + 0.5D)), int(log2(size + 0.5D)))) AS band")
+        bands = f"sequence(int(log2({smallest} + 0.5D)), int(log2(size + 0.5D)))"
         bitmap = (
             "if(band < 6, bits0 ^ bits1 ^ bits2 ^ bits3, if(band < 7, bits0 ^ bits2, bits0)) AS bits0,"
             "if(band < 6, 0L, if(band < 7, bits1 ^ bits3, bits1)) AS bits1,"
             "if(band < 7, 0L, bits2) AS bits2, if(band < 7, 0L, bits3) AS bits3"
         )
         return (
-            banded.selectExpr("*", "posexplode(prefix) AS (position, word)")
+            sets.selectExpr("*", f"explode({bands}) AS band")
+            .selectExpr("*", "posexplode(prefix) AS (position, word)")
             .where(self._suffices("rest - position", f"size + greatest({smallest}, shiftleft(1L, band))"))
             .selectExpr(
                 "shiftleft(bigint(word), 8) + band AS bucket",
@@ -164,17 +167,18 @@ class _LineJoin:
         places = lookup_join(self.lines.select("line", "key", "line_no"), needed.select("line"), ["line"], "left_semi")
         wanted = checkpoint_sized(places.groupBy("key").agg(F.expr("collect_list(struct(line, line_no)) AS wanted")))
         found = lookup_join(self.texts, wanted, ["key"], "left").where("wanted IS NOT NULL")
+        chosen = "inline(transform(wanted, it -> struct(it.line, struct(key, it.line_no), lines[it.line_no])))"
         words = checkpoint(
             found.select("key", "wanted", computed_once(F.split("text", "\n")).alias("lines"))
-            .selectExpr("key", "inline(transform(wanted, one -> struct(one.line, one.line_no, lines[one.line_no] AS text)))")
-            .select("line", F.struct("key", "line_no").alias("place"), F.array_distinct(lower_case_words("text")).alias("words"))
+            .selectExpr(f"{chosen} AS (line, place, text)")
+            .select("line", "place", F.array_distinct(lower_case_words("text")).alias("words"))
         )
         hot = HotKeys.find(needed.frame, ["line"], "max(count)")
         for end in "ab":
             pairs = hot.join(pairs, words.toDF(end, f"place_{end}", f"words_{end}"), [end])
-        similar = pairs.where(self._suffices("size(array_intersect(words_a, words_b))", "size(words_a) + size(words_b)"))
+        is_similar = self._suffices("size(array_intersect(words_a, words_b))", "size(words_a) + size(words_b)")
         return _one_match_per_line(
-            similar.selectExpr(
+            pairs.where(is_similar).selectExpr(
                 "if(place_a > place_b, a, b) AS line",
                 "greatest(place_a, place_b) AS later",
                 "least(place_a, place_b) AS earlier",

@@ -92,7 +92,7 @@ def _describe(texts: pa.Array, rarity: np.ndarray, threshold: Fraction) -> pa.Ar
     may_miss = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
     in_prefix = shareable & (arrays.positions_of(offsets) <= np.repeat(may_miss, sizes))
     bit, bitmap_word = np.uint64(1) << (words & 63), (words >> 6) % BITMAP_WORDS
-    running = (np.bitwise_xor.accumulate(np.append(np.uint64(0), bit * (bitmap_word == i))) for i in range(BITMAP_WORDS))
+    running = (np.bitwise_xor.accumulate(np.insert(bit * (bitmap_word == i), 0, 0)) for i in range(BITMAP_WORDS))
     described = arrays.as_struct(
         size=sizes,
         digest=set_digests(words, offsets),

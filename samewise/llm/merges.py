@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from samewise.llm.arrays import as_lists, as_strings, from_lists, from_strings, rows_as_lists
+from samewise.llm.arrays import as_strings, from_lists, from_strings, rows_as_lists
 
 # Up to this many symbols, scanning an agenda for its best pair is cheaper than keeping it in a heap.
 SCANNED_AGENDA_SYMBOLS = 48

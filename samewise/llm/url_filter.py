@@ -66,7 +66,7 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         labels=r"coalesce(max(size(split(domain, '[.]'))), 1)",
     )
     lengths = parsed.frame.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
-    domains = f"array_distinct(transform(sequence(1, {parsed.measures['labels']}), n -> substring_index(host, '.', -n)))"
+    domains = f"transform(sequence(1, {parsed.measures['labels']}), n -> substring_index(host, '.', -n))"
     visits = urls.select("url", host_of(F.col("url")).alias("host")).selectExpr("url", f"explode({domains}) AS domain")
     prefixes = (
         lookup_join(visits, checkpoint_sized(lengths), ["domain"])

@@ -33,7 +33,8 @@ def address_of(url: Column) -> Column:
     host = F.regexp_replace(host_of(url), r"^(www|m)\.(?=.*\.)|\.?(:80|:443)?\z", "")
     path = F.regexp_replace(path_of(url), r"/(index\.(html?|php))?\z", "")
     parameters = F.filter(F.split(_part(url, 3), "&"), lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETERS))
-    return F.when(host != "", F.concat_ws("?", F.concat(host, path), F.nullif(F.array_join(parameters, "&"), F.lit(""))))
+    query = F.nullif(F.array_join(parameters, "&"), F.lit(""))
+    return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
 
 
 def declared_aliases(url: Column, html: Column) -> Column:

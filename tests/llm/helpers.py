@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import table
 
 # Names that the operators use themselves, and two that need quoting.
-CLASHING_COLUMNS = (
-    "key", "row", "file", "size", "score", "kept", "digest", "result", "line", "node", "label", "_metadata", "a.b", "c d"
-)
+CLASHING_COLUMNS = (*"key row file size score kept digest result line node label _metadata".split(), "a.b", "c d")
 
 
 def prose(seed: int, length: int, line_words: int = 12) -> str:
@@ -57,7 +55,8 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
 
 
 def is_similar(a: set, b: set, percent: int = 80) -> bool:
-    return bool(a) and 100 * len(a & b) >= percent * len(a | b)
+    shared = len(a & b)
+    return bool(a) and 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
 def smallest_reachable(nodes: Iterable, edges: Iterable[tuple]) -> dict:

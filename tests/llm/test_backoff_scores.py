@@ -12,7 +12,8 @@ def ngram_counts(texts: list, order: int) -> Counter:
     """The n-grams of all orders; the empty one counts the words."""
     counts = Counter()
     for words in map(words_of, texts):
-        counts.update(tuple(words[end - n : end]) for end in range(1, len(words) + 1) for n in range(min(order, end) + 1))
+        for end in range(1, len(words) + 1):
+            counts.update(tuple(words[end - n : end]) for n in range(min(order, end) + 1))
     return counts
 
 
@@ -30,8 +31,8 @@ def log_score(text: str | None, counts: Counter, order: int, leave_out: bool) ->
 
 
 def assert_scores(scored, rows: list[tuple], training: list[tuple], order: int) -> None:
-    counts = ngram_counts([text for _, text in training], order)
-    expected = sorted((str(i), len(words_of(text)), log_score(text, counts, order, rows is training)) for i, text in rows)
+    counts, leave_out = ngram_counts([text for _, text in training], order), rows is training
+    expected = sorted((str(i), len(words_of(text)), log_score(text, counts, order, leave_out)) for i, text in rows)
     found = sorted((str(row.doc_id), row.n_words, row.log10_score) for row in scored.collect())
     assert found == [(doc_id, n_words, pytest.approx(score)) for doc_id, n_words, score in expected]
 

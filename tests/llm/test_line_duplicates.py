@@ -14,7 +14,7 @@ def cleaned_by_brute_force(rows: list[tuple], percent: int = 80) -> list[tuple]:
         kept = []
         for line in (row[1] or "").split("\n"):
             words = frozenset(words_of(line, lower=True))
-            if not any(is_similar(words, other, percent) for other in earlier if len(other) < 3 * len(words) < 9 * len(other)):
+            if not any(is_similar(words, other, percent) for other in earlier):
                 kept.append(line)
             earlier.add(words)
         cleaned[row] = "\n".join(kept)
@@ -53,7 +53,8 @@ def test_the_strategies_for_large_data_remove_the_same_lines(spark, tiny_limits)
 
 @pytest.mark.parametrize("rows", [[], [*ODD_DOCUMENTS, (10, "a b c d\n\nD C B A e\n\nb c d e f a\na b c\nONE")]])
 def test_odd_rows_have_the_documented_results(spark, rows):
-    assert bag(remove_similar_lines(documents(spark, rows)).select("doc_id", "text")) == bag(cleaned_by_brute_force(rows))
+    cleaned = remove_similar_lines(documents(spark, rows)).select("doc_id", "text")
+    assert bag(cleaned) == bag(cleaned_by_brute_force(rows))
 
 
 def test_a_family_with_a_billion_similar_pairs_is_not_listed(spark):

@@ -88,7 +88,8 @@ def test_without_labels_every_line_is_undecided(spark):
 
 def test_the_training_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, "c"), (3, "d"), (4, None), (None, "e")])
-    labels = table(spark, "doc_id long, label int", [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (9, 1), (None, 1)])
+    marks = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (9, 1), (None, 1)]
+    labels = table(spark, "doc_id long, label int", marks)
     assert bag(labelled_sample(docs, labels, 10)) == bag([(1, 1, "a"), (4, 0, "")])
     assert labelled_sample(docs, labels, 1).count() == 1
 
@@ -98,4 +99,5 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
     scored = queries.quality_scores(spark, str(data_dir / "sf0.01")).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in scored if row.held_out and row.doc_id in labels]) > 0.97
+    tested = [row for row in scored if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.97

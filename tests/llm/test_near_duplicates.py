@@ -10,6 +10,8 @@ from samewise.llm.near_duplicates import drop_near_duplicates, near_duplicate_gr
 from tests.helpers import bag
 from tests.llm.helpers import ODD_DOCUMENTS, documents, is_similar, prose, smallest_reachable, words_of
 
+AT_THE_THRESHOLD = [(11, "a b c d e f g h"), (12, "a b c d e f g h i")]
+
 
 def shingles(text: str | None) -> set[tuple]:
     words = words_of(text, lower=True)
@@ -47,7 +49,7 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark, any_limits):
     assert bag(near_duplicate_groups(documents(spark, rows))) == bag(expected)
 
 
-@pytest.mark.parametrize("rows", [[], [*ODD_DOCUMENTS, (10, "ONE "), (11, "a b c d e f g h"), (12, "a b c d e f g h i")]])
+@pytest.mark.parametrize("rows", [[], [*ODD_DOCUMENTS, (10, "ONE "), *AT_THE_THRESHOLD]])
 def test_odd_rows_have_the_documented_results(spark, rows):
     assert bag(near_duplicate_groups(documents(spark, rows))) == bag(groups_by_brute_force(rows))
 
@@ -59,7 +61,8 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_neither_near_copies_nor_shared_boilerplate_are_compared_in_pairs(spark):
     family, boilerplate = (prose(seed, 44, line_words=44) for seed in (1, 2))
-    text = f"if(id % 2 = 0, '{family} own' || id, '{boilerplate} ' || concat_ws(' ', cast(sequence(id * 9, id * 9 + 11) AS array<string>)))"
+    own_words = "array_join(transform(sequence(1, 12), n -> id || '-' || n), ' ')"
+    text = f"if(id % 2 = 0, '{family} own' || id, '{boilerplate} ' || {own_words})"
     docs = spark.range(40_000).selectExpr("id AS doc_id", f"{text} AS text")
     assert near_duplicate_groups(docs).where("component_id != if(doc_id % 2 = 0, 0, doc_id)").count() == 0
 

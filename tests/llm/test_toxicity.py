@@ -52,8 +52,8 @@ def test_odd_rows_score_like_any_clean_text(spark, rows):
 
 
 def test_a_learned_stem_catches_forms_that_the_labels_never_showed(spark):
-    rows = [(i, prose(i, 80) + (f" zorgb{prose(-i, 1)} zorgb{prose(-i - 1, 1)}" if i % 4 == 0 else "")) for i in range(80)]
-    docs = documents(spark, rows)
+    insults = {i: f" zorgb{prose(100 + i, 1)} zorgb{prose(200 + i, 1)}" for i in range(0, 80, 4)}
+    docs = documents(spark, [(i, prose(i, 80) + insults.get(i, "")) for i in range(80)])
     lexicon = Lexicon.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS label"))
     unseen = documents(spark, [(1, prose(500, 80) + " Z0RGBISH zorgbly"), (2, prose(501, 80))])
     assert [row.score > 0.5 for row in sorted(lexicon.score(unseen).collect())] == [True, False]
