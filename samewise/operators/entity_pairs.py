@@ -65,7 +65,8 @@ def object_scores_in_rows(attributes: DataFrame, pairs: SizedTable) -> DataFrame
     bundles = skew_join(uses, words, [*ENTITY, "token"]).groupBy(*ENTITY, "pred", "bundle").count()
 
     common = _common_predicates(attributes, pairs)[1].selectExpr(*PAIR, "smaller", "pred", PAIR_ENDS)
-    compared = checkpoint(tiled_join(checkpoint(common), checkpoint(bundles), [*ENTITY, "pred"]).drop("pred").distinct())
+    reached = tiled_join(checkpoint(common), checkpoint(bundles), [*ENTITY, "pred"])
+    compared = checkpoint(reached.drop("pred").distinct())
     shared = (
         tiled_join(compared.where("side = smaller"), words, [*ENTITY, "bundle"])
         .selectExpr(*PAIR, *OTHER_ENTITY, "token")

@@ -26,7 +26,8 @@ def discover_link_keys(profiles: GraphProfiles, min_percent: int = 1) -> DataFra
         .agg(F.expr("struct(bit_xor(xxhash64(1, obj)), bit_xor(xxhash64(2, obj))) AS value"))
     )
     common = f"100 * n_a >= {min_percent * total_a}L AND 100 * n_b >= {min_percent * total_b}L"
-    values = lookup_join(values, checkpoint_sized(values.groupBy("pred").agg(*per_side).where(common)), ["pred"], "left_semi")
+    eligible = checkpoint_sized(values.groupBy("pred").agg(*per_side).where(common))
+    values = lookup_join(values, eligible, ["pred"], "left_semi")
     # A value that one side lacks links nothing, alone or with another.
     shared = checkpoint_sized(values.groupBy("pred", "value").agg(*held_by_sides()).where("in_a AND in_b"))
     return (

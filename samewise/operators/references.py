@@ -19,7 +19,8 @@ def find_repairs(triples: DataFrame, matches: DataFrame, namespace: str) -> Data
     entities = checkpoint_sized(entity_iris(triples))
 
     def by_name(rows: DataFrame, iri: str, how: str) -> DataFrame:
-        return lookup_join(checkpoint(rows.withColumn("entity", local_name(iri))), entities.select("entity"), ["entity"], how)
+        named = checkpoint(rows.withColumn("entity", local_name(iri)))
+        return lookup_join(named, entities.select("entity"), ["entity"], how)
 
     references = triples.where(_is_reference(namespace)).distinct().groupBy(F.col("object").alias("iri"))
     broken = by_name(references.agg(F.count("*").alias("n_references")), "iri", "left_anti")

@@ -38,7 +38,8 @@ def cluster_with_review(matches: SetMatches, confirmed: DataFrame) -> DataFrame:
         placed = store_columns(_moved(placed, merges, "root"), "nodes")
 
     names = checkpoint_sized(placed.groupBy("root").agg(F.min("node").alias("cluster_id")))
-    clusters = checkpoint(lookup_join(placed, names, ["root"]).join(twins, "node", "left").withColumn("first", F.coalesce("first", "node")))
+    named = lookup_join(placed, names, ["root"]).join(twins, "node", "left")
+    clusters = checkpoint(named.withColumn("first", F.coalesce("first", "node")))
     counted = skew_join(clusters, _overruled_links(edges, clusters), ["first", "cluster_id"], "left")
     return counted.selectExpr("node", "cluster_id", "reviewed", "coalesce(n_overruled, 0) AS n_overruled")
 

@@ -45,8 +45,9 @@ class TwinLinks:
         for side, twins in self.twins.items():
             numbered = number_rows(twins.frame.drop("n_twins"), [F.col("first"), F.col("id")], "place")
             places[side] = replace(twins, frame=suffixed(numbered, side))
-            starts = places[side].where(f"id_{side} = first_{side}")
-            blocks = lookup_join(blocks, starts.select(f"first_{side}", f"place_{side} AS start_{side}"), [f"first_{side}"])
+            first = f"first_{side}"
+            starts = places[side].where(f"id_{side} = {first}").select(first, f"place_{side} AS start_{side}")
+            blocks = lookup_join(blocks, starts, [first])
         return blocks, places
 
 

@@ -15,7 +15,7 @@ from samewise.storage import SizedTable, checkpoint, checkpoint_sized, write_tab
 
 @dataclass(frozen=True)
 class LinkedCorpus:
-    """One version of the tables ``links`` (``id_a``, ``id_b``, ``distance``) and ``clusters`` (``node``, ``cluster_id``)."""
+    """One version of ``links`` (``id_a``, ``id_b``, ``distance``) and ``clusters`` (``node``, ``cluster_id``)."""
 
     linkage: RecordLinkage
     links: DataFrame
@@ -60,7 +60,8 @@ class LinkedCorpus:
         degrees = link_edges(self.links).selectExpr("explode(array(node_a, node_b)) AS node").groupBy("node").count()
         old = earlier.clusters.withColumnRenamed("cluster_id", "old_cluster_id")
         nodes = checkpoint(old.join(self.clusters.join(degrees, "node", "left").fillna(0, ["count"]), "node", "left"))
-        change = "CASE WHEN min(cluster_id) != max(cluster_id) THEN 'split' WHEN any(cluster_id IS NULL) THEN 'shrunk' END"
+        change = """CASE WHEN min(cluster_id) != max(cluster_id) THEN 'split'
+                         WHEN any(cluster_id IS NULL) THEN 'shrunk' END"""
         changed = checkpoint_sized(nodes.groupBy("old_cluster_id").agg(F.expr(f"{change} AS change")).dropna())
         return lookup_join(nodes, changed, ["old_cluster_id"], "left").selectExpr(
             "node",

@@ -120,7 +120,8 @@ REFERENCE_REPAIRS = f"""
         SELECT entity_a, first(own_iri ORDER BY obj_sim DESC, entity_b) AS matched
         FROM {sql.MATCHES} JOIN entities ON entity = entity_b GROUP BY entity_a)
     SELECT iri, n_references,
-           CASE WHEN redirected IS NOT NULL THEN 'redirect' WHEN matched IS NOT NULL THEN 'match' ELSE 'none' END AS repair,
+           CASE WHEN redirected IS NOT NULL THEN 'redirect'
+                WHEN matched IS NOT NULL THEN 'match' ELSE 'none' END AS repair,
            coalesce(redirected, matched) AS target
     FROM broken LEFT JOIN redirects USING (iri) LEFT JOIN best USING (entity_a)
     WHERE entity_a NOT IN (SELECT entity FROM entities)"""

@@ -73,24 +73,22 @@ class ShardedTable(BatchTable):
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, shards: int = SHARDS) -> None:
         super().__init__(spark, folder, schema)
-        self._shard, self._shards = F.pmod(F.xxhash64(key), shards), shards
+        self._shard, self._column = F.pmod(F.xxhash64(key), shards), f"shard_of_{shards}"
         self._files = Files(spark)
         layouts = {found.split("/")[-1].partition("=")[0] for found in self._files.find(folder, "batches/*/*/shard*")}
         if layouts - {self._column}:
             raise ValueError(f"{folder} was written with another number of shards than {shards}")
 
-    @property
-    def _column(self) -> str:
-        return f"shard_of_{self._shards}"
-
     def _write(self, commits: Commits, batch: int, rows: DataFrame) -> None:
         sharded = rows.withColumn(self._column, self._shard).hint("rebalance", self._column)
         commits.write(str(batch), sharded, self._column)
 
     def _paths_for(self, groups: SizedTable | None) -> list[str]:
-        touched = [shard for (shard,) in groups.frame.select(self._shard).distinct().collect()] if groups else None
-        wanted = {f"{self._column}={shard}" for shard in (range(self._shards) if touched is None else touched)}
-        return [f"{path}/{name}" for path in self._paths() for name in self._files.find(path, "shard*") if name in wanted]
+        folders = [f"{path}/{name}" for path in self._paths() for name in self._files.find(path, "shard*")]
+        if groups is None:
+            return folders
+        touched = {str(shard) for (shard,) in groups.frame.select(self._shard).distinct().collect()}
+        return [folder for folder in folders if folder.rpartition("=")[2] in touched]
 
 
 class UpsertTable:

@@ -117,14 +117,17 @@ def test_matches_spread_along_a_chain_of_a_hundred_steps(spark, monkeypatch):
 
 def test_the_predicate_stage_never_reads_an_object(spark, any_limits):
     attributes = profiles_of(spark, OLDER * 2, NEWER).attributes.drop("obj")
-    scored = score_predicates(GraphProfiles.of_attributes(attributes), table(spark, PAIRS, [("New_York_City", "New_York")]))
+    pairs = table(spark, PAIRS, [("New_York_City", "New_York")])
+    scored = score_predicates(GraphProfiles.of_attributes(attributes), pairs)
     assert bag(scored) == bag([("New_York_City", "New_York", 0.6, 2)])
 
 
 @pytest.mark.parametrize("n", [20_000, 100_000])
 def test_a_pair_with_very_many_predicates_is_scored_in_linear_time(spark, n):
     items = (spark.range(first, first + n) for first in (0, n // 2))
-    rows = both_sides(*items).selectExpr("side", "id AS triple", "'List' AS entity", "'_' || id AS pred", "'w' || id AS obj")
+    rows = both_sides(*items).selectExpr(
+        "side", "id AS triple", "'List' AS entity", "'_' || id AS pred", "'w' || id AS obj"
+    )
     started = time.monotonic()
     scored = score_pairs(GraphProfiles.of_attributes(rows), table(spark, PAIRS, [("List", "List")]))
     assert bag(scored) == bag([("List", "List", 1 / 3, n // 2, 1.0)])

@@ -176,7 +176,8 @@ def test_predicate_overlaps_are_close(spark, folder, exact):
 def test_link_counts_are_close(spark, data_dir, scale):
     distances = [row.distance for row in records.link_records_exact(spark, str(data_dir / scale)).collect()]
     expected = {percent: sum(distance < percent / 100 for distance in distances) for percent in (15, 30, 45)}
-    assert dict(profiling.estimate_link_count(spark, str(data_dir / scale)).collect()) == pytest.approx(expected, rel=0.1)
+    estimates = profiling.estimate_link_count(spark, str(data_dir / scale))
+    assert dict(estimates.collect()) == pytest.approx(expected, rel=0.1)
 
 
 def test_the_offer_matcher_beats_the_threshold_on_held_out_offers(spark, folder, exact):
