@@ -7,6 +7,7 @@ a shuffle.
 
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -89,18 +90,19 @@ class LineQualityModel:
         return docs.where(self._function()("text")["score"] >= min_score)
 
     def _function(self) -> TextFunction:
-        return text_function(self._scores, "score double, line_scores array<double>")
-
-    def _scores(self, texts: pa.Array) -> dict:
-        lines = Lines.of(texts)
-        good = self.crf.marginals(with_neighbours(lines.shapes, lines.offsets), lines.offsets)
-        characters = arrays.list_sums(lines.lengths, lines.offsets)
-        every_line = np.zeros(len(lines.has_word))
-        every_line[lines.has_word] = good
-        return {
-            "score": arrays.list_sums(good * lines.lengths, lines.offsets) / np.maximum(characters, 1),
-            "line_scores": arrays.as_lists(pa.array(every_line, mask=~lines.has_word), lines.all_offsets),
-        }
+        return text_function(partial(_scores, self.crf), "score double, line_scores array<double>")
+
+
+def _scores(crf: ChainCrf, texts: pa.Array) -> dict:
+    lines = Lines.of(texts)
+    good = crf.marginals(with_neighbours(lines.shapes, lines.offsets), lines.offsets)
+    characters = arrays.list_sums(lines.lengths, lines.offsets)
+    every_line = np.zeros(len(lines.has_word))
+    every_line[lines.has_word] = good
+    return {
+        "score": arrays.list_sums(good * lines.lengths, lines.offsets) / np.maximum(characters, 1),
+        "line_scores": arrays.as_lists(pa.array(every_line, mask=~lines.has_word), lines.all_offsets),
+    }
 
 
 @dataclass(frozen=True)

@@ -93,15 +93,15 @@ class Lexicon:
         return per_document(docs, self._function())
 
     def _function(self) -> TextFunction:
-        matcher = PhraseMatcher(self.weights, self.exceptions)
+        matcher, weights, bias = PhraseMatcher(self.weights, self.exceptions), dict(self.weights), self.bias
 
         def scores(texts: pa.Array) -> dict:
             folded = fold_batch(texts).to_pylist()
             hits = [sorted(matcher.count(text).items()) for text in folded]
             n_words = np.array([text.count(" ") for text in folded])
-            totals = np.array([sum(self.weights[term] * count for term, count in found) for found in hits])
+            totals = np.array([sum(weights[term] * count for term, count in found) for found in hits])
             return {
-                "score": sigmoid(self.bias + totals * _length_factor(n_words)),
+                "score": sigmoid(bias + totals * _length_factor(n_words)),
                 "n_words": n_words,
                 "hits": pa.array(hits, pa.list_(pa.struct({"term": pa.string(), "occurrences": pa.int64()}))),
             }
