@@ -7,8 +7,9 @@ The groups are those that comparing every pair in every bucket would give, but f
    leave the bucket. The first pivot is the most central member, which links most of a family of
    near copies at once. Later passes take more and more pivots from outside the largest component.
 3. A bucket is finished when its remaining members all lie in one component.
-4. Documents that merely share boilerplate crowd a bucket without ever linking. They leave it as soon
-   as a count shows that too few of their shingles occur in any other crowding document.
+4. A bucket that is still crowded after the first pass holds documents that share much without being
+   similar, such as boilerplate or heavily edited copies. Its members are filed under their rarest
+   shingles instead, where any two similar ones must meet (Xiao et al., 2008) and few others do.
 """
 
 from dataclasses import dataclass
@@ -21,11 +22,15 @@ from samewise.llm.batches import document_key, texts_of
 from samewise.llm.components import star_components
 from samewise.llm.minhash import Sketcher
 from samewise.operators.skew import HotKeys, before_fan_out, lookup_join, on_all_cores
+from samewise.settings import HOT_KEY_ROWS
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized, releasing_shuffles, store_columns
 
 # The pivots per bucket in the second pass, and the factor by which each further pass takes more.
 PIVOTS = 16
 
+# A node's place in a bucket. ``reach`` is the most shingles that it can share with a partner found there.
+_MEMBER = ["bucket", "node", "size", "reach", "signature", "company", "component"]
+
 
 def near_duplicate_groups(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
@@ -78,19 +83,22 @@ def _link(nodes: DataFrame, texts: DataFrame, sketcher: Sketcher) -> SizedTable:
     # The more company a set has in its buckets, the closer it lies to the centre of its family.
     company = places.groupBy("node").agg(F.sum("count").alias("company"))
     suspects = checkpoint_sized(nodes.select("node", "key", "size", "signature").join(company, "node"))
-    hot_buckets = HotKeys.find(shared.frame, ["bucket"], "max(count)", "max(count)")
-    verifier = _Verifier(sketcher, _full_sets(texts, suspects, sketcher), hot_buckets)
-
-    members = places.drop("count").join(suspects.frame.drop("key"), "node").withColumn("component", F.col("node"))
-    roots, quota = star_components(places.limit(0)), 0
-    while (unfinished := _unfinished(members)).rows:
-        members = unfinished.frame
-        if quota == PIVOTS and unfinished.measures["most_outsiders"] > quota:
-            members = _unfinished(verifier.without_hopeless(members, f"outsiders > {quota}")).frame
+    search = _BucketSearch(sketcher, _full_sets(texts, suspects, sketcher))
+
+    members = places.join(suspects.frame, "node").withColumns({"component": F.col("node"), "reach": F.col("size")})
+    roots, quota = SizedTable(places.selectExpr("node", "node AS root").limit(0), rows=0, bytes=0), 0
+    remaining = search.unfinished(members)
+    while remaining.rows:
         drawn = f"is_outsider AND pmod(xxhash64(node, {quota}L), {1 << 40}) / {1 << 40} * outsiders < {quota}"
-        members = members.withColumn("is_pivot", F.expr(f"is_central OR {drawn}"))
-        roots = star_components(verifier.links(members).union(roots.frame))
-        members = _with_component(members.where("NOT is_pivot"), roots)
+        members = remaining.frame.withColumn("is_pivot", F.expr(f"is_central OR {drawn}"))
+        is_skewed = remaining.measures["most_members"] > HOT_KEY_ROWS.get(nodes.sparkSession)
+        hot_buckets = HotKeys.find(members, ["bucket"], right_rows="count_if(is_pivot)") if is_skewed else HotKeys()
+        links = checkpoint_sized(search.links(members, hot_buckets))
+        if links.rows:
+            roots = star_components(links.frame.union(roots.frame))
+        remaining = search.unfinished(_with_component(members.where("NOT is_pivot"), roots))
+        if not quota and remaining.rows and remaining.measures["most_outsiders"] > PIVOTS:
+            remaining = search.unfinished(search.refiled(remaining.frame, f"outsiders > {PIVOTS}"))
         quota = max(quota, 1) * PIVOTS
     return roots
 
@@ -106,65 +114,75 @@ def _with_component(rows: DataFrame, roots: SizedTable) -> DataFrame:
     return lookup_join(rows, roots, ["node"], "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _unfinished(members: DataFrame) -> SizedTable:
-    """The members of the buckets that hold several components.
-
-    Each learns whether it ``is_central`` in its bucket, whether it ``is_outsider`` to the largest
-    component there, and how many such ``outsiders`` the bucket has.
-    """
-    columns = ["bucket", "node", "size", "signature", "company", "component"]
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.expr("max(struct(company, node)) AS centre")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.expr("sum(n) - max(n) AS outsiders"),
-        F.expr("max(struct(n, centre, component)).component AS largest"),
-        F.expr("max(centre).node AS centre"),
-    )
-    joined = lookup_join(members.select(columns), checkpoint_sized(buckets.where("outsiders > 0")), ["bucket"], "left")
-    flagged = joined.where("outsiders > 0").selectExpr(
-        *columns, "outsiders", "node = centre AS is_central", "component != largest AS is_outsider"
-    )
-    return checkpoint_sized(flagged, most_outsiders="max(outsiders)")
-
-
 @dataclass(frozen=True)
-class _Verifier:
+class _BucketSearch:
     """Compares the members of buckets, first by signature and then by their full ``sets``."""
 
     sketcher: Sketcher
     sets: DataFrame
-    hot_buckets: HotKeys
 
-    def links(self, members: DataFrame) -> DataFrame:
+    def unfinished(self, members: DataFrame) -> SizedTable:
+        """The members that may still find a partner, in the buckets that hold several components.
+
+        Each learns whether it ``is_central`` in its bucket, whether it ``is_outsider`` to the largest
+        component there, and how many such ``outsiders`` the bucket has.
+        """
+        parts = members.groupBy("bucket", "component").agg(
+            F.expr("count(*) AS n"), F.expr("max(struct(company, node)) AS centre"), F.expr("min(size) AS smallest")
+        )
+        buckets = parts.groupBy("bucket").agg(
+            F.expr("sum(n) AS crowd"),
+            F.expr("sum(n) - max(n) AS outsiders"),
+            F.expr("max(struct(n, centre, component)).component AS largest"),
+            F.expr("max(centre).node AS centre"),
+            F.expr("min(smallest) AS smallest"),
+        )
+        divided = checkpoint_sized(buckets.where("outsiders > 0"))
+        if not divided.rows:
+            return divided
+        hopeful = lookup_join(members.select(_MEMBER), divided, ["bucket"], "left").where(
+            self._suffices("reach", "size + smallest")
+        )
+        flags = "node = centre AS is_central", "component != largest AS is_outsider"
+        flagged = hopeful.selectExpr(*_MEMBER, "crowd", "outsiders", *flags)
+        return checkpoint_sized(flagged, most_outsiders="max(outsiders)", most_members="max(crowd)")
+
+    def refiled(self, members: DataFrame, is_crowded: str) -> DataFrame:
+        """Replace the crowded buckets by one for each shingle that can be the rarest which two members share."""
+        crowding = checkpoint(members.where(is_crowded).select("node", "size", "signature", "component").distinct())
+        held = self.sets.join(crowding, "node", "left_semi").selectExpr("node", "explode(shingles) AS bucket")
+        shared = checkpoint_sized(held.groupBy("bucket").count().where("count > 1"))
+        prefixes = (
+            lookup_join(held, shared, ["bucket"])
+            .groupBy("node")
+            .agg(F.expr("sort_array(collect_list(struct(count, bucket))).bucket AS rarest_first"))
+            .join(crowding, "node")
+            .selectExpr("*", "posexplode(rarest_first) AS (position, bucket)")
+            # The smallest set is the best first pivot here, since only it keeps the others hopeful.
+            .withColumns({"reach": F.expr("size(rarest_first) - position"), "company": -F.col("size")})
+            .where(self._suffices("reach", "size + reach"))
+        )
+        return checkpoint(members.where(f"NOT ({is_crowded})").select(_MEMBER).union(prefixes.select(_MEMBER)))
+
+    def links(self, members: DataFrame, hot_buckets: HotKeys) -> DataFrame:
         """The similar pairs of a pivot and a member of the same bucket and another component."""
-        others = members.selectExpr("bucket", "struct(node, size, signature, component, is_pivot) AS a")
-        pivots = members.where("is_pivot").selectExpr("bucket", "struct(node, size, signature, component) AS b")
+        member = "struct(node, size, reach, signature, component, is_pivot)"
+        pivots = members.where("is_pivot").selectExpr("bucket", f"{member} AS b")
         pairs = checkpoint(
-            self.hot_buckets.join(others, pivots, ["bucket"])
+            hot_buckets.join(members.selectExpr("bucket", f"{member} AS a"), pivots, ["bucket"])
             .where("a.component != b.component AND (NOT a.is_pivot OR a.node > b.node)")
-            .where(self._reaches_threshold("least(a.size, b.size)", "greatest(a.size, b.size)"))
+            .where(self._suffices("least(a.reach, b.reach)", "a.size + b.size"))
             .where(self.sketcher.signatures_agree("a.signature", "b.signature"))
             .selectExpr("a.node AS a", "b.node AS b")
             .distinct()
         )
-        hot_nodes = HotKeys.at_either_end(pairs, "a", "b")
+        hot_nodes = HotKeys.at_either_end(pairs, "a", "b") if hot_buckets else HotKeys()
         for end in "ab":
             pairs = hot_nodes.join(pairs, self.sets.selectExpr(f"node AS {end}", f"shingles AS set_{end}"), [end])
-        overlap, both = "size(array_intersect(set_a, set_b))", "size(set_a) + size(set_b)"
-        share = Fraction(str(self.sketcher.threshold))
-        needed = f"{share.numerator + share.denominator}L * {overlap} >= {share.numerator}L * ({both})"
-        return pairs.where(needed).select("a", "b")
-
-    def without_hopeless(self, members: DataFrame, is_crowded: str) -> DataFrame:
-        """Take those members out of crowded buckets that have too many shingles of their own to link there."""
-        crowding = self.sets.join(members.where(is_crowded).select("node").distinct(), "node")
-        holders = crowding.selectExpr("node", "explode(shingles) AS shingle").groupBy("shingle")
-        unique = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-        counted = members.join(unique.groupBy("node").agg(F.count("*").alias("own")), "node", "left")
-        hopeful = self._reaches_threshold("size - coalesce(own, 0)", "size")
-        return checkpoint(counted.where(f"NOT ({is_crowded}) OR {hopeful}"))
-
-    def _reaches_threshold(self, part: str, whole: str) -> str:
-        share = Fraction(str(self.sketcher.threshold))
-        return f"{share.denominator}L * ({part}) >= {share.numerator}L * ({whole})"
+        is_similar = self._suffices("size(array_intersect(set_a, set_b))", "size(set_a) + size(set_b)")
+        return pairs.where(is_similar).select("a", "b")
+
+    def _suffices(self, overlap: str, both_sizes: str) -> str:
+        """SQL for whether an overlap reaches the threshold, in whole numbers."""
+        p, q = Fraction(str(self.sketcher.threshold)).as_integer_ratio()
+        return f"{p + q}L * ({overlap}) >= {p}L * ({both_sizes})"
