@@ -11,10 +11,16 @@ bucket is split in two ways, neither of which loses a pair:
 * by the second shared token, wherever a match needs more than one;
 * by role. The lighter set of a pair has to share a larger part of itself, so it has fewer keys,
   and sets that hold the token too late for that role never meet each other.
+
+A long set has too many pairs of tokens to list. Its crowded tokens are hashed into k classes and
+paired only within a class, since two of the first k + 1 shared tokens must fall into the same one
+(Wang et al., "Local similarity search for unstructured text", 2016). The number of classes follows
+from the size band of the heavier set, which is part of the key.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -26,7 +32,7 @@ from samewise.operators.skew import lookup_join
 from samewise.settings import CROWDED_TOKEN_SETS
 from samewise.storage import SizedTable, checkpoint_sized
 
-# Sets heavier than this have too many token pairs to list and keep one-token keys.
+# Sets heavier than this are long: they have too many token pairs to list them all.
 MAX_PAIRED_MASS = 64
 
 # Shuffling one key row costs about as much as this many comparisons of key rows.
@@ -39,6 +45,9 @@ NEVER_CROWDED = 2**63 - 1
 
 LIGHTER, EITHER, HEAVIER = -1, 0, 1
 
+# The role of a row that is no key yet, but a token to be paired within its class.
+UNPAIRED = 2
+
 
 @dataclass(frozen=True)
 class TokenOrder:
@@ -82,7 +91,10 @@ class RareTokens:
     def keys(self, sets: TokenSets, max_distance: float) -> BucketKeys:
         order = self.order or TokenOrder.fit(sets)
         rows = _key_rows(_order_tokens(sets, order), sets.weighted, max_distance, order.crowded_rank)
-        keys = checkpoint_sized(rows, crowded="count_if(crowded)")
+        keys = checkpoint_sized(rows, crowded="count_if(crowded)", unpaired=f"count_if(role = {UNPAIRED})")
+        if keys.measures["unpaired"]:
+            paired = _pair_within_classes(keys.frame.where(f"role = {UNPAIRED}"), max_distance)
+            keys = checkpoint_sized(keys.frame.where(f"role != {UNPAIRED}").union(paired), crowded="count_if(crowded)")
         return BucketKeys(keys, keys.measures["crowded"])
 
 
@@ -116,28 +128,72 @@ def _key_rows(ordered: DataFrame, weighted: bool, max_distance: float, crowded_r
     def rest(position: str) -> str:
         return f"masses[{position}].rest" if weighted else f"(size(ranks) - {position})"
 
-    def enough_if_heavier(shared: str) -> str:
-        return within(shared, "mass", max_distance)
-
-    def enough_if_lighter(shared: str) -> str:
-        return within(shared, f"2 * mass - {shared}", max_distance)
-
+    enough_if_heavier = partial(_is_enough, HEAVIER, max_distance)
     weight = "masses[i].weight" if weighted else "1"
     needs_second = f"paired AND NOT {enough_if_heavier(weight)}"
-    roles = f"if(crowded, array({LIGHTER}, {HEAVIER}), array({EITHER}))"
+    # Classes need a known number of shared tokens, which neither weights nor a very wide limit promise.
+    is_long = to_be_paired = "false"
+    if not weighted and (1 - max_distance) * MAX_PAIRED_MASS >= 2:
+        is_long, heaviest = f"mass > {MAX_PAIRED_MASS}", _heaviest_partner(max_distance)
+        in_reach = enough_if_heavier(f"{rest('i')} + {_classes(heaviest, max_distance)}")
+        to_be_paired = f"crowded AND has_crowded_key AND {heaviest} > {MAX_PAIRED_MASS} AND {in_reach}"
+    last_key = f"greatest(size(ranks) - greatest(int(mass * {1 - max_distance!r}D), 1), 0)"
+    roles = f"if(crowded, array({LIGHTER}, {HEAVIER}, {UNPAIRED}), array({EITHER}))"
     return (
-        ordered.selectExpr("*", "explode(sequence(0, size(ranks) - 1)) AS i")
-        .where(enough_if_heavier(rest("i")))
+        ordered.selectExpr("*", f"get(ranks, {last_key}) >= {crowded_rank} AS has_crowded_key")
+        .selectExpr("*", "explode(sequence(0, size(ranks) - 1)) AS i")
         .selectExpr("*", f"ranks[i] >= {crowded_rank} AS crowded")
+        .where(f"{enough_if_heavier(rest('i'))} OR {to_be_paired}")
         .selectExpr("*", f"crowded AND mass <= {MAX_PAIRED_MASS} AS paired")
         .selectExpr("*", "explode(sequence(i, if(paired, size(ranks) - 1, i))) AS j")
         .selectExpr("*", f"if(j = i, 0, {weight}) + {rest('j')} AS reach")
-        .where(enough_if_heavier("reach"))
+        .where(f"j = i OR {enough_if_heavier('reach')}")
         .selectExpr("*", f"{bucket_sql('ranks[i]', 'ranks[j]')} AS bucket", f"explode({roles}) AS role")
         .where(
-            f"""CASE role WHEN {LIGHTER} THEN {enough_if_lighter("reach")}
-                          WHEN {HEAVIER} THEN (j > i) = ({needs_second})
+            f"""CASE role WHEN {UNPAIRED} THEN j = i AND {to_be_paired}
+                          WHEN {LIGHTER} THEN NOT {is_long} AND {_is_enough(LIGHTER, max_distance, "reach")}
+                          WHEN {HEAVIER} THEN NOT {is_long} AND {enough_if_heavier("reach")}
+                                              AND (j > i) = ({needs_second})
                           ELSE true END"""
         )
         .selectExpr("in_a", "in_b", "crowded", *KEY_COLUMNS)
     )
+
+
+def _pair_within_classes(tokens: DataFrame, max_distance: float) -> DataFrame:
+    """Turn one row per crowded token into the keys by which a set meets a long one, or a long set any other."""
+    lightest_long = f"greatest(mass, {MAX_PAIRED_MASS})"
+    bands = f"sequence(int(log2({lightest_long} + 0.5D)), int(log2({_heaviest_partner(max_distance)} + 0.5D)))"
+    is_own_band = f"mass > {MAX_PAIRED_MASS} AND band = int(log2(mass + 0.5D))"
+    about_set = [name for name in tokens.columns if name not in ("bucket", "role", "reach")]
+    enough = (_is_enough(role, max_distance, "reach") for role in (LIGHTER, HEAVIER))
+    return (
+        tokens.selectExpr("*", f"explode({bands}) AS band")
+        .selectExpr("*", f"{_classes('shiftleft(1L, band)', max_distance)} AS classes")
+        .groupBy(*about_set, "band", "classes", F.expr("pmod(bucket, classes) AS class"))
+        .agg(F.expr("sort_array(collect_list(struct(reach, bucket)), false) AS tokens"))
+        .selectExpr("*", "posexplode(tokens) AS (position, first)")
+        .selectExpr("*", "explode(slice(tokens, position + 2, size(tokens))) AS second")
+        .selectExpr(
+            "*",
+            "xxhash64(band, first.bucket, second.bucket) AS bucket",
+            "least(classes + second.reach, mass) AS reach",
+            f"explode(if({is_own_band}, array({LIGHTER}, {HEAVIER}), array({LIGHTER}))) AS role",
+        )
+        .where(f"if(role = {LIGHTER}, {', '.join(enough)})")
+        .select(*tokens.columns)
+    )
+
+
+def _is_enough(role: int, max_distance: float, shared: str) -> str:
+    """SQL for whether a set in this role can match a partner with which it has ``shared`` in common."""
+    return within(shared, "mass" if role == HEAVIER else f"2 * mass - {shared}", max_distance)
+
+
+def _heaviest_partner(max_distance: float) -> str:
+    return f"(mass / {1 - max_distance!r}D)"
+
+
+def _classes(mass: str, max_distance: float) -> str:
+    """SQL for a number of classes that is below what a set of this mass must share, and keeps its keys few."""
+    return f"greatest(int({mass} * {max_distance * (1 - max_distance) / 2!r}D), 1)"

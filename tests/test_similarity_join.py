@@ -25,6 +25,7 @@ from samewise.operators.similarity.index import SimilarityIndex
 from samewise.operators.similarity.join import link_sets
 from samewise.operators.triples import entity_names
 from samewise.queries.dataset import Dataset
+from samewise.settings import CROWDED_TOKEN_SETS, overridden
 from samewise.storage import checkpoint_sized
 from tests.helpers import all_pairs_join, bag, table
 
@@ -149,6 +150,23 @@ def test_bucket_pairs_grow_little_faster_than_the_data(spark, data_dir):
     assert max(growth) <= 20, growth
 
 
+def test_long_sets_of_common_tokens_meet_in_far_fewer_buckets_and_lose_no_match(spark):
+    def sets(size: int):
+        tokens = f"transform(sequence(1, {size}), n -> string(pmod(xxhash64(id, n), 4000)))"
+        return spark.range(2_000).selectExpr("id", f"{tokens} AS tokens")
+
+    def bucket_pairs() -> int:
+        keys = EXACT.keys(gathered, 0.45)
+        return keys.side("a").join(keys.side("b"), "meeting").count()
+
+    gathered = TokenSets.of(sets(140), sets(84))
+    by_single_tokens = bucket_pairs()
+    with overridden(spark, {CROWDED_TOKEN_SETS.key: "2"}):
+        assert bucket_pairs() < by_single_tokens / 3
+        links = similar_sets(gathered, 0.45).id_pairs()
+        assert bag(links.selectExpr("count(*)", "count_if(id_a = id_b)")) == bag([(2_000, 2_000)])
+
+
 def test_a_minhash_link_has_the_distance_of_its_closest_rows_even_if_they_never_met(spark):
     rows = spark.range(300).selectExpr("id", "transform(sequence(1, 10), n -> id || '-' || n) AS tokens")
     versions = rows.selectExpr("id", "explode(array(slice(tokens, 1, 7), slice(tokens, 5, 6))) AS tokens")
