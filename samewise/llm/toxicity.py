@@ -3,6 +3,7 @@
 Scoring is one pass without a shuffle, and its cost does not grow with the lexicon.
 """
 
+import sys
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -154,28 +155,51 @@ def _length_factor(n_words: np.ndarray) -> np.ndarray:
 
 
 def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems found in two or more toxic documents and in few others, most telling first."""
-    counts = sample.mapInArrow(_term_counts, "term string, toxic long, clean long")
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    suspects = totals.where("toxic >= 2 AND toxic > clean").orderBy(F.expr("toxic / (clean + 1)").desc(), "term")
-    return [row.term for row in suspects.limit(max_terms).collect()]
+    """The words and stems found in two or more toxic documents and in few others, most telling first.
+
+    A stem counts only where toxic words branch off it, so ``pathetic`` does not make ``path*`` a suspect.
+    """
+    counts = sample.mapInArrow(_term_counts, "term string, toxic long, clean long, lowest long, highest long")
+    totals = counts.groupBy("term").agg(
+        F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean"), F.expr("min(lowest) < max(highest) AS branches")
+    )
+    suspects = totals.where("toxic >= 2 AND toxic > clean AND (branches OR NOT endswith(term, '*'))")
+    best_first = suspects.orderBy(F.expr("toxic / (clean + 1)").desc(), "term")
+    return [row.term for row in best_first.limit(max_terms).collect()]
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and stem of a slice, the numbers of toxic and of clean documents that hold it."""
     for batch in batches:
         for part in slices(batch["text"]):
             words, toxic = Words.of(fold_batch(batch["text"][part])), batch["label"][part].to_numpy() == 1
             for length in (None, *STEM_LENGTHS):
-                terms = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
-                codes, offsets = distinct_per_list(terms.indices.to_numpy()[words.codes], words.offsets)
-                in_toxic, names = toxic[owners_of(offsets)], terms.dictionary
-                counts = {
-                    "term": pc.binary_join_element_wise(names, "*" if length else "", ""),
-                    "toxic": np.bincount(codes[in_toxic], minlength=len(names)),
-                    "clean": np.bincount(codes[~in_toxic], minlength=len(names)),
-                }
-                yield pa.record_batch(counts).filter(pc.greater_equal(pc.utf8_length(names), length or 1))
+                yield _count_beginnings(words, toxic, length)
+
+
+def _count_beginnings(words: Words, toxic: np.ndarray, length: int | None) -> pa.RecordBatch:
+    """How many toxic and clean texts hold each word, or each stem of a ``length``.
+
+    ``lowest`` and ``highest`` are the code points that follow a stem in toxic texts, 0 being a word's end.
+    """
+    terms = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
+    term_of, names = terms.indices.to_numpy(), terms.dictionary
+    codes, offsets = distinct_per_list(term_of[words.codes], words.offsets)
+    in_toxic = toxic[owners_of(offsets)]
+    lowest, highest = np.full(len(names), sys.maxunicode), np.zeros(len(names), np.int64)
+    if length:
+        used = np.unique(words.codes[toxic[owners_of(words.offsets)]])
+        following = pc.utf8_slice_codeunits(words.vocabulary.take(used), length, length + 1)
+        points = following.to_numpy(zero_copy_only=False).astype("U1").view(np.uint32).astype(np.int64)
+        np.minimum.at(lowest, term_of[used], points)
+        np.maximum.at(highest, term_of[used], points)
+    counts = {
+        "term": pc.binary_join_element_wise(names, "*" if length else "", ""),
+        "toxic": np.bincount(codes[in_toxic], minlength=len(names)),
+        "clean": np.bincount(codes[~in_toxic], minlength=len(names)),
+        "lowest": lowest,
+        "highest": highest,
+    }
+    return pa.record_batch(counts).filter(pc.greater_equal(pc.utf8_length(names), length or 1))
 
 
 def _fit_weights(examples: pa.Table, terms: list[str], l1: float = 0.1, l2: float = 0.01) -> tuple[np.ndarray, float]:
