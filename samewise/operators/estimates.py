@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samewise.operators.ranking import top_per_group
-from samewise.operators.sides import split_sides
+from samewise.operators.sides import split_sides, union_all
 from samewise.operators.similarity import TokenSets, scan_join, similar_sets
 from samewise.operators.skew import lookup_join
 from samewise.storage import checkpoint, checkpoint_sized
@@ -76,14 +76,14 @@ def link_counts(
     """How many links ``similarity_join`` would return below each distance limit, within the larger error.
 
     Samples of ids are joined with the other side and scaled up. A limit with too few sampled links
-    gets a larger sample, which is then joined only up to that limit. So a sample is large only where
+    gets more ids, which are then joined only up to that limit. So a sample is large only where
     links are rare, and the links of a generous limit are never all produced for a strict one's sake.
     """
     rate = min(math.sqrt(DOUBLY_SAMPLED_LINKS / max(left.count(), right.count(), 1)), 1)
-    estimates = {}
+    sampler, estimates = _LinkSampler(left, right), {}
     while pending := sorted(set(limits) - set(estimates)):
         growth = []
-        for limit, sample in zip(pending, _sample_links(left, right, pending, rate)):
+        for limit, sample in zip(pending, sampler.extend(rate, pending)):
             if sample.is_within(relative_error, absolute_error):
                 estimates[limit] = round(sample.links / rate)
             else:
@@ -110,27 +110,38 @@ class _LinkSample:
         return _LinkSample(self.links * factor, self.squares * factor, self.rate * factor)
 
 
-def _sample_links(left: DataFrame, right: DataFrame, limits: Sequence[float], rate: float) -> list[_LinkSample]:
-    """Join a hash sample of the right ids with the whole left side, counting copies instead of listing them.
+class _LinkSampler:
+    """Joins a growing hash sample of the right ids with the whole left side. Copies are counted, not listed.
 
     A few popular right ids could hold most links and yet miss the sample, so their links are taken
     from a sample of the left ids instead.
     """
 
-    def links_of_sample(sampled: DataFrame, whole: DataFrame, right_id: str) -> DataFrame:
-        sample = sampled.where(f"pmod(xxhash64(id), {2**32}) < {round(rate * 2**32)}")
-        links = scan_join(sample, whole, max(limits), as_twins=True)
-        return checkpoint(links.selectExpr(f"{right_id} AS id", "distance", "id_a.*"))
-
-    def per_drawn_id(links: DataFrame) -> DataFrame:
-        counts = ", ".join(f"double(count_if(distance < {limit!r}D))" for limit in limits)
-        return links.groupBy("first", "n_twins").agg(F.expr(f"array({counts}) AS links")).drop("first")
-
-    from_left, from_right = links_of_sample(left, right, "id_b"), links_of_sample(right, left, "id_a.first")
-    hits = from_left.groupBy("id").agg(F.expr("sum(n_twins) AS hits"))
-    popular = checkpoint_sized(hits.where(f"hits >= {POPULAR_LINKS}"))
-    drawn = per_drawn_id(lookup_join(from_left, popular, ["id"], "left_semi")).union(
-        per_drawn_id(lookup_join(from_right, popular, ["id"], "left_anti"))
-    )
-    sums = (f"array(sum(n_twins * links[{i}]), sum(n_twins * pow(links[{i}], 2)))" for i in range(len(limits)))
-    return [_LinkSample(links or 0, squares or 0, rate) for links, squares in drawn.selectExpr(*sums).first()]
+    def __init__(self, left: DataFrame, right: DataFrame) -> None:
+        self._left, self._right, self._drawn_hashes = left, right, 0
+        self._from_left: list[DataFrame] = []
+        self._from_right: list[DataFrame] = []
+
+    def extend(self, rate: float, limits: Sequence[float]) -> list[_LinkSample]:
+        """Draw further ids up to ``rate``, and sum the whole sample up for limits no higher than before."""
+        is_new = f"pmod(xxhash64(id), {2**32}) BETWEEN {self._drawn_hashes} AND {round(rate * 2**32) - 1}"
+        self._drawn_hashes = round(rate * 2**32)
+
+        def links_of(earlier: list[DataFrame], sampled: DataFrame, whole: DataFrame, right_id: str) -> DataFrame:
+            links = scan_join(sampled.where(is_new), whole, max(limits), as_twins=True)
+            earlier.append(checkpoint(links.selectExpr(f"{right_id} AS id", "distance", "id_a.*")))
+            return union_all(earlier).where(F.col("distance") < max(limits))
+
+        def per_drawn_id(links: DataFrame) -> DataFrame:
+            counts = ", ".join(f"double(count_if(distance < {limit!r}D))" for limit in limits)
+            return links.groupBy("first", "n_twins").agg(F.expr(f"array({counts}) AS links")).drop("first")
+
+        from_left = links_of(self._from_left, self._left, self._right, "id_b")
+        from_right = links_of(self._from_right, self._right, self._left, "id_a.first")
+        hits = from_left.groupBy("id").agg(F.expr("sum(n_twins) AS hits"))
+        popular = checkpoint_sized(hits.where(f"hits >= {POPULAR_LINKS}"))
+        drawn = per_drawn_id(lookup_join(from_left, popular, ["id"], "left_semi")).union(
+            per_drawn_id(lookup_join(from_right, popular, ["id"], "left_anti"))
+        )
+        sums = (f"array(sum(n_twins * links[{i}]), sum(n_twins * pow(links[{i}], 2)))" for i in range(len(limits)))
+        return [_LinkSample(links or 0, squares or 0, rate) for links, squares in drawn.selectExpr(*sums).first()]
