@@ -81,5 +81,20 @@ def from_strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list of non-negative numbers as bytes that hold seven bits each, so that small numbers take one."""
+    widths = 1 + np.searchsorted(1 << np.arange(7, 63, 7), values, side="right")
+    starts = offsets_of(widths)
+    data = (np.repeat(values, widths) >> 7 * positions_of(starts)).astype(np.uint8) | 0x80
+    data[starts[1:] - 1] &= 0x7F
+    return as_strings(data, starts[offsets], pa.binary())
+
+
+def from_varints(data: bytes) -> np.ndarray:
+    digits = np.frombuffer(data, np.uint8)
+    starts = np.append(0, np.flatnonzero(digits < 0x80) + 1)
+    return list_sums((digits & 0x7F).astype(np.int64) << 7 * positions_of(starts), starts)
+
+
 def as_struct(**columns: np.ndarray | pa.Array | list) -> pa.StructArray:
     return pa.record_batch(columns).to_struct_array()

@@ -100,7 +100,7 @@ class BackoffModel:
         def join(n: int, table: DataFrame) -> DataFrame:
             ngrams = corpus.ngrams(n, self.partitions).drop("counts")
             pairs = ngrams.groupBy("partition").cogroup(table.groupBy("partition"))
-            found = pairs.applyInArrow(_join_counts, "block long, partition long, counts array<long>")
+            found = pairs.applyInArrow(_join_counts, "block long, partition long, counts binary")
             return checkpoint(found).withColumn("order", F.lit(n))
 
         def sum_scores(block: pa.Table, found: pa.Table) -> pa.Table:
@@ -117,24 +117,23 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa
     for batch in batches:
         for part in slices(batch["text"], limit):
             words, offsets = word_hashes(batch["text"][part])
-            vocabulary, codes = np.unique(words, return_inverse=True)
-            # The codes compress far better with their first bytes together, then their second bytes, and so on.
-            planes = codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+            vocabulary, codes, counts = np.unique(words, return_inverse=True, return_counts=True)
+            # The most frequent words get the shortest codes.
+            by_frequency = np.argsort(-counts)
             yield pa.record_batch(
                 {
                     "doc_ids": arrays.as_lists(batch["doc_id"][part], [0, len(offsets) - 1]),
                     "sizes": [np.diff(offsets)],
                     "n_words": [len(words)],
-                    "vocabulary": [vocabulary.astype("<u8").tobytes()],
-                    "codes": [pa.compress(planes, "zstd", asbytes=True)],
+                    "vocabulary": [vocabulary[by_frequency].astype("<u8").tobytes()],
+                    "codes": arrays.as_varints(np.argsort(by_frequency)[codes], np.array([0, len(words)])),
                 }
             )
 
 
 def _decode_block(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of a one-row block, and the offsets of its documents."""
-    planes = pa.decompress(block["codes"][0].as_buffer(), 4 * block["n_words"][0].as_py(), "zstd")
-    codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<u4")
+    codes = arrays.from_varints(block["codes"][0].as_py())
     vocabulary = np.frombuffer(block["vocabulary"][0].as_py(), "<u8")
     return vocabulary[codes], arrays.offsets_of(block["sizes"][0].values.to_numpy())
 
@@ -182,10 +181,13 @@ def _join_counts(exploded: pa.Table, table: pa.Table) -> pa.Table:
     """The left join within one partition: each exploded n-gram is replaced by its count, or by 0."""
     (ngrams, runs), known = _column(exploded, "ngrams"), _column(table, "ngrams")[0]
     counts = np.append(_column(table, "counts")[0], 0)[pd.Index(known).get_indexer(ngrams)]
-    return exploded.select(["block", "partition"]).append_column("counts", arrays.as_lists(counts, runs))
+    return exploded.select(["block", "partition"]).append_column("counts", arrays.as_varints(counts, runs))
 
 
-def _sum_scores(block: pa.Table, found: pa.Table, order: int, n_words: int, backoff: float, leave_out: bool) -> pa.Table:
+def _sum_scores(
+    block: pa.Table, found: pa.Table, order: int, n_words: int, backoff: float, leave_out: bool
+) -> pa.Table:
+    """Score a block's words from the shortest n-gram up, given the counts ``found`` for its distinct n-grams."""
     words, offsets = _decode_block(block)
     owners, sizes = arrays.owners_of(offsets), np.diff(offsets)
     contexts = np.maximum(n_words - leave_out * sizes, 1)[owners]
@@ -194,7 +196,8 @@ def _sum_scores(block: pa.Table, found: pa.Table, order: int, n_words: int, back
         ngrams, ends = _ngrams(words, offsets, n)
         codes = np.unique(ngrams, return_inverse=True)[1]
         counts = np.zeros(len(words), np.int64)
-        counts[ends] = _column(found.filter(pc.field("order") == n).sort_by("partition"), "counts")[0][codes]
+        runs = found.filter(pc.field("order") == n).sort_by("partition")["counts"]
+        counts[ends] = arrays.from_varints(b"".join(runs.to_pylist()))[codes]
         if leave_out:
             counts[ends] -= _counts_in_own_document(codes, owners[ends])
         scores[ends] *= backoff

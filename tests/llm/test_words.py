@@ -1,9 +1,11 @@
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from samewise.llm.arrays import as_varints, from_varints, offsets_of
 from samewise.llm.batches import slices
 from samewise.llm.words import Words, word_hashes
 from tests.llm.helpers import words_of
@@ -26,3 +28,11 @@ def test_codes_and_hashes_tell_exactly_the_different_words_apart(texts):
 @settings(deadline=None)
 def test_slices_cover_every_text_once(texts):
     assert [text for part in slices(pa.array(texts, pa.string()), 20) for text in texts[part]] == texts
+
+
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1))))
+@settings(deadline=None)
+def test_varints_read_back_as_written(lists):
+    values = np.array([value for one in lists for value in one], np.int64)
+    written = as_varints(values, offsets_of(list(map(len, lists))))
+    assert [from_varints(data).tolist() for data in written.to_pylist()] == lists
