@@ -114,10 +114,11 @@ def before_fan_out(rows: DataFrame) -> DataFrame:
 def _deal(rows: DataFrame, on: list[str], lanes: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one of its own side's lanes and a copy in each lane of the other side.
 
-    The lane is a hash of the row and of its input partition. That spreads even equal rows, and a
-    retried task deals the same way, since it does not depend on the order of the rows.
+    The lane is a hash of the row, maps aside, and of its input partition. That spreads even equal rows,
+    and a retried task deals the same way, since it does not depend on the order of the rows.
     """
-    lane = F.pmod(F.xxhash64(*map(column_named, rows.columns), F.spark_partition_id()), F.col(f"{own}_lanes"))
+    hashable = (column_named(name) for name, kind in rows.dtypes if "map<" not in kind)
+    lane = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.col(f"{own}_lanes"))
     return (
         rows.withColumn("_key", F.xxhash64(*on))
         .join(F.broadcast(lanes), "_key", "left")
