@@ -20,6 +20,7 @@ from samewise.functions.rows import computed_once
 from samewise.llm.batches import document_key, texts_of
 from samewise.llm.line_sets import BITMAP_WORDS, line_sets
 from samewise.llm.words import lower_case_words
+from samewise.operators.sides import union_all
 from samewise.operators.skew import HotKeys, lookup_join, on_all_cores
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized, releasing_shuffles, store_columns
 
@@ -28,6 +29,9 @@ from samewise.storage import SizedTable, checkpoint, checkpoint_sized, releasing
 FAMILY_LINES = 64
 _SAMPLED_MEMBERS = 4
 
+# The prefix words are joined in this many parts, one after the other, which divides the local disk needed.
+JOIN_PARTS = 2
+
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, family_lines: int = FAMILY_LINES) -> DataFrame:
     """``doc_id``, the remaining ``text``, the original ``n_lines`` and the ``removed`` lines of each row.
@@ -80,29 +84,29 @@ class _LineJoin:
         """Each ``line`` that resembles an earlier one, with the places of both as ``later`` and ``earlier``."""
         hot = HotKeys.find(self._postings(self._sample(sets, 0)), ["bucket"], *[f"count(*) * {self._one_in}"] * 2)
         settled = self._settle_families(sets)
-        if settled is None:
-            return self._verified(self._candidates(hot, sets, sets))
-        done, waiting = (lookup_join(sets, settled.select("line"), ["line"], how) for how in ("left_semi", "left_anti"))
-        pairs = self._candidates(hot, waiting, waiting)
-        pairs = pairs.union(self._candidates(hot, done, waiting).where("a.turn <= b.turn"))
-        pairs = pairs.union(self._candidates(hot, waiting, done).where("a.turn >= b.turn"))
-        return _one_match_per_line(self._verified(pairs).union(settled.frame))
+        waiting = lookup_join(sets, settled.select("line"), ["line"], "left_anti") if settled else sets
+        pairs = [checkpoint(self._candidates(waiting, hot, part)) for part in range(JOIN_PARTS)]
+        if not settled:
+            return self._verified(checkpoint(union_all(pairs).distinct()))
+        # A settled line needs no further match, but may still be the only earlier one of a waiting line.
+        done = self._postings(lookup_join(sets, settled.select("line"), ["line"], "left_semi"))
+        pairs.append(self._followers(waiting, checkpoint_sized(done.selectExpr("bucket", "set AS b"))))
+        return _one_match_per_line(self._verified(checkpoint(union_all(pairs).distinct())).union(settled.frame))
 
     def _settle_families(self, sets: DataFrame) -> SizedTable | None:
         """Match lines with an early member of each crowded bucket, for as long as that finds large families."""
         settled, waiting = None, sets
         for attempt in count():
             buckets = self._postings(self._sample(waiting, attempt)).groupBy("bucket")
-            leaders = buckets.agg(F.expr("min_by(set, struct(set.turn, draw)) AS b"), F.expr("count(*) AS n"))
+            leaders = buckets.agg(F.expr("min_by(set, struct(set.turn, set.line)) AS b"), F.expr("count(*) AS n"))
             leaders = checkpoint_sized(leaders.where(f"n >= {min(_SAMPLED_MEMBERS, self.family_lines)}").drop("n"))
             if not leaders.rows:
                 return settled
-            met = lookup_join(self._postings(waiting).selectExpr("bucket", "set AS a"), leaders, ["bucket"], "left")
-            pairs = checkpoint(_distinct_lines(met.where(f"a.turn > b.turn AND {self._filters}")))
+            pairs = checkpoint(self._followers(waiting, leaders))
             families = checkpoint_sized(pairs.groupBy("b").count().where(f"count >= {self.family_lines}"))
             if not families.rows:
                 return settled
-            found = self._verified_lines(lookup_join(pairs, families, ["b"], "left_semi"))
+            found = self._verified(lookup_join(pairs, families, ["b"], "left_semi"))
             before = settled.rows if settled else 0
             settled = checkpoint_sized(found.union(settled.frame) if settled else found)
             if settled.rows - before < self.family_lines:
@@ -137,15 +141,21 @@ class _LineJoin:
             .selectExpr(
                 "shiftleft(bigint(word), 8) + band AS bucket",
                 f"struct(line, turn, size, rest - position AS rest, {bitmap}) AS set",
-                "draw",
             )
         )
 
-    def _candidates(self, hot: HotKeys, larger: DataFrame, smaller: DataFrame) -> DataFrame:
-        probes = self._postings(larger).selectExpr("bucket", "set AS a")
-        index = self._postings(smaller, as_smaller=True).selectExpr("bucket", "set AS b")
+    def _candidates(self, sets: DataFrame, hot: HotKeys, part: int) -> DataFrame:
+        """The lines ``a`` and ``b`` that pass the filters in one part of the buckets."""
+        in_part = f"pmod(shiftright(bucket, 8), {JOIN_PARTS}) = {part}"
+        probes = self._postings(sets).where(in_part).selectExpr("bucket", "set AS a")
+        index = self._postings(sets, as_smaller=True).where(in_part).selectExpr("bucket", "set AS b")
         ordered = "a.size > b.size OR a.size = b.size AND a.line > b.line"
-        return hot.join(probes, index, ["bucket"]).where(f"({ordered}) AND {self._filters}").select("a", "b")
+        return _distinct_lines(hot.join(probes, index, ["bucket"]).where(f"({ordered}) AND {self._filters}"))
+
+    def _followers(self, sets: DataFrame, leaders: SizedTable) -> DataFrame:
+        """The lines ``a`` of ``sets`` that pass the filters with a line ``b`` of ``leaders`` which is not later."""
+        met = lookup_join(self._postings(sets).selectExpr("bucket", "set AS a"), leaders, ["bucket"])
+        return _distinct_lines(met.where(f"a.turn >= b.turn AND a.line != b.line AND {self._filters}"))
 
     @property
     def _filters(self) -> str:
@@ -158,10 +168,7 @@ class _LineJoin:
         p, q = self.threshold.as_integer_ratio()
         return f"{p + q}L * ({overlap}) >= {p}L * ({both_sizes})"
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        return self._verified_lines(checkpoint(_distinct_lines(candidates)))
-
-    def _verified_lines(self, pairs: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame) -> DataFrame:
         """Fetch the words of the lines ``a`` and ``b`` from their documents, and keep the similar pairs."""
         needed = checkpoint_sized(pairs.selectExpr("explode(array(a, b)) AS line").groupBy("line").count())
         places = lookup_join(self.lines.select("line", "key", "line_no"), needed.select("line"), ["line"], "left_semi")
