@@ -5,13 +5,12 @@ words meet and they pass the length and positional filters and a bitmap filter (
 None of these can lose a match. Jaccard similarity is then verified on the words themselves.
 
 One earlier match is enough to remove a line, so families of similar lines are never listed in pairs.
-Lines with equal sets enter the join once. Large families are settled beforehand against one early
-member, and the join then leaves out every pair whose later line is settled.
+Lines with equal sets enter the join once. A line with many earlier matches is settled beforehand by
+one of a sample of them, and the join then leaves out every pair whose later line is settled.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +28,10 @@ from samewise.storage import SizedTable, checkpoint, checkpoint_sized, releasing
 FAMILY_LINES = 64
 _SAMPLED_MEMBERS = 4
 
+# After a bucket's earliest sampled line, each pass tries this many times more. That is also about the
+# most matches that a pass lists for one line.
+_LEADER_GROWTH = 128
+
 # The prefix words are joined in this many parts, one after the other, which divides the local disk needed.
 JOIN_PARTS = 2
 
@@ -82,8 +85,15 @@ class _LineJoin:
 
     def matches(self, sets: DataFrame) -> DataFrame:
         """Each ``line`` that resembles an earlier one, with the places of both as ``later`` and ``earlier``."""
-        hot = HotKeys.find(self._postings(self._sample(sets, 0)), ["bucket"], *[f"count(*) * {self._one_in}"] * 2)
-        settled = self._settle_families(sets)
+        one_in = max(self.family_lines // _SAMPLED_MEMBERS, 1)
+        sampled = self._postings(sets.where(f"pmod(draw, {one_in}) = 0"))
+        buckets = sampled.groupBy("bucket").agg(F.expr("count(*) AS n"), F.expr("min_by(set.line, set.turn) AS first"))
+        crowds = checkpoint_sized(buckets.where(f"n * {one_in} >= {self.family_lines}"), largest="max(n)")
+        hot, settled = HotKeys(), None
+        if crowds.rows:
+            hot = HotKeys.find(crowds.frame, ["bucket"], f"max(n) * {one_in}", f"max(n) * {one_in}")
+            leaders = checkpoint_sized(lookup_join(sampled, crowds, ["bucket"]))
+            settled = self._settle_families(sets, leaders, crowds.measures["largest"])
         waiting = lookup_join(sets, settled.select("line"), ["line"], "left_anti") if settled else sets
         pairs = [checkpoint(self._candidates(waiting, hot, part)) for part in range(JOIN_PARTS)]
         if not settled:
@@ -93,32 +103,18 @@ class _LineJoin:
         pairs.append(self._followers(waiting, checkpoint_sized(done.selectExpr("bucket", "set AS b"))))
         return _one_match_per_line(self._verified(checkpoint(union_all(pairs).distinct())).union(settled.frame))
 
-    def _settle_families(self, sets: DataFrame) -> SizedTable | None:
-        """Match lines with an early member of each crowded bucket, for as long as that finds large families."""
-        settled, waiting = None, sets
-        for attempt in count():
-            buckets = self._postings(self._sample(waiting, attempt)).groupBy("bucket")
-            leaders = buckets.agg(F.expr("min_by(set, struct(set.turn, set.line)) AS b"), F.expr("count(*) AS n"))
-            leaders = checkpoint_sized(leaders.where(f"n >= {min(_SAMPLED_MEMBERS, self.family_lines)}").drop("n"))
-            if not leaders.rows:
-                return settled
-            pairs = checkpoint(self._followers(waiting, leaders))
-            families = checkpoint_sized(pairs.groupBy("b").count().where(f"count >= {self.family_lines}"))
-            if not families.rows:
-                return settled
-            found = self._verified(lookup_join(pairs, families, ["b"], "left_semi"))
-            before = settled.rows if settled else 0
+    def _settle_families(self, sets: DataFrame, sampled: SizedTable, largest_bucket: int) -> SizedTable:
+        """Match lines with more and more of the ``sampled`` members of crowded buckets, until one fits."""
+        settled, waiting, quota = None, sets, 0
+        while True:
+            drawn = f"pmod(xxhash64(set.line), {1 << 40}) / {1 << 40} * n < {quota}"
+            leaders = sampled.where(f"set.line = first OR {drawn}").select("bucket", "set AS b")
+            found = self._verified(checkpoint(self._followers(waiting, leaders)))
             settled = checkpoint_sized(found.union(settled.frame) if settled else found)
-            if settled.rows - before < self.family_lines:
+            if quota >= largest_bucket:
                 return settled
             waiting = lookup_join(sets, settled.select("line"), ["line"], "left_anti")
-
-    @property
-    def _one_in(self) -> int:
-        return max(self.family_lines // _SAMPLED_MEMBERS, 1)
-
-    def _sample(self, sets: DataFrame, seed: int) -> DataFrame:
-        return sets.where(f"pmod(hash(draw, {seed}), {self._one_in}) = 0")
+            quota = max(quota, 1) * _LEADER_GROWTH
 
     def _postings(self, sets: DataFrame, as_smaller: bool = False) -> DataFrame:
         """Each ``set`` under the ``bucket`` of each prefix word and each band of sizes in which it can match.
