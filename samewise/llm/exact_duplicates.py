@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from samewise.operators.skew import lookup_join, skew_join
+from samewise.settings import overridden
 from samewise.sources.filesystem import escape_glob
 from samewise.storage import checkpoint, checkpoint_sized, new_folder, read_table, write_table
 from samewise.streaming.runner import start_batches
 from samewise.streaming.tables import BatchTable
 
 BATCH_BYTES = 256 << 30
+UNLOAD_STATE_SETTING = "spark.sql.streaming.stateStore.unloadOnCommit"
 
 # Every run of ASCII white space that is not a single space already.
 _LOOSE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -65,7 +67,9 @@ class ExactDeduplicator:
         )
         # A batch holds its own rows and the state entries that they touched.
         both = arrivals.unionByName(state, allowMissingColumns=True)
-        return start_batches(both, self._record, self._folder, interval, output_mode="update")
+        # An open RocksDB instance holds memory and 4 MB of disk, long after a one-off run has ended.
+        with overridden(self._spark, {} if interval else {UNLOAD_STATE_SETTING: "true"}):
+            return start_batches(both, self._record, self._folder, interval, output_mode="update")
 
     def catch_up(self) -> "ExactDeduplicator":
         """Process all files that have arrived, and return when they are recorded."""
