@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,8 @@ from samewise.operators.skew import on_all_cores
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
 SLICE_BYTES = 2 << 20
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextFunction = Callable[[Column | str], Column]
 
 
@@ -25,6 +27,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def limit_arrow_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Have the session hand texts to Python in small batches, unless it has a size of its own.
+
+    Spark's default lets 64 MB into a batch, of which each running task holds several copies.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, size))
+
+
 def document_key() -> Column:
     """Tells documents apart even if their ids are null or repeated. Keys sort by id, with null last."""
     return F.expr(
