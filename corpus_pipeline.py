@@ -6,6 +6,7 @@ is a Parquet table in the shared folder, which the next stage reads.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samewise.llm.batches import limit_arrow_batches
 from samewise.llm.exact_duplicates import drop_exact_duplicates
 from samewise.llm.near_duplicates import drop_near_duplicates
 from samewise.llm.queries import packing_layout, quality_model
@@ -15,11 +16,13 @@ from samewise.storage import new_folder, write_table
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or repeat themselves."""
+    limit_arrow_batches(spark)
     return RepetitionRules().keep(docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a line model, learned from the labelled documents of ``sf_dir``, rejects."""
+    limit_arrow_batches(spark)
     return quality_model(spark, sf_dir).keep(docs)
 
 
@@ -30,11 +33,13 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles have a similarity of 0.8 or more."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' token ids in training sequences, and return one row per piece."""
+    limit_arrow_batches(spark)
     return packing_layout(docs)
 
 
