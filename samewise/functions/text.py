@@ -1,5 +1,6 @@
 """Column expressions that turn free text into tokens."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -11,6 +12,9 @@ TOKEN_PATTERN = r"[\w\-]+"
 # The space and every control character below it.
 BLANKS = "".join(map(chr, range(0x21)))
 
+# Text that can stand between quotes in SQL as it is. Quotes, backslashes and ${...} cannot.
+_PLAIN = re.compile(r"[\w./:=-]*")
+
 
 def strip_blanks(text: Column | str) -> Column:
     """Remove spaces and control characters from both ends."""
@@ -27,9 +31,15 @@ def tokenize(text: Column | str, pattern: str = TOKEN_PATTERN) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
 
 
+def one_of_sql(value: str, texts: Collection[str]) -> str:
+    """SQL for whether ``value`` is among ``texts``. Unlike ``isin``, it costs no call to the JVM for each of them."""
+    literals = (f"'{text}'" if _PLAIN.fullmatch(text) else f"string(X'{text.encode().hex()}')" for text in texts)
+    return f"{value} IN ({', '.join(literals)})" if texts else "false"
+
+
 def remove_stop_words(tokens: Column | str, stop_words: Collection[str]) -> Column:
     """Drop the stop words, keeping the order and repeats of the other tokens."""
-    return F.filter(tokens, lambda token: ~token.isin(list(stop_words)))
+    return F.call_function("filter", tokens, F.expr(f"token -> NOT {one_of_sql('token', stop_words)}"))
 
 
 def content_tokens(text: Column | str, stop_words: Collection[str]) -> Column:

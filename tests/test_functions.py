@@ -44,6 +44,13 @@ def test_an_empty_stop_list_removes_nothing(spark):
     assert values.select(text.content_tokens("value", [])).first()[0] == ["the", "end"]
 
 
+def test_a_stop_word_may_hold_any_character(spark):
+    stop_words = ["don't", "a\\", '"', "${spark.master}", "é😀", "", "a\n", "of"]
+    others = ["dont", "a", "Of", spark.sparkContext.master]
+    lists = table(spark, "token array<string>", [(stop_words + others,)])
+    assert lists.select(text.remove_stop_words("token", stop_words)).first()[0] == others
+
+
 def test_set_measures(spark):
     cases = [(["a", "b"], ["b", "c", "d"]), ([], []), (["a"], []), (None, ["a"])]
     pairs = table(spark, "x array<string>, y array<string>", cases)
