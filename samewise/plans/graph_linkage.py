@@ -15,7 +15,7 @@ from samewise.sources.delimited import write_matches
 from samewise.sources.filesystem import Files
 from samewise.sources.ntriples import parse_lines, read_lines, valid_triples
 from samewise.sources.reports import publish_report
-from samewise.storage import checkpoint
+from samewise.storage import checkpoint, scratch
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,7 @@ class GraphLinkage:
     """Which triples count, which entities match, and whether the matches go into a ``single_file``.
 
     With a ``feature_width``, names are compared by that many hashed features instead of their pieces.
+    Of a run's intermediate results, only the scored matches that it returns stay in the shared folder.
     """
 
     thresholds: Thresholds = DEFAULT_THRESHOLDS
@@ -36,7 +37,8 @@ class GraphLinkage:
     ) -> LinkageResult:
         """Link two triple tables and leave ``matches`` text lines and a report in the new folder ``output``."""
         Files(triples_a.sparkSession).require_absent(output)
-        return self._link(GraphProfiles.of(both_sides(triples_a, triples_b), self.rules), output, gold, {})
+        with scratch(triples_a.sparkSession):
+            return self._link(GraphProfiles.of(both_sides(triples_a, triples_b), self.rules), output, gold, {})
 
     def run_on_files(
         self, spark: SparkSession, path_a: str, path_b: str, output: str, gold: DataFrame | None = None
@@ -47,15 +49,16 @@ class GraphLinkage:
         malformed = Observation()
         counts = (f"count_if(side = '{side}' AND status = 'malformed') AS malformed_lines_{side}" for side in "ab")
         triples = valid_triples(parse_lines(lines).observe(malformed, *map(F.expr, counts)), "side")
-        profiles = GraphProfiles.of_attributes(checkpoint(stated_attributes(triples, self.rules)))
-        return self._link(profiles, output, gold, malformed.get)
+        with scratch(spark):
+            profiles = GraphProfiles.of_attributes(checkpoint(stated_attributes(triples, self.rules)))
+            return self._link(profiles, output, gold, malformed.get)
 
     def candidates(self, profiles: GraphProfiles) -> DataFrame:
         """The pairs that pass the name stage."""
         return name_candidates(profiles.entities, self.thresholds.max_name_distance, self.method, self.feature_width)
 
     def _link(self, profiles: GraphProfiles, output: str, gold: DataFrame | None, report: dict) -> LinkageResult:
-        matches = checkpoint(refine(profiles, self.candidates(profiles), self.thresholds))
+        matches = checkpoint(refine(profiles, self.candidates(profiles), self.thresholds), lasting=True)
         write_matches(matches, f"{output}/matches", self.single_file)
         if gold is not None:
             report = report | evaluate_marked(mark_gold(matches, gold)).first().asDict()

@@ -28,7 +28,7 @@ from samewise.operators.vocabulary import Vocabulary, union_corpus
 from samewise.plans.result import LinkageResult
 from samewise.sources.filesystem import Files
 from samewise.sources.reports import publish_report
-from samewise.storage import checkpoint_sized, write_table
+from samewise.storage import checkpoint_sized, scratch, write_table
 
 
 def english_stop_words() -> tuple[str, ...]:
@@ -87,19 +87,13 @@ class RecordLinkage:
         """Link two sources and leave the ``links`` table and a report in the new folder ``output``.
 
         After a MinHash search, ``n_agree`` tells in how many tables the best rows of a link met.
+        Intermediate results are removed when the run ends.
         """
-        spark, sources = records_a.sparkSession, (records_a, records_b)
+        spark = records_a.sparkSession
         Files(spark).require_absent(output)
-        sets, report = self._token_sets(
-            *(with_tokens(record_profiles(records, self.attributes, self.form), self.stop_words) for records in sources)
-        )
-        method = self.method_for(*sources)
-        if method == EXACT:
-            method = RareTokens(TokenOrder.fit(sets))
-            report["vocabulary_size"] = method.order.n_tokens
-        else:
-            report["vocabulary_size"] = sets.count_tokens()
-        links = write_table(link_sets(sets, self.max_distance, method), f"{output}/links")
+        with scratch(spark):
+            links, report = self._reported_links(records_a, records_b)
+            links = write_table(links, f"{output}/links")
         if gold is not None:
             report |= evaluate_marked(mark_gold(links, gold)).first().asDict()
         return LinkageResult(links, publish_report(spark, output, report))
@@ -113,6 +107,19 @@ class RecordLinkage:
         """Open an index that was saved with the same settings."""
         return SimilarityIndex.load(spark, folder, self.max_distance, self._index_settings())
 
+    def _reported_links(self, *sources: DataFrame) -> tuple[DataFrame, dict]:
+        """The links, with the numbers of profiles and of distinct tokens."""
+        sets, report = self._token_sets(
+            *(with_tokens(record_profiles(records, self.attributes, self.form), self.stop_words) for records in sources)
+        )
+        method = self.method_for(*sources)
+        if method == EXACT:
+            method = RareTokens(TokenOrder.fit(sets))
+            report["vocabulary_size"] = method.order.n_tokens
+        else:
+            report["vocabulary_size"] = sets.count_tokens()
+        return link_sets(sets, self.max_distance, method), report
+
     def _index_settings(self) -> dict:
         if self.vocabulary_factor < 1:
             raise ValueError("a pruned vocabulary depends on both sources, so it cannot be indexed")

@@ -38,21 +38,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if (made := _SCRATCH.get()) is not None:
+        made.append(folder)
+    return folder
+
 
+def checkpoint(frame: DataFrame, lasting: bool = False) -> DataFrame:
+    """Compute ``frame`` once, store it in the shared folder and cut its lineage.
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, store it in the shared folder and cut its lineage."""
+    A ``lasting`` checkpoint outlives the ``scratch`` block in which it is made.
+    """
     shared_folder(frame.sparkSession)
     stored = frame.checkpoint()
-    if (made := _SCRATCH.get()) is not None:
+    if not lasting and (made := _SCRATCH.get()) is not None:
         made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
     return stored
 
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the checkpoints that this block makes when it ends. Nothing that outlives it may read them."""
+    """Remove the checkpoints and new folders that this block makes when it ends. Nothing may read them later."""
     made = []
     token = _SCRATCH.set(made)
     try:

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable
 from itertools import product
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -93,3 +94,9 @@ def sequential_review(edges: list[tuple], confirmed: Iterable[tuple], nodes: Ite
             join(u, v)
     overruled = Counter(node for u, v, _ in edges if clusters[u] != clusters[v] for node in (u, v))
     return [(node, min(cluster), node in reviewed, overruled[node]) for node, cluster in clusters.items()]
+
+
+def stored_folders(spark: SparkSession) -> set[Path]:
+    """The checkpoints and the new folders that the shared folder holds."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {*shared.glob("*/rdd-*"), *shared.glob("*-" + "[0-9a-f]" * 32)}

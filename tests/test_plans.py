@@ -9,9 +9,9 @@ from samewise.operators.similarity import MinHash
 from samewise.plans.file_linkage import FileLinkage
 from samewise.plans.graph_linkage import GraphLinkage
 from samewise.plans.record_linkage import RecordLinkage
-from samewise.plans.staged_linkage import StagedGraphLinkage
 from samewise.plans.retraction import LinkedCorpus
-from tests.helpers import bag, graph, table
+from samewise.plans.staged_linkage import StagedGraphLinkage
+from tests.helpers import bag, graph, stored_folders, table
 
 RECORDS = "id string, title string, authors string"
 CATALOGUE = [("1", "Acme Turntable PX-350", "Smith,Jones")] * 2 + [("2", "The Art of Joins", None), ("3", None, None)]
@@ -37,6 +37,15 @@ def test_a_record_job_saves_its_links_and_report(spark, sources, tmp_path):
         BY_TITLE.run(*sources, str(output))
 
 
+def test_whole_jobs_keep_nothing_in_the_shared_folder_but_their_result(spark, sources, tmp_path):
+    before = stored_folders(spark)
+    assert BY_TITLE.run(*sources, f"{tmp_path}/records").links.count() == 2
+    assert stored_folders(spark) == before
+    triples = graph(spark, [("Ann_Lee", "born", "1970")])
+    assert GraphLinkage().run(triples, triples, f"{tmp_path}/graphs").links.count() == 1
+    assert len(stored_folders(spark) - before) == 1
+
+
 def test_two_attributes_feed_one_set(sources):
     assert bag(replace(BY_TITLE, attributes=2).links(*sources)) == bag([("1", "11", 0.25), ("2", "12", 0.4)])
 

@@ -5,8 +5,17 @@ import pytest
 
 from samewise.sources.commits import Commits
 from samewise.sources.filesystem import Files
-from samewise.storage import checkpoint_sized, checkpoint_with_part, new_folder, shared_folder
-from tests.helpers import bag, table
+from samewise.storage import (
+    checkpoint,
+    checkpoint_sized,
+    checkpoint_with_part,
+    new_folder,
+    scratch,
+    shared_folder,
+    store_columns,
+    write_table,
+)
+from tests.helpers import bag, stored_folders, table
 
 
 def test_checkpoints_and_new_folders_lie_in_the_configured_folder(spark):
@@ -17,6 +26,17 @@ def test_checkpoints_and_new_folders_lie_in_the_configured_folder(spark):
     assert Path(new_folder(spark, "x")).parent == configured
 
 
+def test_a_scratch_block_removes_only_its_own_intermediate_results_even_if_it_fails(spark, tmp_path):
+    earlier = [checkpoint(spark.range(2)), store_columns(spark.range(2), "earlier")]
+    before = stored_folders(spark)
+    with pytest.raises(KeyError), scratch(spark):
+        passing = store_columns(checkpoint(spark.range(2)), "passing")
+        results = [checkpoint(passing, lasting=True), write_table(passing, f"{tmp_path}/output")]
+        raise KeyError
+    assert len(stored_folders(spark) - before) == 1
+    assert [frame.count() for frame in earlier + results] == [2] * 4
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
