@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate and pack.
 
 The cheap filters come first, so that the joins of deduplication see less text. Each stage's result
-is a Parquet table in the shared folder, which the next stage reads.
+is a Parquet table in the shared folder, which the next stage reads. Whatever else a stage has stored
+is removed once that table is written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from samewise.llm.exact_duplicates import drop_exact_duplicates
 from samewise.llm.near_duplicates import drop_near_duplicates
 from samewise.llm.queries import packing_layout, quality_model
 from samewise.llm.repetition import RepetitionRules
-from samewise.storage import new_folder, write_table
+from samewise.storage import new_folder, scratch, write_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
