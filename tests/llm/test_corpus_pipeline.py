@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from samewise.storage import write_table
+from tests.helpers import stored_folders
 from tests.llm.helpers import ODD_DOCUMENTS, documents, given_rows, words_of
 
 
@@ -21,6 +22,15 @@ def test_each_stage_removes_its_own_kind_of_document(spark, data_dir, tmp_path):
         assert {row.doc_id for row in docs.where("doc_id BETWEEN 100 AND 104").collect()} == planted, name
 
 
+def test_a_run_leaves_only_the_tables_of_its_stages(spark, data_dir):
+    before = stored_folders(spark)
+    pieces = corpus_pipeline.run(spark, str(data_dir / "sf0.001"))
+    (folder,) = stored_folders(spark) - before
+    assert {stage.name for stage in folder.iterdir()} == {name for name, _ in corpus_pipeline.STAGES}
+    survivors = pq.read_table(folder / "near_dedup")["doc_id"].to_pylist()
+    assert survivors and {row.doc_id for row in pieces.collect()} == set(survivors)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, data_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(data_dir / "sf0.001" / name)[:0], tmp_path / name)
