@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from samewise.functions.text import one_of_sql
 from samewise.operators.skew import lookup_join, skew_join
 from samewise.settings import overridden
 from samewise.sources.filesystem import escape_glob
@@ -122,7 +123,7 @@ class ExactDeduplicator:
         wanted = checkpoint_sized(firsts.union(hits.selectExpr("digest", *_LOCATOR, "false")))
         # Only the files with a hit are read. Their names are a part of the listing that the stream holds anyway.
         names = [name for (name,) in wanted.frame.select("file").distinct().collect()]
-        stored = _located(read_table(self._spark, [self._source], self._schema)).where(F.col("file").isin(names))
+        stored = _located(read_table(self._spark, [self._source], self._schema)).where(one_of_sql("file", names))
         found = lookup_join(stored, wanted, _LOCATOR, "left").where("digest IS NOT NULL")
         texts = checkpoint_sized(found.withColumn("text", _normalised()))
         if texts.rows != wanted.rows:
