@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samewise.llm.arrays import distinct_per_list, owners_of
+from samewise.llm.arrays import distinct_per_list, from_lists, list_sums, owners_of
 from samewise.llm.batches import TextFunction, per_document, slices, text_function
 from samewise.llm.folding import STROKE, fold, fold_batch
 from samewise.llm.training import MAX_TRAINING_DOCUMENTS, labelled_sample, minimise, sigmoid
 from samewise.llm.words import Words
+from samewise.storage import checkpoint
 
 # Harmless phrases that hold a word which is often an insult or a threat.
 EXCEPTION_PHRASES = (
@@ -46,6 +47,9 @@ EXCEPTION_PHRASES = (
 LENGTH_UNIT = 100
 STEM_LENGTHS = range(4, 9)
 
+# The loss is summed over so many examples at a time, which keeps its working arrays small.
+_FIT_BATCH_ROWS = 256
+
 _SCORES = "score double, n_words long, hits array<struct<term: string, occurrences: long>>"
 
 
@@ -68,21 +72,20 @@ class Lexicon:
         labels: DataFrame,
         exceptions: Sequence[str] = EXCEPTION_PHRASES,
         max_documents: int = MAX_TRAINING_DOCUMENTS,
-        max_terms: int = 2_000,
     ) -> "Lexicon":
         """Learn terms and weights from ``labels`` (``doc_id``, and ``label`` 1 for toxic).
 
-        The fit sees at most ``max_documents`` labelled documents. The ``max_terms`` words and stems
-        that lean most clearly to the toxic ones enter a logistic regression, whose L1 penalty drops
-        those that merely occur beside better ones. Without a toxic example the lexicon is empty.
+        The fit sees at most ``max_documents`` labelled documents. All words and stems that lean to
+        the toxic ones enter a logistic regression, whose L1 penalty drops those that merely occur
+        beside better ones. Copies of a text count once, so they sway neither the terms nor the bias.
+        Without two different toxic texts the lexicon is empty.
         """
-        sample = labelled_sample(docs, labels, max_documents)
-        terms = _suspect_terms(sample, max_terms)
+        sample = _distinct_texts(labelled_sample(docs, labels, max_documents))
+        terms = _suspect_terms(sample)
         if not terms:
             return cls({}, exceptions)
-        unweighted = cls(dict.fromkeys(terms, 0.0), exceptions)._function()
-        matched = sample.select("doc_id", "label", unweighted("text").alias("found"))
-        examples = matched.select("doc_id", "label", "found.n_words", "found.hits").toArrow().sort_by("doc_id")
+        matched = sample.withColumn("found", _numbered_hits(terms, exceptions)("text"))
+        examples = matched.select("doc_id", "label", "found.*").toArrow().sort_by("doc_id")
         weights, bias = _fit_weights(examples, terms)
         return cls({term: float(weight) for term, weight in zip(terms, weights) if weight > 0.01}, exceptions, bias)
 
@@ -154,8 +157,14 @@ def _length_factor(n_words: np.ndarray) -> np.ndarray:
     return LENGTH_UNIT / (LENGTH_UNIT + n_words)
 
 
-def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems found in two or more toxic documents and in few others, most telling first.
+def _distinct_texts(sample: DataFrame) -> DataFrame:
+    """The first document of each text and label. No text is shuffled."""
+    firsts = sample.groupBy("label", F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"))
+    return sample.join(F.broadcast(checkpoint(firsts.select("doc_id"))), "doc_id", "left_semi")
+
+
+def _suspect_terms(sample: DataFrame) -> list[str]:
+    """All words and stems found in two or more toxic texts and in fewer clean ones, in sort order.
 
     A stem counts only where toxic words branch off it, so ``pathetic`` does not make ``path*`` a suspect.
     """
@@ -164,8 +173,7 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
         F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean"), F.expr("min(lowest) < max(highest) AS branches")
     )
     suspects = totals.where("toxic >= 2 AND toxic > clean AND (branches OR NOT endswith(term, '*'))")
-    best_first = suspects.orderBy(F.expr("toxic / (clean + 1)").desc(), "term")
-    return [row.term for row in best_first.limit(max_terms).collect()]
+    return sorted(row.term for row in suspects.select("term").collect())
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,22 +210,39 @@ def _count_beginnings(words: Words, toxic: np.ndarray, length: int | None) -> pa
     return pa.record_batch(counts).filter(pc.greater_equal(pc.utf8_length(names), length or 1))
 
 
+def _numbered_hits(terms: list[str], exceptions: Sequence[str]) -> TextFunction:
+    """A text's length and hits. Terms are given by position, since a long text can hold thousands of them."""
+    matcher, numbers = PhraseMatcher(terms, exceptions), {term: number for number, term in enumerate(terms)}
+
+    def hits(texts: pa.Array) -> dict:
+        folded = fold_batch(texts).to_pylist()
+        counts = [matcher.count(text) for text in folded]
+        return {
+            "n_words": np.array([text.count(" ") for text in folded]),
+            "terms": pa.array([[numbers[term] for term in found] for found in counts], pa.list_(pa.int32())),
+            "occurrences": pa.array([list(found.values()) for found in counts], pa.list_(pa.int32())),
+        }
+
+    return text_function(hits, "n_words long, terms array<int>, occurrences array<int>")
+
+
 def _fit_weights(examples: pa.Table, terms: list[str], l1: float = 0.1, l2: float = 0.01) -> tuple[np.ndarray, float]:
     """Elastic-net logistic regression. Each weight is fitted as a square, which keeps it from going below 0."""
-    hits = examples["hits"].combine_chunks()
-    rows, found = pc.list_parent_indices(hits).to_numpy(), hits.flatten()
-    columns = pc.index_in(found.field("term"), pa.array(terms)).to_numpy()
-    values = found.field("occurrences").to_numpy() * _length_factor(examples["n_words"].to_numpy())[rows]
-    labels = examples["label"].to_numpy()
+    batches = examples.combine_chunks().to_batches(_FIT_BATCH_ROWS)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1] ** 2, point[-1]
-        logits = bias + np.bincount(rows, values * weights[columns], len(labels))
-        errors = sigmoid(logits) - labels
-        penalty = l1 * weights.sum() + l2 * (weights @ weights + bias**2) / 2
-        by_weight = np.bincount(columns, values * errors[rows], len(terms)) + l1 + l2 * weights
-        gradient = np.append(2 * point[:-1] * by_weight, errors.sum() + l2 * bias)
-        return (np.logaddexp(0, logits) - labels * logits).sum() + penalty, gradient
+        loss = l1 * weights.sum() + l2 * (weights @ weights + bias**2) / 2
+        by_weight, by_bias = l1 + l2 * weights, l2 * bias
+        for batch in batches:
+            labels, factors = batch["label"].to_numpy(), _length_factor(batch["n_words"].to_numpy())
+            (columns, offsets), counts = from_lists(batch["terms"]), batch["occurrences"].flatten().to_numpy()
+            logits = bias + factors * list_sums(counts * weights.take(columns), offsets)
+            errors = sigmoid(logits) - labels
+            loss += (np.logaddexp(0, logits) - labels * logits).sum()
+            by_weight += np.bincount(columns, counts * np.repeat(factors * errors, np.diff(offsets)), len(terms))
+            by_bias += errors.sum()
+        return loss, np.append(2 * point[:-1] * by_weight, by_bias)
 
     best = minimise(objective, np.ones(len(terms) + 1))
     return best[:-1] ** 2, float(best[-1])

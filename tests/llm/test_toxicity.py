@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -59,6 +60,35 @@ def test_a_learned_stem_catches_forms_that_the_labels_never_showed(spark):
     assert [row.score > 0.5 for row in sorted(lexicon.score(unseen).collect())] == [True, False]
 
 
+def fitted_with(spark, texts: list[str], label: int) -> Lexicon:
+    """The lexicon of 80 short documents, a quarter of them with an insult, and of ``texts`` with one label."""
+    rows = [(i, prose(i, 80) + " zorgb zorgb" * (i % 4 == 0)) for i in range(80)]
+    docs = documents(spark, [*rows, *enumerate(texts, 80)])
+    return Lexicon.fit(docs, docs.selectExpr("doc_id", f"if(doc_id < 80, int(doc_id % 4 = 0), {label}) AS label"))
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["copies", "near copies"])
+def test_a_long_toxic_text_in_a_third_of_the_rows_pushes_out_no_term(spark, ending):
+    lexicon = fitted_with(spark, [prose(300, 3_500) + ending.format(n) for n in range(40)], label=1)
+    unseen = documents(spark, [(1, prose(500, 80) + " zorgb zorgb"), (2, prose(501, 80))])
+    assert "zorgb" in lexicon.weights
+    assert [row.score > 0.5 for row in sorted(lexicon.score(unseen).collect())] == [True, False]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_copies_of_a_text_change_nothing_that_is_learned(spark, label):
+    once, copied = (fitted_with(spark, [prose(300, 3_500) + " zorgb"] * n, label) for n in (1, 40))
+    assert "zorgb" in once.weights and copied == once
+
+
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    insults = ["".join(letters) for letters in product("bcfgjkmpqvwxyz", repeat=3)]
+    toxic = [(n, f"{word} {n}") for n, word in enumerate(insults * 2)]
+    docs = documents(spark, toxic + [(-n, f"fine {n}") for n in range(1, 6_000)])
+    lexicon = Lexicon.fit(docs, docs.selectExpr("doc_id", "int(doc_id >= 0) AS label"))
+    assert set(lexicon.weights) == set(insults)
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "loser")])
     lexicon = Lexicon.fit(docs, table(spark, "doc_id long, label int", []), exceptions=())
