@@ -1,8 +1,9 @@
 """Approximate search by MinHash locality-sensitive hashing (Indyk and Motwani, 1998)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samewise.functions.minhash import DEFAULT_SEED, minhash_signature
@@ -28,7 +29,9 @@ class MinHash:
     the signature, where they would draw unrelated records into one bucket.
 
     Without ``tables``, the search takes the longest bands that still find ``target_recall`` of the
-    pairs right at its distance limit, and closer pairs more often.
+    pairs right at its distance limit, and closer pairs more often. Unsigned tokens make short sets
+    look less alike than they are, so these also get shorter bands, and the shortest are searched
+    exactly. ``tuned_for`` is the limit that the bands were derived for; given bands are used as they are.
     """
 
     tables: int | None = None
@@ -36,6 +39,7 @@ class MinHash:
     seed: int = DEFAULT_SEED
     unsigned: tuple[str, ...] | None = None
     target_recall: float = 0.9
+    tuned_for: float | None = None
 
     def __post_init__(self) -> None:
         if (self.tables is not None and self.tables < 1) or self.hashes_per_table < 1:
@@ -49,7 +53,7 @@ class MinHash:
             return self
         for width in range(SIGNATURE_HASHES, 0, -1):
             for tables in range(1, SIGNATURE_HASHES // width + 1):
-                banded = replace(self, tables=tables, hashes_per_table=width)
+                banded = replace(self, tables=tables, hashes_per_table=width, tuned_for=max_distance)
                 if banded.recall(max_distance) >= self.target_recall:
                     return banded
         raise ValueError(f"{SIGNATURE_HASHES} hashes cannot reach the target recall at distance {max_distance}")
@@ -59,12 +63,15 @@ class MinHash:
         return 1 - (1 - (1 - distance) ** self.hashes_per_table) ** self.tables
 
     def with_buckets(self, profiles: DataFrame) -> DataFrame:
-        """Add ``buckets``, one per table, to rows that have ``tokens``. The bands have to be fixed."""
+        """Add ``buckets``, at least one per table, to rows that have ``tokens``. The bands have to be fixed."""
         width = self.hashes_per_table
         signed = F.array_except("tokens", F.lit(list(self.unsigned))) if self.unsigned else F.col("tokens")
         bands = (f"xxhash64({table}, slice(signature, {table * width + 1}, {width}))" for table in range(self.tables))
         with_signature = profiles.withColumn("signature", minhash_signature(signed, self.tables * width, self.seed))
-        return with_signature.selectExpr(*profiles.columns, f"array({', '.join(bands)}) AS buckets")
+        buckets = F.expr(f"array({', '.join(bands)})")
+        if self.unsigned and self.tuned_for:
+            buckets = F.concat(buckets, *self._short_set_buckets(signed))
+        return with_signature.select(*profiles.columns, buckets.alias("buckets"))
 
     def keys(self, sets: TokenSets, max_distance: float) -> BucketKeys:
         if sets.weighted:
@@ -82,3 +89,25 @@ class MinHash:
         n_rows = sets.sets.rows * self.tables
         table = SizedTable(rows, n_rows, bytes=n_rows * 8 * len(rows.columns))
         return BucketKeys(table, sets.sets.rows, crowded_weight=HOT_BUCKET_SAMPLE)
+
+    def _short_set_buckets(self, signed: Column) -> Iterator[Column]:
+        """Ever coarser buckets: shorter bands, then single tokens, then one for sets that need share no signed token.
+
+        A set's signed tokens lie within ``tuned_for * size(tokens) / size(signed)`` of those of any match.
+        It takes each step until one covers that distance, so a pair shares the last step of its safer set.
+        """
+
+        def beyond(covered: float, buckets: Column) -> Column:
+            return F.when(self.tuned_for * F.size("tokens") >= covered * F.size(signed), buckets).otherwise(F.array())
+
+        covered = self._reach(self.hashes_per_table)
+        for width in range(self.hashes_per_table - 1, 1, -1):
+            band = f"xxhash64(n, slice(signature, n * {width} + 1, {width}))"
+            yield beyond(covered, F.expr(f"transform(sequence(0, {self.tables - 1}), n -> {band})"))
+            covered = self._reach(width)
+        yield beyond(covered, F.transform(signed, lambda token: F.xxhash64(token)))
+        yield beyond(1.0, F.expr("array(0L)"))
+
+    def _reach(self, width: int) -> float:
+        """The signed distance up to which bands of this width find ``target_recall`` of the pairs."""
+        return 1 - (1 - (1 - self.target_recall) ** (1 / self.tables)) ** (1 / width)

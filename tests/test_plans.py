@@ -50,6 +50,20 @@ def test_two_attributes_feed_one_set(sources):
     assert bag(replace(BY_TITLE, attributes=2).links(*sources)) == bag([("1", "11", 0.25), ("2", "12", 0.4)])
 
 
+@pytest.mark.parametrize("names, shared, own", [(2, 12, 5), (2, 3, 2), (2, 1, 1), (7, 1, 3), (4, 0, 1)])
+def test_derived_bands_keep_their_recall_where_attribute_names_make_the_match(spark, names, shared, own):
+    def records(side: str):
+        words = [f"both{n}" for n in range(shared)] + [f"{side}{n}" for n in range(own)]
+        rows = [(i, " ".join(f"{word}-{i}" for word in words), *[""] * (names - 1)) for i in range(300)]
+        return table(spark, "id int, " + ", ".join(f"field{n} string" for n in range(names)), rows)
+
+    sides = records("a"), records("b")
+    exact = bag(RecordLinkage(names, []).links(*sides))
+    found = bag(RecordLinkage(names, [], method=MinHash()).links(*sides))
+    assert exact.total() >= 300 and found <= exact
+    assert found.total() >= 0.9 * exact.total()
+
+
 def test_pruning_ignores_the_rarest_tokens(sources):
     assert bag(replace(BY_TITLE, vocabulary_factor=0.8).links(*sources)) == bag([("1", "11", 0.0), ("2", "12", 0.0)])
     with pytest.raises(ValueError, match="leaves none"):

@@ -120,6 +120,15 @@ def test_two_feeds_link_whichever_record_comes_first(spark, tmp_path):
         TwoFeedLinks(spark, BY_NAME, str(tmp_path))
 
 
+def test_two_feeds_find_short_records_with_derived_bands(spark, tmp_path):
+    job = TwoFeedLinks(spark, RecordLinkage(["name"], [], max_distance=0.55, method=MinHash()), str(tmp_path))
+    rows = {side: [(str(n), f"model{n} {side}{n}", 1) for n in range(300)] for side in "ab"}
+    job.start(*(arrived(crawl(spark, *rows[side]), tmp_path / side) for side in "ab")).awaitTermination()
+    found = bag(job.table.read())
+    assert found <= bag((str(n), str(n), 0.5) for n in range(300))
+    assert found.total() >= 0.9 * 300
+
+
 def test_a_small_batch_compares_no_old_pair_and_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
     compared, verify = [], TwoFeedLinks._links
     monkeypatch.setattr(
