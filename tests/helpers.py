@@ -1,7 +1,7 @@
 """Small tables in, plain Python values out, and brute-force models to compare with."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import product
 from pathlib import Path
 
@@ -100,3 +100,21 @@ def stored_folders(spark: SparkSession) -> set[Path]:
     """The checkpoints and the new folders that the shared folder holds."""
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     return {*shared.glob("*/rdd-*"), *shared.glob("*-" + "[0-9a-f]" * 32)}
+
+
+def shuffled(spark: SparkSession, work: Callable[[], object]) -> Counter:
+    """The ``rows`` and ``bytes`` that the stages of ``work`` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> object:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    earlier = stages()
+    last = earlier.next().stageId() if earlier.hasNext() else -1
+    work()
+    written, newest_first = Counter(), stages()
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last:
+        written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+    return written
