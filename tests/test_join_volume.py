@@ -37,3 +37,17 @@ def test_a_vocabulary_beyond_a_broadcast_loses_no_pair(spark, tmp_path):
         assert bag(scan_join(left, right, 0.45)) == expected
         SimilarityIndex.build(left, 0.45).save(folder, {})
     assert bag(SimilarityIndex.load(spark, folder, 0.45, {}).probe(right).id_pairs()) == expected
+
+
+def test_gathering_sets_shuffles_little_more_than_their_text(spark):
+    rng = random.Random(0)
+    rows = [(n, ["".join(rng.choices(ascii_lowercase, k=rng.randint(4, 14))) for _ in range(50)]) for n in range(400)]
+    profiles = table(spark, PROFILES, rows)
+    text_bytes = sum(len(token) for _, tokens in rows for token in tokens)
+    assert 0 < shuffled(spark, lambda: TokenSets.of_one(profiles))["bytes"] < 1.5 * text_bytes
+
+
+def test_gathered_sets_keep_every_character(spark):
+    tokens = ["", " ", '","', "[]", "\\", "\0\n", "null", "1.0", "é", "\U0001f600"]
+    sets = TokenSets.of_one(table(spark, PROFILES, [(1, tokens), (2, []), (3, None)]))
+    assert [row.tokens for row in sets.sets.frame.collect()] == [sorted(tokens)]
