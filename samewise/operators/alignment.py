@@ -1,17 +1,18 @@
 """Which predicates of two graphs mean the same, judged by the values of matched entities."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samewise.functions.measures import jaccard
+from samewise.functions.rows import computed_once
 from samewise.functions.terms import name_set
-from samewise.operators.cascade import GraphProfiles, name_candidates
+from samewise.operators.cascade import GraphProfiles, name_candidates, popular_entities
 from samewise.operators.entity_pairs import PAIR, attach_profiles
 from samewise.operators.sides import union_all
 from samewise.operators.similarity import pooled_similarity_join
-from samewise.operators.skew import lookup_join, tiled_join
+from samewise.operators.skew import HotKeys, lookup_join, tiled_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 
 PREDICATE_PAIR = ["pred_a", "pred_b"]
@@ -26,7 +27,7 @@ def align_predicates(attributes: DataFrame, matches: DataFrame) -> DataFrame:
     """
     facts = _pair_facts(attributes, checkpoint_sized(matches.select(*PAIR)))
     is_general = f"count(*) OVER (PARTITION BY pred_a) > {FEW_PARTNERS} AS is_general"
-    supported = checkpoint_sized(_support(_agreements(facts)).selectExpr("*", is_general))
+    supported = checkpoint_sized(_support(_agreements(facts), PAIR).selectExpr("*", is_general))
     predicates = checkpoint(facts.drop("obj").distinct())
     has_a, has_b = _of_side(predicates, "a"), _of_side(predicates, "b")
 
@@ -65,17 +66,11 @@ class JointAlignment:
 
     def run(self, profiles: GraphProfiles) -> DataFrame:
         """``kind`` (entity or predicate), ``item_a``, ``item_b``, ``score``, the ``passes`` and if they ``settled``."""
-        candidates = checkpoint_sized(self._candidates(profiles))
-        facts = _pair_facts(profiles.attributes.where("obj != ''"), candidates)
-        agreements = checkpoint(_agreements(facts))
-        sizes = checkpoint(
-            facts.groupBy(*PAIR)
-            .agg(F.expr("count(DISTINCT obj) AS n_values"))
-            .withColumn("name_similarity", jaccard(*map(name_set, PAIR)))
-        )
+        sizes, agreements = self._evidence(profiles, checkpoint_sized(self._candidates(profiles)))
 
         def predicates_of(entities: SizedTable) -> SizedTable:
-            return checkpoint_sized(self._predicates(lookup_join(agreements, entities, PAIR, "left_semi")))
+            numbers = SizedTable(entities.frame.select("pair_no"), entities.rows, 8 * entities.rows)
+            return checkpoint_sized(self._predicates(lookup_join(agreements, numbers, ["pair_no"], "left_semi")))
 
         trusted, states = agreements.where("pred_a = pred_b"), {}
         while True:
@@ -86,7 +81,8 @@ class JointAlignment:
             trusted = lookup_join(agreements, predicates_of(entities), PREDICATE_PAIR, "left_semi")
 
         circle = [*list(states.values())[list(states).index(fingerprint) + 1 :], entities.frame]
-        lasting = union_all(circle).groupBy(*PAIR).agg(F.expr("min(score) AS score"), F.expr("count(*) AS n"))
+        visits = union_all(circle).groupBy(*PAIR, "pair_no")
+        lasting = visits.agg(F.expr("min(score) AS score"), F.expr("count(*) AS n"))
         entities = checkpoint_sized(lasting.where(f"n = {len(circle)}"))
         return (
             entities.frame.selectExpr("'entity' AS kind", "entity_a AS item_a", "entity_b AS item_b", "score")
@@ -100,25 +96,82 @@ class JointAlignment:
         by_value = pooled_similarity_join(values, self.max_value_distance)
         return by_name.union(by_value).select(*PAIR).distinct()
 
+    def _evidence(self, profiles: GraphProfiles, candidates: SizedTable) -> tuple[DataFrame, DataFrame]:
+        """The pairs with their ``pair_no`` and ``n_values``, and their agreements by ``pair_no`` and ``value_no``.
+
+        Every pass shuffles the agreements, so these hold numbers in place of names and values.
+        """
+        filled = replace(profiles, attributes=profiles.attributes.where("obj != ''"))
+        ordinary, with_hub = filled.split_off_hubs(candidates)
+        parts = [self._packed_evidence(filled, ordinary, popular_entities(candidates))]
+        if with_hub:
+            parts.append(_evidence_in_rows(filled.attributes, with_hub))
+        return (
+            union_all(pairs.select("pair_no", *PAIR, "n_values", "name_similarity") for pairs, _ in parts),
+            checkpoint(union_all(agreed.select("pair_no", "value_no", *PREDICATE_PAIR) for _, agreed in parts)),
+        )
+
+    def _packed_evidence(
+        self, profiles: GraphProfiles, pairs: SizedTable, popular: HotKeys
+    ) -> tuple[DataFrame, DataFrame]:
+        """Compare ordinary entities within one row, and drop the pairs that no choice of predicates can align."""
+        held = "map_values(map_zip_with(map_a, map_b, (obj, a, b) -> named_struct('a', a, 'b', b)))"
+        shared = "filter(held, preds -> preds.a IS NOT NULL AND preds.b IS NOT NULL)"
+        best_score = F.greatest(self._score(F.lit(1)), self._score(F.size("shared")))
+        viable = checkpoint(
+            profiles.with_maps(pairs, popular, F.collect_set("pred"), key="obj")
+            .select(*PAIR, computed_once(F.expr(held)).alias("held"))
+            .select(*PAIR, F.expr("bigint(size(held)) AS n_values"), computed_once(F.expr(shared)).alias("shared"))
+            .where("size(shared) > 0")
+            .withColumn("name_similarity", computed_once(_name_similarity()))
+            .where(best_score >= self.min_entity_score)
+            .withColumn("pair_no", F.monotonically_increasing_id())
+        )
+        agreements = (
+            viable.selectExpr("pair_no", "posexplode(shared) AS (value_no, preds)")
+            .selectExpr("*", "explode(preds.a) AS pred_a")
+            .selectExpr("*", "explode(preds.b) AS pred_b")
+        )
+        return viable, agreements
+
+    def _score(self, agreeing: Column) -> Column:
+        return self.name_weight * F.col("name_similarity") + (1 - self.name_weight) * (agreeing / F.col("n_values"))
+
     def _entities(self, agreements: DataFrame, sizes: DataFrame) -> DataFrame:
         """Each side b entity's best partner, if its score is high enough."""
-        score = self.name_weight * F.col("name_similarity") + (1 - self.name_weight) * F.expr("agreeing / n_values")
         return (
-            agreements.groupBy(*PAIR)
-            .agg(F.expr("count(DISTINCT obj) AS agreeing"))
-            .join(sizes, PAIR)
-            .withColumn("score", score)
+            agreements.groupBy("pair_no")
+            .agg(F.expr("count(DISTINCT value_no) AS agreeing"))
+            .join(sizes.hint("merge"), "pair_no")
+            .withColumn("score", self._score(F.col("agreeing")))
             .where(F.col("score") >= self.min_entity_score)
             .groupBy("entity_b")
-            .agg(F.expr("min(struct(-score, entity_a)).entity_a AS entity_a"), F.expr("max(score) AS score"))
+            .agg(F.expr("min(struct(-score, entity_a, pair_no)) AS best"), F.expr("max(score) AS score"))
+            .select("best.entity_a", "entity_b", "best.pair_no", "score")
         )
 
     def _predicates(self, agreements: DataFrame) -> DataFrame:
-        scored = _support(agreements).selectExpr("*", "support / sum(support) OVER (PARTITION BY pred_b) AS score")
+        supported = _support(agreements, ["pair_no"])
+        scored = supported.selectExpr("*", "support / sum(support) OVER (PARTITION BY pred_b) AS score")
         # A single coincidence does not align predicates of different names.
         return scored.where(F.col("score") >= self.min_predicate_score).where("support > 1 OR pred_a = pred_b")
 
 
+def _evidence_in_rows(attributes: DataFrame, pairs: SizedTable) -> tuple[DataFrame, DataFrame]:
+    """The evidence on pairs with a hub, from one row per fact. Their numbers are negative, unlike all others."""
+    facts = _pair_facts(attributes, pairs)
+    sizes = checkpoint_sized(
+        facts.groupBy(*PAIR)
+        .agg(F.expr("count(DISTINCT obj) AS n_values"))
+        .withColumns({"name_similarity": _name_similarity(), "pair_no": -1 - F.monotonically_increasing_id()})
+    )
+    return sizes.frame, lookup_join(_agreements(facts), sizes, PAIR).withColumn("value_no", F.xxhash64("obj"))
+
+
+def _name_similarity() -> Column:
+    return jaccard(*map(name_set, PAIR))
+
+
 def _pair_facts(attributes: DataFrame, pairs: SizedTable) -> DataFrame:
     return checkpoint(attach_profiles(attributes.drop("triple"), pairs).distinct())
 
@@ -133,6 +186,6 @@ def _agreements(facts: DataFrame) -> DataFrame:
     return tiled_join(_of_side(filled, "a"), _of_side(filled, "b"), [*PAIR, "obj"])
 
 
-def _support(agreements: DataFrame) -> DataFrame:
-    pairs = agreements.select(*PAIR, *PREDICATE_PAIR).distinct()
+def _support(agreements: DataFrame, pair: list[str]) -> DataFrame:
+    pairs = agreements.select(*pair, *PREDICATE_PAIR).distinct()
     return pairs.groupBy(*PREDICATE_PAIR).agg(F.expr("count(*) AS support"))
