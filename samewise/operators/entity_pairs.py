@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samewise.functions.terms import object_tokens
 from samewise.operators.sides import held_by_sides
-from samewise.operators.skew import lookup_join, skew_join, tiled_join
+from samewise.operators.skew import lookup_join
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized
 
 PAIR = ["entity_a", "entity_b"]
@@ -62,20 +62,22 @@ def object_scores_in_rows(attributes: DataFrame, pairs: SizedTable) -> DataFrame
     attributes = checkpoint(involved_rows(attributes, pairs.frame))
     uses = checkpoint(attributes.select(*ENTITY, "pred", F.explode(object_tokens("obj")).alias("token")).distinct())
     words = checkpoint(uses.groupBy(*ENTITY, "token").agg(F.expr("bit_xor(xxhash64(pred)) AS bundle")))
-    bundles = skew_join(uses, words, [*ENTITY, "token"]).groupBy(*ENTITY, "pred", "bundle").count()
+    # All words of a bundle have the same predicates, so one of them is enough to list those.
+    examples = words.groupBy(*ENTITY, "bundle").agg(F.expr("min(token) AS token"), F.expr("count(*) AS count"))
+    bundles = lookup_join(uses, checkpoint_sized(examples), [*ENTITY, "token"]).drop("token")
 
     common = _common_predicates(attributes, pairs)[1].selectExpr(*PAIR, "smaller", "pred", PAIR_ENDS)
-    reached = tiled_join(checkpoint(common), checkpoint(bundles), [*ENTITY, "pred"])
-    compared = checkpoint(reached.drop("pred").distinct())
+    reached = lookup_join(bundles, checkpoint_sized(common), [*ENTITY, "pred"])
+    compared = checkpoint_sized(reached.drop("pred").distinct())
     shared = (
-        tiled_join(compared.where("side = smaller"), words, [*ENTITY, "bundle"])
+        lookup_join(words, compared.where("side = smaller"), [*ENTITY, "bundle"])
         .selectExpr(*PAIR, *OTHER_ENTITY, "token")
         .join(words.hint("merge"), [*ENTITY, "token"])
         .groupBy(*PAIR, "side", "bundle")
         .agg(F.expr("count(*) AS shared"))
     )
     scores = (
-        compared.join(shared, [*PAIR, "side", "bundle"], "left")
+        compared.frame.join(shared, [*PAIR, "side", "bundle"], "left")
         .groupBy(*PAIR)
         .agg(F.expr("sum(shared) / (sum(count) - sum(shared)) AS obj_sim"))
     )

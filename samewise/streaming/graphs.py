@@ -102,7 +102,7 @@ class GraphMatches:
         pairs = checkpoint(self._names.probe(name_tokens(touched.frame)).row_pairs().toDF(*PAIR, "name_distance"))
         partners = checkpoint_sized(pairs.selectExpr("entity_a AS entity").distinct())
         known = checkpoint(both_sides(self._base.read(partners), self._attributes.read(touched)))
-        matches = refine(GraphProfiles.of_attributes(known), pairs, self._thresholds)
+        matches = refine(GraphProfiles.of_attributes(known), pairs, self._thresholds, gather_once=True)
         self.table.replace(batch, self.table.read(touched.select("entity AS entity_b")), matches)
 
 

@@ -1,9 +1,11 @@
 """How much the graph jobs shuffle for each fact."""
 
 from samewise.operators.alignment import JointAlignment
-from samewise.operators.cascade import GraphProfiles
+from samewise.operators.cascade import GraphProfiles, score_pairs
 from samewise.operators.sides import both_sides
-from tests.helpers import bag, graph, shuffled
+from samewise.operators.triples import stated_attributes
+from samewise.streaming.graphs import GraphMatches, save_base_graph
+from tests.helpers import bag, graph, shuffled, table
 
 
 def test_alignment_does_not_shuffle_each_fact_for_each_candidate(spark):
@@ -15,3 +17,24 @@ def test_alignment_does_not_shuffle_each_fact_for_each_candidate(spark):
     rows = shuffled(spark, lambda: aligned.extend(JointAlignment().run(profiles).collect()))["rows"]
     assert bag(row[1:4] for row in aligned) == bag((item, item, 1.0) for item in [*names, "p0", "p1", "p2"])
     assert rows < 2 * len(facts) * len(names)
+
+
+def test_a_batch_gathers_the_facts_of_its_pairs_once(spark, tmp_path):
+    facts = [(f"Name{n}", f"p{k % 3}", f"v{n} w{k}") for n in range(5) for k in range(400)]
+    save_base_graph(graph(spark, facts), str(tmp_path / "base"))
+    job = GraphMatches(spark, str(tmp_path / "base"), str(tmp_path))
+    batch = stated_attributes(graph(spark, facts, host="b"))
+    rows = shuffled(spark, lambda: job.apply(batch, 0))["rows"]
+    assert bag(job.table.read()) == bag((f"Name{n}", f"Name{n}", 1.0, 1.0) for n in range(5))
+    # Storing the batch takes up to three shuffles, and scoring one for each graph.
+    assert rows < 5.5 * len(facts)
+
+
+def test_gathering_once_gives_the_same_scores(spark, any_limits):
+    def facts(shift: int) -> list[tuple]:
+        objects = ["x y", "y  z", "", "<Category:x>", "w", "x"]
+        return [(f"E{n}", f"p{k % (2 + shift)}", objects[(n + k + shift) % 6]) for n in range(9) for k in range(n)]
+
+    profiles = GraphProfiles.of(both_sides(graph(spark, facts(0)), graph(spark, facts(1), host="b")))
+    pairs = table(spark, "entity_a string, entity_b string", [(f"E{a}", f"E{b}") for a in range(9) for b in range(9)])
+    assert bag(score_pairs(profiles, pairs, 0.3, gather_once=True)) == bag(score_pairs(profiles, pairs, 0.3))
