@@ -12,7 +12,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     mixed = values.copy()
     for shift, multiplier in MIX_STEPS:
         mixed ^= mixed >> np.uint64(shift)
-        mixed *= np.uint64(multiplier)
+        if multiplier != 1:
+            mixed *= np.uint64(multiplier)
     return mixed
 
 
@@ -81,6 +82,16 @@ def from_strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list of fixed-width values as one binary value, which Spark copies whole and not item by item."""
+    return as_strings(values.view(np.uint8), offsets * values.itemsize, pa.binary())
+
+
+def from_bytes(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = from_strings(packed.cast(pa.binary()).view(pa.string()))
+    return data.view(kind), offsets // kind.itemsize
+
+
 def as_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each list of non-negative numbers as bytes that hold seven bits each, so that small numbers take one."""
     widths = 1 + np.searchsorted(1 << np.arange(7, 63, 7), values, side="right")

@@ -5,8 +5,9 @@ words meet and they pass the length and positional filters and a bitmap filter (
 None of these can lose a match. Jaccard similarity is then verified on the words themselves.
 
 One earlier match is enough to remove a line, so families of similar lines are never listed in pairs.
-Lines with equal sets enter the join once. A line with many earlier matches is settled beforehand by
-one of a sample of them, and the join then leaves out every pair whose later line is settled.
+Lines with equal sets enter the join once. A line first tries its most promising candidate, and goes
+on to others only if that fails. The lines under a very common word are dealt into lanes. They search
+their own lane first, and only those that are not settled there are joined with the other lanes.
 """
 
 from dataclasses import dataclass
@@ -17,20 +18,21 @@ from pyspark.sql import functions as F
 
 from samewise.functions.rows import computed_once
 from samewise.llm.batches import document_key, texts_of
-from samewise.llm.line_sets import BITMAP_WORDS, line_sets
-from samewise.llm.words import lower_case_words
+from samewise.llm.line_candidates import LaneSearch
+from samewise.llm.line_sets import BITMAP_WORDS, PACKED, line_sets, word_overlap
 from samewise.operators.sides import union_all
-from samewise.operators.skew import HotKeys, lookup_join, on_all_cores
+from samewise.operators.skew import MAX_HOT_KEYS, HotKeys, lookup_join, on_all_cores
+from samewise.settings import PACKED_GROUP_ROWS
 from samewise.storage import SizedTable, checkpoint, checkpoint_sized, releasing_shuffles, store_columns
 
-# Families of this many lines are settled before the join. They are looked for in a sample that is
-# expected to hold ``_SAMPLED_MEMBERS`` of them; one that is overlooked costs time but no match.
+# A line with this many candidates under one word belongs to a family, and looks no further at first.
+# Common words are looked for in a sample that is expected to hold ``_SAMPLED_MEMBERS`` of that many
+# lines; one that is overlooked costs time but no match.
 FAMILY_LINES = 64
 _SAMPLED_MEMBERS = 4
 
-# After a bucket's earliest sampled line, each pass tries this many times more. That is also about the
-# most matches that a pass lists for one line.
-_LEADER_GROWTH = 128
+# After a line's most promising candidate, each pass tries this many times more.
+_QUOTA_GROWTH = 128
 
 # The prefix words are joined in this many parts, one after the other, which divides the local disk needed.
 JOIN_PARTS = 2
@@ -52,28 +54,41 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, family_lines:
     share = Fraction(str(threshold))
     texts = on_all_cores(texts_of(docs)).select(document_key().alias("key"), "text")
     with releasing_shuffles(docs.sparkSession):
-        lines = store_columns(line_sets(texts, share).withColumn("line", F.monotonically_increasing_id()), "lines")
-        equal_sets = lines.groupBy("digest").agg(
-            F.expr("min(struct(key, line_no, line)) AS first"), F.expr("count(*) AS n")
+        described = line_sets(texts, share).withColumn("line", F.monotonically_increasing_id())
+        lines = store_columns(described, "lines", dictionary=False).selectExpr(
+            "*", f"coalesce(key.doc_id, {(1 << 63) - 1}L) AS turn"
         )
-        marked = lookup_join(lines, checkpoint_sized(equal_sets.where("n > 1").drop("n")), ["digest"], "left")
-        copies = marked.selectExpr("struct(key, line_no) AS later", "struct(first.key, first.line_no) AS earlier")
-        sets = marked.where("coalesce(line = first.line, true) AND size(prefix) > 0").selectExpr(
-            "* EXCEPT (key, line_no, digest, first)",
-            f"coalesce(key.doc_id, {(1 << 63) - 1}L) AS turn",
-            "hash(digest) AS draw",
-        )
-        matches = _LineJoin(texts, lines, share, family_lines).matches(store_columns(sets, "line-sets"))
+        copies = _copies(lines.select("line", "key", "line_no", "turn", "digest"))
+        copied = checkpoint_sized(copies.select("line"))
+        sets = lines.where("length(prefix) > 0").drop("key", "line_no", "digest")
+        sets = lookup_join(sets, copied, ["line"], "left_anti")
+        if not copied.fits_broadcast:
+            sets = store_columns(sets, "line-sets", dictionary=False)
+        matches = _LineJoin(texts, lines, share, family_lines).matches(sets)
         entry = "struct(later.line_no, earlier.key.doc_id AS match_doc_id, earlier.line_no AS match_line_no)"
         removed = checkpoint_sized(
-            copies.where("later != earlier AND earlier.line_no IS NOT NULL")
-            .union(matches.select("later", "earlier"))
+            copies.where("later != earlier")
+            .unionByName(matches)
             .groupBy("later.key")
             .agg(F.expr(f"sort_array(collect_set({entry})) AS removed"))
         )
     return _without_lines(texts, removed)
 
 
+def _copies(lines: DataFrame) -> DataFrame:
+    """Each ``line`` but the first of those with equal sets, with the places of both as ``later`` and ``earlier``."""
+    # Places can only be aggregated by sorting, so the turns first narrow down which lines can be the first.
+    counts = lines.groupBy("digest").agg(F.min("turn").alias("turn"), F.count("*").alias("n"))
+    repeated = checkpoint_sized(counts.where("n > 1").drop("n"))
+    earliest = lookup_join(lines, repeated, ["digest", "turn"], "left_semi")
+    firsts = checkpoint_sized(earliest.groupBy("digest").agg(F.expr("min(struct(key, line_no, line)) AS first")))
+    return checkpoint(
+        lookup_join(lines, firsts, ["digest"])
+        .where("line != first.line")
+        .selectExpr("line", "struct(key, line_no) AS later", "struct(first.key, first.line_no) AS earlier")
+    )
+
+
 @dataclass(frozen=True)
 class _LineJoin:
     """The self-join of distinct sets. A set's ``turn`` is its document's place in the order."""
@@ -85,38 +100,53 @@ class _LineJoin:
 
     def matches(self, sets: DataFrame) -> DataFrame:
         """Each ``line`` that resembles an earlier one, with the places of both as ``later`` and ``earlier``."""
-        one_in = max(self.family_lines // _SAMPLED_MEMBERS, 1)
-        sampled = self._postings(sets.where(f"pmod(draw, {one_in}) = 0"))
-        buckets = sampled.groupBy("bucket").agg(F.expr("count(*) AS n"), F.expr("min_by(set.line, set.turn) AS first"))
-        crowds = checkpoint_sized(buckets.where(f"n * {one_in} >= {self.family_lines}"), largest="max(n)")
-        hot, settled = HotKeys(), None
-        if crowds.rows:
-            hot = HotKeys.find(crowds.frame, ["bucket"], f"max(n) * {one_in}", f"max(n) * {one_in}")
-            leaders = checkpoint_sized(lookup_join(sampled, crowds, ["bucket"]))
-            settled = self._settle_families(sets, leaders, crowds.measures["largest"])
-        waiting = lookup_join(sets, settled.select("line"), ["line"], "left_anti") if settled else sets
+        postings, hot_words = self._measure_prefixes(sets)
+        lanes = hot_words.frame.select("word", "lanes").toArrow()
+        search = LaneSearch.of(float(self.threshold), self.family_lines, lanes)
+        settled = self._within_lanes(sets, postings, search)
+        if not len(lanes):
+            return settled.frame
+        entries = checkpoint(lookup_join(_entries(sets), hot_words.select("word"), ["word"], "left_semi"))
+        return _one_match_per_line(self._across_lanes(entries, settled).union(settled.frame))
+
+    def _measure_prefixes(self, sets: DataFrame) -> tuple[int, SizedTable]:
+        """About how long all prefixes are, and each ``word`` that needs several ``lanes`` for its lines."""
+        one_in, limit = max(self.family_lines // _SAMPLED_MEMBERS, 1), PACKED_GROUP_ROWS.get(sets.sparkSession)
+        counts = _entries(sets.where(f"pmod(hash(line), {one_in}) = 0")).groupBy("word").count()
+        lanes = counts.selectExpr("word", "count", f"ceil(count * {one_in} / {limit}) AS lanes")
+        summary = checkpoint_sized(
+            lanes.groupBy(F.expr("if(lanes > 1, word, NULL) AS word"), "lanes").agg(F.sum("count").alias("n")),
+            postings=f"coalesce(sum(n), 0) * {one_in}",
+            all_lanes="coalesce(sum(lanes), 0)",
+        )
+        hottest = summary.where(f"lanes > {max(summary.measures['all_lanes'] // MAX_HOT_KEYS, 1)}")
+        return summary.measures["postings"], hottest
+
+    def _within_lanes(self, sets: DataFrame, postings: int, search: LaneSearch) -> SizedTable:
+        """Match each line with more and more candidates from its own lanes, until one fits or none is left."""
+        entries, quota = _entries(sets), 1
+        listed = checkpoint(search.candidates(sets.withColumn("waiting", F.lit(True)), postings, quota))
+        best = checkpoint(listed.groupBy("a").agg(F.max_by("b", "promise").alias("b")))
+        settled = checkpoint_sized(self._verified(best))
+        while (pending := _unsettled(listed, settled)).rows:
+            resumed, quota = _under_words_of(entries, pending.frame.where("paused")), quota * _QUOTA_GROWTH
+            more = checkpoint(search.candidates(resumed.frame.withColumnRenamed("word", "prefix"), resumed.rows, quota))
+            found = self._verified(checkpoint(more.union(pending.frame).select("a", "b").distinct()))
+            settled = checkpoint_sized(_one_match_per_line(found.union(settled.frame)))
+            entries, listed = resumed.frame.drop("waiting"), more.where("paused")
+        return settled
+
+    def _across_lanes(self, entries: DataFrame, settled: SizedTable) -> DataFrame:
+        """The matches under the words of ``entries``, for the lines that are not yet ``settled``."""
+        waiting = lookup_join(entries, settled.select("line"), ["line"], "left_anti")
+        hot = HotKeys.between(self._postings(waiting), self._postings(waiting, as_smaller=True), ["bucket"])
         pairs = [checkpoint(self._candidates(waiting, hot, part)) for part in range(JOIN_PARTS)]
-        if not settled:
-            return self._verified(checkpoint(union_all(pairs).distinct()))
         # A settled line needs no further match, but may still be the only earlier one of a waiting line.
-        done = self._postings(lookup_join(sets, settled.select("line"), ["line"], "left_semi"))
+        done = self._postings(lookup_join(entries, settled.select("line"), ["line"], "left_semi"))
         pairs.append(self._followers(waiting, checkpoint_sized(done.selectExpr("bucket", "set AS b"))))
-        return _one_match_per_line(self._verified(checkpoint(union_all(pairs).distinct())).union(settled.frame))
-
-    def _settle_families(self, sets: DataFrame, sampled: SizedTable, largest_bucket: int) -> SizedTable:
-        """Match lines with more and more of the ``sampled`` members of crowded buckets, until one fits."""
-        settled, waiting, quota = None, sets, 0
-        while True:
-            drawn = f"pmod(xxhash64(set.line), {1 << 40}) / {1 << 40} * n < {quota}"
-            leaders = sampled.where(f"set.line = first OR {drawn}").select("bucket", "set AS b")
-            found = self._verified(checkpoint(self._followers(waiting, leaders)))
-            settled = checkpoint_sized(found.union(settled.frame) if settled else found)
-            if quota >= largest_bucket:
-                return settled
-            waiting = lookup_join(sets, settled.select("line"), ["line"], "left_anti")
-            quota = max(quota, 1) * _LEADER_GROWTH
-
-    def _postings(self, sets: DataFrame, as_smaller: bool = False) -> DataFrame:
+        return self._verified(checkpoint(union_all(pairs).distinct()))
+
+    def _postings(self, entries: DataFrame, as_smaller: bool = False) -> DataFrame:
         """Each ``set`` under the ``bucket`` of each prefix word and each band of sizes in which it can match.
 
         Two sets meet in the band of the smaller one, which needs only the shorter indexing prefix.
@@ -131,26 +161,25 @@ class _LineJoin:
             "if(band < 7, 0L, bits2) AS bits2, if(band < 7, 0L, bits3) AS bits3"
         )
         return (
-            sets.selectExpr("*", f"explode({bands}) AS band")
-            .selectExpr("*", "posexplode(prefix) AS (position, word)")
-            .where(self._suffices("rest - position", f"size + greatest({smallest}, shiftleft(1L, band))"))
+            entries.selectExpr("*", f"explode({bands}) AS band")
+            .where(self._suffices("rest", f"size + greatest({smallest}, shiftleft(1L, band))"))
             .selectExpr(
-                "shiftleft(bigint(word), 8) + band AS bucket",
-                f"struct(line, turn, size, rest - position AS rest, {bitmap}) AS set",
+                "shiftleft(bigint(hash(word)), 8) + band AS bucket",
+                f"struct(line, turn, size, rest, {bitmap}) AS set",
             )
         )
 
-    def _candidates(self, sets: DataFrame, hot: HotKeys, part: int) -> DataFrame:
+    def _candidates(self, entries: DataFrame, hot: HotKeys, part: int) -> DataFrame:
         """The lines ``a`` and ``b`` that pass the filters in one part of the buckets."""
         in_part = f"pmod(shiftright(bucket, 8), {JOIN_PARTS}) = {part}"
-        probes = self._postings(sets).where(in_part).selectExpr("bucket", "set AS a")
-        index = self._postings(sets, as_smaller=True).where(in_part).selectExpr("bucket", "set AS b")
+        probes = self._postings(entries).where(in_part).selectExpr("bucket", "set AS a")
+        index = self._postings(entries, as_smaller=True).where(in_part).selectExpr("bucket", "set AS b")
         ordered = "a.size > b.size OR a.size = b.size AND a.line > b.line"
         return _distinct_lines(hot.join(probes, index, ["bucket"]).where(f"({ordered}) AND {self._filters}"))
 
-    def _followers(self, sets: DataFrame, leaders: SizedTable) -> DataFrame:
-        """The lines ``a`` of ``sets`` that pass the filters with a line ``b`` of ``leaders`` which is not later."""
-        met = lookup_join(self._postings(sets).selectExpr("bucket", "set AS a"), leaders, ["bucket"])
+    def _followers(self, entries: DataFrame, leaders: SizedTable) -> DataFrame:
+        """The lines ``a`` of ``entries`` that pass the filters with a line ``b`` of ``leaders`` which is not later."""
+        met = lookup_join(self._postings(entries).selectExpr("bucket", "set AS a"), leaders, ["bucket"])
         return _distinct_lines(met.where(f"a.turn >= b.turn AND a.line != b.line AND {self._filters}"))
 
     @property
@@ -171,17 +200,17 @@ class _LineJoin:
         wanted = checkpoint_sized(places.groupBy("key").agg(F.expr("collect_list(struct(line, line_no)) AS wanted")))
         found = lookup_join(self.texts, wanted, ["key"], "left").where("wanted IS NOT NULL")
         chosen = "inline(transform(wanted, it -> struct(it.line, struct(key, it.line_no), lines[it.line_no])))"
-        words = checkpoint(
-            found.select("key", "wanted", computed_once(F.split("text", "\n")).alias("lines"))
-            .selectExpr(f"{chosen} AS (line, place, text)")
-            .select("line", "place", F.array_distinct(lower_case_words("text")).alias("words"))
+        fetched = checkpoint(
+            found.select("key", "wanted", computed_once(F.split("text", "\n")).alias("lines")).selectExpr(
+                f"{chosen} AS (line, place, text)"
+            )
         )
         hot = HotKeys.find(needed.frame, ["line"], "max(count)")
         for end in "ab":
-            pairs = hot.join(pairs, words.toDF(end, f"place_{end}", f"words_{end}"), [end])
-        is_similar = self._suffices("size(array_intersect(words_a, words_b))", "size(words_a) + size(words_b)")
+            pairs = hot.join(pairs, fetched.toDF(end, f"place_{end}", f"text_{end}"), [end])
+        compared = pairs.withColumn("overlap", word_overlap("text_a", "text_b"))
         return _one_match_per_line(
-            pairs.where(is_similar).selectExpr(
+            compared.where(self._suffices("overlap.shared", "overlap.both_sizes")).selectExpr(
                 "if(place_a > place_b, a, b) AS line",
                 "greatest(place_a, place_b) AS later",
                 "least(place_a, place_b) AS earlier",
@@ -189,6 +218,27 @@ class _LineJoin:
         )
 
 
+def _entries(sets: DataFrame) -> DataFrame:
+    """Each set with each ``word`` of its prefix. ``rest`` counts from that word on."""
+    width = PACKED.itemsize
+    return sets.selectExpr("*", f"explode(sequence(0, int(length(prefix) / {width}) - 1)) AS position").selectExpr(
+        "* EXCEPT (prefix, position, rest)",
+        f"substring(prefix, position * {width} + 1, {width}) AS word",
+        "rest - position AS rest",
+    )
+
+
+def _unsettled(pairs: DataFrame, settled: SizedTable) -> SizedTable:
+    return checkpoint_sized(lookup_join(pairs, settled.select("line AS a"), ["a"], "left_anti"))
+
+
+def _under_words_of(entries: DataFrame, paused: DataFrame) -> SizedTable:
+    """All entries under the words where a line has ``paused``, with its own marked as ``waiting``."""
+    places = checkpoint_sized(paused.selectExpr("word", "a AS line", "true AS waiting").distinct())
+    near = lookup_join(entries, checkpoint_sized(places.frame.select("word").distinct()), ["word"], "left_semi")
+    return checkpoint_sized(lookup_join(near, places, ["word", "line"], "left").fillna({"waiting": False}))
+
+
 def _distinct_lines(candidates: DataFrame) -> DataFrame:
     return candidates.selectExpr("a.line AS a", "b.line AS b").distinct()
 

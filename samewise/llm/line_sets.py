@@ -6,11 +6,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from samewise.llm import arrays
 from samewise.llm.batches import slices, text_function
-from samewise.llm.words import set_digests, word_hashes
+from samewise.llm.words import Words, set_digests, word_hashes
 
 # Words are counted in a table of fixed size, one byte per slot, which bounds its broadcast at 32 MiB.
 # Words that share a slot seem more common than they are. That costs candidates but never a match,
@@ -19,15 +20,24 @@ SLOT_BITS = 25
 _CHUNK_BITS = 19
 _ONLY_ONCE = 1
 
+# Prefix words, slots and the counts of one batch are packed as numbers of this type.
+PACKED = np.dtype("<u4")
+
 BITMAP_WORDS = 4
 
-_LINES = f"""lines array<struct<size: int, digest: binary, rest: int, prefix: array<int>,
+# Column ``i`` is the bitmap in which only bit ``i`` is set.
+_FLIPS = np.kron(np.eye(BITMAP_WORDS, dtype=np.int64), 1 << np.arange(64))
+
+# The working arrays for this much text stay in the processor's cache.
+_SLICE_BYTES = 512 << 10
+
+_LINES = f"""lines array<struct<size: int, digest: binary, rest: int, prefix: binary,
     {", ".join(f"bits{i}: long" for i in range(BITMAP_WORDS))}>>"""
 
 
 def word_rarity(texts: DataFrame) -> np.ndarray:
     """For each slot, the occurrences of its words in all texts on a logarithmic scale; 1 is exactly once."""
-    partial_counts = texts.select("text").mapInArrow(_count_words, "chunk int, slots array<int>, counts array<long>")
+    partial_counts = texts.select("text").mapInArrow(_count_words, "chunk int, slots binary, counts binary")
     chunks = partial_counts.groupBy("chunk").applyInArrow(_sum_chunk, "chunk int, levels binary")
     table = np.zeros((1 << SLOT_BITS - _CHUNK_BITS, 1 << _CHUNK_BITS), np.uint8)
     for chunk, levels in chunks.collect():
@@ -39,31 +49,44 @@ def line_sets(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """One row for each line with a word, beside the other columns of ``texts``.
 
     ``line_no`` counts from 0. ``size`` and ``digest`` describe the set of its words, with A-Z in lower
-    case. ``prefix`` holds its rarest words, as many as can be missing from a similar set and one more,
+    case. ``prefix`` packs its rarest words, as many as can be missing from a similar set and one more,
     less those that occur nowhere else; ``rest`` counts the words from the first of these on. Each
     word flips one bit of the bitmap ``bits0`` to ``bits3``.
     """
     rarity = texts.sparkSession.sparkContext.broadcast(word_rarity(texts))
-    describe = text_function(lambda batch: {"lines": _describe(batch, rarity.value, threshold)}, _LINES)
+    describe = text_function(lambda batch: {"lines": _describe(batch, rarity.value, threshold)}, _LINES, _SLICE_BYTES)
     lines = texts.withColumn("text", describe("text")).selectExpr("*", "posexplode(text.lines) AS (line_no, line)")
     return lines.selectExpr("* EXCEPT (text, line)", "line.*").where("size > 0")
 
 
+def word_overlap(first: str, second: str) -> Column:
+    """For two columns of single lines, how many words their sets have ``shared``, and ``both_sizes`` added up."""
+    return text_function(_overlaps, "shared long, both_sizes long", _SLICE_BYTES)(F.concat_ws("\n", first, second))
+
+
+def _overlaps(pairs: pa.Array) -> dict:
+    words = Words.of(pc.split_pattern(pc.ascii_lower(pairs), "\n").flatten())
+    both_sizes = np.diff(arrays.distinct_per_list(words.codes, words.offsets)[1][::2])
+    union = np.diff(arrays.distinct_per_list(words.codes, words.offsets[::2])[1])
+    return {"shared": both_sizes - union, "both_sizes": both_sizes}
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - SLOT_BITS).astype(np.int32)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in (batch["text"] for batch in batches if len(batch)):
-        seen = np.concatenate([_slots(word_hashes(pc.ascii_lower(texts[part]))[0]) for part in slices(texts)])
+        parts = (pc.ascii_lower(texts[part]) for part in slices(texts, _SLICE_BYTES))
+        seen = np.concatenate([_slots(word_hashes(part)[0]) for part in parts])
         slots, counts = np.unique(seen, return_counts=True)
         starts = np.flatnonzero(arrays.run_starts(slots >> _CHUNK_BITS))
         runs = np.append(starts, len(slots))
         yield pa.record_batch(
             {
                 "chunk": slots[starts] >> _CHUNK_BITS,
-                "slots": arrays.as_lists(slots % (1 << _CHUNK_BITS), runs),
-                "counts": arrays.as_lists(counts, runs),
+                "slots": arrays.as_bytes((slots & (1 << _CHUNK_BITS) - 1).astype(PACKED), runs),
+                "counts": arrays.as_bytes(counts.astype(PACKED), runs),
             }
         )
 
@@ -71,33 +94,48 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sum_chunk(chunk: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(1 << _CHUNK_BITS, np.int64)
     for batch in batches:
-        np.add.at(totals, batch["slots"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
+        slots, counts = (arrays.from_bytes(batch[name], PACKED)[0].astype(np.int64) for name in ("slots", "counts"))
+        np.add.at(totals, slots, counts)
     used, levels = np.flatnonzero(totals), np.zeros(len(totals), np.uint8)
     levels[used] = np.minimum(_ONLY_ONCE + 5 * np.log2(totals[used]), 255)
     yield pa.record_batch({"chunk": pa.array(chunk), "levels": [pa.compress(levels, "zstd", asbytes=True)]})
 
 
+def _rarest_first(words: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct words of each line by level and then by hash, with their levels and offsets."""
+    levels, lines = rarity.take(_slots(words)), arrays.owners_of(offsets).view(np.uint64)
+    # Sorting one number per word is fastest. It holds the line, the level, the start of the hash and the place.
+    line_bits, place_mask = len(offsets).bit_length(), np.uint64((1 << len(words).bit_length()) - 1)
+    keys = (lines << 8 | levels) << 56 - line_bits | words >> 8 + line_bits
+    keys = np.sort(keys & ~place_mask | np.arange(len(words), dtype=np.uint64))
+    order, is_first = (keys & place_mask).view(np.int64), arrays.run_starts(lines)
+    is_new = is_first | arrays.run_starts(words[order])
+    if not np.array_equal(is_new, arrays.run_starts(keys | place_mask)):
+        # Two words of a line differ only in bits that the number has no room for.
+        order = np.lexsort((words, levels, lines))
+        is_new = is_first | arrays.run_starts(words[order])
+    kept = np.flatnonzero(is_new)
+    order = order[kept]
+    return words[order], levels[order], np.searchsorted(kept, offsets)
+
+
 def _describe(texts: pa.Array, rarity: np.ndarray, threshold: Fraction) -> pa.Array:
     lines = pc.split_pattern(pc.ascii_lower(texts), "\n")
-    words, offsets = word_hashes(lines.flatten())
-    vocabulary, codes = np.unique(words, return_inverse=True)
-    levels = rarity[_slots(vocabulary)]
-    rarest_first = np.argsort(levels, kind="stable")
-    ranks = np.empty_like(rarest_first)
-    ranks[rarest_first] = np.arange(len(ranks))
-    members, offsets = arrays.distinct_per_list(ranks[codes], offsets)
-    words, sizes = vocabulary[rarest_first][members], np.diff(offsets)
-
-    shareable = members >= np.count_nonzero(levels <= _ONLY_ONCE)
+    words, levels, offsets = _rarest_first(*word_hashes(lines.flatten()), rarity)
+    sizes, rest = np.diff(offsets), arrays.list_sums(levels > _ONLY_ONCE, offsets)
     may_miss = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
-    in_prefix = shareable & (arrays.positions_of(offsets) <= np.repeat(may_miss, sizes))
-    bit, bitmap_word = np.uint64(1) << (words & 63), (words >> 6) % BITMAP_WORDS
-    running = (np.bitwise_xor.accumulate(np.insert(bit * (bitmap_word == i), 0, 0)) for i in range(BITMAP_WORDS))
+    lengths = np.clip(may_miss + 1 - (sizes - rest), 0, rest)
+    prefixes = arrays.offsets_of(lengths)
+    in_prefix = np.repeat(offsets[1:] - rest, lengths) + arrays.positions_of(prefixes)
+    filled, bitmaps = np.flatnonzero(sizes), np.zeros((BITMAP_WORDS, len(sizes)), np.int64)
+    flipped = (words & 64 * BITMAP_WORDS - 1).view(np.int64)
+    for bitmap, flips in zip(bitmaps, _FLIPS, strict=True):
+        bitmap[filled] = np.bitwise_xor.reduceat(flips.take(flipped), offsets[filled])
     described = arrays.as_struct(
         size=sizes,
         digest=set_digests(words, offsets),
-        rest=arrays.list_sums(shareable, offsets),
-        prefix=arrays.as_lists((words[in_prefix] >> 8).astype(np.int32), arrays.offsets_of(in_prefix)[offsets]),
-        **{f"bits{i}": (xor[offsets[1:]] ^ xor[offsets[:-1]]).view(np.int64) for i, xor in enumerate(running)},
+        rest=rest,
+        prefix=arrays.as_bytes((words[in_prefix] >> 8).astype(PACKED), prefixes),
+        **{f"bits{i}": bitmap for i, bitmap in enumerate(bitmaps)},
     )
     return arrays.as_lists(described, lines.offsets.to_numpy())

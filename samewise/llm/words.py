@@ -1,4 +1,4 @@
-"""The words of texts, as Spark arrays and as numbers within a batch."""
+"""The words of texts, as numbers within a batch. A word is a run of anything but ASCII white space."""
 
 import string
 from dataclasses import dataclass
@@ -11,18 +11,11 @@ from pyspark.sql import functions as F
 
 from samewise.llm.arrays import as_strings, from_strings, list_sums, mix, offsets_of, owners_of, positions_of
 
-# A word is a run of anything but ASCII white space.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 
 def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def lower_case_words(text: Column | str) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD_PATTERN), 0)
-
-
 @dataclass(frozen=True)
 class Words:
     """Text ``i`` has the words ``codes[offsets[i]:offsets[i + 1]]``, each a position in ``vocabulary``."""

@@ -1,10 +1,13 @@
 import random
 
+import numpy as np
 import pytest
 
 from samewise.llm import queries
 from samewise.llm.line_duplicates import remove_similar_lines
-from tests.helpers import bag
+from samewise.llm.line_sets import SLOT_BITS, _rarest_first
+from samewise.settings import overridden
+from tests.helpers import bag, shuffled
 from tests.llm.helpers import ODD_DOCUMENTS, documents, given_rows, is_similar, words_of
 
 
@@ -63,6 +66,32 @@ def test_a_family_with_a_billion_similar_pairs_is_not_listed(spark):
     assert bag(remove_similar_lines(docs).where("text != ''").select("doc_id")) == bag([(0,)])
 
 
+def test_prefix_words_are_not_shuffled_row_by_row(spark):
+    generator = random.Random(0)
+    vocabulary = [f"w{i}" for i in range(2_000)]
+    lines = [" ".join(generator.sample(vocabulary, 100)) for _ in range(2_000)]
+    docs = documents(spark, [(i, "\n".join(lines[i::100])) for i in range(100)])
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled(spark, lambda: remove_similar_lines(docs).collect())["rows"] < 4 * len(lines)
+
+
+def test_a_match_is_found_behind_many_false_candidates(spark):
+    """Sets this large fill their bitmaps, so the filters let unrelated lines through."""
+    generator = random.Random(0)
+    vocabulary = [f"w{i}" for i in range(6_000)]
+    sets = [generator.sample(vocabulary, 4_200) for _ in range(140)]
+    edits = [words[450:] + sorted(set(vocabulary) - set(words))[:450] for words in sets[::14]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(sets + edits)]
+    removed = remove_similar_lines(documents(spark, rows)).where("text = ''").select("doc_id")
+    assert bag(removed) == bag((i,) for i in range(140, 150))
+
+
+def test_words_whose_hashes_start_alike_stay_apart():
+    hashes, offsets = np.array([3, 1, 3, 2, 1 << 63, 2, 2], np.uint64), np.array([0, 5, 5, 7])
+    words, _, offsets = _rarest_first(hashes, offsets, np.zeros(1 << SLOT_BITS, np.uint8))
+    assert (words.tolist(), offsets.tolist()) == ([1, 2, 3, 1 << 63, 2], [0, 4, 4, 5])
+
+
 def test_the_query_agrees_with_brute_force(spark, data_dir):
     rows = given_rows(data_dir / "sf0.001", "documents", "doc_id", "text")
     cleaned = queries.deduplicated_lines(spark, str(data_dir / "sf0.001"))
